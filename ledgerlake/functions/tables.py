@@ -1,0 +1,155 @@
+"""Sections, rows and cells of the tables in sanitized markup.
+
+Patterns can't count, so nesting is resolved first. A page is cut into segments at its table and
+section tags, and each segment learns how many tables are open around it. A table or section is
+then a slice of the segments. When a slice is joined up again, the tags of tables nested in it get
+their depth written into them (`<1td>`, `<1/td>`), and a row or cell simply ends at the next tag of
+its own depth that closes it, whether or not its own end tag was written.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ledgerlake.functions.common import ColumnOrName, first_match, let
+
+_SECTIONS = ("thead", "tbody", "tfoot")
+
+# The tags that close an open row, and those that also close an open cell.
+_ROW_ENDS = "/?t(?:r|head|body|foot|able)"
+_CELL_ENDS = f"t[dh]|{_ROW_ENDS}"
+
+
+def _until(ends: str) -> str:
+    return f"[^<]*(?:<(?!(?:{ends})[ >])[^<]*)*+"
+
+
+def _children(name: str, content: str) -> str:
+    """Match one direct child after the other, with its content in group 2."""
+    section = f"<t(?:head|foot)[ >]{_until('/?t(?:head|foot)')}"
+    wrapper = rf"<([a-z]\w*)[ >]{_until(r'/?\1')}</"
+    skipped = f"[^<]+|</[^<]*|{section}|{wrapper}|<"
+    return rf"\G(?:(?!<{name}[ >])(?:{skipped}))*+<{name}[^>]*>({content})(?:</{name}>)?"
+
+
+_ROWS = _children("tr", f"[^<]*(?:(?:</td><td>|<(?!{_ROW_ENDS}[ >]))[^<]*)*+")
+_CELLS = _children("td", _until(f"/td|{_CELL_ENDS}"))
+_FIRST_ROW = rf"(?s)^.*?<(\d*)tr(?=[ >])[^>]*>({_until(rf'\1{_ROW_ENDS}')})"
+
+
+def segments_of(markup: ColumnOrName) -> Column:
+    """Cut a page before every start and end tag of a table or section.
+
+    A segment has its `place`, the `name` of its tag (`table`, `/thead`), its `markup` from that
+    name on, and the `depth` of the tables open after the tag. The first holds the top of the page.
+    """
+
+    def with_depths(pieces: Column) -> Column:
+        def segment(each: Column, place: Column) -> Column:
+            name = F.regexp_extract(F.left(each["markup"], F.lit(len("/table"))), r"^/?\w*", 0)
+            return F.struct(
+                place.alias("place"),
+                F.when(place > 0, name).otherwise("").alias("name"),
+                each["depth"].alias("depth"),
+                each["markup"].alias("markup"),
+            )
+
+        def step(piece: Column, place: Column) -> Column:
+            opens, closes = piece.startswith("table"), piece.startswith("/table")
+            return F.when(place == 0, ".").when(opens, "(").when(closes, ")").otherwise(".")
+
+        def depths(steps: Column) -> Column:
+            opened, closed = _running_count(steps, r"\("), _running_count(steps, r"\)")
+            return F.zip_with(opened, closed, lambda n_opened, n_closed: n_opened - n_closed)
+
+        paired = F.zip_with(
+            pieces,
+            let(F.array_join(F.transform(pieces, step), ""), depths),
+            lambda piece, depth: F.struct(piece.alias("markup"), depth.alias("depth")),
+        )
+        return F.transform(paired, segment)
+
+    return let(F.split(markup, "<(?=/?t(?:able|head|body|foot)[ >])"), with_depths)
+
+
+def _running_count(text: Column, character: str) -> Column:
+    """For each position in a text, how often a character occurs up to there."""
+    stretches = F.split(text, f"(?={character})")
+    return F.flatten(F.transform(stretches, lambda part, n: F.array_repeat(n, F.length(part))))
+
+
+def table_starts(segments: ColumnOrName) -> Column:
+    """The segments that open a table, nested tables included."""
+    return F.filter(segments, lambda segment: segment["name"] == "table")
+
+
+def has_nested_table(segments: ColumnOrName) -> Column:
+    """Whether a table starts while another is open, that is, deeper than the start before it."""
+
+    def any_deeper(depths: Column) -> Column:
+        deeper = F.transform(depths, lambda depth, place: depth > F.get(depths, place - 1))
+        return F.coalesce(F.array_max(deeper), F.lit(False))
+
+    return let(table_starts(segments)["depth"], any_deeper)
+
+
+def element(segments: ColumnOrName, start: Column, closed_by: tuple[str, ...] = ()) -> Column:
+    """The segments from `start` to the end of its table, or to a tag of its depth that closes it."""
+
+    def extent(first: Column) -> Column:
+        def closes(later: Column) -> Column:
+            is_sibling = (later["depth"] == first["depth"]) & later["name"].isin(*closed_by)
+            is_outside = later["depth"] < first["depth"]
+            return (later["place"] > first["place"]) & (is_outside | is_sibling)
+
+        offset = F.get(segments, 0)["place"]
+        end = F.coalesce(F.get(F.filter(segments, closes), 0)["place"], offset + F.size(segments))
+        return F.slice(segments, first["place"] - offset + 1, end - first["place"])
+
+    return let(start, extent)
+
+
+def first_section(table: ColumnOrName, name: str) -> Column:
+    """The segments of a table's first `thead` or `tbody`, at any depth; null if there is none."""
+    start = F.get(F.filter(table, lambda segment: segment["name"] == name), 0)
+    return element(table, start, closed_by=(f"/{name}", *_SECTIONS))
+
+
+def content(segments: Column) -> Column:
+    """The markup inside a table or section, with the tags of nested tables marked by depth."""
+
+    def marked(segment: Column, place: Column) -> Column:
+        level, markup = segment["depth"] - F.get(segments, 0)["depth"], segment["markup"]
+        own_level = level + (segment["name"] == "/table").cast("int")
+        label = F.when(own_level > 0, own_level.cast("string"))
+        tag = F.concat_ws("", F.lit("<"), label, segment["name"], F.lit(">"))
+        rest = F.substr(markup, F.instr(markup, ">") + 1)
+        nested = F.replace(rest, F.lit("<"), F.format_string("<%d", level))
+        return F.concat_ws("", F.when(place > 0, tag), F.when(level > 0, nested).otherwise(rest))
+
+    return F.array_join(F.transform(segments, marked), "")
+
+
+def first_row(markup: ColumnOrName) -> Column:
+    """The content of the first row at any depth; null if there is none."""
+    return first_match(markup, _FIRST_ROW, 2)
+
+
+def child_rows(markup: ColumnOrName) -> Column:
+    """The contents of the rows that stand directly in the `content` of a table or section."""
+    return F.regexp_extract_all(markup, F.lit(_ROWS), 2)
+
+
+def child_cells(row: ColumnOrName) -> Column:
+    """The contents of the `td` cells that stand directly in one of `child_rows`."""
+    return F.regexp_extract_all(row, F.lit(_CELLS), 2)
+
+
+def all_cells(markup: ColumnOrName, name: str = "t[dh]") -> Column:
+    """The contents of all cells at any depth whose tag name fits the pattern `name`."""
+    inside = _until(rf"\1(?:/\2|{_CELL_ENDS})")
+    return F.regexp_extract_all(markup, F.lit(rf"<(\d*)({name})(?=[ >])[^>]*>(?=({inside}))"), 3)
+
+
+def has_header_cell(markup: Column) -> Column:
+    """Whether there is a `th` at any depth. Two quick searches spare most rows the pattern."""
+    return (markup.contains("th>") | markup.contains("th ")) & markup.rlike(r"<\d*th[ >]")
