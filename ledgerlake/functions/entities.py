@@ -31,6 +31,9 @@ _WINDOWS = {chr(code): bytes([code]).decode("cp1252", "ignore") for code in rang
 _CONTROL_CODES = "".join(code for code, character in _WINDOWS.items() if character)
 _WINDOWS_CHARACTERS = "".join(_WINDOWS.values())
 
+# Numbers that name no text at all.
+_NO_TEXT = r"[\x01-\x08\x0b\x0e-\x1f\x7f\p{IsNoncharacter_Code_Point}]"
+
 
 def normalize_entities(text: Column, in_attribute: Column) -> Column:
     """Decode named and numeric entities, writing only structural characters as escapes.
@@ -100,5 +103,5 @@ def _code_point(entity: Column) -> Column:
 def _from_code_point(code: Column) -> Column:
     character = F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32")
     exists = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    meant = F.translate(character, _CONTROL_CODES, _WINDOWS_CHARACTERS)
+    meant = F.translate(F.regexp_replace(character, _NO_TEXT, ""), _CONTROL_CODES, _WINDOWS_CHARACTERS)
     return F.when(exists, meant).otherwise("\N{REPLACEMENT CHARACTER}")

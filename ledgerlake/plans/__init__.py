@@ -2,5 +2,34 @@
 
 An input folder holds the tables of `schemas.INPUTS` and is never changed. Queries that write work
 on a store of their own in the shared folder, which starts as the input folder's ledger and state.
-That makes each of them a dry run of a job in `ledgerlake.jobs` or `ledgerlake.streaming`.
+That makes each of them a trial run of a job in `ledgerlake.jobs` or `ledgerlake.streaming`.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerlake.plans import (
+    cleaning,
+    crawling,
+    extraction,
+    history,
+    learning,
+    scraping,
+    streams,
+    trading,
+    upkeep,
+)
+
+_TOPICS = (scraping, extraction, cleaning, upkeep, crawling, history, trading, streams, learning)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by its name."""
+    return {
+        name: function
+        for topic in _TOPICS
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
+    }

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,9 @@ from ledgerlake import files
 _SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
 
 
-def build_session(master: str | None = None, **settings: str) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session set up for these jobs. The library also runs on a session built elsewhere."""
     builder = SparkSession.builder.appName("ledgerlake").config(
         map={
@@ -19,7 +22,7 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            **settings,
+            **(settings or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -60,6 +60,13 @@ class Store:
         """A table of this store."""
         return Table(self.spark, f"{self.root}/{name}", schema, key)
 
+    def read_core_table(self, name: str) -> DataFrame:
+        """The ledger or the state by its name; a missing table is an error here, not an empty one."""
+        table = {LEDGER: self.ledger, STATE: self.state}[name]
+        if not table.exists():
+            raise FileNotFoundError(table.path)
+        return table.read()
+
     def quarantine(self, rejects: DataFrame, label: str | None = None) -> None:
         """Record rejects. One that an earlier run recorded as well is still listed once."""
         self.rejects.patch(rejects, label)
