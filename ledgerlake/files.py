@@ -10,12 +10,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named by `DataFrame.inputFiles`."""
-    system, path = _resolve(spark, spark._jvm.java.net.URI(uri))
-    return system.getFileStatus(path).getLen()
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, location)
@@ -43,6 +37,6 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
-def _resolve(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

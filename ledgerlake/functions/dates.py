@@ -14,12 +14,12 @@ _MONTHS = (
 _SHORT_MONTHS = [month[:3] for month in _MONTHS]
 
 _MINUTES = r":[0-5]\d(?::[0-5]\d)?"
-_TIME = rf"(?:(?:[01]?\d|2[0-3]){_MINUTES}|(?:0?[1-9]|1[0-2]){_MINUTES}(?: )?[ap]m)"
+_TIME = rf"(?:(?:[01]?\d|2[0-3]){_MINUTES}|(?:0?[1-9]|1[0-2]){_MINUTES}{SPACE}*[ap]m)"
+_ISO_DATE = rf"(?i)^{SPACE}*((?!0000)\d{{4}}-\d\d?-\d\d?)(?:(?:{SPACE}+|t){_TIME})?{SPACE}*\z"
 
 # Layouts are patterns with groups named year, month and day; a space stands for any white space.
 # The first layout that fits the whole text wins.
-_SITE_LAYOUTS = (
-    rf"(?<year>\d{{4}})-(?<month>\d\d?)-(?<day>\d\d?)(?:(?: |t){_TIME})?",
+_OTHER_SITE_LAYOUTS = (
     r"(?<month>0?\d|1[0-2])/(?<day>\d\d?)/(?<year>\d{4})",
     r"(?<day>\d\d)/(?<month>\d\d?)/(?<year>\d{4})",
     rf"(?<month>{'|'.join(_SHORT_MONTHS)}) (?<day>\d\d?), (?<year>\d{{4}})",
@@ -70,7 +70,10 @@ def parse_date(text: ColumnOrName, strict: bool = False) -> Column:
     number is above 12), `Dec 25, 2023` and `20231225`. With `strict`, a non-blank text that can't
     be read fails the job instead.
     """
-    date = let(_date_parts(text, _SITE_LAYOUTS), lambda part: _to_date(part[0], part[1], part[2]))
+    date = F.coalesce(
+        null_if(F.regexp_extract(text, _ISO_DATE, 1), "").try_cast("date"),
+        let(_date_parts(text, _OTHER_SITE_LAYOUTS), lambda it: _to_date(it[0], it[1], it[2])),
+    )
     if not strict:
         return date
     complaint = F.concat(F.lit("Unreadable date: "), clean_text(text))

@@ -16,9 +16,6 @@ from ledgerlake.functions.text import SPACE, SPACE_CHARACTERS, clean_text, strip
 
 TAG = "<[^>]*>"
 
-# HTML has no NUL character, which leaves it free to mark places in a page.
-_MARK = "\0"
-
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*+"""
 _PLAIN_ATTRIBUTES = r"""(?: [a-z]+="(?:[^"<>&]+|&amp;)*+")++"""
 _PLAIN_TAG = rf"(?!script|style)/?[a-z][a-z0-9]*(?:>|{_PLAIN_ATTRIBUTES}>)"
@@ -32,14 +29,11 @@ _HIDDEN = "|".join(
         rf"/?[a-z]{_ATTRIBUTES}\z",
     )
 )
-_UNTIDY = rf"(?<=<)(?:/?[a-z]{_ATTRIBUTES}>)?|[#a-z0-9]*;?"
 
-# Skips what is in order already, the commonest tags first. Groups 2 and 3 hold what needs
-# rewriting, and are unset for hidden parts.
-_IRREGULAR = (
-    rf"[<&](?!/td>|td>|(?<=<){_PLAIN_TAG}|(?<=&)amp;)"
-    rf"(?is:(?<=<)(?:{_HIDDEN})|(?<=(.))({_UNTIDY}))"
-)
+# A page is read as long stretches that are in order already and begin with text, and single hidden
+# parts, tags and entities between them.
+_IN_ORDER = f"[^<&]+(?:(?:</td><td>|<{_PLAIN_TAG}|&amp;)[^<&]*)*+"
+_PIECE = f"{_IN_ORDER}|(?is:<(?:{_HIDDEN}|/?[a-z]{_ATTRIBUTES}>|)|&[#a-z0-9]*;?)"
 _TAG_NAME = r"^<(/?[^\s/<>&]+)"
 
 _OTHER_ATTRIBUTE = r"""[^\s/>][^\s/>=]*(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
@@ -51,11 +45,7 @@ _LINK = r"<(\d*)a[ >][^<]*(?:<(?!\1/?(?:a|t[dhr]|thead|tbody|tfoot|table)[ >])[^
 def sanitize(html: ColumnOrName) -> Column:
     """Bring HTML into a regular form. Comments, scripts and styles become the empty tag `<>`."""
 
-    def without_marks(page: Column) -> Column:
-        replaced = F.translate(page, _MARK, "\N{REPLACEMENT CHARACTER}")
-        return F.when(page.contains(_MARK), replaced).otherwise(page)
-
-    def tidy(piece: Column, place: Column) -> Column:
+    def tidy(piece: Column) -> Column:
         def rewritten(name: Column) -> Column:
             is_tag = name != ""
             inner = escape_brackets(F.regexp_replace(piece, rf"{_TAG_NAME}|>\z", ""))
@@ -63,13 +53,12 @@ def sanitize(html: ColumnOrName) -> Column:
             return F.concat_ws("", opening, normalize_entities(inner, is_tag), F.when(is_tag, ">"))
 
         return (
-            F.when(place % 2 == 0, piece)
-            .when(piece == "", "<>")
+            F.when(~(piece.startswith("<") | piece.startswith("&")), piece)
+            .when(piece.rlike(f"(?is)^<(?:{_HIDDEN})"), "<>")
             .otherwise(let(F.lower(F.regexp_extract(piece, _TAG_NAME, 1)), rewritten))
         )
 
-    marked = F.regexp_replace(let(html, without_marks), _IRREGULAR, f"{_MARK}$2$3{_MARK}")
-    return F.array_join(F.transform(F.split(marked, _MARK), tidy), "")
+    return F.array_join(F.transform(F.regexp_extract_all(html, F.lit(_PIECE), 0), tidy), "")
 
 
 def attribute(element: ColumnOrName, name: str) -> Column:
@@ -81,8 +70,7 @@ def attribute(element: ColumnOrName, name: str) -> Column:
 
 def strip_tags(markup: Column) -> Column:
     """The text of some markup, with a space where a tag stood and white space left as it is."""
-    is_marked_up = markup.contains("<") | markup.contains("&")
-    return F.when(is_marked_up, unescape(F.regexp_replace(markup, TAG, " "))).otherwise(markup)
+    return _replace_tags(markup, TAG, " ")
 
 
 def visible_text(markup: Column) -> Column:
@@ -95,10 +83,10 @@ def has_text(markup: ColumnOrName) -> Column:
     return F.rlike(markup, F.lit(f"^(?:{TAG}|{SPACE}+)*+[^{SPACE_CHARACTERS}]"))
 
 
-def joined_pieces(markup: ColumnOrName, separator: str) -> Column:
+def joined_pieces(markup: Column, separator: str) -> Column:
     """Join the runs of text between tags, each of them trimmed, skipping blank ones."""
     gap = f"(?<!{SPACE})(?:{SPACE}*+{TAG})++{SPACE}*"
-    return unescape(strip_space(F.regexp_replace(markup, gap, separator)))
+    return strip_space(_replace_tags(markup, gap, separator))
 
 
 def first_link(markup: ColumnOrName) -> Column:
@@ -114,3 +102,9 @@ def link_text(link: ColumnOrName) -> Column:
 def link_target(link: ColumnOrName) -> Column:
     """The `href` of a link; null if it has none."""
     return attribute(link, "href")
+
+
+def _replace_tags(markup: Column, pattern: str, replacement: str) -> Column:
+    is_marked_up = markup.contains("<") | markup.contains("&")
+    text = unescape(F.regexp_replace(markup, pattern, replacement))
+    return F.when(is_marked_up, text).otherwise(markup)

@@ -8,6 +8,7 @@ from ledgerlake.functions.common import ColumnOrName, null_if
 # Unicode's White_Space characters plus the ASCII separators U+001C to U+001F.
 SPACE_CHARACTERS = r"\p{IsWhite_Space}\x1c-\x1f"
 SPACE = f"[{SPACE_CHARACTERS}]"
+_EVERY_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 
 
 def clean_text(text: ColumnOrName) -> Column:
@@ -17,4 +18,4 @@ def clean_text(text: ColumnOrName) -> Column:
 
 def strip_space(text: ColumnOrName) -> Column:
     """Drop leading and trailing white space, leaving the inside of the text as it is."""
-    return F.regexp_replace(text, rf"^{SPACE}++|(?<!{SPACE}){SPACE}++\z", "")
+    return F.btrim(text, F.lit(_EVERY_SPACE))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.defaults import HEAD_ROWS
 from ledgerlake.operators import changes, pages, trade_pages
 from ledgerlake.operators.merge import upsert
-from ledgerlake.runtime import materialize, spread
+from ledgerlake.runtime import materialize
 from ledgerlake.schemas import ROW_ORDER, TRADE_FIELDS
 from ledgerlake.sources.inputs import read_table
 from ledgerlake.sources.store import Store
@@ -97,26 +97,29 @@ def run_backfill(spark: SparkSession, input_folder: str, store_folder: str) -> D
     """Store the trades of every snapshot as of its fetch time, and return the new ledger rows."""
     store = Store.open(spark, store_folder)
     snapshots = read_table(spark, input_folder, "page_snapshots")
-    rows = parse_pages(pages.with_content_hash(spread(snapshots)), "content_hash")
+    rows = _keep(trade_pages.archive_rows(pages.with_content_hash(snapshots)), "content_hash")
     added = store_trades(store, rows, F.col("fetched_at"))
     visited = rows.where(F.isnotnull("content_hash")).withColumn("parsed", F.lit(True))
     store_visits(store, visited, F.col("fetched_at"))
     return added
 
 
-def parse_pages(snapshots: DataFrame, *page_columns: str) -> DataFrame:
-    """Parse pages once for all the writes that follow, keeping `page_columns` on every row."""
-    rows = trade_pages.page_rows(snapshots)
-    kept = [*ROW_ORDER, "source_name", *page_columns, "hash_id", *TRADE_FIELDS, "reason", "payload"]
-    return materialize(rows.select(kept))
-
-
 def parse_changed_pages(store: Store, current: DataFrame) -> DataFrame:
     """Parse the pages whose content is new. Any other stays as one blank row that isn't `parsed`."""
     compared = changes.with_state(current, store.state.read())
     is_new = changes.content_changed()
     due = compared.withColumns({"parsed": is_new, "html": F.when(is_new, F.col("html"))})
-    return parse_pages(due, "content_hash", "parsed")
+    return _keep(trade_pages.page_rows(due), "content_hash", "parsed")
+
+
+def parse_landed_pages(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
+    """Parse all snapshots of active sources, keeping their `content_hash` and `enabled`."""
+
+    def parse_active(distinct: DataFrame) -> DataFrame:
+        return trade_pages.page_rows(distinct.join(pages.active_sources(registry), "source_name"))
+
+    rows = pages.once_per_content(pages.with_content_hash(snapshots), parse_active)
+    return _keep(rows, "content_hash", "enabled")
 
 
 def store_trades(
@@ -172,6 +175,12 @@ def _check(
     return CheckReport(sources, n_updated)
 
 
+def _keep(rows: DataFrame, *page_columns: str) -> DataFrame:
+    """Run a parse now, keeping what the writes that follow need, and `page_columns`."""
+    kept = [*ROW_ORDER, "source_name", *page_columns, "hash_id", *TRADE_FIELDS, "reason", "payload"]
+    return materialize(rows.select(kept))
+
+
 def _visits(rows: DataFrame) -> DataFrame:
     return trade_pages.page_summaries(rows, "source_name", "fetched_at", "content_hash", "parsed")
 
@@ -196,4 +205,4 @@ def _selected(judged: DataFrame) -> DataFrame:
 
 def _current_pages(spark: SparkSession, input_folder: str, judged: DataFrame) -> DataFrame:
     snapshots = read_table(spark, input_folder, "page_snapshots")
-    return spread(pages.current_pages(snapshots, _selected(judged)))
+    return pages.current_pages(snapshots, _selected(judged))

@@ -21,7 +21,7 @@ def describe_columns(snapshots: DataFrame) -> DataFrame:
     The rows of a page are gathered again to turn them into columns; that group is no larger than
     the page, which was a single value to begin with.
     """
-    rows = tables.kept(tables.split_rows(tables.trade_tables(snapshots.where(was_fetched()))))
+    rows = tables.data_rows(tables.trade_tables(snapshots.where(was_fetched())))
     known = F.zip_with("fields", "matched_by", lambda field, how: F.when(how == "exact", field))
     texts = rows.withColumn("texts", F.transform("cells", visible_text))
     pages = texts.groupBy("snapshot_id", "fetched_at").agg(

@@ -1,5 +1,7 @@
 """Which sources a run covers, and which of their pages it reads."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from ledgerlake.functions.common import first_label
 from ledgerlake.functions.fetches import FIRST_ERROR
 from ledgerlake.functions.hashing import content_hash
 from ledgerlake.operators.merge import last_per_key
+from ledgerlake.runtime import spread
 from ledgerlake.schemas import PAGE_ORDER
 
 SELECTED = "selected"
@@ -37,7 +40,23 @@ def current_pages(snapshots: DataFrame, sources: DataFrame | None = None) -> Dat
     newest = last_per_key(snapshots.where(is_usable()), ["source_name"], PAGE_ORDER)
     if sources is not None:
         newest = newest.join(sources, "source_name", "left_semi")
-    return with_content_hash(newest)
+    return with_content_hash(spread(newest, scan=snapshots))
+
+
+def once_per_content(snapshots: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`read(snapshots)` with each page's columns, reading what a source shows again only once.
+
+    Polling fetches many pages several times unchanged, and shuffling a page costs a small part of
+    parsing it. `read` gets one copy of each, under a stand-in `snapshot_id` that it must keep on
+    its results; those are then joined back to all copies.
+    """
+    content = F.to_json(F.struct("source_name", "status", content_hash("html").alias("html")))
+    stand_in = F.unhex(content_hash(content))
+    distinct = snapshots.withColumn("snapshot_id", stand_in).dropDuplicates(["snapshot_id"])
+    results = read(spread(distinct, scan=snapshots)).withColumnRenamed("snapshot_id", "stand_in")
+    # Spark's size estimate doesn't see that pages grow into rows, so it must not pick a broadcast.
+    copies = snapshots.withColumn("stand_in", stand_in).drop("html").hint("merge")
+    return copies.join(results.drop(*snapshots.columns), "stand_in").drop("stand_in")
 
 
 def active_sources(registry: DataFrame) -> DataFrame:

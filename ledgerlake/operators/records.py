@@ -13,7 +13,7 @@ from ledgerlake.functions.links import form_url_of_ticker_link
 from ledgerlake.functions.numbers import parse_amount, parse_count
 from ledgerlake.functions.text import clean_text
 from ledgerlake.functions.trades import ticker_company, ticker_symbol, trade_type_code
-from ledgerlake.runtime import fence
+from ledgerlake.runtime import with_costly_steps, with_steps
 
 REQUIRED_FIELDS = (
     "filing_date",
@@ -37,12 +37,12 @@ def type_trades(cells: DataFrame) -> DataFrame:
         "value": F.coalesce("value", product),
         "value_derived": F.isnull("value") & product.isNotNull(),
     }
-    return fence(cells.withColumns(_typed_fields())).withColumns(derived)
+    return with_steps(cells, _typed_fields(), derived)
 
 
 def with_trade_hash(trades: DataFrame) -> DataFrame:
     """Add `hash_id`, the identity by which repeats of a typed trade are recognised."""
-    return fence(trades.withColumn("hash_id", trade_hash()))
+    return with_costly_steps(trades, {"hash_id": trade_hash()})
 
 
 def validate(trades: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import tables
 from ledgerlake.operators.tables import split_cells, with_segments
-from ledgerlake.runtime import fence
+from ledgerlake.runtime import with_costly_steps
 
 _PAIRED_TAGS = ("table", "tr", "td", "th")
 
@@ -24,7 +24,7 @@ def irregular_pages(pages: DataFrame) -> DataFrame:
 
     The result has its segments and can go straight to a table locator.
     """
-    flagged = fence(with_segments(pages).withColumns(_irregularities()))
+    flagged = with_costly_steps(with_segments(pages), _irregularities())
     return flagged.where("unbalanced or nested")
 
 
@@ -41,7 +41,7 @@ def salvage_cells(pages: DataFrame) -> DataFrame:
     rows = found.select("*", F.posexplode("rows").alias("row_idx", "row")).withColumns(
         {"cells": tables.all_cells("row"), "names": F.regexp_extract_all("row", F.lit("<(t[dh])[ >]"))}
     )
-    return split_cells(fence(rows)).withColumn("is_header", F.get("names", "col_idx") == "th")
+    return split_cells(rows).withColumn("is_header", F.get("names", "col_idx") == "th")
 
 
 @cache

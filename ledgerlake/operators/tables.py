@@ -15,7 +15,7 @@ from ledgerlake.functions import markup, tables
 from ledgerlake.functions.common import first_label, let, null_if
 from ledgerlake.functions.text import clean_text
 from ledgerlake.operators.pages import was_fetched
-from ledgerlake.runtime import fence
+from ledgerlake.runtime import with_costly_steps, with_steps
 
 # How the site marks its trade table, and the headers by which an unmarked one is recognised.
 TRADE_TABLE_ID = "insidertrades"
@@ -49,7 +49,7 @@ _Steps = list[dict[str, Column]]
 
 def with_segments(pages: DataFrame) -> DataFrame:
     """Add `markup`, the sanitized `html`, and its table `segments`; the locators need both."""
-    return _apply(pages, _segment_steps())
+    return with_steps(pages, *_segment_steps())
 
 
 def locate_trade_table(pages: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def locate_trade_table(pages: DataFrame) -> DataFrame:
     Adds `n_tables`, `table_idx`, the `table` content and the `rule` that found it. In order of
     trust: `id_and_class`, `id`, `headers` (the class and telltale headers), `first_class`, `none`.
     """
-    return _apply(pages, _trade_table_steps())
+    return with_costly_steps(pages, *_trade_table_steps())
 
 
 def locate_table(pages: DataFrame, identifier: Mapping[str, str]) -> DataFrame:
@@ -66,7 +66,7 @@ def locate_table(pages: DataFrame, identifier: Mapping[str, str]) -> DataFrame:
 
     Adds the columns of `locate_trade_table`; `rule` is `matched`, `first_table` or `none`.
     """
-    return _apply(pages, _identified_table_steps(tuple(identifier.items())))
+    return with_costly_steps(pages, *_identified_table_steps(tuple(identifier.items())))
 
 
 def read_headers(located: DataFrame, dictionary: Mapping[str, str] = HEADER_FIELDS) -> DataFrame:
@@ -76,7 +76,7 @@ def read_headers(located: DataFrame, dictionary: Mapping[str, str] = HEADER_FIEL
     white space. Any other is named after its place and text, such as `column_5_industry`.
     The arrays `fields` and `matched_by` run parallel to `headers`; `layout` is the fields as text.
     """
-    return _apply(located, _header_steps() + _field_steps(tuple(dictionary.items())))
+    return with_costly_steps(located, *_header_steps(), *_field_steps(tuple(dictionary.items())))
 
 
 def split_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -90,23 +90,25 @@ def split_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:
     if max_rows is not None:
         rows = F.slice(rows, 1, max_rows)
     exploded = headed.select("*", F.posexplode_outer(rows).alias("row_idx", "row"))
-    return fence(_apply(exploded, _row_steps()))
+    return with_steps(exploded, *_row_steps())
 
 
-def kept(rows: DataFrame) -> DataFrame:
-    """The data rows among the result of `split_rows`."""
-    return rows.where(F.col("verdict") == "kept")
+def data_rows(headed: DataFrame) -> DataFrame:
+    """The rows of `split_rows` that are kept."""
+    is_kept = {"is_kept": F.col("verdict") == "kept"}
+    return with_costly_steps(split_rows(headed), is_kept).where("is_kept")
 
 
 def split_cells(rows: DataFrame) -> DataFrame:
     """One row per cell, with `col_idx`, `text`, and its first link's `anchor_text` and `href`."""
-    return _apply(rows.select("*", F.posexplode("cells").alias("col_idx", "cell")), _cell_steps())
+    exploded = rows.select("*", F.posexplode_outer("cells").alias("col_idx", "cell"))
+    return with_steps(exploded.where(F.isnotnull("col_idx")), *_cell_steps())
 
 
 def trade_tables(snapshots: DataFrame) -> DataFrame:
     """Locate each snapshot's trade table and read its headers. Error pages count as empty."""
-    readable = snapshots.withColumn("html", F.when(was_fetched(), F.col("html")))
-    return read_headers(locate_trade_table(with_segments(readable)))
+    readable = {"html": F.when(was_fetched(), F.col("html"))}
+    return read_headers(with_steps(snapshots, readable, *_segment_steps(), *_trade_table_steps()))
 
 
 def text_record(fields: Column, cells: Column) -> Column:
@@ -132,13 +134,9 @@ def table_records(
     `to_record` gets the row's field names and the markup of its cells as two arrays.
     Rows for which it gives null are skipped.
     """
-    rows = split_rows(read_headers(locate_table(with_segments(pages), identifier), dictionary))
-    records = kept(rows).withColumn("record", to_record(F.col("fields"), F.col("cells")))
-    return fence(records).where(F.col("record").isNotNull())
-
-
-def _apply(rows: DataFrame, steps: _Steps) -> DataFrame:
-    return reduce(lambda so_far, columns: so_far.withColumns(columns), steps, rows)
+    rows = data_rows(read_headers(locate_table(with_segments(pages), identifier), dictionary))
+    records = with_costly_steps(rows, {"record": to_record(F.col("fields"), F.col("cells"))})
+    return records.where(F.isnotnull("record"))
 
 
 @cache
@@ -261,17 +259,22 @@ def _field_steps(dictionary: _Pairs) -> _Steps:
 
     def column(header: Column) -> Column:
         def match(cleaned: Column) -> Column:
-            def name(key: Column) -> Column:
-                place = F.size("headers") - F.array_position(F.reverse("headers"), header)
-                made_up = F.format_string("column_%d_%s", place, F.translate(cleaned, " ", "_"))
-                field = F.coalesce(F.try_element_at(F.map_from_arrays(keys, names), key), made_up)
-                how = first_label({"exact": key == cleaned, "partial": key.isNotNull()}, "none")
-                return F.struct(field.alias("field"), how.alias("matched_by"))
+            def found(key: Column, how: str) -> Column:
+                field = F.try_element_at(F.map_from_arrays(keys, names), key)
+                return let(field, lambda it: F.when(it.isNotNull(), labelled(it, how)))
 
-            return let(F.get(F.filter(keys, lambda key: cleaned.contains(key)), 0), name)
+            contained = F.get(F.filter(keys, lambda key: cleaned.contains(key)), 0)
+            place = F.size("headers") - F.array_position(F.reverse("headers"), header)
+            made_up = F.format_string("column_%d_%s", place, F.translate(cleaned, " ", "_"))
+            return F.coalesce(
+                found(cleaned, "exact"), found(contained, "partial"), labelled(made_up, "none")
+            )
 
         return let(F.lower(clean_text(header)), match)
 
+    def labelled(field: Column, how: str) -> Column:
+        return F.struct(field.alias("field"), F.lit(how).alias("matched_by"))
+
     return [
         {"columns": F.transform("headers", column)},
         {

@@ -12,9 +12,9 @@ from ledgerlake.functions.hashing import trade_hash
 from ledgerlake.functions.links import form_url_of_ticker_link
 from ledgerlake.functions.numbers import parse_count
 from ledgerlake.operators import tables
-from ledgerlake.operators.pages import was_fetched
+from ledgerlake.operators.pages import once_per_content, was_fetched
 from ledgerlake.operators.records import type_trades
-from ledgerlake.runtime import fence
+from ledgerlake.runtime import with_costly_steps, with_steps
 
 # A row without an essential field is no trade; one without a validated field can't be stored.
 _ESSENTIAL_FIELDS = ("ticker", "filing_date", "trade_date")
@@ -54,6 +54,11 @@ def page_rows(pages: DataFrame, max_rows: int | None = None) -> DataFrame:
     return type_rows(tables.trade_tables(pages), max_rows)
 
 
+def archive_rows(snapshots: DataFrame) -> DataFrame:
+    """`page_rows` for snapshots that repeat each other: each distinct page is parsed once."""
+    return once_per_content(snapshots, page_rows)
+
+
 def type_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Split tables whose headers have been read into rows, and read a trade from each.
 
@@ -62,9 +67,7 @@ def type_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:
     `trade_count` and `detail_href`.
     """
     rows = tables.split_rows(headed.withColumns(_page_columns()), max_rows)
-    for columns in _cell_steps():
-        rows = rows.withColumns(columns)
-    return fence(type_trades(rows).withColumns(_outcome()))
+    return with_costly_steps(type_trades(with_steps(rows, *_cell_steps())), _outcome())
 
 
 def parsed(rows: DataFrame) -> DataFrame:

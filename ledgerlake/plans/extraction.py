@@ -11,7 +11,7 @@ from ledgerlake.functions.links import absolute_url
 from ledgerlake.jobs.saved_pages import ingest_folder
 from ledgerlake.operators import salvage, tables, trade_pages
 from ledgerlake.operators.pages import current_pages, was_fetched
-from ledgerlake.runtime import fence, spread, work_folder
+from ledgerlake.runtime import work_folder
 from ledgerlake.schemas import TRADE_FIELDS
 from ledgerlake.sources import html_files
 from ledgerlake.sources.inputs import read_snapshots, read_table
@@ -41,13 +41,13 @@ def locate_generic_table(
 
     nothing = F.array().cast("array<struct<identifier:string,table_idx:int,rule:string>>")
     pages = tables.with_segments(read_snapshots(spark, folder)).withColumn("found", nothing)
-    return fence(reduce(try_identifier, identifiers, pages)).select("snapshot_id", F.inline("found"))
+    return reduce(try_identifier, identifiers, pages).select("snapshot_id", F.inline("found"))
 
 
 def table_headers(spark: SparkSession, folder: str) -> DataFrame:
     """The header texts of each trade table, and where in the table they were found."""
     headers = F.posexplode("headers").alias("col_idx", "header")
-    return fence(_trade_tables(spark, folder)).select("snapshot_id", headers, "origin")
+    return _trade_tables(spark, folder).select("snapshot_id", headers, "origin")
 
 
 def header_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +68,7 @@ def table_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The text and the first link of every cell in a data row."""
-    cells = tables.split_cells(tables.kept(tables.split_rows(_trade_tables(spark, folder))))
+    cells = tables.split_cells(tables.data_rows(_trade_tables(spark, folder)))
     return cells.select("snapshot_id", "row_idx", "col_idx", "text", "anchor_text", "href")
 
 
@@ -91,7 +91,7 @@ def parse_trade_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_page_records(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of cluster-buy pages, with the counts and links that the ledger has no place for."""
-    headed = fence(_trade_tables(spark, folder)).where(F.array_contains("fields", "insider_count"))
+    headed = _trade_tables(spark, folder).where(F.array_contains("fields", "insider_count"))
     return trade_pages.parsed(trade_pages.type_rows(headed)).select(
         "snapshot_id",
         "row_idx",
@@ -133,7 +133,7 @@ def recover_tag_soup(spark: SparkSession, folder: str) -> DataFrame:
 
 def cap_source_rows(spark: SparkSession, folder: str, cap: int = MAX_ROWS_PER_SOURCE) -> DataFrame:
     """The first trades, up to the cap, of each source's newest page."""
-    current = spread(current_pages(read_table(spark, folder, "page_snapshots")))
+    current = current_pages(read_table(spark, folder, "page_snapshots"))
     down_the_page = Window.partitionBy("snapshot_id").orderBy("row_idx")
     placed = trade_pages.parse_trades(current).withColumn("place", F.row_number().over(down_the_page))
     capped = placed.where(F.col("place") <= cap)
@@ -143,7 +143,7 @@ def cap_source_rows(spark: SparkSession, folder: str, cap: int = MAX_ROWS_PER_SO
 def ingest_html_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Save each source's newest page as a file and parse that folder; gives what each file held."""
     work = work_folder(spark, "saved-pages")
-    current = spread(current_pages(read_table(spark, folder, "page_snapshots")))
+    current = current_pages(read_table(spark, folder, "page_snapshots"))
     html_files.save_pages(current, f"{work}/pages")
     return ingest_folder(spark, f"{work}/pages", f"{work}/trades").drop("file_name")
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.trade_pages import parse_trades, storable
+from ledgerlake.operators.trade_pages import archive_rows, parsed, storable
 from ledgerlake.reports import archive, coverage, estimates
 from ledgerlake.runtime import work_folder
 from ledgerlake.sources.inputs import read_ledger, read_snapshots, read_table
@@ -25,17 +25,17 @@ def page_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_trade_diffs(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's trades against those of the page before it."""
-    return archive.trade_diffs(read_snapshots(spark, folder))
+    return archive.trade_diffs(_archive(spark, folder))
 
 
 def change_detector_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How often the two change detectors miss new trades or raise a false alarm, per source."""
-    return archive.detector_accuracy(read_snapshots(spark, folder))
+    return archive.detector_accuracy(_archive(spark, folder))
 
 
 def layout_drift(spark: SparkSession, folder: str) -> DataFrame:
     """When a source's layout changed, and what that did to its number of trades."""
-    return archive.layout_changes(read_snapshots(spark, folder))
+    return archive.layout_changes(_archive(spark, folder))
 
 
 def doubtful_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +66,7 @@ def lost_trade_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_source_yield(spark: SparkSession, folder: str) -> DataFrame:
     """About how many different trades each source delivers, against the rows parsed from it."""
-    return estimates.source_yield(parse_trades(read_snapshots(spark, folder)))
+    return estimates.source_yield(parsed(archive_rows(_archive(spark, folder))))
 
 
 def _archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,4 +74,4 @@ def _archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sightings(spark: SparkSession, folder: str) -> DataFrame:
-    return storable(parse_trades(read_snapshots(spark, folder)))
+    return storable(archive_rows(_archive(spark, folder)))

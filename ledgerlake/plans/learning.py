@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.trades import UNKNOWN
 from ledgerlake.models import anomalies, column_fields, page_changes, segments, trade_types
+from ledgerlake.operators.pages import once_per_content
 from ledgerlake.runtime import materialize
-from ledgerlake.sources.inputs import read_ledger, read_snapshots, read_table
+from ledgerlake.sources.inputs import read_ledger, read_table
 
 FILING_CUT_OFF = date(2024, 3, 1)
 FETCH_CUT_OFF = datetime(2024, 6, 17, tzinfo=UTC)
@@ -26,7 +27,8 @@ def infer_column_fields(
     spark: SparkSession, folder: str, cut_off: datetime = FETCH_CUT_OFF
 ) -> DataFrame:
     """The field that its cells suggest for each column of the pages fetched from the cut-off on."""
-    columns = materialize(column_fields.describe_columns(read_snapshots(spark, folder)))
+    snapshots = read_table(spark, folder, "page_snapshots")
+    columns = materialize(once_per_content(snapshots, column_fields.describe_columns))
     is_early = F.col("fetched_at") < cut_off
     training = columns.where(is_early & F.isnotnull("known_field"))
     inferred = column_fields.infer_fields(training, columns.where(~is_early))

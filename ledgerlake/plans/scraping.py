@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerlake.jobs import scrape
 from ledgerlake.operators import pages
 from ledgerlake.plans.trial import RUN_TIME, trial_store
-from ledgerlake.runtime import spread
 from ledgerlake.schemas import LEDGER_COLUMNS, STATE_COLUMNS, TRADE_FIELDS
 from ledgerlake.sources.inputs import read_table
 
@@ -73,7 +72,7 @@ def scrape_resume(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
     store = trial_store(spark, folder)
     before = store.ledger.read()
     active = pages.active_sources(read_table(spark, folder, "source_registry"))
-    current = spread(pages.current_pages(read_table(spark, folder, "page_snapshots"), active))
+    current = pages.current_pages(read_table(spark, folder, "page_snapshots"), active)
     rows = scrape.parse_changed_pages(store, current)
     scrape.store_trades(store, rows.where("parsed"), F.lit(run_time))
 

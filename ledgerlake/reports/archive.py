@@ -11,7 +11,7 @@ from ledgerlake.functions.text import clean_text
 from ledgerlake.operators.changes import content_changed, with_state
 from ledgerlake.operators.merge import last_per_key
 from ledgerlake.operators.ordered import Ordered
-from ledgerlake.operators.pages import usable, was_fetched
+from ledgerlake.operators.pages import once_per_content, usable, was_fetched
 from ledgerlake.operators.tables import trade_tables
 from ledgerlake.operators.trade_pages import page_rows, page_summaries
 from ledgerlake.runtime import materialize
@@ -118,9 +118,9 @@ def unsure_headers(snapshots: DataFrame) -> DataFrame:
 
 def _neighbours(snapshots: DataFrame, *facts: str) -> DataFrame:
     """Some facts about each page but a source's first, and the same about its `previous` page."""
-    rows = page_rows(usable(snapshots))
-    page_columns = [name for name in facts if name in rows.columns]
-    summaries = page_summaries(rows, "source_name", "fetched_at", *page_columns)
+    summaries = once_per_content(
+        usable(snapshots), lambda pages: page_summaries(page_rows(pages), "rule", "layout")
+    )
     timeline = Ordered.of(summaries.select(*_PAGE, *facts), ["source_name"], PAGE_ORDER)
     paired = timeline.with_previous(previous=F.struct("snapshot_id", *facts))
     return paired.rows.where(F.isnotnull("previous"))

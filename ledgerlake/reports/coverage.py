@@ -7,7 +7,7 @@ from ledgerlake.functions.common import names_where
 from ledgerlake.operators.graphs import irredundant_cover
 from ledgerlake.operators.merge import first_per_key, lookup
 from ledgerlake.operators.pages import usable
-from ledgerlake.operators.trade_pages import parse_trades, storable
+from ledgerlake.operators.trade_pages import page_rows, storable
 from ledgerlake.runtime import materialize, spread
 from ledgerlake.schemas import PAGE_ORDER
 
@@ -36,7 +36,8 @@ def lost_trades(snapshots: DataFrame, state: DataFrame, ledger: DataFrame) -> Da
     """
     marked = state.select("source_name", F.col("last_content_hash").alias("content_hash"))
     copies = usable(snapshots).join(marked, ["source_name", "content_hash"], "left_semi")
-    trades = storable(parse_trades(spread(first_per_key(copies, ["source_name"], ["snapshot_id"]))))
+    pages = spread(first_per_key(copies, ["source_name"], ["snapshot_id"]), scan=snapshots)
+    trades = storable(page_rows(pages))
     shown = trades.select("source_name", "hash_id", "filing_date", "ticker", "trade_type", "snapshot_id")
     return shown.distinct().join(ledger, "hash_id", "left_anti").select(shown.columns)
 

@@ -11,7 +11,7 @@ from ledgerlake.functions.hashing import trade_hash
 from ledgerlake.operators import records
 from ledgerlake.operators.merge import first_per_key, last_per_key, lookup
 from ledgerlake.operators.ordered import Ordered, as_of_join
-from ledgerlake.runtime import fence, materialize
+from ledgerlake.runtime import materialize, with_costly_steps
 from ledgerlake.schemas import DOUBLE, TRADE_FIELDS, UPDATE_ORDER
 
 _COMPARISONS = {
@@ -79,7 +79,7 @@ def source_counts(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 
 def hash_mismatches(ledger: DataFrame) -> DataFrame:
     """The trades whose values no longer give their hash, and whether rekeying them would clash."""
-    rehashed = fence(ledger.withColumn("expected_hash", trade_hash()))
+    rehashed = with_costly_steps(ledger, {"expected_hash": trade_hash()})
     mismatches = rehashed.where(F.col("expected_hash") != F.col("hash_id"))
     taken = ledger.select(F.col("hash_id").alias("expected_hash")).distinct()
     checked = lookup(mismatches, taken.withColumn("is_taken", F.lit(True)), ["expected_hash"], "left")

@@ -4,11 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerlake import files
-
-_SMALLEST_FILE_SPLIT = 4 * 1024 * 1024
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(
@@ -53,28 +50,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a small input before costly work; larger inputs stay put.
 
     Pages compress so well that one small file, which Spark reads in one task, can hold minutes
-    of parsing.
+    of parsing. For rows that have been through a shuffle, pass the `scan` that they came from.
+    Spreading by a `key` also serves an aggregate on that key.
     """
-    spark = rows.sparkSession
-    cores, names = spark.sparkContext.defaultParallelism, rows.inputFiles()
-    if len(names) >= cores:
-        return rows
-    if names:
-        tasks = sum(files.size(spark, name) for name in names) // _SMALLEST_FILE_SPLIT
-    else:
-        tasks = rows.rdd.getNumPartitions()
-    return rows.repartition(cores) if tasks < cores else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores, *key) if n_tasks <= cores else rows
+
+
+def with_steps(rows: DataFrame, *steps: Mapping[str, Column]) -> DataFrame:
+    """`withColumns` for one step after the other, so that each can use the columns before it."""
+    for columns in steps:
+        rows = rows.withColumns(columns)
+    return rows
 
 
-def fence(rows: DataFrame) -> DataFrame:
-    """Make later steps use the columns computed so far instead of computing them again.
+def with_costly_steps(rows: DataFrame, *steps: Mapping[str, Column]) -> DataFrame:
+    """`with_steps`, such that later filters don't compute these or earlier columns again.
 
     Spark moves a filter below a projection by copying the projected expressions into it, which for
     parsing expressions multiplies both work and plan size. Nothing moves past a projection with a
     non-deterministic column, while unused columns are still pruned. Every row is kept.
     """
-    return rows.selectExpr("*", "spark_partition_id() as _fence").where("_fence >= 0").drop("_fence")
+    *earlier, last = steps
+    fenced = with_steps(rows, *earlier, {**last, "_fence": F.spark_partition_id()})
+    return fenced.where("_fence >= 0").drop("_fence")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import parse_date
 from ledgerlake.functions.times import month_of
-from ledgerlake.runtime import fence
+from ledgerlake.runtime import with_costly_steps
 from ledgerlake.schemas import DATE, INPUTS, LEDGER_COLUMNS, STRING, schema
 from ledgerlake.sources.table import Table
 
@@ -28,7 +28,7 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = spark.read.text(folder).toDF("line").where(F.trim("line") != "")
     options = {"timeZone": "UTC", "columnNameOfCorruptRecord": "damaged"}
-    records = fence(lines.withColumn("record", F.from_json("line", _DUMP, options)))
+    records = with_costly_steps(lines, {"record": F.from_json("line", _DUMP, options)})
     dates = {name: parse_date(name) for name in _TEXT_DATES}
     typed = records.select("line", "record.*").withColumns(dates)
     return typed.select(*LEDGER_COLUMNS, "line", F.isnull("damaged").alias("is_readable"))

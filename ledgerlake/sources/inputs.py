@@ -36,7 +36,8 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw trade row once, spread over the cores for typing."""
-    return spread(read_feed(spark, folder, "raw_trade_rows"))
+    raw_rows = read_table(spark, folder, "raw_trade_rows")
+    return spread(raw_rows, "record_id").dropDuplicates(["record_id"])
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:

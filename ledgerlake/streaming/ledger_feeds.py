@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.jobs.loads import screen_updates
-from ledgerlake.jobs.scrape import parse_pages, store_trades
+from ledgerlake.jobs.scrape import parse_landed_pages, store_trades
 from ledgerlake.operators import records
 from ledgerlake.operators.merge import narrow_to
-from ledgerlake.operators.pages import active_sources
-from ledgerlake.runtime import spread
 from ledgerlake.schemas import TRADE_FIELDS, UPDATE_ORDER
 from ledgerlake.sources.store import Store
 from ledgerlake.streaming import control
@@ -31,8 +29,7 @@ def start_page_ingest(
 
 def ingest_pages(store: Store, registry: DataFrame, snapshots: DataFrame, label: str) -> None:
     """Write the rejects and the unseen trades of one batch of snapshots."""
-    wanted = spread(snapshots).join(active_sources(registry), "source_name", "left_semi")
-    store_trades(store, parse_pages(wanted), F.col("fetched_at"), label)
+    store_trades(store, parse_landed_pages(snapshots, registry), F.col("fetched_at"), label)
 
 
 def start_corrections(

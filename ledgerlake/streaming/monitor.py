@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.defaults import CHECK_INTERVAL_SECONDS, FULL_REFRESH_INTERVAL_SECONDS
-from ledgerlake.jobs.scrape import parse_pages, store_trades
+from ledgerlake.jobs.scrape import parse_landed_pages, store_trades
 from ledgerlake.operators import changes, pages
 from ledgerlake.operators.trade_pages import page_summaries
-from ledgerlake.runtime import materialize, spread
+from ledgerlake.runtime import materialize
 from ledgerlake.schemas import BOOLEAN, LONG, STRING, schema
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.table import Table
@@ -51,8 +51,7 @@ def monitor_batch(
     if store.state.written(label) is not None:
         return
     state = store.state.read()
-    watched = spread(snapshots).join(pages.active_sources(registry), "source_name")
-    rows = parse_pages(pages.with_content_hash(watched), "enabled", "content_hash")
+    rows = parse_landed_pages(snapshots, registry)
     summaries = page_summaries(rows, "source_name", "fetched_at", "enabled", "content_hash")
     cycles = materialize(
         changes.decide_cycles(changes.with_state(summaries.drop("trades"), state), full_refresh_interval)
