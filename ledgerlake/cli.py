@@ -1,4 +1,4 @@
-"""The command line: `python -m ledgerlake COMMAND`. Spark's own settings come from `spark-submit`."""
+"""The command line: `python -m ledgerlake COMMAND`, or the same through `spark-submit`."""
 
 import argparse
 import logging
@@ -54,7 +54,7 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
     """Monitor landing pages until interrupted; the running batch is finished first."""
     query = monitor.start_monitor(
         Store.open(spark, options.store),
-        stream_table(spark, options.input, "page_snapshots"),
+        stream_table(spark, options.input, "page_snapshots", max_files_per_batch=None),
         read_table(spark, options.input, "source_registry"),
         None if options.catch_up else options.interval,
         options.full_refresh_interval,

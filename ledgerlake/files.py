@@ -1,4 +1,4 @@
-"""The few things that jobs ask of a file system, on any that the cluster's Hadoop client reaches."""
+"""The few things that jobs ask of a file system, through the cluster's Hadoop client."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession

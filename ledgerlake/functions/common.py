@@ -54,3 +54,32 @@ def names_where(names: Iterable[str], condition: Callable[[str], Column]) -> Col
 def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     """Inequality that is never null: a null equals only another null."""
     return ~F.equal_null(left, right)
+
+
+def last_places(values: ColumnOrName) -> Column:
+    """For each element of an array, the place from 0 of the last element that equals it.
+
+    Sorts rather than searches, since a malformed table can have tens of thousands of columns.
+    """
+
+    def by_runs(entries: Column) -> Column:
+        def if_run_ends(entry: Column, rank: Column) -> Column:
+            return F.when(differs(entry["value"], F.get(entries, rank + 1)["value"]), rank)
+
+        def repeat_last(ends: Column) -> Column:
+            def over_run(end: Column, run: Column) -> Column:
+                length = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
+                return F.array_repeat(entries[end]["place"], length)
+
+            return F.flatten(F.transform(ends, over_run))
+
+        lasts = let(F.array_compact(F.transform(entries, if_run_ends)), repeat_last)
+        pairs = F.arrays_zip(entries["place"].alias("place"), lasts.alias("last"))
+        return F.sort_array(pairs)["last"]
+
+    places = F.transform(values, lambda _, place: place)
+    entries = F.transform(
+        values, lambda it, place: F.struct(it.alias("value"), place.alias("place"))
+    )
+    has_repeats = F.size(F.array_distinct(values)) < F.size(values)
+    return F.when(has_repeats, let(F.sort_array(entries), by_runs)).otherwise(places)

@@ -42,31 +42,25 @@ def normalize_entities(text: Column, in_attribute: Column) -> Column:
     that runs into `=`, a letter or a digit, which keeps `?a=1&copy=2` a query string.
     """
 
-    def decode_start(piece: Column) -> Column:
-        def decoded(entity: Column) -> Column:
+    def decode_leading(piece: Column, place: Column) -> Column:
+        def attempt(so_far: Column, entity: Column) -> Column:
             rest = F.substr(piece, F.length(entity) + 1)
-            return F.when(entity != "", F.concat(let(_character(entity), escaped), rest))
+            return F.coalesce(so_far, F.concat(let(_character(entity), escaped), rest))
 
-        def attempt(so_far: Column, is_finished: Column) -> Column:
-            entity = (
-                F.when(is_finished, F.regexp_extract(piece, _ENTITY, 0))
-                .when(in_attribute, F.regexp_extract(piece, f"{_UNFINISHED}(?![=A-Za-z0-9])", 0))
-                .otherwise(F.regexp_extract(piece, _UNFINISHED, 0))
-            )
-            return F.coalesce(so_far, let(entity, decoded))
-
-        result = F.aggregate(F.lit([True, False]), F.lit(None).cast("string"), attempt)
-        return F.coalesce(result, F.concat(F.lit(_TEXT_ESCAPES["&"]), piece))
+        finished = F.regexp_extract(piece, _ENTITY, 0)
+        unfinished = F.when(
+            in_attribute, F.regexp_extract(piece, f"{_UNFINISHED}(?![=A-Za-z0-9])", 0)
+        ).otherwise(F.regexp_extract(piece, _UNFINISHED, 0))
+        readings = F.array_remove(F.array(finished, unfinished), "")
+        decoded = F.aggregate(readings, F.lit(None).cast("string"), attempt)
+        as_written = F.concat(F.lit(_TEXT_ESCAPES["&"]), piece)
+        return F.when(place == 0, piece).otherwise(F.coalesce(decoded, as_written))
 
     def escaped(character: Column) -> Column:
         in_text = _replace_all(character, _TEXT_ESCAPES)
         return F.when(in_attribute, _replace_all(character, _ATTRIBUTE_ESCAPES)).otherwise(in_text)
 
-    pieces = F.transform(
-        F.split(text, "&"),
-        lambda piece, place: F.when(place == 0, piece).otherwise(decode_start(piece)),
-    )
-    return F.array_join(pieces, "")
+    return F.array_join(F.transform(F.split(text, "&"), decode_leading), "")
 
 
 def escape_brackets(text: Column) -> Column:
@@ -103,5 +97,6 @@ def _code_point(entity: Column) -> Column:
 def _from_code_point(code: Column) -> Column:
     character = F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32")
     exists = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    meant = F.translate(F.regexp_replace(character, _NO_TEXT, ""), _CONTROL_CODES, _WINDOWS_CHARACTERS)
+    text = F.regexp_replace(character, _NO_TEXT, "")
+    meant = F.translate(text, _CONTROL_CODES, _WINDOWS_CHARACTERS)
     return F.when(exists, meant).otherwise("\N{REPLACEMENT CHARACTER}")

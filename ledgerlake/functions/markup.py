@@ -2,7 +2,7 @@
 
 `sanitize` runs first. It leaves markup in which every `<` starts a tag, the next `>` ends it, and
 the tag's name is in lower case with a space or that `>` after it. The other functions here and in
-`tables` take sanitized markup, and so get by with plain patterns.
+`structure` take sanitized markup, and so get by with plain patterns.
 """
 
 import re
@@ -16,29 +16,31 @@ from ledgerlake.functions.text import SPACE, SPACE_CHARACTERS, clean_text, strip
 
 TAG = "<[^>]*>"
 
+# The inside of any tag: up to the first `>` that is not in a quoted value.
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*+"""
+
+# A tag that needs no rewriting: lower case, with double-quoted values free of brackets.
 _PLAIN_ATTRIBUTES = r"""(?: [a-z]+="(?:[^"<>&]+|&amp;)*+")++"""
 _PLAIN_TAG = rf"(?!script|style)/?[a-z][a-z0-9]*(?:>|{_PLAIN_ATTRIBUTES}>)"
 
-# What may follow `<` without being a tag: a comment, a script or style, a doctype or the like.
-_HIDDEN = "|".join(
-    (
-        r"!--(?:-?>|.*?(?:--!?>|\z))",
-        rf"(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*>|\z)",
-        r"(?:[!?]|/(?![a-z]))[^>]*>?",
-        rf"/?[a-z]{_ATTRIBUTES}\z",
-    )
-)
-
-# A page is read as long stretches that are in order already and begin with text, and single hidden
-# parts, tags and entities between them.
+# What may follow `<` and is neither a tag nor text.
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
+_SCRIPT_OR_STYLE = rf"(script|style)(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1(?=[\s/>])[^>]*>|\z)"
+_DECLARATION = r"(?:[!?]|/(?![a-z]))[^>]*>?"
+_CUT_OFF_TAG = rf"/?[a-z]{_ATTRIBUTES}\z"
+_HIDDEN = f"{_COMMENT}|{_SCRIPT_OR_STYLE}|{_DECLARATION}|{_CUT_OFF_TAG}"
+
+# A page is read as long stretches that begin with text and are in order already, and the single
+# hidden parts, tags and entities between them. The commonest pair of tags is tried first.
 _IN_ORDER = f"[^<&]+(?:(?:</td><td>|<{_PLAIN_TAG}|&amp;)[^<&]*)*+"
 _PIECE = f"{_IN_ORDER}|(?is:<(?:{_HIDDEN}|/?[a-z]{_ATTRIBUTES}>|)|&[#a-z0-9]*;?)"
 _TAG_NAME = r"^<(/?[^\s/<>&]+)"
 
+# One attribute with its value, and a value alone: in double, single or no quotes, or absent.
 _OTHER_ATTRIBUTE = r"""[^\s/>][^\s/>=]*(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
 _VALUE = r"""(?:\s*=\s*["']?)?+((?<=")[^"]*|(?<=')[^']*|(?<=[=\s])[^\s>]*|)"""
 
+# A link runs to its end tag, the next link or the end of its cell. Group 1 is its depth mark.
 _LINK = r"<(\d*)a[ >][^<]*(?:<(?!\1/?(?:a|t[dhr]|thead|tbody|tfoot|table)[ >])[^<]*)*+"
 
 

@@ -7,6 +7,8 @@ their depth written into them (`<1td>`, `<1/td>`), and a row or cell simply ends
 its own depth that closes it, whether or not its own end tag was written.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,11 +22,16 @@ _CELL_ENDS = f"t[dh]|{_ROW_ENDS}"
 
 
 def _until(ends: str) -> str:
+    """A pattern for everything up to the first tag whose name fits `ends`."""
     return f"[^<]*(?:<(?!(?:{ends})[ >])[^<]*)*+"
 
 
 def _children(name: str, content: str) -> str:
-    """Match one direct child after the other, with its content in group 2."""
+    """A pattern for one direct child after the other, with its content in group 2.
+
+    Between children it skips text, end tags and whole other elements. The tags of nested tables
+    carry a depth mark, so they are never taken for a child.
+    """
     section = f"<t(?:head|foot)[ >]{_until('/?t(?:head|foot)')}"
     wrapper = rf"<([a-z]\w*)[ >]{_until(r'/?\1')}</"
     skipped = f"[^<]+|</[^<]*|{section}|{wrapper}|<"
@@ -43,32 +50,36 @@ def segments_of(markup: ColumnOrName) -> Column:
     name on, and the `depth` of the tables open after the tag. The first holds the top of the page.
     """
 
-    def with_depths(pieces: Column) -> Column:
-        def segment(each: Column, place: Column) -> Column:
-            name = F.regexp_extract(F.left(each["markup"], F.lit(len("/table"))), r"^/?\w*", 0)
-            return F.struct(
+    def name(piece: Column, place: Column) -> Column:
+        leading = F.regexp_extract(F.left(piece, F.lit(len("/table"))), r"^/?\w*", 0)
+        return F.when(place > 0, leading).otherwise("")
+
+    def segments(pieces: Column, names: Column) -> Column:
+        return F.transform(
+            _depths(names),
+            lambda depth, place: F.struct(
                 place.alias("place"),
-                F.when(place > 0, name).otherwise("").alias("name"),
-                each["depth"].alias("depth"),
-                each["markup"].alias("markup"),
-            )
-
-        def step(piece: Column, place: Column) -> Column:
-            opens, closes = piece.startswith("table"), piece.startswith("/table")
-            return F.when(place == 0, ".").when(opens, "(").when(closes, ")").otherwise(".")
-
-        def depths(steps: Column) -> Column:
-            opened, closed = _running_count(steps, r"\("), _running_count(steps, r"\)")
-            return F.zip_with(opened, closed, lambda n_opened, n_closed: n_opened - n_closed)
-
-        paired = F.zip_with(
-            pieces,
-            let(F.array_join(F.transform(pieces, step), ""), depths),
-            lambda piece, depth: F.struct(piece.alias("markup"), depth.alias("depth")),
+                names[place].alias("name"),
+                depth.alias("depth"),
+                pieces[place].alias("markup"),
+            ),
         )
-        return F.transform(paired, segment)
 
-    return let(F.split(markup, "<(?=/?t(?:able|head|body|foot)[ >])"), with_depths)
+    cut = F.split(markup, "<(?=/?t(?:able|head|body|foot)[ >])")
+    return let(cut, lambda pieces: let(F.transform(pieces, name), partial(segments, pieces)))
+
+
+def _depths(names: Column) -> Column:
+    """After each of some tags, how many more tables have been opened than closed."""
+
+    def balance(brackets: Column) -> Column:
+        opened, closed = _running_count(brackets, r"\("), _running_count(brackets, r"\)")
+        return F.zip_with(opened, closed, lambda n_opened, n_closed: n_opened - n_closed)
+
+    def bracket(name: Column) -> Column:
+        return F.when(name == "table", "(").when(name == "/table", ")").otherwise(".")
+
+    return let(F.array_join(F.transform(names, bracket), ""), balance)
 
 
 def _running_count(text: Column, character: str) -> Column:
@@ -93,7 +104,7 @@ def has_nested_table(segments: ColumnOrName) -> Column:
 
 
 def element(segments: ColumnOrName, start: Column, closed_by: tuple[str, ...] = ()) -> Column:
-    """The segments from `start` to the end of its table, or to a tag of its depth that closes it."""
+    """The segments from `start` to the end of its table, or to a sibling tag that closes it."""
 
     def extent(first: Column) -> Column:
         def closes(later: Column) -> Column:

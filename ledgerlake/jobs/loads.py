@@ -26,7 +26,9 @@ def screen_raw_rows(store: Store, raw_rows: DataFrame, label: str | None = None)
     with_texts = raw_rows.withColumn("raw", F.struct("source", *RAW_CELLS))
     prepared = records.prepare_raw_trades(with_texts)
     texts_if_bad = F.when(F.isnotnull("missing"), F.col("raw")).alias("raw")
-    checked = materialize(prepared.select("record_id", "hash_id", *TRADE_FIELDS, "missing", texts_if_bad))
+    checked = materialize(
+        prepared.select("record_id", "hash_id", *TRADE_FIELDS, "missing", texts_if_bad)
+    )
     store.quarantine(records.invalid(checked, "raw_trade_rows", "record_id", ["raw.*"]), label)
     return checked
 
@@ -99,9 +101,11 @@ def upsert_state(store: Store, reports: DataFrame) -> DataFrame:
     """
     nameless = reports.where(F.isnull("source_name")).dropDuplicates(["update_id"])
     flagged = nameless.withColumn("missing", F.lit("source_name"))
-    store.quarantine(records.invalid(flagged, "source_metadata_updates", "update_id", reports.columns))
+    store.quarantine(
+        records.invalid(flagged, "source_metadata_updates", "update_id", reports.columns)
+    )
 
-    winners = last_per_key(reports.where(F.isnotnull("source_name")), ["source_name"], ["update_id"])
+    winners = last_per_key(reports.dropna(subset="source_name"), ["source_name"], ["update_id"])
     merged = materialize(upsert(store.state.read(), winners, ["source_name"]))
     written = store.state.replace(merged).select(*STATE_COLUMNS)
     return written.join(merged.select("source_name", "action"), "source_name")
@@ -124,7 +128,7 @@ def import_dump(store: Store, dump_folder: str) -> None:
     lines = materialize(checked.withColumn("line", F.when(~is_accepted, F.col("line"))))
 
     # A line has no id that can be trusted, so the quarantine knows it by its fingerprint.
-    refused = lines.where(~is_accepted).dropDuplicates(["line"]).withColumn("id", F.xxhash64("line"))
+    refused = lines.where(~is_accepted).withColumn("id", F.xxhash64("line")).dropDuplicates(["id"])
     incomplete = records.invalid(refused.where("is_readable"), "dump", "id", ["line"])
     unreadable = refused.where(~F.col("is_readable")).select(
         F.lit("dump").alias("origin"),

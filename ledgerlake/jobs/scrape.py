@@ -74,7 +74,7 @@ def run_check(
     sources: SourceNames | None = None,
     head_rows: int = HEAD_ROWS,
 ) -> CheckReport:
-    """Tell from the top of each source's page whether it has new trades. Stores only check times."""
+    """Tell from the top of each source's page whether it has new trades, storing none."""
     store = Store.open(spark, store_folder)
     judged = _judge(spark, input_folder, sources, unset_counts=True)
     return _check(store, judged, _current_pages(spark, input_folder, judged), run_time, head_rows)
@@ -96,8 +96,7 @@ def run_cycle(
 def run_backfill(spark: SparkSession, input_folder: str, store_folder: str) -> DataFrame:
     """Store the trades of every snapshot as of its fetch time, and return the new ledger rows."""
     store = Store.open(spark, store_folder)
-    snapshots = read_table(spark, input_folder, "page_snapshots")
-    rows = _keep(trade_pages.archive_rows(pages.with_content_hash(snapshots)), "content_hash")
+    rows = parse_landed_pages(read_table(spark, input_folder, "page_snapshots"))
     added = store_trades(store, rows, F.col("fetched_at"))
     visited = rows.where(F.isnotnull("content_hash")).withColumn("parsed", F.lit(True))
     store_visits(store, visited, F.col("fetched_at"))
@@ -105,21 +104,17 @@ def run_backfill(spark: SparkSession, input_folder: str, store_folder: str) -> D
 
 
 def parse_changed_pages(store: Store, current: DataFrame) -> DataFrame:
-    """Parse the pages whose content is new. Any other stays as one blank row that isn't `parsed`."""
+    """Parse the pages whose content is new. Any other gives one row that isn't `parsed`."""
     compared = changes.with_state(current, store.state.read())
     is_new = changes.content_changed()
     due = compared.withColumns({"parsed": is_new, "html": F.when(is_new, F.col("html"))})
     return _keep(trade_pages.page_rows(due), "content_hash", "parsed")
 
 
-def parse_landed_pages(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
-    """Parse all snapshots of active sources, keeping their `content_hash` and `enabled`."""
-
-    def parse_active(distinct: DataFrame) -> DataFrame:
-        return trade_pages.page_rows(distinct.join(pages.active_sources(registry), "source_name"))
-
-    rows = pages.once_per_content(pages.with_content_hash(snapshots), parse_active)
-    return _keep(rows, "content_hash", "enabled")
+def parse_landed_pages(snapshots: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """Parse every snapshot, or every one of `sources`, however old or unchanged."""
+    rows = trade_pages.archive_rows(pages.with_content_hash(snapshots), sources)
+    return _keep(rows, "content_hash")
 
 
 def store_trades(
@@ -136,7 +131,9 @@ def store_visits(store: Store, rows: DataFrame, visited_at: Column) -> None:
     store.state.replace(changes.record_visits(store.state.read(), visits))
 
 
-def _scrape(store: Store, judged: DataFrame, current: DataFrame, run_time: datetime) -> ScrapeReport:
+def _scrape(
+    store: Store, judged: DataFrame, current: DataFrame, run_time: datetime
+) -> ScrapeReport:
     rows = parse_changed_pages(store, current)
     added = store_trades(store, rows.where("parsed"), F.lit(run_time))
     store_visits(store, rows, F.lit(run_time))
@@ -153,7 +150,9 @@ def _scrape(store: Store, judged: DataFrame, current: DataFrame, run_time: datet
     counts = [F.zeroifnull(name).alias(name) for name in ("n_parsed", "n_valid", "n_inserted")]
     visits = _visits(rows).join(inserted, "snapshot_id", "left")
     sources = judged.join(visits, "source_name", "left")
-    return ScrapeReport(added, n_added, sources.select("source_name", outcome.alias("outcome"), *counts))
+    return ScrapeReport(
+        added, n_added, sources.select("source_name", outcome.alias("outcome"), *counts)
+    )
 
 
 def _check(
@@ -165,7 +164,9 @@ def _check(
     compared = changes.with_state(_selected(judged).join(heads, "source_name", "left"), state)
     result = changes.check_result()
     has_update = result.isin("first_seen", "changed").alias("has_update")
-    sources = materialize(compared.select("source_name", result.alias("result"), has_update, "head_hash"))
+    sources = materialize(
+        compared.select("source_name", result.alias("result"), has_update, "head_hash")
+    )
 
     checked = sources.where(F.col("result") != "no_page")
     times = checked.select("source_name", F.lit(run_time).alias("last_checked_at"))

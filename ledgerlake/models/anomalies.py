@@ -1,6 +1,6 @@
 """Scoring trades by how far they depart from the habits of their insider and stock."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.common import finite
@@ -33,28 +33,28 @@ def score_trades(ledger: DataFrame) -> DataFrame:
         (F.signum(delay) * F.log1p(F.abs(delay))).alias("timing"),
         (F.col("quantity") > 0).cast("double").alias("direction"),
     )
-    overall = trades.agg(*[F.avg(F.col(t) ** power) for t in _TRAITS for power in (1, 2)]).first()
+    sums = [_power_sums(trait).alias(trait) for trait in _TRAITS]
+    overall = trades.agg(*sums).first()
     with_habits = trades
     for level, key in (("stock", ["ticker"]), ("own", ["ticker", "insider"])):
-        sums = F.struct(*[_power_sums(trait).alias(trait) for trait in _TRAITS]).alias(level)
-        with_habits = lookup(with_habits, trades.groupBy(*key).agg(sums), key)
+        habits = trades.groupBy(*key).agg(F.struct(*sums).alias(level))
+        with_habits = lookup(with_habits, habits, key)
 
-    scores = {
-        f"{trait}_score": _deviations(trait, overall[2 * place] or 0.0, overall[2 * place + 1] or 0.0)
-        for place, trait in enumerate(_TRAITS)
-    }
+    scores = {f"{trait}_score": _deviations(trait, overall[trait]) for trait in _TRAITS}
     length = F.sqrt(sum(F.col(name) ** 2 for name in scores)).alias("score")
     return with_habits.withColumns(scores).select("id", "ticker", "insider", *scores, length)
 
 
 def _power_sums(trait: str) -> Column:
-    value = F.col(trait)
-    return F.struct(F.count(value).alias("n"), F.sum(value).alias("sum"), F.sum(value**2).alias("squares"))
+    value = F.zeroifnull(trait)
+    return F.struct(
+        F.count(trait).alias("n"), F.sum(value).alias("sum"), F.sum(value**2).alias("squares")
+    )
 
 
-def _deviations(trait: str, overall_mean: float, overall_square: float) -> Column:
+def _deviations(trait: str, overall: Row) -> Column:
     value = F.col(trait)
-    mean, square = F.lit(overall_mean), F.lit(overall_square)
+    mean, square = (F.lit(overall[name] / max(overall["n"], 1)) for name in ("sum", "squares"))
     for level in ("stock", "own"):
         # The trade itself is taken out of the sums, so that it can't make itself look usual.
         habit = F.col(f"{level}.{trait}")

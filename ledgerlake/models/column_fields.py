@@ -24,7 +24,7 @@ def describe_columns(snapshots: DataFrame) -> DataFrame:
     rows = tables.data_rows(tables.trade_tables(snapshots.where(was_fetched())))
     known = F.zip_with("fields", "matched_by", lambda field, how: F.when(how == "exact", field))
     texts = rows.withColumn("texts", F.transform("cells", visible_text))
-    pages = texts.groupBy("snapshot_id", "fetched_at").agg(
+    pages = texts.groupBy("snapshot_id").agg(
         F.first(known).alias("known_fields"), F.collect_list(_cell_tokens()).alias("rows")
     )
 
@@ -32,7 +32,7 @@ def describe_columns(snapshots: DataFrame) -> DataFrame:
         tokens = F.flatten(F.array_compact(F.transform("rows", lambda row: row[place])))
         return F.struct(place.alias("col_idx"), field.alias("known_field"), tokens.alias("tokens"))
 
-    columns = pages.select("snapshot_id", "fetched_at", F.inline(F.transform("known_fields", column)))
+    columns = pages.select("snapshot_id", F.inline(F.transform("known_fields", column)))
     return columns.where(F.size("tokens") > 0)
 
 
@@ -40,7 +40,9 @@ def infer_fields(training: DataFrame, columns: DataFrame) -> DataFrame:
     """Add `predicted_field` to described columns, by naive Bayes over the tokens of their cells."""
     if training.isEmpty():
         return columns.withColumn("predicted_field", F.lit(None).cast("string"))
-    indexer = StringIndexer(inputCol="known_field", outputCol="label", stringOrderType="alphabetAsc")
+    indexer = StringIndexer(
+        inputCol="known_field", outputCol="label", stringOrderType="alphabetAsc"
+    )
     labels = indexer.fit(training)
     counter = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_TOKEN_BUCKETS)
     model = Pipeline(stages=[counter, NaiveBayes(smoothing=0.01)]).fit(labels.transform(training))

@@ -1,4 +1,4 @@
-"""Forecasting whether a fetch will find a changed page, so that quiet sources can be polled less."""
+"""Forecasting whether a fetch will find a change, so that quiet sources can be polled less."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -57,11 +57,13 @@ def change_examples(snapshots: DataFrame) -> DataFrame:
 
 
 def forecast_changes(training: DataFrame, examples: DataFrame) -> DataFrame:
-    """Add the `probability` of a change by logistic regression; 0.5 if there is nothing to learn."""
+    """Add the `probability` of a change by logistic regression; 0.5 without training examples."""
     if training.isEmpty():
         return examples.withColumn("probability", F.lit(0.5))
     vector = array_to_vector(F.col("features"))
-    labelled = training.select(vector.alias("features"), F.col("changed").cast("double").alias("label"))
+    labelled = training.select(
+        vector.alias("features"), F.col("changed").cast("double").alias("label")
+    )
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(labelled)
     scored = model.transform(examples.withColumn("features", vector))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")

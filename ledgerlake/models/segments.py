@@ -35,8 +35,12 @@ def segment_insiders(mixes: DataFrame, n_segments: int = 4, n_starts: int = 3) -
     if mixes.isEmpty():
         return mixes.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*_SHARES))
-    points = materialize(mixes.groupBy(*_SHARES).count().orderBy(*_SHARES).withColumn("features", point))
-    kmeans = KMeans(k=n_segments, weightCol="count", predictionCol="segment", maxIter=100, solver="row")
+    points = materialize(
+        mixes.groupBy(*_SHARES).count().orderBy(*_SHARES).withColumn("features", point)
+    )
+    kmeans = KMeans(
+        k=n_segments, weightCol="count", predictionCol="segment", maxIter=100, solver="row"
+    )
     models = [kmeans.setSeed(seed).fit(points) for seed in range(n_starts)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     return best.transform(mixes.withColumn("features", point)).drop("features")

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.common import finite, first_label
-from ledgerlake.runtime import materialize
 
 MIN_SUPPORT = 20
 
@@ -17,40 +16,40 @@ def suggest_types(training: DataFrame, trades: DataFrame) -> DataFrame:
     counts from one pass, so it is the same however the input is partitioned.
     """
     traits = _traits()
-    patterns = F.array(*[F.concat_ws("|", *traits[:n]) for n in range(len(traits), -1, -1)])
-    kinds = training.groupBy(patterns.alias("patterns"), "trade_type").count()
-    counts = (
-        kinds.select(F.explode("patterns").alias("pattern"), "trade_type", "count")
-        .groupBy("pattern", "trade_type")
-        .agg(F.sum("count").alias("n"))
-    )
+    kinds = training.groupBy(traits.alias("traits"), "trade_type").count()
+    counts = _with_patterns(kinds).groupBy("pattern", "trade_type").agg(F.sum("count").alias("n"))
     commonest = counts.groupBy("pattern").agg(
-        F.max_by("trade_type", F.struct("n", "trade_type")).alias("predicted_type"),
+        F.max_by("trade_type", F.struct("n", "trade_type")).alias("commonest"),
         F.sum("n").alias("support"),
     )
-    model = commonest.where((F.col("support") >= MIN_SUPPORT) | (F.col("pattern") == ""))
+    model = commonest.where((F.col("support") >= MIN_SUPPORT) | (F.size("pattern") == 0))
 
+    described = trades.withColumn("traits", traits)
+    matches = _with_patterns(described.select("traits").distinct()).join(model, "pattern")
+    longest_match = F.max_by("commonest", F.size("pattern")).alias("predicted_type")
     # The traits can take only some thousand combinations of values, which bounds the broadcast.
-    described = trades.withColumn("patterns", patterns)
-    tried = described.select("patterns").distinct().select("*", F.posexplode("patterns"))
-    matched = tried.join(model, F.col("col") == F.col("pattern"))
-    answers = matched.groupBy("patterns").agg(F.min_by("predicted_type", "pos").alias("predicted_type"))
-    return described.join(F.broadcast(materialize(answers)), "patterns", "left").drop("patterns")
+    answers = F.broadcast(matches.groupBy("traits").agg(longest_match))
+    return described.join(answers, "traits", "left").drop("traits")
+
+
+def _with_patterns(kinds: DataFrame) -> DataFrame:
+    """One row for each leading part of `traits`, the empty one included."""
+    parts = F.transform(F.sequence(F.lit(0), F.size("traits")), lambda n: F.slice("traits", 1, n))
+    return kinds.withColumn("pattern", F.explode(parts))
 
 
-def _traits() -> list[Column]:
-    def band(number: Column, lowest: int, highest: int) -> Column:
+def _traits() -> Column:
+    def magnitude(number: Column, lowest: int, highest: int) -> Column:
         power_of_ten = F.floor(F.log10(F.abs(finite(number))))
-        return F.when(number.isNotNull(), F.least(F.greatest(power_of_ten, F.lit(lowest)), F.lit(highest)))
+        return F.least(F.greatest(power_of_ten, F.lit(lowest)), F.lit(highest))
 
     quantity, title = F.col("quantity"), F.col("title")
-    role = first_label({"owner": title.contains("%"), "director": title.rlike("(?i)dir")}, "officer")
     traits = [
         F.signum(quantity),
         F.col("price") == 0,
         quantity % 100 == 0,
-        band(F.col("delta_own"), -3, 0),
-        role,
-        band(quantity.cast("double"), 2, 5),
+        magnitude(F.col("delta_own"), -3, 0),
+        first_label({"owner": title.contains("%"), "director": title.rlike("(?i)dir")}, "officer"),
+        magnitude(quantity.cast("double"), 2, 5),
     ]
-    return [F.coalesce(trait.cast("string"), F.lit("?")) for trait in traits]
+    return F.array(*[F.coalesce(trait.cast("string"), F.lit("?")) for trait in traits])

@@ -11,7 +11,7 @@ from ledgerlake.schemas import PAGE_ORDER
 
 
 def with_state(rows: DataFrame, state: DataFrame) -> DataFrame:
-    """Add the state of each row's source, and `has_state` to tell a missing row from a blank one."""
+    """Add the state of each row's source, and `has_state` to tell no state from a blank one."""
     joined = rows.join(state.withColumn("has_state", F.lit(True)), "source_name", "left")
     return joined.withColumn("has_state", F.isnotnull("has_state"))
 
@@ -84,13 +84,14 @@ def decide_cycles(
     def scraped(remembered_trade: Column | str) -> Column:
         return is_full | (looked_at & differs("head_hash", remembered_trade))
 
+    can_be_checked = F.col("enabled").eqNullSafe(True) & F.isnotnull("head_hash")
     stored_trade = "last_scraped_newest_trade_hash"
     last_period = period(F.coalesce("previous_fetch", "last_full_refresh_at"))
     return (
         Ordered.of(pages, ["source_name"], PAGE_ORDER)
         .with_previous(previous_fetch=F.col("fetched_at"))
         .with_columns(is_full_refresh=differs(period("fetched_at"), last_period))
-        .with_columns(looked_at=is_full | (F.col("enabled").eqNullSafe(True) & F.isnotnull("head_hash")))
+        .with_columns(looked_at=is_full | can_be_checked)
         .with_previous(
             any_parsed=F.when(scraped(stored_trade) & content_changed(), True),
             last_look=F.when(looked_at, F.struct("newest_hash")),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.merge import lookup
-from ledgerlake.runtime import materialize
+from ledgerlake.runtime import materialize, materialize_sized
 
 EDGES_PER_SHARD = 200_000
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -23,13 +23,12 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     A link with n nodes becomes a star of n - 1 edges, never all pairs. Each iteration then merges
     neighbouring nodes, which shrinks the graph by a constant share whatever its diameter.
     """
-    centres = memberships.groupBy("link").agg(F.min("node").alias("other"), F.max("node").alias("top"))
-    shared = centres.where(F.col("other") != F.col("top"))
-    edges = _distinct_edges(lookup(memberships, shared, ["link"]))
+    centres = memberships.groupBy("link").agg(F.min("node").alias("other"))
+    edges = _distinct_edges(lookup(memberships, centres, ["link"]))
 
     merges = []
     while not edges.isEmpty():
-        merges.append(materialize(_merge_neighbours(edges, seed=len(merges))))
+        merges.append(materialize_sized(_merge_neighbours(edges, seed=len(merges))))
         for end in ("node", "other"):
             edges = edges.join(merges[-1].toDF(end, "group"), end).drop(end)
             edges = edges.withColumnRenamed("group", end)
@@ -44,7 +43,7 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return materialize(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
+    return materialize_sized(edges.where(F.col("node") != F.col("other")).select(*ends).distinct())
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
@@ -106,8 +105,7 @@ def irredundant_cover(memberships: DataFrame) -> DataFrame:
     """
     chosen, open_items = memberships.select("holder").limit(0), memberships
     for iteration in count():
-        holders = open_items.groupBy("item").agg(F.count("*").alias("n"), F.min("holder").alias("holder"))
-        needed = materialize(holders.where(F.col("n") == 1).select("holder").distinct())
+        needed = materialize(exclusive_items(open_items).select("holder").distinct())
         chosen = chosen.union(needed)
 
         closed = open_items.join(needed, "holder", "left_semi").select("item").distinct()
@@ -116,6 +114,12 @@ def irredundant_cover(memberships: DataFrame) -> DataFrame:
             return chosen
 
         merit = F.xxhash64(F.lit(iteration), "holder") if iteration else F.col("size")
-        backed = open_items.groupBy("item").agg(F.max_by("holder", F.struct(merit, "holder")).alias("holder"))
-        survivors = backed.select("holder").distinct()
-        open_items = materialize(lookup(open_items, survivors, ["holder"], "left_semi"))
+        favourite = F.max_by("holder", F.struct(merit, "holder")).alias("holder")
+        backed = open_items.groupBy("item").agg(favourite).select("holder").distinct()
+        open_items = materialize(lookup(open_items, backed, ["holder"], "left_semi"))
+
+
+def exclusive_items(memberships: DataFrame) -> DataFrame:
+    """Each `item` that has only one `holder`, with that holder."""
+    items = memberships.groupBy("item").agg(F.min("holder"), F.count("*"))
+    return items.toDF("item", "holder", "n").where("n = 1").drop("n")

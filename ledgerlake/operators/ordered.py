@@ -79,9 +79,11 @@ class Ordered:
             *[of_slice(value).alias(name) for name, value in values.items()]
         )
         earlier_slices = _earlier(self.key, [_SLICE])
-        handed = F.struct(*[running(F.col(name)).over(earlier_slices).alias(name) for name in values])
+        handed = F.struct(
+            *[running(F.col(name)).over(earlier_slices).alias(name) for name in values]
+        )
         continues = F.count("*").over(earlier_slices) > 0
-        # Only the first key of a slice can have begun in an earlier one, which bounds the broadcast.
+        # Only a slice's first key can have begun earlier, so at most one row per slice is sent.
         carried = totals.select(_SLICE, *self.key, F.when(continues, handed).alias("_carried"))
         joined = self.sliced.join(
             F.broadcast(carried.where(F.isnotnull("_carried"))), [_SLICE, *self.key], "left"

@@ -43,20 +43,26 @@ def current_pages(snapshots: DataFrame, sources: DataFrame | None = None) -> Dat
     return with_content_hash(spread(newest, scan=snapshots))
 
 
-def once_per_content(snapshots: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def once_per_content(
+    snapshots: DataFrame, read: Callable[[DataFrame], DataFrame], sources: DataFrame | None = None
+) -> DataFrame:
     """`read(snapshots)` with each page's columns, reading what a source shows again only once.
 
     Polling fetches many pages several times unchanged, and shuffling a page costs a small part of
-    parsing it. `read` gets one copy of each, under a stand-in `snapshot_id` that it must keep on
-    its results; those are then joined back to all copies.
+    parsing it. `read` gets the source, status and html of each distinct page under a stand-in
+    `snapshot_id`, which it must keep on its results; those are joined back to all copies.
+    With `sources`, only their snapshots are read.
     """
-    content = F.to_json(F.struct("source_name", "status", content_hash("html").alias("html")))
-    stand_in = F.unhex(content_hash(content))
-    distinct = snapshots.withColumn("snapshot_id", stand_in).dropDuplicates(["snapshot_id"])
+    content = ["source_name", "status", "html"]
+    fingerprint = F.to_json(F.struct("source_name", "status", content_hash("html").alias("html")))
+    wanted = snapshots if sources is None else snapshots.join(sources, "source_name", "left_semi")
+    copies = wanted.withColumn("stand_in", F.unhex(content_hash(fingerprint)))
+
+    distinct = copies.dropDuplicates(["stand_in"]).selectExpr("stand_in as snapshot_id", *content)
     results = read(spread(distinct, scan=snapshots)).withColumnRenamed("snapshot_id", "stand_in")
     # Spark's size estimate doesn't see that pages grow into rows, so it must not pick a broadcast.
-    copies = snapshots.withColumn("stand_in", stand_in).drop("html").hint("merge")
-    return copies.join(results.drop(*snapshots.columns), "stand_in").drop("stand_in")
+    pages = copies.drop("html").hint("merge")
+    return pages.join(results.drop(*wanted.columns), "stand_in").drop("stand_in")
 
 
 def active_sources(registry: DataFrame) -> DataFrame:

@@ -5,18 +5,17 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import tables
+from ledgerlake.functions import structure
 from ledgerlake.operators.tables import split_cells, with_segments
 from ledgerlake.runtime import with_costly_steps
 
 _PAIRED_TAGS = ("table", "tr", "td", "th")
 
 # Damage that would make a browser swallow the cells behind it, and what is put in its place.
-_MENDS = {
-    r"(?s)<!--(?=(?:(?!-->|<!--).)*+(?:<!--|\z))[^<]*": "<!---->",  # comment without an end
-    r"""(?i)=\s*(["'])((?:(?!\1)[^<>])*+)(?=>(?:(?!\1)[^<])*+</(?:a|td|th)>)""": "=$1$2$1",  # open quote
-    r"""(?i)(</?(?:t[dhr]|table|tbody|thead|a)\b(?:[^<>"']+|"[^"<]*"|'[^'<]*')*+)(?=<)""": "$1>",  # no `>`
-}
+_OPEN_COMMENT = r"(?s)<!--(?=(?:(?!-->|<!--).)*+(?:<!--|\z))[^<]*"
+_OPEN_QUOTE = r"""(?i)=\s*(["'])((?:(?!\1)[^<>])*+)(?=>(?:(?!\1)[^<])*+</(?:a|td|th)>)"""
+_OPEN_TAG = r"""(?i)</?(?:t[dhr]|table|tbody|thead|a)\b(?:[^<>"']+|"[^"<]*"|'[^'<]*')*+(?=<)"""
+_MENDS = {_OPEN_COMMENT: "<!---->", _OPEN_QUOTE: "=$1$2$1", _OPEN_TAG: "$0>"}
 
 
 def irregular_pages(pages: DataFrame) -> DataFrame:
@@ -37,22 +36,27 @@ def salvage_cells(pages: DataFrame) -> DataFrame:
     `split_cells`.
     """
     mended = with_segments(pages.withColumn("html", _mended_html()))
-    found = mended.select("*", F.posexplode(_rows_by_table()).alias("table_idx", "rows"))
-    rows = found.select("*", F.posexplode("rows").alias("row_idx", "row")).withColumns(
-        {"cells": tables.all_cells("row"), "names": F.regexp_extract_all("row", F.lit("<(t[dh])[ >]"))}
+    others = [name for name in pages.columns if name != "html"]
+    found = mended.select(*others, F.posexplode(_rows_by_table()).alias("table_idx", "rows"))
+    rows = found.select(*others, "table_idx", F.posexplode("rows").alias("row_idx", "row"))
+    names = F.regexp_extract_all("row", F.lit("<(t[dh])[ >]"))
+    cells = split_cells(
+        with_costly_steps(rows, {"cells": structure.all_cells("row"), "names": names})
     )
-    return split_cells(rows).withColumn("is_header", F.get("names", "col_idx") == "th")
+    return cells.withColumn("is_header", F.get("names", "col_idx") == "th").drop("names")
 
 
 @cache
 def _irregularities() -> dict[str, Column]:
     def is_unbalanced(name: str) -> Column:
-        starts, ends = (F.regexp_count("markup", F.lit(f"<{tag}[ >]")) for tag in (name, f"/{name}"))
+        starts, ends = (
+            F.regexp_count("markup", F.lit(f"<{tag}[ >]")) for tag in (name, f"/{name}")
+        )
         return starts != ends
 
     return {
         "unbalanced": F.greatest(*[is_unbalanced(name) for name in _PAIRED_TAGS]),
-        "nested": tables.has_nested_table("segments"),
+        "nested": structure.has_nested_table("segments"),
     }
 
 
@@ -73,7 +77,9 @@ def _rows_by_table() -> Column:
         return (segment["name"] == "table") | is_outside
 
     def rows(start: Column) -> Column:
-        own = F.filter(tables.element("segments", start), lambda it: it["depth"] == start["depth"])
+        own = F.filter(
+            structure.element("segments", start), lambda it: it["depth"] == start["depth"]
+        )
         markup = F.regexp_replace(F.array_join(own["markup"], "<"), "</table[^>]*>", "<>")
         pieces = F.split(markup, "</?t(?:r|head|body|foot)[ >]")
         return F.filter(pieces, lambda piece: piece.rlike("<t[dh][ >]"))

@@ -5,60 +5,37 @@ Building the larger expressions takes many calls into the JVM, so each is built
 """
 
 from collections.abc import Callable, Mapping
-from functools import cache, reduce
-from operator import and_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import markup, tables
-from ledgerlake.functions.common import first_label, let, null_if
-from ledgerlake.functions.text import clean_text
+from ledgerlake.functions import headers, locators, markup, structure
+from ledgerlake.functions.common import first_label, last_places, let
+from ledgerlake.functions.headers import HEADER_FIELDS
 from ledgerlake.operators.pages import was_fetched
 from ledgerlake.runtime import with_costly_steps, with_steps
 
-# How the site marks its trade table, and the headers by which an unmarked one is recognised.
-TRADE_TABLE_ID = "insidertrades"
-TRADE_TABLE_CLASS = "tinytable"
-_TELLTALE_HEADERS = ["filing date", "ticker", "insider name", "trade type"]
-_TELLTALES_NEEDED = 3
-
-# The site's column headers and the fields that they stand for.
-HEADER_FIELDS = {
-    "X": "delete_marker",
-    "Filing Date": "filing_date",
-    "Trade Date": "trade_date",
-    "Ticker": "ticker",
-    "Company Name": "company_name",
-    "Insider Name": "insider_name",
-    "Title": "title",
-    "Trade Type": "trade_type_raw",
-    "Price": "price",
-    "Qty": "quantity",
-    "Owned": "owned",
-    "ΔOwn": "delta_own",
-    "Value": "value",
-    "Insider Cnt": "insider_count",
-    "Trade Cnt": "trade_count",
-    "View": "view_link",
-}
+# Columns that only lead to others, and columns as large as the page, which no row should repeat.
+_SCRATCH = ("picked", "tbody", "header_row", "matches")
+_PAGE_SIZED = ("html", "markup", "segments", "table", "body")
 
 _Pairs = tuple[tuple[str, str], ...]
 _Steps = list[dict[str, Column]]
 
 
 def with_segments(pages: DataFrame) -> DataFrame:
-    """Add `markup`, the sanitized `html`, and its table `segments`; the locators need both."""
+    """Add `markup`, the sanitized `html`, and the `segments` of it that the locators work on."""
     return with_steps(pages, *_segment_steps())
 
 
 def locate_trade_table(pages: DataFrame) -> DataFrame:
     """Pick each page's trade table among legends, frames and decoys.
 
-    Adds `n_tables`, `table_idx`, the `table` content and the `rule` that found it. In order of
+    Adds `n_tables`, `table_idx`, the `table` itself and the `rule` that found it. In order of
     trust: `id_and_class`, `id`, `headers` (the class and telltale headers), `first_class`, `none`.
     """
-    return with_costly_steps(pages, *_trade_table_steps())
+    return with_costly_steps(pages, *_trade_table_steps(), drop=_SCRATCH)
 
 
 def locate_table(pages: DataFrame, identifier: Mapping[str, str]) -> DataFrame:
@@ -66,17 +43,24 @@ def locate_table(pages: DataFrame, identifier: Mapping[str, str]) -> DataFrame:
 
     Adds the columns of `locate_trade_table`; `rule` is `matched`, `first_table` or `none`.
     """
-    return with_costly_steps(pages, *_identified_table_steps(tuple(identifier.items())))
+    steps = _identified_table_steps(tuple(identifier.items()))
+    return with_costly_steps(pages, *steps, drop=_SCRATCH)
 
 
 def read_headers(located: DataFrame, dictionary: Mapping[str, str] = HEADER_FIELDS) -> DataFrame:
-    """Add the table's `headers`, their `origin`, and for each its field and how it was matched.
+    """Add the located table's `headers`, their `origin` and number `n_headers`, and its `body`.
 
-    A header takes the field of the longest dictionary key that it contains, ignoring case and
-    white space. Any other is named after its place and text, such as `column_5_industry`.
-    The arrays `fields` and `matched_by` run parallel to `headers`; `layout` is the fields as text.
+    The arrays `fields` and `matched_by` (see `headers.match_fields`) run parallel to `headers`,
+    and `layout` is the fields as one text.
     """
-    return with_costly_steps(located, *_header_steps(), *_field_steps(tuple(dictionary.items())))
+    steps = _header_steps(tuple(dictionary.items()))
+    return with_costly_steps(located, *steps, drop=_SCRATCH)
+
+
+def trade_tables(snapshots: DataFrame) -> DataFrame:
+    """Locate each snapshot's trade table and read its headers. Error pages count as empty."""
+    readable = {"html": F.when(was_fetched(), F.col("html"))}
+    return read_headers(with_steps(snapshots, readable, *_segment_steps(), *_trade_table_steps()))
 
 
 def split_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -86,41 +70,28 @@ def split_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:
     A page without table rows stays as one row in which these columns are null, so that callers
     can account for every page in a single pass. `max_rows` looks at the top of each table only.
     """
-    rows = F.when(F.size("headers") > 0, tables.child_rows("body"))
-    if max_rows is not None:
-        rows = F.slice(rows, 1, max_rows)
-    exploded = headed.select("*", F.posexplode_outer(rows).alias("row_idx", "row"))
-    return with_steps(exploded, *_row_steps())
+    return with_steps(_explode_rows(headed, max_rows), *_row_steps())
 
 
 def data_rows(headed: DataFrame) -> DataFrame:
     """The rows of `split_rows` that are kept."""
-    is_kept = {"is_kept": F.col("verdict") == "kept"}
-    return with_costly_steps(split_rows(headed), is_kept).where("is_kept")
+    rows = with_costly_steps(_explode_rows(headed, max_rows=None), *_row_steps())
+    return rows.where(F.col("verdict") == "kept")
 
 
 def split_cells(rows: DataFrame) -> DataFrame:
     """One row per cell, with `col_idx`, `text`, and its first link's `anchor_text` and `href`."""
-    exploded = rows.select("*", F.posexplode_outer("cells").alias("col_idx", "cell"))
-    return with_steps(exploded.where(F.isnotnull("col_idx")), *_cell_steps())
-
-
-def trade_tables(snapshots: DataFrame) -> DataFrame:
-    """Locate each snapshot's trade table and read its headers. Error pages count as empty."""
-    readable = {"html": F.when(was_fetched(), F.col("html"))}
-    return read_headers(with_steps(snapshots, readable, *_segment_steps(), *_trade_table_steps()))
+    exploded = rows.select("*", F.posexplode("cells").alias("col_idx", "cell"))
+    return with_steps(exploded, *_cell_steps()).drop("row", "cells", "link")
 
 
 def text_record(fields: Column, cells: Column) -> Column:
     """A map from each field to its cell's text; of cells that share a field the rightmost wins."""
 
-    def is_rightmost(entry: Column, place: Column) -> Column:
-        return ~F.array_contains(F.slice(fields, place + 2, F.size(fields)), entry["field"])
+    def entry(place: Column) -> Column:
+        return F.struct(fields[place], let(cells[place], markup.visible_text))
 
-    entries = F.zip_with(
-        fields, cells, lambda field, cell: F.struct(field.alias("field"), markup.visible_text(cell))
-    )
-    return F.map_from_entries(F.filter(entries, is_rightmost))
+    return F.map_from_entries(F.transform(F.array_distinct(last_places(fields)), entry))
 
 
 def table_records(
@@ -139,149 +110,62 @@ def table_records(
     return records.where(F.isnotnull("record"))
 
 
-@cache
-def _segment_steps() -> _Steps:
-    return [{"markup": markup.sanitize("html")}, {"segments": tables.segments_of("markup")}]
-
-
-def _has_attribute(start: Column, name: str, value: str) -> Column:
-    found = markup.attribute(F.left(start["markup"], F.instr(start["markup"], ">")), name)
-    if name.lower() == "class":
-        return F.size(F.array_except(F.lit(value.split()), F.split(found, r"\s+"))) == 0
-    return found == value
+def _explode_rows(headed: DataFrame, max_rows: int | None) -> DataFrame:
+    rows = F.when(F.col("n_headers") > 0, structure.child_rows("body"))
+    if max_rows is not None:
+        rows = F.slice(rows, 1, max_rows)
+    others = [name for name in headed.columns if name not in _PAGE_SIZED]
+    return headed.select(*others, F.posexplode_outer(rows).alias("row_idx", "row"))
 
 
-def _has_telltale_headers(start: Column) -> Column:
-    head = let(tables.element("segments", start), lambda it: tables.first_section(it, "thead"))
-    texts = F.transform(
-        tables.all_cells(let(head, tables.content), "th"),
-        lambda cell: F.translate(F.lower(markup.joined_pieces(cell, "")), "\xa0", " "),
-    )
-    return F.size(F.array_intersect(texts, F.lit(_TELLTALE_HEADERS))) >= _TELLTALES_NEEDED
+@cache
+def _segment_steps() -> _Steps:
+    return [{"markup": markup.sanitize("html")}, {"segments": structure.segments_of("markup")}]
 
 
 @cache
 def _trade_table_steps() -> _Steps:
-    def rules(start: Column) -> dict[str, Column]:
-        has_id = _has_attribute(start, "id", TRADE_TABLE_ID)
-        has_class = _has_attribute(start, "class", TRADE_TABLE_CLASS)
-        return {
-            "id_and_class": has_id & has_class,
-            "id": has_id,
-            "headers": F.when(has_class, _has_telltale_headers(start)),
-            "first_class": has_class,
-        }
-
-    return _locating_steps(rules)
+    return _locating_steps(locators.trade_table("segments"))
 
 
 @cache
 def _identified_table_steps(identifier: _Pairs) -> _Steps:
-    def rules(start: Column) -> dict[str, Column]:
-        tests = [_has_attribute(start, name, value) for name, value in identifier]
-        return {"matched": reduce(and_, tests, F.lit(True)), "first_table": F.lit(True)}
+    return _locating_steps(locators.identified_table("segments", dict(identifier)))
 
-    return _locating_steps(rules)
 
-
-def _locating_steps(rules: Callable[[Column], dict[str, Column]]) -> _Steps:
-    """Pick the first table that meets the first rule which any table meets."""
-
-    def candidate(start: Column, table_idx: Column) -> Column:
-        met = [
-            F.when(condition, F.struct(F.lit(rank).alias("rank"), F.lit(name).alias("name")))
-            for rank, (name, condition) in enumerate(rules(start).items())
-        ]
-        rule = F.coalesce(*met).alias("rule")
-        return F.struct(rule, table_idx.alias("table_idx"), start.alias("start"))
-
-    starts = tables.table_starts("segments")
-    candidates = F.filter(F.transform(starts, candidate), lambda each: each["rule"].isNotNull())
+def _locating_steps(picked: Column) -> _Steps:
     return [
-        {"picked": F.array_min(candidates)},
+        {"picked": picked},
         {
-            "n_tables": F.coalesce(F.array_size(starts), F.lit(0)),
+            "n_tables": F.zeroifnull(F.array_size(structure.table_starts("segments"))),
             "table_idx": F.col("picked.table_idx"),
             "rule": F.coalesce("picked.rule.name", F.lit("none")),
-            "table": tables.element("segments", F.col("picked.start")),
+            "table": structure.element("segments", F.col("picked.start")),
         },
     ]
 
 
 @cache
-def _header_steps() -> _Steps:
-    def try_origin(found: Column, place: Column) -> Column:
-        def accept(row: Column) -> Column:
-            fits = F.when(place["origin"] == "tbody", tables.has_header_cell(row))
-            header_row = F.struct(place["origin"].alias("origin"), row.alias("markup"))
-            return F.when(F.coalesce(fits, row.isNotNull()), header_row)
-
-        return F.coalesce(found, let(tables.first_row(tables.content(place["segments"])), accept))
-
-    def header_text(cell: Column, place: Column) -> Column:
-        text = null_if(markup.joined_pieces(cell, " "), "")
-        return F.coalesce(text, F.format_string("unknown_header_%d", place))
-
-    origins = {
-        "thead": tables.first_section("table", "thead"),
-        "tbody": F.col("tbody"),
-        "first_row": F.col("table"),
-    }
-    places = [
-        F.struct(F.lit(origin).alias("origin"), segments.alias("segments"))
-        for origin, segments in origins.items()
-    ]
-    nothing = F.lit(None).cast("struct<origin:string,markup:string>")
-    generated = F.transform(
-        tables.all_cells(F.when(F.isnotnull("tbody"), tables.first_row("body")), "td"),
-        lambda _, place: F.format_string("column_%d", place),
-    )
+def _header_steps(dictionary: _Pairs) -> _Steps:
     are_written = F.size("headers") > 0
+    generated = headers.generated_headers(F.when(F.isnotnull("tbody"), structure.first_row("body")))
     return [
-        {"tbody": tables.first_section("table", "tbody")},
+        {"tbody": structure.first_section("table", "tbody")},
         {
-            "body": let(F.coalesce("tbody", "table"), tables.content),
-            "header_row": F.aggregate(F.array(*places), nothing, try_origin),
+            "body": let(F.coalesce("tbody", "table"), structure.content),
+            "header_row": headers.header_row(F.col("table"), F.col("tbody")),
         },
-        {"headers": F.transform(tables.all_cells("header_row.markup"), header_text)},
+        {"headers": headers.header_texts("header_row.markup")},
         {
             "origin": F.when(are_written, F.col("header_row.origin")).otherwise("generated"),
             "headers": F.when(are_written, F.col("headers")).otherwise(generated),
         },
-    ]
-
-
-@cache
-def _field_steps(dictionary: _Pairs) -> _Steps:
-    fields = {" ".join(header.lower().split()): field for header, field in dictionary}
-    longest_first = sorted(fields, key=len, reverse=True)
-    keys, names = F.lit(longest_first), F.lit([fields[key] for key in longest_first])
-
-    def column(header: Column) -> Column:
-        def match(cleaned: Column) -> Column:
-            def found(key: Column, how: str) -> Column:
-                field = F.try_element_at(F.map_from_arrays(keys, names), key)
-                return let(field, lambda it: F.when(it.isNotNull(), labelled(it, how)))
-
-            contained = F.get(F.filter(keys, lambda key: cleaned.contains(key)), 0)
-            place = F.size("headers") - F.array_position(F.reverse("headers"), header)
-            made_up = F.format_string("column_%d_%s", place, F.translate(cleaned, " ", "_"))
-            return F.coalesce(
-                found(cleaned, "exact"), found(contained, "partial"), labelled(made_up, "none")
-            )
-
-        return let(F.lower(clean_text(header)), match)
-
-    def labelled(field: Column, how: str) -> Column:
-        return F.struct(field.alias("field"), F.lit(how).alias("matched_by"))
-
-    return [
-        {"columns": F.transform("headers", column)},
+        {"matches": headers.match_fields("headers", dict(dictionary))},
         {
-            "fields": F.col("columns.field"),
-            "matched_by": F.col("columns.matched_by"),
-            "layout": F.concat_ws("|", "columns.field"),
-            "n_headers": F.coalesce(F.array_size("headers"), F.lit(0)),
+            "fields": F.col("matches.field"),
+            "matched_by": F.col("matches.matched_by"),
+            "layout": F.concat_ws("|", "matches.field"),
+            "n_headers": F.zeroifnull(F.array_size("headers")),
         },
     ]
 
@@ -291,13 +175,13 @@ def _row_steps() -> _Steps:
     row = F.col("row")
     verdict = first_label(
         {
-            "header": tables.has_header_cell(row),
+            "header": structure.has_header_cell(row),
             "empty": ~markup.has_text(row),
             "width": F.size("cells") != F.col("n_headers"),
         },
         otherwise="kept",
     )
-    return [{"cells": tables.child_cells(row)}, {"verdict": F.when(row.isNotNull(), verdict)}]
+    return [{"cells": structure.child_cells(row)}, {"verdict": F.when(row.isNotNull(), verdict)}]
 
 
 @cache

@@ -9,7 +9,7 @@ from ledgerlake.defaults import HEAD_ROWS
 from ledgerlake.functions import markup
 from ledgerlake.functions.common import first_label
 from ledgerlake.functions.hashing import trade_hash
-from ledgerlake.functions.links import form_url_of_ticker_link
+from ledgerlake.functions.links import FORM_LINK_MARKER, form_url_of_ticker_link
 from ledgerlake.functions.numbers import parse_count
 from ledgerlake.operators import tables
 from ledgerlake.operators.pages import once_per_content, was_fetched
@@ -54,9 +54,9 @@ def page_rows(pages: DataFrame, max_rows: int | None = None) -> DataFrame:
     return type_rows(tables.trade_tables(pages), max_rows)
 
 
-def archive_rows(snapshots: DataFrame) -> DataFrame:
-    """`page_rows` for snapshots that repeat each other: each distinct page is parsed once."""
-    return once_per_content(snapshots, page_rows)
+def archive_rows(snapshots: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """`page_rows` of all snapshots, or those of `sources`, parsing each distinct page once."""
+    return once_per_content(snapshots, page_rows, sources)
 
 
 def type_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -67,7 +67,8 @@ def type_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:
     `trade_count` and `detail_href`.
     """
     rows = tables.split_rows(headed.withColumns(_page_columns()), max_rows)
-    return with_costly_steps(type_trades(with_steps(rows, *_cell_steps())), _outcome())
+    typed = type_trades(with_steps(rows, *_cell_steps()))
+    return with_costly_steps(typed, _outcome(), drop=[*_page_columns(), "texts", "ticker_links"])
 
 
 def parsed(rows: DataFrame) -> DataFrame:
@@ -161,8 +162,9 @@ def _cell_steps() -> list[dict[str, Column]]:
 
     texts = {field: F.get("texts", number) for number, field in enumerate(_PLAIN_FIELDS)}
     ticker_link = last(F.col("ticker_links"))
+    marked_links = F.filter("ticker_links", lambda link: link.contains(FORM_LINK_MARKER))
     form_links = F.filter(
-        F.transform("ticker_links", markup.link_target),
+        F.transform(marked_links, markup.link_target),
         lambda href: form_url_of_ticker_link(href).isNotNull(),
     )
     companies = F.filter(F.transform("company_places", cell), markup.has_text)

@@ -18,7 +18,9 @@ _DATE_FIELDS = ("filing_date", "trade_date")
 
 def clean_text_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Names and titles with their white space tidied."""
-    cleaned = [text.clean_text(name).alias(name) for name in ("company_name", "insider_name", "title")]
+    cleaned = [
+        text.clean_text(name).alias(name) for name in ("company_name", "insider_name", "title")
+    ]
     return read_raw_rows(spark, folder).select("record_id", *cleaned)
 
 
@@ -57,7 +59,7 @@ def normalize_trade_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_ticker_company(spark: SparkSession, folder: str) -> DataFrame:
-    """The symbol and the company in each ticker cell, and the company that the trade ends up with."""
+    """The symbol and the company in each ticker cell, and the company that the trade gets."""
     cell_company = trades.ticker_company("ticker")
     return read_raw_rows(spark, folder).select(
         "record_id",

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.defaults import MAX_ROWS_PER_SOURCE
+from ledgerlake.functions.headers import HEADER_FIELDS
 from ledgerlake.functions.links import absolute_url
+from ledgerlake.functions.locators import TRADE_TABLE_CLASS, TRADE_TABLE_ID
 from ledgerlake.jobs.saved_pages import ingest_folder
 from ledgerlake.operators import salvage, tables, trade_pages
 from ledgerlake.operators.pages import current_pages, was_fetched
@@ -18,8 +20,8 @@ from ledgerlake.sources.inputs import read_snapshots, read_table
 from ledgerlake.sources.store import Store
 
 IDENTIFIERS = {
-    "by_id": {"id": tables.TRADE_TABLE_ID},
-    "by_attributes": {"class": tables.TRADE_TABLE_CLASS, "cellpadding": "0"},
+    "by_id": {"id": TRADE_TABLE_ID},
+    "by_attributes": {"class": TRADE_TABLE_CLASS, "cellpadding": "0"},
 }
 
 
@@ -52,12 +54,9 @@ def table_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The field that each header stands for, and whether it matched exactly, in part or not."""
-    columns = F.posexplode(F.arrays_zip("fields", "matched_by")).alias("col_idx", "column")
-    return (
-        _trade_tables(spark, folder)
-        .select("snapshot_id", columns)
-        .select("snapshot_id", "col_idx", F.col("column.fields").alias("field"), "column.matched_by")
-    )
+    fields = F.posexplode("fields").alias("col_idx", "field")
+    columns = _trade_tables(spark, folder).select("snapshot_id", fields, "matched_by")
+    return columns.withColumn("matched_by", F.get("matched_by", "col_idx"))
 
 
 def table_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +75,7 @@ def generic_table_records(
     spark: SparkSession,
     folder: str,
     identifier: Mapping[str, str] = IDENTIFIERS["by_id"],
-    dictionary: Mapping[str, str] = tables.HEADER_FIELDS,
+    dictionary: Mapping[str, str] = HEADER_FIELDS,
 ) -> DataFrame:
     """A table of each page as plain text, one row per record and field, with no trade rules."""
     records = tables.table_records(_fetched_pages(spark, folder), identifier, dictionary)
@@ -134,8 +133,8 @@ def recover_tag_soup(spark: SparkSession, folder: str) -> DataFrame:
 def cap_source_rows(spark: SparkSession, folder: str, cap: int = MAX_ROWS_PER_SOURCE) -> DataFrame:
     """The first trades, up to the cap, of each source's newest page."""
     current = current_pages(read_table(spark, folder, "page_snapshots"))
-    down_the_page = Window.partitionBy("snapshot_id").orderBy("row_idx")
-    placed = trade_pages.parse_trades(current).withColumn("place", F.row_number().over(down_the_page))
+    place = F.row_number().over(Window.partitionBy("snapshot_id").orderBy("row_idx"))
+    placed = trade_pages.parse_trades(current).withColumn("place", place)
     capped = placed.where(F.col("place") <= cap)
     return capped.select("source_name", "place", "snapshot_id", "row_idx", "hash_id")
 

@@ -11,14 +11,16 @@ from ledgerlake.sources.table import Table
 
 def changed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each source's newest page differs from the one that was parsed last."""
-    return archive.content_changes(_archive(spark, folder), read_table(spark, folder, "source_metadata"))
+    state = read_table(spark, folder, "source_metadata")
+    return archive.content_changes(_archive(spark, folder), state)
 
 
 def page_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the archive to one page per stretch of unchanged content; gives those versions."""
     snapshots = _archive(spark, folder)
     versions = archive.versions(snapshots)
-    compacted = snapshots.select("snapshot_id", "url", "html").join(versions.hint("shuffle_hash"), "snapshot_id")
+    contents = snapshots.select("snapshot_id", "url", "html")
+    compacted = contents.join(versions.hint("shuffle_hash"), "snapshot_id")
     table = Table(spark, work_folder(spark, "page-versions"), compacted.schema)
     return table.replace(compacted).select(versions.columns)
 

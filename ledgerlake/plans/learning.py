@@ -15,7 +15,9 @@ FILING_CUT_OFF = date(2024, 3, 1)
 FETCH_CUT_OFF = datetime(2024, 6, 17, tzinfo=UTC)
 
 
-def predict_trade_types(spark: SparkSession, folder: str, cut_off: date = FILING_CUT_OFF) -> DataFrame:
+def predict_trade_types(
+    spark: SparkSession, folder: str, cut_off: date = FILING_CUT_OFF
+) -> DataFrame:
     """A type for each trade stored as unknown, and for each one filed from the cut-off on."""
     ledger = read_ledger(spark, folder)
     is_training = (F.col("filing_date") < cut_off) & (F.col("trade_type") != UNKNOWN)
@@ -39,7 +41,9 @@ def forecast_page_changes(
     spark: SparkSession, folder: str, cut_off: datetime = FETCH_CUT_OFF
 ) -> DataFrame:
     """How likely each fetch from the cut-off on was to find a change, and whether it did."""
-    examples = materialize(page_changes.change_examples(read_table(spark, folder, "page_snapshots")))
+    examples = materialize(
+        page_changes.change_examples(read_table(spark, folder, "page_snapshots"))
+    )
     is_early = F.col("fetched_at") < cut_off
     forecasts = page_changes.forecast_changes(examples.where(is_early), examples.where(~is_early))
     return forecasts.select("snapshot_id", "source_name", "changed", "probability")

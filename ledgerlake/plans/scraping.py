@@ -31,7 +31,8 @@ def source_state_after_scrape(
 def targeted_scrape(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Scrape the sources that users asked for; gives what happened to each name."""
     store = trial_store(spark, folder)
-    return scrape.run_scrape(spark, folder, store.root, run_time, _scrape_requests(spark, folder)).sources
+    requested = _scrape_requests(spark, folder)
+    return scrape.run_scrape(spark, folder, store.root, run_time, requested).sources
 
 
 def forced_refresh(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -43,7 +44,7 @@ def forced_refresh(spark: SparkSession, folder: str, run_time: datetime = RUN_TI
 
 
 def update_check(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Check every active source for a new top trade; gives the findings and the stored check time."""
+    """Check every active source for a new top trade; gives findings and stored check times."""
     store = trial_store(spark, folder)
     report = scrape.run_check(spark, folder, store.root, run_time)
     times = store.state.read().select("source_name", "last_checked_at")
@@ -83,7 +84,9 @@ def scrape_resume(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
     final = store.ledger.read().groupBy("source")
     counts = final.agg(F.count("*").alias("n_after"), F.count_distinct("hash_id").alias("n_hashes"))
     for name, ledger in (("n_before", before), ("n_recovered", recovered)):
-        counts = counts.join(ledger.groupBy("source").agg(F.count("*").alias(name)), "source", "left")
+        counts = counts.join(
+            ledger.groupBy("source").agg(F.count("*").alias(name)), "source", "left"
+        )
     return counts.fillna(0).selectExpr(
         "source", "n_before", "n_recovered - n_before as n_added", "n_after", "n_hashes"
     )

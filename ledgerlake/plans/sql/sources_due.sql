@@ -1,4 +1,9 @@
-WITH clock AS (SELECT epoch_us(TIMESTAMPTZ '2024-06-03 00:00:00+00') AS now)
+WITH known AS (
+    SELECT *, epoch_us(TIMESTAMPTZ '2024-06-03 00:00:00+00') AS now
+    FROM source_registry
+    LEFT JOIN source_metadata USING (source_name)
+    WHERE enabled IS NOT FALSE AND url_path <> ''
+)
 SELECT source_name,
        floor((now - epoch_us(last_successful_scrape_at)) / 1e6)::BIGINT AS since_scrape,
        floor((now - epoch_us(last_checked_at)) / 1e6)::BIGINT AS since_check,
@@ -6,6 +11,4 @@ SELECT source_name,
             WHEN since_check IS NULL OR since_check >= 600 THEN 'check'
             ELSE 'none'
        END AS due
-FROM clock, source_registry
-LEFT JOIN source_metadata USING (source_name)
-WHERE enabled IS NOT FALSE AND url_path <> ''
+FROM known

@@ -63,7 +63,7 @@ def fetch_health_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_buy_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch the stream of raw rows; gives the stocks and weeks in which more insiders have bought."""
+    """Watch the stream of raw rows; gives the stocks and weeks whose group of buyers has grown."""
     store = trial_store(spark, folder)
     raw_rows = stream_table(spark, folder, "raw_trade_rows")
     alerts.start_cluster_alerts(store, raw_rows).awaitTermination()
@@ -71,5 +71,5 @@ def cluster_buy_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _catch_up(store: Store, folder: str, registry: DataFrame) -> None:
-    snapshots = stream_table(store.spark, folder, "page_snapshots")
+    snapshots = stream_table(store.spark, folder, "page_snapshots", max_files_per_batch=None)
     monitor.start_monitor(store, snapshots, registry, check_interval=None).awaitTermination()

@@ -39,7 +39,9 @@ def upsert_trades(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
     loads.upsert_trades(store, read_table(spark, folder, "trade_updates"), run_time)
     rules = {"kept": F.isnull("update_id"), "inserted": F.col("added_by_update")}
     action = first_label(rules, otherwise="updated").alias("action")
-    return store.ledger.read().select("hash_id", "id", *TRADE_FIELDS, "scraped_at", "updated_at", action)
+    return store.ledger.read().select(
+        "hash_id", "id", *TRADE_FIELDS, "scraped_at", "updated_at", action
+    )
 
 
 def upsert_source_state(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,11 +51,13 @@ def versions(snapshots: DataFrame) -> DataFrame:
 
 
 def trade_diffs(snapshots: DataFrame) -> DataFrame:
-    """How many trades each page adds, drops and keeps; sharing none, some may have scrolled past."""
+    """How many trades each page adds, drops and keeps. If it keeps none, some may be missed."""
     n_shared = F.col("n_shared")
     return (
         _neighbours(snapshots, "trades")
-        .withColumn("n_shared", F.size(F.array_intersect("trades", "previous.trades")).cast("bigint"))
+        .withColumn(
+            "n_shared", F.size(F.array_intersect("trades", "previous.trades")).cast("bigint")
+        )
         .select(
             "snapshot_id",
             "source_name",
@@ -86,7 +88,8 @@ def detector_accuracy(snapshots: DataFrame) -> DataFrame:
 def layout_changes(snapshots: DataFrame) -> DataFrame:
     """The pages whose table is found by another rule, or has other fields, than the one before."""
     pairs = _neighbours(snapshots, "rule", "layout", "n_parsed")
-    return pairs.where(differs("rule", "previous.rule") | differs("layout", "previous.layout")).selectExpr(
+    has_drifted = differs("rule", "previous.rule") | differs("layout", "previous.layout")
+    return pairs.where(has_drifted).selectExpr(
         "snapshot_id",
         "source_name",
         "previous.rule as old_rule",
@@ -99,7 +102,7 @@ def layout_changes(snapshots: DataFrame) -> DataFrame:
 
 
 def unsure_headers(snapshots: DataFrame) -> DataFrame:
-    """The headers that the dictionary matches only in part or not at all, and how widely they occur."""
+    """The headers that the dictionary matches in part or not at all, and how widely they occur."""
     headed = trade_tables(snapshots.where(was_fetched()))
     columns = headed.select(*_PAGE, F.inline(F.arrays_zip("headers", "fields", "matched_by")))
     header = F.lower(clean_text("headers")).alias("header")

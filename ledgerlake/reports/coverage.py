@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.common import names_where
-from ledgerlake.operators.graphs import irredundant_cover
+from ledgerlake.operators.graphs import exclusive_items, irredundant_cover
 from ledgerlake.operators.merge import first_per_key, lookup
 from ledgerlake.operators.pages import usable
 from ledgerlake.operators.trade_pages import page_rows, storable
@@ -18,14 +18,25 @@ _OUTSIDE_THE_HASH = ("company_name", "owned", "delta_own", "form_url")
 
 def trade_history(sightings: DataFrame) -> DataFrame:
     """When and where each trade was seen, and in which fields its copies contradict each other."""
-    conflicts = names_where(_OUTSIDE_THE_HASH, lambda name: F.min(name) != F.max(name))
-    return sightings.groupBy("hash_id").agg(
-        F.min("fetched_at").alias("first_seen_at"),
+    page = F.struct(*PAGE_ORDER, "source")
+    per_source = sightings.groupBy("hash_id", "source").agg(
+        F.min(page).alias("first_page"),
         F.max("fetched_at").alias("last_seen_at"),
-        F.min_by("source", F.struct(*PAGE_ORDER)).alias("first_source"),
         F.count_distinct("snapshot_id").alias("n_snapshots"),
-        F.count_distinct("source").alias("n_sources"),
-        conflicts.alias("conflicts"),
+        F.struct(*[F.min(name).alias(name) for name in _OUTSIDE_THE_HASH]).alias("low"),
+        F.struct(*[F.max(name).alias(name) for name in _OUTSIDE_THE_HASH]).alias("high"),
+    )
+
+    def varies(name: str) -> Column:
+        return F.min(f"low.{name}") != F.max(f"high.{name}")
+
+    return per_source.groupBy("hash_id").agg(
+        F.min("first_page")["fetched_at"].alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
+        F.min("first_page")["source"].alias("first_source"),
+        F.sum("n_snapshots").alias("n_snapshots"),
+        F.count("*").alias("n_sources"),
+        names_where(_OUTSIDE_THE_HASH, varies).alias("conflicts"),
     )
 
 
@@ -38,7 +49,9 @@ def lost_trades(snapshots: DataFrame, state: DataFrame, ledger: DataFrame) -> Da
     copies = usable(snapshots).join(marked, ["source_name", "content_hash"], "left_semi")
     pages = spread(first_per_key(copies, ["source_name"], ["snapshot_id"]), scan=snapshots)
     trades = storable(page_rows(pages))
-    shown = trades.select("source_name", "hash_id", "filing_date", "ticker", "trade_type", "snapshot_id")
+    shown = trades.select(
+        "source_name", "hash_id", "filing_date", "ticker", "trade_type", "snapshot_id"
+    )
     return shown.distinct().join(ledger, "hash_id", "left_anti").select(shown.columns)
 
 
@@ -72,7 +85,12 @@ def overlaps(sightings: DataFrame) -> DataFrame:
     for end in "ab":
         pairs = lookup(pairs, sizes.toDF(f"source_{end}", f"n_{end}"), [f"source_{end}"])
     return pairs.selectExpr(
-        "source_a", "source_b", "n_a", "n_b", "n_shared", "n_shared / (n_a + n_b - n_shared) as jaccard"
+        "source_a",
+        "source_b",
+        "n_a",
+        "n_b",
+        "n_shared",
+        "n_shared / (n_a + n_b - n_shared) as jaccard",
     )
 
 
@@ -80,8 +98,7 @@ def sources_to_keep(sightings: DataFrame) -> DataFrame:
     """Which sources to `keep` polling so that no trade is lost and none of them is redundant."""
     shown = _shown(sightings).toDF("item", "holder")
     sizes = shown.groupBy("holder").agg(F.count("*").alias("size"))
-    holders = shown.groupBy("item").agg(F.count("*").alias("n"), F.min("holder").alias("holder"))
-    exclusive = holders.where(F.col("n") == 1).groupBy("holder").count()
+    exclusive = exclusive_items(shown).groupBy("holder").count()
     chosen = irredundant_cover(lookup(shown, sizes, ["holder"])).withColumn("keep", F.lit(True))
     return (
         sizes.join(exclusive, "holder", "left")
@@ -109,7 +126,9 @@ def _source_sets(shown: DataFrame) -> DataFrame:
     def fingerprint(seed: int) -> Column:
         return F.bit_xor(F.xxhash64(F.lit(seed), "source")).alias(f"fingerprint_{seed}")
 
-    trades = shown.groupBy("hash_id").agg(F.count("*").alias("n_sources"), fingerprint(1), fingerprint(2))
+    trades = shown.groupBy("hash_id").agg(
+        F.count("*").alias("n_sources"), fingerprint(1), fingerprint(2)
+    )
     sets = (
         trades.where(F.col("n_sources") > 1)
         .groupBy("n_sources", "fingerprint_1", "fingerprint_2")

@@ -77,7 +77,7 @@ def status_counts(attempts: DataFrame) -> DataFrame:
 
 
 def request_outcomes(attempts: DataFrame) -> DataFrame:
-    """One row per request: whether it `failed`, was `recovered` by a retry, or took a `first_try`."""
+    """Whether each request `failed`, was `recovered` by a retry, or succeeded at `first_try`."""
     attempt = F.struct("attempt_no", "attempt_id", "source_name", "status")
     requests = attempts.groupBy("request_id").agg(
         F.max(attempt).alias("last"),
@@ -101,7 +101,9 @@ def outages(attempts: DataFrame, min_failures: int = 3) -> DataFrame:
     """The unbroken runs of failed requests of each source, and when the source came back."""
     start = F.struct("first_started_at", "request_id")
     failed = F.col("outcome") == "failed"
-    requests = request_outcomes(attempts).select("source_name", "first_started_at", "request_id", "outcome")
+    requests = request_outcomes(attempts).select(
+        "source_name", "first_started_at", "request_id", "outcome"
+    )
     timeline = Ordered.of(requests, ["source_name"], ["first_started_at", "request_id"])
 
     # A run of failures and the success that ends it all look back on the same last success.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.common import differs, finite, first_label, names_where
 from ledgerlake.functions.hashing import trade_hash
 from ledgerlake.operators import records
-from ledgerlake.operators.merge import first_per_key, last_per_key, lookup
+from ledgerlake.operators.merge import first_per_key, last_per_key, lookup, narrow_to
 from ledgerlake.operators.ordered import Ordered, as_of_join
 from ledgerlake.runtime import materialize, with_costly_steps
 from ledgerlake.schemas import DOUBLE, TRADE_FIELDS, UPDATE_ORDER
@@ -82,7 +82,9 @@ def hash_mismatches(ledger: DataFrame) -> DataFrame:
     rehashed = with_costly_steps(ledger, {"expected_hash": trade_hash()})
     mismatches = rehashed.where(F.col("expected_hash") != F.col("hash_id"))
     taken = ledger.select(F.col("hash_id").alias("expected_hash")).distinct()
-    checked = lookup(mismatches, taken.withColumn("is_taken", F.lit(True)), ["expected_hash"], "left")
+    checked = lookup(
+        mismatches, taken.withColumn("is_taken", F.lit(True)), ["expected_hash"], "left"
+    )
     return checked.select(
         "id",
         "hash_id",
@@ -96,16 +98,16 @@ def change_log(updates: DataFrame, ledger: DataFrame) -> DataFrame:
     """Which fields each of the distinct, valid updates changes in the version before it."""
     fields = F.struct(*TRADE_FIELDS)
     valid = records.valid(records.validate(updates))
-    versions = (
-        Ordered.of(valid.select("hash_id", *UPDATE_ORDER, fields.alias("new")), ["hash_id"], UPDATE_ORDER)
-        .with_previous(old=F.col("new"))
-        .with_total_before(n_earlier=F.lit(1))
-        .rows
+    offered = valid.select("hash_id", *UPDATE_ORDER, fields.alias("new"))
+    timeline = Ordered.of(offered, ["hash_id"], UPDATE_ORDER)
+    versions = timeline.with_previous(previous=F.col("new")).with_total_before(n_earlier=F.lit(1))
+
+    touched = narrow_to(ledger, timeline.rows, ["hash_id"])
+    stored = first_per_key(
+        touched.select("hash_id", "id", fields.alias("stored")), ["hash_id"], ["id"]
     )
-    # Only a trade's first update needs the ledger, so a much-updated trade can't skew the join.
-    stored = first_per_key(ledger.select("hash_id", "id", fields.alias("old")), ["hash_id"], ["id"])
-    firsts = versions.where(F.isnull("old")).drop("old").join(stored.drop("id"), "hash_id", "left")
-    paired = firsts.unionByName(versions.where(F.isnotnull("old")))
+    paired = lookup(versions.rows, stored, ["hash_id"], "left")
+    paired = paired.withColumn("old", F.coalesce("previous", "stored"))
 
     differing = names_where(TRADE_FIELDS, lambda name: differs(f"old.{name}", f"new.{name}"))
     effect = first_label({"insert": F.isnull("old"), "touch": F.isnull("changed_fields")}, "change")
@@ -119,13 +121,15 @@ def change_log(updates: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def company_name_fills(validated: DataFrame, ledger: DataFrame) -> DataFrame:
-    """For records that lack only a company, the name under which their ticker last filed by then."""
+    """For records that lack only a company, the name that their ticker had last filed under."""
     lacking = validated.where(F.col("missing") == "company_name")
     wanted = materialize(lacking.select("record_id", "ticker", "filing_date"))
-    named = ledger.where(F.isnotnull("company_name")).select("ticker", "filing_date", "id", "company_name")
-    daily = last_per_key(named, ["ticker", "filing_date"], ["id"])
+    named = ledger.select("ticker", "filing_date", "id", "company_name").dropna()
+    daily = last_per_key(narrow_to(named, wanted, ["ticker"]), ["ticker", "filing_date"], ["id"])
     filled = as_of_join(wanted, daily, ["ticker"], time="filing_date", tie_break="id")
-    return filled.select(*wanted.columns, "found.company_name", F.col("found.id").alias("ledger_id"))
+    return filled.select(
+        *wanted.columns, "found.company_name", F.col("found.id").alias("ledger_id")
+    )
 
 
 def _was_edited() -> Column:

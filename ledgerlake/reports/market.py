@@ -147,7 +147,9 @@ def outlying_prices(ledger: DataFrame, factor: float = 5.0, min_trades: int = 5)
     return (
         lookup(trades, usual, key)
         .where((price > median * factor) | (price * factor < median))
-        .select("id", "ticker", price, median.alias("median_price"), (price / median).alias("ratio"))
+        .select(
+            "id", "ticker", price, median.alias("median_price"), (price / median).alias("ratio")
+        )
     )
 
 

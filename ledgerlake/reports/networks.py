@@ -7,7 +7,7 @@ from ledgerlake.functions.text import clean_text
 from ledgerlake.functions.trades import insider
 from ledgerlake.operators.graphs import connected_groups, page_rank
 from ledgerlake.operators.merge import lookup
-from ledgerlake.runtime import materialize
+from ledgerlake.runtime import materialize, materialize_sized, spread
 
 MIN_LENGTH_FOR_TYPOS = 8
 
@@ -21,7 +21,8 @@ def name_groups(ledger: DataFrame) -> DataFrame:
     plain = F.coalesce(clean_text(F.translate(F.lower("insider_name"), ".,", "")), F.lit(""))
     counts = ledger.groupBy("ticker", "insider_name").agg(F.count("*").alias("n"))
     spellings = materialize(counts.withColumn("node", F.struct("ticker", plain.alias("name"))))
-    grouped = _with_group(spellings, _typo_links(spellings.select("node").distinct()))
+    names = spread(spellings.select("node"), "node").distinct()
+    grouped = _with_group(spellings, _typo_links(names))
     most_used = F.struct((-F.col("n")).alias("rarity"), "insider_name")
     groups = grouped.groupBy("group").agg(
         F.min_by("insider_name", most_used).alias("canonical_name"),
@@ -39,7 +40,8 @@ def company_groups(ledger: DataFrame) -> DataFrame:
 
     # All tickers of an insider are in one group, so the insider is counted at just one of them.
     homes = seats.groupBy("link").agg(F.min("node").alias("node")).withColumn("n", F.lit(1))
-    tickers = seats.unionByName(homes, allowMissingColumns=True).groupBy("node").agg(F.count("n").alias("n"))
+    marked = seats.unionByName(homes, allowMissingColumns=True)
+    tickers = marked.groupBy("node").agg(F.count("n").alias("n"))
     grouped = _with_group(tickers, seats)
     groups = grouped.groupBy("group").agg(
         F.min("node").alias("group_ticker"),
@@ -84,4 +86,9 @@ def _typo_links(names: DataFrame) -> DataFrame:
 
     long_names = names.where(F.length(name) >= MIN_LENGTH_FOR_TYPOS)
     gaps = long_names.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(name))))
-    return gaps.select("node", F.explode(F.array(link(0), link(1))).alias("link")).dropna()
+    links = gaps.select("node", F.explode(F.array(link(0), link(1))).alias("link")).dropna()
+
+    # Nearly all links belong to one name only. Counting their hashes weeds those out cheaply.
+    hashed = links.withColumn("hash", F.xxhash64("link"))
+    repeated = materialize_sized(hashed.groupBy("hash").count().where("count > 1"))
+    return materialize_sized(hashed.join(repeated, "hash", "left_semi"))

@@ -34,12 +34,14 @@ def first_copies(trades: DataFrame) -> DataFrame:
 
 
 def parse_quality(raw_rows: DataFrame) -> DataFrame:
-    """Blank, unreadable and readable cells per UTC day and field, and the commonest unreadable text."""
+    """Blank, unreadable and readable cells per UTC day and field, and the top unreadable text."""
 
     def judged(field: str) -> Column:
         def judge(text: Column) -> Column:
             unreadable = F.when(_READERS[field](text).isNull(), text).alias("unreadable")
-            return F.struct(F.lit(field).alias("field"), text.isNull().alias("is_blank"), unreadable)
+            return F.struct(
+                F.lit(field).alias("field"), text.isNull().alias("is_blank"), unreadable
+            )
 
         return let(clean_text(field), judge)
 

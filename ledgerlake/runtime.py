@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ def build_session(
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # A micro-batch needs more generated classes than Spark keeps by default.
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
@@ -50,6 +53,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_sized(rows: DataFrame) -> DataFrame:
+    """`materialize` as a Parquet table, so that Spark knows its true size when it plans a join.
+
+    A checkpoint inherits an estimate, which in a loop of joins grows beyond all bounds.
+    """
+    spark = rows.sparkSession
+    folder = work_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a small input before costly work; larger inputs stay put.
 
@@ -69,8 +83,10 @@ def with_steps(rows: DataFrame, *steps: Mapping[str, Column]) -> DataFrame:
     return rows
 
 
-def with_costly_steps(rows: DataFrame, *steps: Mapping[str, Column]) -> DataFrame:
-    """`with_steps`, such that later filters don't compute these or earlier columns again.
+def with_costly_steps(
+    rows: DataFrame, *steps: Mapping[str, Column], drop: Sequence[str] = ()
+) -> DataFrame:
+    """`with_steps` and then `drop`, such that later filters compute none of the columns again.
 
     Spark moves a filter below a projection by copying the projected expressions into it, which for
     parsing expressions multiplies both work and plan size. Nothing moves past a projection with a
@@ -78,4 +94,4 @@ def with_costly_steps(rows: DataFrame, *steps: Mapping[str, Column]) -> DataFram
     """
     *earlier, last = steps
     fenced = with_steps(rows, *earlier, {**last, "_fence": F.spark_partition_id()})
-    return fenced.where("_fence >= 0").drop("_fence")
+    return fenced.where("_fence >= 0").drop("_fence", *drop)

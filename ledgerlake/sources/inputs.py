@@ -46,9 +46,12 @@ def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = None
+    spark: SparkSession, folder: str, name: str, max_files_per_batch: int | None = 1_000
 ) -> DataFrame:
-    """A table as a stream of the files that are in it or land in it."""
+    """A table as a stream of the files that are in it or land in it.
+
+    With None, a batch takes all files that are waiting, as a job must that sorts its backlog.
+    """
     reader = spark.readStream.schema(INPUTS[name])
     if max_files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

@@ -61,7 +61,7 @@ class Store:
         return Table(self.spark, f"{self.root}/{name}", schema, key)
 
     def read_core_table(self, name: str) -> DataFrame:
-        """The ledger or the state by its name; a missing table is an error here, not an empty one."""
+        """The ledger or the state by its name. Here a missing table is an error, not empty."""
         table = {LEDGER: self.ledger, STATE: self.state}[name]
         if not table.exists():
             raise FileNotFoundError(table.path)
@@ -101,7 +101,7 @@ class Store:
         return numbered.rows.withColumn("id", F.coalesce("id", F.col("place") + first_free))
 
     def forget_sources(self, sources: DataFrame) -> int:
-        """Delete the state of some sources, confirm that it is gone, and return how many had one."""
+        """Delete the state of some sources, confirm that it is gone, and count the deletions."""
         before = self.state.read()
         after = self.state.replace(before.join(sources, "source_name", "left_anti"))
         if not after.join(sources, "source_name", "left_semi").isEmpty():

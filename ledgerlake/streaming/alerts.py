@@ -40,7 +40,7 @@ _CLUSTERS = schema(
 
 
 def fetch_health(store: Store) -> Table:
-    """Attempts and failures per UTC hour, with an `alert` on hours in which most attempts failed."""
+    """Attempts and failures per UTC hour, with an `alert` where most attempts failed."""
     return store.table("fetch_health", _HOURS, ["hour_start"])
 
 

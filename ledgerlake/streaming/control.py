@@ -34,7 +34,7 @@ def start(
 
 
 def stop_cleanly(query: StreamingQuery) -> None:
-    """Let the running batch finish, then stop. An abrupt stop is safe too, but wastes that batch."""
+    """Let the running batch finish, then stop. An abrupt stop is safe, but wastes that batch."""
     finished_before = _last_batch(query)
     while query.isActive and query.status["isTriggerActive"]:
         if _last_batch(query) != finished_before:

@@ -14,6 +14,7 @@ from ledgerlake.jobs.loads import screen_updates
 from ledgerlake.jobs.scrape import parse_landed_pages, store_trades
 from ledgerlake.operators import records
 from ledgerlake.operators.merge import narrow_to
+from ledgerlake.operators.pages import active_sources
 from ledgerlake.schemas import TRADE_FIELDS, UPDATE_ORDER
 from ledgerlake.sources.store import Store
 from ledgerlake.streaming import control
@@ -29,7 +30,8 @@ def start_page_ingest(
 
 def ingest_pages(store: Store, registry: DataFrame, snapshots: DataFrame, label: str) -> None:
     """Write the rejects and the unseen trades of one batch of snapshots."""
-    store_trades(store, parse_landed_pages(snapshots, registry), F.col("fetched_at"), label)
+    rows = parse_landed_pages(snapshots, active_sources(registry))
+    store_trades(store, rows, F.col("fetched_at"), label)
 
 
 def start_corrections(
@@ -60,5 +62,5 @@ def apply_updates(store: Store, updates: DataFrame, label: str) -> None:
         F.min("id").alias("id"),
         F.min("snapshot_id").alias("snapshot_id"),
     )
-    rows = merged.select("*", "newest.*").drop("newest").withColumn("updated_at", F.col("issued_at"))
+    rows = merged.selectExpr("*", "newest.*", "newest.issued_at as updated_at").drop("newest")
     store.ledger.patch(store.with_ids(rows, UPDATE_ORDER), label)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.defaults import CHECK_INTERVAL_SECONDS, FULL_REFRESH_INTERVAL_SECONDS
 from ledgerlake.jobs.scrape import parse_landed_pages, store_trades
 from ledgerlake.operators import changes, pages
+from ledgerlake.operators.merge import lookup
 from ledgerlake.operators.trade_pages import page_summaries
 from ledgerlake.runtime import materialize
 from ledgerlake.schemas import BOOLEAN, LONG, STRING, schema
@@ -16,7 +17,9 @@ from ledgerlake.sources.store import Store
 from ledgerlake.sources.table import Table
 from ledgerlake.streaming import control
 
-_CYCLES = schema(snapshot_id=LONG, source_name=STRING, cycle=STRING, parsed=BOOLEAN, n_inserted=LONG)
+_CYCLES = schema(
+    snapshot_id=LONG, source_name=STRING, cycle=STRING, parsed=BOOLEAN, n_inserted=LONG
+)
 
 
 def cycle_log(store: Store) -> Table:
@@ -31,13 +34,15 @@ def start_monitor(
     check_interval: int | None = CHECK_INTERVAL_SECONDS,
     full_refresh_interval: int = FULL_REFRESH_INTERVAL_SECONDS,
 ) -> StreamingQuery:
-    """Monitor the active sources in a stream of snapshots; see `changes.decide_cycles` for the rules.
+    """Monitor the active sources in a stream of snapshots, as `changes.decide_cycles` says.
 
     New pages are picked up every `check_interval` seconds; with None the monitor catches up and
     ends. As long as pages arrive in the order of their fetch, batch boundaries make no difference.
     """
     handler = partial(monitor_batch, store, registry, full_refresh_interval)
-    return control.start(store, "monitor", snapshots.where(pages.is_usable()), handler, check_interval)
+    return control.start(
+        store, "monitor", snapshots.where(pages.is_usable()), handler, check_interval
+    )
 
 
 def monitor_batch(
@@ -50,12 +55,12 @@ def monitor_batch(
     """
     if store.state.written(label) is not None:
         return
-    state = store.state.read()
-    rows = parse_landed_pages(snapshots, registry)
-    summaries = page_summaries(rows, "source_name", "fetched_at", "enabled", "content_hash")
-    cycles = materialize(
-        changes.decide_cycles(changes.with_state(summaries.drop("trades"), state), full_refresh_interval)
-    )
+    state, active = store.state.read(), pages.active_sources(registry)
+    rows = parse_landed_pages(snapshots, active)
+    summaries = page_summaries(rows, "source_name", "fetched_at", "content_hash").drop("trades")
+    known = changes.with_state(active, state)
+    cycles = changes.decide_cycles(lookup(summaries, known, ["source_name"]), full_refresh_interval)
+    cycles = materialize(cycles)
 
     scraped_rows = rows.join(cycles.where("parsed"), "snapshot_id", "left_semi")
     added = store_trades(store, scraped_rows, F.col("fetched_at"), label)

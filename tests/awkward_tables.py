@@ -7,7 +7,7 @@ import math
 import random
 from datetime import date, timedelta
 
-from ledgerlake.schemas import RAW_CELLS, TRADE_FIELDS
+from ledgerlake.schemas import INPUTS, RAW_CELLS, TRADE_FIELDS
 from tests.brute_force import cells, pages
 from tests.support import at, write_folder
 
@@ -32,16 +32,26 @@ GOOD = {
     "company_name": ["Abc Inc", "Abc  Inc.", "Ørn <Holdings>"],
     "insider_name": ["Doe Jo", "DOE JO", "Roe\tSam", "İpek ΟΔΟΣ", "O'Neil Pat", "Poe Alex"],
     "title": ["CEO", "Dir, 10%", "", "VP ServiceOps", "chief financial officer"],
-    "trade_type_raw": ["P - Purchase", "p-purchase", "P", "S - Sale+OE", "S + Sale", "M - OptEx", "o"],
+    "trade_type_raw": [
+        "P - Purchase", "p-purchase", "P", "S - Sale+OE", "S + Sale", "M - OptEx", "o"
+    ],
     "price": ["$12.50", "$0.00", "€ 3.3", "$0.00005", "1.5e4", "-"],
     "quantity": ["+5,000", "-1.9", "007", "9,000,000,000,000,001", "-300"],
     "owned": ["13,757", "0", "", "9223372036854775808"],
     "delta_own": ["+10%", "-3 %", "New", "0%", "-0%"],
     "value": ["-$62,500", "", "", "$12,345,678", "1e400"],
-    "ticker_href": ["/company/A", "/go?a=1&secform4url=http://forms.example/1", "/secform4url", None],
+    "ticker_href": [
+        "/company/A", "/go?a=1&secform4url=http://forms.example/1", "/secform4url", None
+    ],
 }
 BAD = [None, "", " \xa0", "n/a", "2023-02-29", "0000-01-01", "10:30", "bcd", "...", "($1)", "S--x"]
-LINKS = [None, "<a href=/f/1>form</a>", "<A title='>' HREF='//f?a=1&amp;b'>", "<a></a><a href=x>", "<abbr>"]
+LINKS = [
+    None,
+    "<a href=/f/1>form</a>",
+    "<A title='>' HREF='//f?a=1&amp;b'>",
+    "<a></a><a href=x>",
+    "<abbr>",
+]
 COLUMNS = {
     "X": None,
     "Filing&nbsp;Date": "filing_date",
@@ -67,7 +77,9 @@ EXTRA_COLUMNS = {
     "TICKER": "ticker",
     "company  name": "title",
 }
-NUMBERS = [None, 0.0, -0.0, 7.5, 7.5, 8.25, 9.0, 750.0, 0.1, 30_000.5, math.nan, math.inf, -math.inf]
+NUMBERS = [
+    None, 0.0, -0.0, 7.5, 7.5, 8.25, 9.0, 750.0, 0.1, 30_000.5, math.nan, math.inf, -math.inf
+]
 
 
 def write(path, seed=7):
@@ -77,7 +89,7 @@ def write(path, seed=7):
     ledger = _ledger(rng, pool)
     return write_folder(
         path,
-        source_registry=[dict(zip(("source_name", "url_path", "enabled"), row)) for row in REGISTRY],
+        source_registry=[dict(zip(INPUTS["source_registry"].names, row)) for row in REGISTRY],
         run_requests=_with_copies(rng, [_request(rng) for _ in range(40)]),
         page_snapshots=snapshots,
         fetch_log=_with_copies(rng, [_attempt(rng, number) for number in range(400)]),
@@ -88,7 +100,9 @@ def write(path, seed=7):
         source_metadata_updates=_with_copies(
             rng,
             [
-                _state(rng, rng.choice([*SOURCES[3:], None, "new"]), snapshots) | {"update_id": number}
+                _state(rng, rng.choice([*SOURCES[3:], None, "new"]), snapshots) | {
+                    "update_id": number
+                }
                 for number in range(20)
             ],
         ),
@@ -121,7 +135,9 @@ def _raw_trade(rng):
 def _raw_row(rng, number, pool):
     texts = rng.choice(pool) if rng.random() < 0.6 else _raw_trade(rng)
     source = _source(rng) if rng.random() < 0.95 else None
-    return texts | dict(record_id=number, source=source, scraped_at=_instant(rng), link_html=rng.choice(LINKS))
+    return texts | dict(
+        record_id=number, source=source, scraped_at=_instant(rng), link_html=rng.choice(LINKS)
+    )
 
 
 def _request(rng):
@@ -150,14 +166,18 @@ def _attempt(rng, number):
 
 def _trade(rng):
     traded = date(2024, 2, 20) + timedelta(days=rng.choice([rng.randrange(14), 97, -60]))
-    names = ["Doe Jo", "DOE JO", "Roe Sam", "Longname, A.", "Longname B", "Longnam B", " ", "Loner Kim"]
+    names = [
+        "Doe Jo", "DOE JO", "Roe Sam", "Longname, A.", "Longname B", "Longnam B", " ", "Loner Kim"
+    ]
     return dict(
         filing_date=traded + timedelta(days=rng.choice([0, 1, 2, 2, -1, 90])),
         trade_date=traded,
         ticker=rng.choice(["ABC", "ABC", "abc", "BCD.B", "Q"]),
         company_name=rng.choice(["Abc Inc", 'The "Old"\nAbc\\', "", None]),
         insider_name=rng.choice(names),
-        title=rng.choice([None, "CEO", "co-ceo", "VP ServiceOps", " Chief Financial Officer", "CFOs"]),
+        title=rng.choice(
+            [None, "CEO", "co-ceo", "VP ServiceOps", " Chief Financial Officer", "CFOs"]
+        ),
         trade_type=rng.choice(["P", "P", "P", "S", "S+", "A", "UNK", "p"]),
         price=rng.choice(NUMBERS),
         quantity=rng.choice([None, 0, 100, 100, -100, 2**40]),
@@ -171,7 +191,9 @@ def _trade(rng):
 
 def _ledger(rng, pool):
     typed = [cells.typed(texts) | {"source": "hot"} for texts in pool[::3]]
-    trades = [trade for trade in typed if not cells.missing(trade)] + [_trade(rng) for _ in range(400)]
+    trades = [trade for trade in typed if not cells.missing(trade)] + [
+        _trade(rng) for _ in range(400)
+    ]
     by_hash = {cells.identity(trade): trade for trade in trades}
     ledger = []
     for number, (hash_id, trade) in enumerate(by_hash.items()):
@@ -185,21 +207,28 @@ def _ledger(rng, pool):
 
 def _update(rng, number, ledger):
     stored = ledger[0] if rng.random() < 0.3 else rng.choice(ledger[:25])
-    update = dict(stored, hash_id=rng.choice([stored["hash_id"]] * 5 + ["new", f"new-{number % 9}", "", None]))
+    update = dict(
+        stored, hash_id=rng.choice([stored["hash_id"]] * 5 + ["new", f"new-{number % 9}", "", None])
+    )
     for field in rng.sample(TRADE_FIELDS, rng.choice([0, 0, 1, 3])):
         update[field] = rng.choice([_trade(rng)[field]] * 3 + [None])
     return update | dict(update_id=number, issued_at=_instant(rng))
 
 
 def _state(rng, name, snapshots):
-    own = sorted((page for page in snapshots if page["source_name"] == name and pages.is_usable(page)), key=pages.order)
+    own = sorted(
+        (page for page in snapshots if page["source_name"] == name and pages.is_usable(page)),
+        key=pages.order,
+    )
     htmls = [own[0]["html"], own[-1]["html"], own[-1]["html"]] if own else []
     content, top = (rng.choice([*htmls, None]) for _ in range(2))
     return dict(
         source_name=name,
         last_content_hash=content and cells.sha256(content),
         last_scraped_newest_trade_hash=pages.read(top).newest_hash,
-        last_successful_scrape_at=rng.choice([None, at(hours=-4), at(hours=-4, microseconds=1), at()]),
+        last_successful_scrape_at=rng.choice(
+            [None, at(hours=-4), at(hours=-4, microseconds=1), at()]
+        ),
         last_checked_at=rng.choice([None, at(minutes=-10), at(microseconds=1), _instant(rng)]),
     )
 
@@ -292,7 +321,9 @@ def _cell(rng, trade, field):
         text = text.replace("'", "&#x27;").replace("Ø", "&#216;").replace("€", "&euro;")
     if field == "ticker" and trade["ticker_href"]:
         target = trade["ticker_href"].replace("&", rng.choice(["&amp;", "&"]))
-        link = rng.choice([f'href="{target}"', f"title='1y > 5y' HREF='{target}'", f"href={target}", "name=x"])
+        link = rng.choice(
+            [f'href="{target}"', f"title='1y > 5y' HREF='{target}'", f"href={target}", "name=x"]
+        )
         text = f"<b><a {link}><i>{text[:1]}</i>{text[1:]}</a></b> <a href=/chart>chart</a>"
     wrappers = [
         "<div>{}</div>",

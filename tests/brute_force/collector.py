@@ -12,20 +12,28 @@ class Collector:
     def __init__(self, folder, seeded=True):
         self.registry = {row["source_name"]: row for row in read_rows(folder, "source_registry")}
         self.active = {
-            name for name, row in self.registry.items() if row["enabled"] is not False and row["url_path"]
+            name
+            for name, row in self.registry.items()
+            if row["enabled"] is not False and row["url_path"]
         }
-        self.usable = sorted(filter(pages.is_usable, read_rows(folder, "page_snapshots")), key=pages.order)
+        self.usable = sorted(
+            filter(pages.is_usable, read_rows(folder, "page_snapshots")), key=pages.order
+        )
         self.current = {snapshot["source_name"]: snapshot for snapshot in self.usable}
         self.stored = read_rows(folder, "insider_trades") if seeded else []
         self.known = {row["hash_id"] for row in self.stored}
-        self.state = {row["source_name"]: row for row in read_rows(folder, "source_metadata") if seeded}
+        self.state = {
+            row["source_name"]: row for row in read_rows(folder, "source_metadata") if seeded
+        }
         self.added = []
 
     def remembered(self, name, column):
         return self.state.get(name, {}).get(column)
 
     def remember(self, name, **values):
-        self.state[name] = self.state.get(name, dict.fromkeys(STATE_COLUMNS)) | values | {"source_name": name}
+        self.state[name] = self.state.get(name, dict.fromkeys(STATE_COLUMNS)) | values | {
+            "source_name": name
+        }
 
     def store(self, snapshot, now):
         for trade in pages.of(snapshot).valid:
@@ -50,7 +58,9 @@ class Collector:
 
     def scrape(self, names, now):
         """Scrape the current pages of some sources, and return the names of those parsed."""
-        due = sorted((self.current[name] for name in names if name in self.current), key=pages.order)
+        due = sorted(
+            (self.current[name] for name in names if name in self.current), key=pages.order
+        )
         return {snapshot["source_name"] for snapshot in due if self.scrape_page(snapshot, now)}
 
     def refusal(self, name):
@@ -79,7 +89,8 @@ class Collector:
             cycle = "check" if period in periods else "full"
             periods.add(period)
             top = self.remembered(name, "last_scraped_newest_trade_hash")
-            has_news = self.registry[name]["enabled"] and pages.of(snapshot).head_hash not in (None, top)
+            is_new_top = pages.of(snapshot).head_hash not in (None, top)
+            has_news = self.registry[name]["enabled"] and is_new_top
             self.remember(name, last_checked_at=now)
             n_before = len(self.added)
             parsed = bool(cycle == "full" or has_news) and self.scrape_page(snapshot, now)

@@ -89,8 +89,12 @@ def rejected_rows(snapshot):
 def repair_irregular_tables(snapshot):
     page = pages.of(snapshot)
     tags = page.document.tags
-    unbalanced = any(tags.count(name) != tags.count(f"/{name}") for name in ("table", "tr", "td", "th"))
+    unbalanced = any(
+        tags.count(name) != tags.count(f"/{name}") for name in ("table", "tr", "td", "th")
+    )
     nested = any(table.first("table") for table in page.tables)
     if unbalanced or nested:
-        sizes = dict(n_rows=len(page.table.rows), n_kept=len(page.records), n_trades=len(page.trades))
+        sizes = dict(
+            n_rows=len(page.table.rows), n_kept=len(page.records), n_trades=len(page.trades)
+        )
         yield dict(unbalanced=unbalanced, nested=nested, **sizes)

@@ -85,7 +85,10 @@ class Table:
         for field, cell in zip(self.fields, self.kept[row_idx]):
             seen = describe(cell)
             if field == "ticker":
-                texts |= {"ticker": seen["anchor_text" if cell.first("a") else "text"], "company_name": None}
+                texts |= {
+                    "ticker": seen["anchor_text" if cell.first("a") else "text"],
+                    "company_name": None,
+                }
                 if cells.form_url(seen["href"]):
                     texts["ticker_href"] = seen["href"]
             elif field == "view_link" and seen["href"] is not None:
@@ -113,7 +116,7 @@ class Page:
         self.trades = [each for each in self.records if not essential & set(cells.missing(each))]
         self.valid = [each for each in self.records if not cells.missing(each)]
         self.newest_hash = self.trades[0]["hash_id"] if self.trades else None
-        self.head_hash = self.newest_hash if self.trades and self.trades[0]["row_idx"] < 20 else None
+        self.head_hash = next((it["hash_id"] for it in self.trades if it["row_idx"] < 20), None)
 
     def _locate(self):
         def has_telltales(table):

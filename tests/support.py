@@ -109,7 +109,7 @@ def evaluate(spark, function, values, kind=pa.string()):
 
 
 def assert_same_rows(actual, expected, tolerance=0.0):
-    """Compare dicts in any order. Without a tolerance, doubles must agree even in the sign of zero."""
+    """Compare dicts in any order. Without a tolerance, even the sign of zero must agree."""
     actual, expected = list(actual), list(expected)
 
     def exact_part(row):

@@ -44,7 +44,9 @@ def test_correcting_compacting_and_moving_a_store(spark, tmp_path, run):
     run("export --store @store --json @dump")
     run("import --store @moved @dump")
     run("export --store @moved @published")
-    assert [row["title"] for row in dumps.read_export(spark, f"{tmp_path}/published").collect()] == ["CEO"]
+    assert [
+        row["title"] for row in dumps.read_export(spark, f"{tmp_path}/published").collect()
+    ] == ["CEO"]
 
 
 def test_running_a_query_by_name(run):

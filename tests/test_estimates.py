@@ -28,7 +28,9 @@ def test_active_insiders(spark, folder):
     assert sorted(row["period"] for row in result) == sorted(periods)
     for row in result:
         trades = periods[row["period"]]
-        insiders, tickers = {it["insider_name"].lower() for it in trades}, {it["ticker"] for it in trades}
+        insiders, tickers = {it["insider_name"].lower() for it in trades}, {
+            it["ticker"] for it in trades
+        }
         assert row["n_trades"] == len(trades)
         assert row["insiders"] == pytest.approx(len(insiders), rel=0.05, abs=2)
         assert row["tickers"] == pytest.approx(len(tickers), rel=0.05, abs=2)
@@ -48,7 +50,9 @@ def test_value_quantiles(spark, folder):
     groups = defaultdict(list)
     for trade in read_rows(folder, "insider_trades"):
         if trade["value"] is not None and math.isfinite(trade["value"]):
-            groups[trade["filing_date"].replace(day=1), trade["trade_type"]].append(abs(trade["value"]))
+            groups[trade["filing_date"].replace(day=1), trade["trade_type"]].append(
+                abs(trade["value"])
+            )
     result = rows_of(trading.approx_value_quantiles(spark, folder))
     assert len(result) == len(groups)
     for row in result:

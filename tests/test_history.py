@@ -72,15 +72,23 @@ def test_layout_drift(spark, folder):
         pick(later, "snapshot_id", "source_name") | layout(earlier, "old") | layout(later, "new")
         for earlier, later in neighbours(folder)
     ]
-    expected = [it for it in pairs if (it["old_rule"], it["old_fields"]) != (it["new_rule"], it["new_fields"])]
+    expected = [
+        it
+        for it in pairs
+        if (it["old_rule"], it["old_fields"]) != (it["new_rule"], it["new_fields"])
+    ]
     assert_same_rows(rows_of(history.layout_drift(spark, folder)), expected)
 
 
 def test_doubtful_headers(spark, folder):
     columns = [
-        snapshot | dict(header=cells.clean(header.lower()), field=field if how == "partial" else None)
+        snapshot | dict(
+            header=cells.clean(header.lower()), field=field if how == "partial" else None
+        )
         for snapshot in Collector(folder).usable
-        for header, (field, how) in zip(pages.of(snapshot).table.headers, pages.of(snapshot).table.matches)
+        for header, (field, how) in zip(
+            pages.of(snapshot).table.headers, pages.of(snapshot).table.matches
+        )
         if how != "exact"
     ]
     expected = [
@@ -101,7 +109,11 @@ def test_trade_sightings(spark, folder):
         def distinct(name):
             return len({each[name] for each in seen} - {None})
 
-        conflicts = [name for name in ("company_name", "owned", "delta_own", "form_url") if distinct(name) > 1]
+        conflicts = [
+            name
+            for name in ("company_name", "owned", "delta_own", "form_url")
+            if distinct(name) > 1
+        ]
         return dict(
             hash_id=seen[0]["hash_id"],
             first_seen_at=seen[0]["fetched_at"],
@@ -137,7 +149,9 @@ def test_kept_sources_cover_every_trade_and_none_is_redundant(spark, folder):
     assert shown_by(kept) == shown_by(trades)
     assert all(trades[name] - shown_by(kept - {name}) for name in kept)
     expected = [
-        dict(source=name, n_trades=len(own), n_exclusive=len(own - shown_by(trades.keys() - {name})))
+        dict(
+            source=name, n_trades=len(own), n_exclusive=len(own - shown_by(trades.keys() - {name}))
+        )
         for name, own in trades.items()
     ]
     assert_same_rows(result, expected)
@@ -149,7 +163,9 @@ def test_lost_trades(spark, folder):
         (seen["source_name"], seen["hash_id"]): seen
         for seen in sorted(sightings(folder), key=lambda seen: -seen["snapshot_id"])
         if seen["hash_id"] not in collector.known
-        and cells.sha256(seen["html"]) == collector.remembered(seen["source_name"], "last_content_hash")
+        and cells.sha256(seen["html"]) == collector.remembered(
+            seen["source_name"], "last_content_hash"
+        )
     }
     columns = ("source_name", "hash_id", "filing_date", "ticker", "trade_type", "snapshot_id")
     expected = [pick(seen, *columns) for seen in lost.values()]
@@ -162,7 +178,9 @@ def test_source_yield_is_close(spark, folder):
     for snapshot in Collector(folder).usable:
         hashes[snapshot["source_name"]] += [trade["hash_id"] for trade in pages.of(snapshot).trades]
     result = rows_of(history.approx_source_yield(spark, folder))
-    assert {row["source"]: row["n_rows"] for row in result} == {k: len(v) for k, v in hashes.items() if v}
+    assert {row["source"]: row["n_rows"] for row in result} == {
+        k: len(v) for k, v in hashes.items() if v
+    }
     for row in result:
         exact = len(set(hashes[row["source"]]))
         assert abs(row["distinct_trades"] - exact) <= max(2, 0.05 * exact)

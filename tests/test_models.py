@@ -39,7 +39,9 @@ def test_trade_types_beat_guessing_from_the_sign(spark, sample_folder):
 
 
 def test_odd_trades_get_a_type_unless_there_is_nothing_to_learn_from(spark, awkward_folder):
-    assert learning.predict_trade_types(spark, awkward_folder).where("predicted_type is null").isEmpty()
+    assert learning.predict_trade_types(spark, awkward_folder).where(
+        "predicted_type is null"
+    ).isEmpty()
     untrained = rows_of(learning.predict_trade_types(spark, awkward_folder, date(2000, 1, 1)))
     assert {row["predicted_type"] for row in untrained} == {None}
 
@@ -54,11 +56,16 @@ def test_columns_are_recognised_from_their_cells(spark, sample_folder):
     }
     result = rows_of(learning.infer_column_fields(spark, sample_folder))
     assert {(row["snapshot_id"], row["col_idx"]): row["known_field"] for row in result} == expected
-    assert mean(row["predicted_field"] == row["known_field"] for row in result if row["known_field"]) > 0.95
+    assert mean(
+        row["predicted_field"] == row["known_field"] for row in result if row["known_field"]
+    ) > 0.95
 
 
 def test_change_forecasts_beat_the_overall_rate(spark, sample_folder):
-    changes = {later["snapshot_id"]: earlier["html"] != later["html"] for earlier, later in neighbours(sample_folder)}
+    changes = {
+        later["snapshot_id"]: earlier["html"] != later["html"]
+        for earlier, later in neighbours(sample_folder)
+    }
     result = rows_of(learning.forecast_page_changes(spark, sample_folder))
     assert all(changes.pop(row["snapshot_id"]) == row["changed"] for row in result)
     usual_rate = mean(changes.values())
@@ -68,7 +75,9 @@ def test_change_forecasts_beat_the_overall_rate(spark, sample_folder):
 
 def test_change_features_ignore_the_page_itself_and_later_ones(spark):
     def features_of_third(*htmls):
-        snapshots = frame(spark, "page_snapshots", [snapshot(n, html) for n, html in enumerate(htmls)])
+        snapshots = frame(
+            spark, "page_snapshots", [snapshot(n, html) for n, html in enumerate(htmls)]
+        )
         return page_changes.change_examples(snapshots).where("snapshot_id = 2").first()["features"]
 
     assert features_of_third("a", "b", "b") == features_of_third("a", "b", "much longer 10:30", "c")
@@ -99,18 +108,24 @@ def test_segments_are_tight(spark, sample_folder):
     centres = np.array([points[labels == segment].mean(axis=0) for segment in range(4)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.98
-    assert ((points - centres[labels]) ** 2).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centres[labels]) ** 2).sum() <= 0.3 * (
+        (points - points.mean(axis=0)) ** 2
+    ).sum()
 
 
 def test_insiders_with_one_mix_share_a_segment(spark):
-    ledger = frame(spark, "insider_trades", [stored_trade(n, insider_name=f"n{n % 2}") for n in range(10)])
+    ledger = frame(
+        spark, "insider_trades", [stored_trade(n, insider_name=f"n{n % 2}") for n in range(10)]
+    )
     segmented = segments.segment_insiders(segments.trading_mixes(ledger))
     assert [row["segment"] for row in rows_of(segmented)] == [0, 0]
 
 
 def test_planted_oddities_get_the_top_scores(spark):
     usual = [stored_trade(n, value=250.0 + n, insider_name=f"n{n % 4}") for n in range(10, 90)]
-    habitually_large = [stored_trade(n, value=9e6 + n, insider_name="fund") for n in range(100, 120)]
+    habitually_large = [
+        stored_trade(n, value=9e6 + n, insider_name="fund") for n in range(100, 120)
+    ]
     planted = {
         "size_score": stored_trade(1, insider_name="n1", value=9e6),
         "timing_score": stored_trade(2, insider_name="n2", trade_date=date(2023, 5, 2)),
@@ -125,5 +140,7 @@ def test_planted_oddities_get_the_top_scores(spark):
 
 def test_every_trade_gets_a_finite_score(spark, folder):
     scores = rows_of(learning.unusual_trade_scores(spark, folder))
-    assert sorted(row["id"] for row in scores) == sorted(it["id"] for it in read_rows(folder, "insider_trades"))
+    assert sorted(row["id"] for row in scores) == sorted(
+        it["id"] for it in read_rows(folder, "insider_trades")
+    )
     assert all(math.isfinite(row["score"]) for row in scores)

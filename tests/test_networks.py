@@ -23,7 +23,9 @@ def reachable(start, nodes, are_linked):
 
 
 def are_one_spelling(one, other):
-    a, b = (cells.clean(name.lower().replace(".", "").replace(",", "")) or "" for name in (one, other))
+    a, b = (
+        cells.clean(name.lower().replace(".", "").replace(",", "")) or "" for name in (one, other)
+    )
     if a == b or min(len(a), len(b)) < 8:
         return a == b
     at = next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
@@ -54,7 +56,9 @@ def test_name_groups(spark, folder):
 def test_name_groups_follow_chains_of_typos(spark):
     rng = random.Random(3)
     names = ["name" + "".join(rng.choices("ab😀", k=rng.randrange(2, 7))) for _ in range(120)]
-    ledger = [stored_trade(n, insider_name=name, ticker=rng.choice("AB")) for n, name in enumerate(names)]
+    ledger = [
+        stored_trade(n, insider_name=name, ticker=rng.choice("AB")) for n, name in enumerate(names)
+    ]
     result = networks.name_groups(frame(spark, "insider_trades", ledger))
     assert_same_rows(rows_of(result), name_groups_by_hand(ledger))
 
@@ -67,7 +71,9 @@ def test_company_groups(spark, folder):
     def describe(ticker):
         group = reachable(ticker, insiders, lambda one, other: insiders[one] & insiders[other])
         people = set().union(*map(insiders.get, group))
-        return dict(ticker=ticker, group_ticker=min(group), n_tickers=len(group), n_insiders=len(people))
+        return dict(
+            ticker=ticker, group_ticker=min(group), n_tickers=len(group), n_insiders=len(people)
+        )
 
     assert_same_rows(rows_of(trading.linked_company_groups(spark, folder)), map(describe, insiders))
 
@@ -89,7 +95,9 @@ def test_page_rank(spark, sample_folder, monkeypatch, edges_per_shard):
     scores = dict.fromkeys(around, 1 / len(around))
     for _ in range(20):
         scores = {
-            node: 0.15 / len(around) + 0.85 * sum(scores[other] / len(around[other]) for other in others)
+            node: 0.15 / len(around) + 0.85 * sum(
+                scores[other] / len(around[other]) for other in others
+            )
             for node, others in around.items()
         }
     expected = [dict(kind=n[0], name=n[1], degree=len(around[n]), score=scores[n]) for n in around]
@@ -100,7 +108,9 @@ def test_page_rank(spark, sample_folder, monkeypatch, edges_per_shard):
 def test_a_ring_of_overlaps_gets_an_irredundant_cover(spark):
     size = 60
     ring = spark.range(size).selectExpr(
-        "id as holder", "3 as size", f"explode(transform(sequence(0, 2), n -> (id + n) % {size})) as item"
+        "id as holder",
+        "3 as size",
+        f"explode(transform(sequence(0, 2), n -> (id + n) % {size})) as item",
     )
     chosen = [row["holder"] for row in rows_of(graphs.irredundant_cover(ring))]
     covers = Counter((holder + step) % size for holder in chosen for step in range(3))

@@ -32,7 +32,14 @@ def test_scans_carry_values_across_slices(spark, like_a_cluster, skewed_rows):
     for key, time, value in skewed_rows:
         expected.append((key, time, value, last.get(key), totals[key]))
         last[key], totals[key] = value or last.get(key), totals[key] + (value or 0)
-    assert list(map(tuple, scanned.rows.select("key", "time", "value", "previous", "total").orderBy("time").collect())) == expected
+    assert list(
+        map(
+            tuple,
+            scanned.rows.select(
+                "key", "time", "value", "previous", "total"
+            ).orderBy("time").collect(),
+        )
+    ) == expected
 
 
 def test_exact_medians(spark, like_a_cluster, skewed_rows):
@@ -40,13 +47,19 @@ def test_exact_medians(spark, like_a_cluster, skewed_rows):
     for key, time, _ in skewed_rows:
         values[key].append(time % 37 / 4)
     rows = [(key, value) for key, own in values.items() for value in own]
-    medians = exact_medians(spark.createDataFrame(rows, "key string, value double"), ["key"], "value")
-    assert set(map(tuple, medians.collect())) == {(key, len(own), median(own)) for key, own in values.items()}
+    medians = exact_medians(
+        spark.createDataFrame(rows, "key string, value double"), ["key"], "value"
+    )
+    assert set(map(tuple, medians.collect())) == {
+        (key, len(own), median(own)) for key, own in values.items()
+    }
 
 
 def test_narrowing_stops_broadcasting_beyond_its_bound(spark, monkeypatch):
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 3)
-    assert [merge.narrow_to(spark.range(9), spark.range(n), ["id"]).count() for n in (3, 4)] == [3, 9]
+    assert [
+        merge.narrow_to(spark.range(9), spark.range(n), ["id"]).count() for n in (3, 4)
+    ] == [3, 9]
 
 
 def test_any_table_can_be_read_with_a_callers_own_rules(spark):
@@ -64,7 +77,9 @@ def test_any_table_can_be_read_with_a_callers_own_rules(spark):
     def first_target(_, cells):
         return markup.link_target(markup.first_link(cells[0]))
 
-    assert records() == [{"fruit": "Fig", "column_1_price": "3"}, {"fruit": "Nut", "column_1_price": "4"}]
+    assert records() == [
+        {"fruit": "Fig", "column_1_price": "3"}, {"fruit": "Nut", "column_1_price": "4"}
+    ]
     assert records(to_record=first_target) == ["/fig"]
 
 
@@ -77,9 +92,13 @@ def test_salvage_reads_through_damage(spark):
         "<table><tr><td>a<!-- never closed </td><td>b</td></tr></table>": [[["a", "b"]]],
         "<table><td>a</td></tr><td>b<form><tr><td>c</form></table>": [[["a"], ["b"], ["c"]]],
         "<td>a</table><tr><td>b<table><tr><td>c</table>d": [[["a"]], [["b d"]], [["c"]]],
-        "<table><tr><td>R&amp D &#8364 5 &nbs; &#x<td>cut <a hre": [[["R& D € 5 &nbs; &#x", "cut"]]],
+        "<table><tr><td>R&amp D &#8364 5 &nbs; &#x<td>cut <a hre": [
+            [["R& D € 5 &nbs; &#x", "cut"]]
+        ],
     }
-    found = salvage.salvage_cells(frame(spark, "page_snapshots", [snapshot(*it) for it in enumerate(damaged)]))
+    found = salvage.salvage_cells(
+        frame(spark, "page_snapshots", [snapshot(*it) for it in enumerate(damaged)])
+    )
     expected = {
         (page, table_idx, row_idx, col_idx, text)
         for page, shown in enumerate(damaged.values())
@@ -87,7 +106,9 @@ def test_salvage_reads_through_damage(spark):
         for row_idx, row in enumerate(table)
         for col_idx, text in enumerate(row)
     }
-    assert set(map(tuple, found.select("snapshot_id", "table_idx", "row_idx", "col_idx", "text").collect())) == expected
+    assert set(
+        map(tuple, found.select("snapshot_id", "table_idx", "row_idx", "col_idx", "text").collect())
+    ) == expected
 
 
 def test_salvage_loses_no_cell_of_ordinary_pages(spark, sample_folder):
@@ -103,4 +124,6 @@ def test_salvage_loses_no_cell_of_ordinary_pages(spark, sample_folder):
     )
     result = rows_of(extraction.recover_tag_soup(spark, sample_folder))
     assert len(result) == len(cells)
-    assert innermost <= Counter((it["snapshot_id"], it["is_header"], it["text"], it["href"]) for it in result)
+    assert innermost <= Counter(
+        (it["snapshot_id"], it["is_header"], it["text"], it["href"]) for it in result
+    )

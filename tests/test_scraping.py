@@ -33,10 +33,10 @@ def test_scrape_by_name(spark, folder):
 
     def report(name):
         page = pages.of(collector.current[name]) if name in parsed else pages.read(None)
-        visit = "scraped" if name in parsed else "unchanged" if name in collector.current else "no_page"
+        unparsed = "unchanged" if name in collector.current else "no_page"
         return dict(
             source_name=name,
-            outcome=collector.refusal(name) or visit,
+            outcome=collector.refusal(name) or ("scraped" if name in parsed else unparsed),
             n_parsed=len(page.trades),
             n_valid=len(page.valid),
             n_inserted=collector.n_added()[name],

@@ -102,12 +102,18 @@ def test_scraping_twice_and_by_force(spark, tmp_path):
     forced = scrape.run_scrape(spark, folder, store.root, later, ["feed", "typo"], force=True)
     outcomes = {row["source_name"]: row["outcome"] for row in rows_of(forced.sources)}
     assert (forced.n_added, outcomes) == (0, {"feed": "scraped", "typo": "unknown"})
-    times = {row["source_name"]: row["last_successful_scrape_at"] for row in rows_of(store.state.read())}
+    times = {
+        row["source_name"]: row["last_successful_scrape_at"] for row in rows_of(store.state.read())
+    }
     assert times == {"feed": later, "other": NOW}
-    assert [(row["reason"], row["payload"]) for row in rows_of(store.rejects.read())] == [("width", "<td>ad</td>")]
+    assert [(row["reason"], row["payload"]) for row in rows_of(store.rejects.read())] == [
+        ("width", "<td>ad</td>")
+    ]
 
     check = scrape.run_check(spark, folder, store.root, later, ["other"])
-    assert (check.n_updated, [row["result"] for row in rows_of(check.sources)]) == (0, ["unchanged"])
+    assert (check.n_updated, [row["result"] for row in rows_of(check.sources)]) == (
+        0, ["unchanged"]
+    )
 
 
 def test_storing_raw_rows_again_adds_nothing(spark, awkward_folder, store):
@@ -119,7 +125,9 @@ def test_storing_raw_rows_again_adds_nothing(spark, awkward_folder, store):
 
     delivered = {row["record_id"]: row for row in read_rows(awkward_folder, "raw_trade_rows")}
     assert rejects
-    assert all(json.loads(it["payload"]).items() <= delivered[it["origin_id"]].items() for it in rejects)
+    assert all(
+        json.loads(it["payload"]).items() <= delivered[it["origin_id"]].items() for it in rejects
+    )
 
 
 def test_merging_the_same_updates_again_changes_nothing(spark, awkward_folder, store):
@@ -139,7 +147,9 @@ def test_the_conflict_key_is_a_parameter(spark, store):
     ]
     updates = frame(spark, "trade_updates", rows)
     outcomes = loads.insert_missing(store, updates, NOW, key=["ticker"]).orderBy("update_id")
-    assert [row["outcome"] for row in rows_of(outcomes)] == ["already_stored", "inserted", "repeat", "rejected"]
+    assert [row["outcome"] for row in rows_of(outcomes)] == [
+        "already_stored", "inserted", "repeat", "rejected"
+    ]
     with pytest.raises(ValueError, match="title"):
         loads.insert_missing(store, updates, NOW, key=["title"])
 
@@ -158,7 +168,9 @@ def test_a_repeated_export_replaces_the_earlier_one(spark, awkward_folder, tmp_p
 
 
 def test_import_quarantines_damaged_lines(spark, tmp_path, like_a_cluster):
-    texts = dict(filing_date="May 6, 2024", trade_date="2024-05-02", scraped_at="2024-05-14 00:00:00")
+    texts = dict(
+        filing_date="May 6, 2024", trade_date="2024-05-02", scraped_at="2024-05-14 00:00:00"
+    )
     good = stored_trade(1, **texts, updated_at="2024-05-14T02:00:00+02:00")
     # The last three lines are made up to be damaged.
     lines = [json.dumps(good), json.dumps(good | {"trade_date": "soon"}), '{"id": 3, "ha', "[1]"]
@@ -179,13 +191,20 @@ def test_saving_pages_never_overwrites_a_folder(spark, tmp_path):
 
 
 def test_health_check_counts_faults_and_survives_unreadable_tables(spark, tmp_path):
-    faulty = [stored_trade(1), stored_trade(1), stored_trade(2, hash_id=None), stored_trade(3, ticker=None)]
+    faulty = [
+        stored_trade(1),
+        stored_trade(1),
+        stored_trade(2, hash_id=None),
+        stored_trade(3, ticker=None),
+    ]
     folder = write_folder(tmp_path, insider_trades=faulty)
 
     def health():
         return sorted(map(tuple, upkeep.store_health_check(spark, folder).collect()))
 
-    assert health() == [("insider_trades", True, 4, 1, 1, 2, False), ("source_metadata", True, 0, 0, 0, 0, True)]
+    assert health() == [
+        ("insider_trades", True, 4, 1, 1, 2, False), ("source_metadata", True, 0, 0, 0, 0, True)
+    ]
     (tmp_path / "insider_trades.parquet").unlink()
     (tmp_path / "source_metadata.parquet").write_text("made up, and not Parquet")
     assert [row[1:] for row in health()] == [(False, 0, 0, 0, 0, False)] * 2

@@ -49,7 +49,9 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
         land(tmp_path, name, rows[:third])
         catch_up()
         land(tmp_path, name, rows[third : 2 * third])
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="went away"
+        ):
             patch.setattr(Table, "_write", dying_write)
             catch_up()
         land(tmp_path, name, rows[2 * third :])
@@ -59,7 +61,9 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
 
 
 def test_monitor_in_one_batch(spark, folder):
-    assert_same_rows(rows_of(streams.continuous_monitor(spark, folder)), Collector(folder).monitor())
+    assert_same_rows(
+        rows_of(streams.continuous_monitor(spark, folder)), Collector(folder).monitor()
+    )
 
 
 def test_monitor_restarted(spark, sample_folder):
@@ -70,7 +74,9 @@ def test_monitor_restarted(spark, sample_folder):
     assert_same_rows(rows_of(streams.monitor_restart(spark, sample_folder)), expected)
 
 
-def test_monitor_dying_before_its_state_is_written(awkward_folder, store, registry, run_with_a_crash):
+def test_monitor_dying_before_its_state_is_written(
+    awkward_folder, store, registry, run_with_a_crash
+):
     collector = Collector(awkward_folder)
     log = collector.monitor()
     start = partial(monitor.start_monitor, store, registry=registry, check_interval=None)
@@ -81,12 +87,16 @@ def test_monitor_dying_before_its_state_is_written(awkward_folder, store, regist
     assert sorted(row["hash_id"] for row in rows_of(store.ledger.read())) == sorted(collector.known)
     parsed = {row["snapshot_id"] for row in log if row["parsed"]}
     scraped = [page for page in collector.usable if page["snapshot_id"] in parsed]
-    assert store.rejects.read().count() == sum(len(list(extraction.rejected_rows(it))) for it in scraped)
+    assert store.rejects.read().count() == sum(
+        len(list(extraction.rejected_rows(it))) for it in scraped
+    )
 
 
 def test_monitor_finishes_its_batch_when_asked_to_stop(spark, tmp_path, store, registry):
     land(tmp_path, "page_snapshots", [snapshot(1, trade_page(1, 2), "quiet")])
-    query = monitor.start_monitor(store, stream_table(spark, str(tmp_path), "page_snapshots"), registry)
+    query = monitor.start_monitor(
+        store, stream_table(spark, str(tmp_path), "page_snapshots"), registry
+    )
     while not query.status["isDataAvailable"]:
         assert not query.awaitTermination(0.05)
     control.stop_cleanly(query)
@@ -123,8 +133,12 @@ def test_late_corrections_never_undo_newer_ones(awkward_folder, store, run_with_
 
     ledger = store.ledger.read()
     touched = ledger.where("update_id is not null")
-    shown = ["hash_id", *TRADE_FIELDS, "scraped_at", "updated_at", "not added_by_update as was_stored"]
-    assert_same_rows(rows_of(touched.selectExpr(*shown)), run_sql(awkward_folder, "upsert_trades_stream"))
+    shown = [
+        "hash_id", *TRADE_FIELDS, "scraped_at", "updated_at", "not added_by_update as was_stored"
+    ]
+    assert_same_rows(
+        rows_of(touched.selectExpr(*shown)), run_sql(awkward_folder, "upsert_trades_stream")
+    )
     others = untouched.join(touched, "hash_id", "left_anti")
     assert_same_rows(rows_of(ledger.where("update_id is null")), rows_of(others))
     assert ledger.select("id").distinct().count() == ledger.count()
@@ -133,7 +147,9 @@ def test_late_corrections_never_undo_newer_ones(awkward_folder, store, run_with_
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_attempts_are_counted_once(awkward_folder, store, run_with_a_crash, after_writing):
     log, hours = read_rows(awkward_folder, "fetch_log"), alerts.fetch_health(store)
-    run_with_a_crash(partial(alerts.start_fetch_health, store), "fetch_log", log, hours, after_writing)
+    run_with_a_crash(
+        partial(alerts.start_fetch_health, store), "fetch_log", log, hours, after_writing
+    )
     assert_same_rows(rows_of(hours.read()), run_sql(awkward_folder, "fetch_health_stream"))
 
 
