@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from ledgerlake import defaults, plans
-from ledgerlake.jobs import loads, scrape
+from ledgerlake.jobs import check, loads, scrape
 from ledgerlake.reports.health import store_health
 from ledgerlake.runtime import build_session
 from ledgerlake.sources import dumps
@@ -44,7 +44,7 @@ def _full(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check all active sources, or the named ones, for new trades without storing any."""
-    report = scrape.run_check(
+    report = check.run_check(
         spark, options.input, options.store, options.run_time, options.sources, options.head_rows
     )
     print(f"{report.n_updated} sources with updates")

@@ -17,3 +17,6 @@ FULL_REFRESH_INTERVAL_SECONDS = 14_400
 
 PAGE_FRESH_SECONDS = 3_600
 """How long a stored page may stand in for a new fetch of its address."""
+
+REQUEST_PAUSE_SECONDS = 1.0
+"""The least time that politeness asks for between two requests to the site."""

@@ -26,40 +26,47 @@ _OTHER_SITE_LAYOUTS = (
     r"(?<year>\d{4})(?<month>\d\d)(?<day>\d\d)",
 )
 
-_MONTH_NAME = rf"(?=(?:{'|'.join(_MONTHS + _SHORT_MONTHS)}|sept)\b)(?<month>...)[a-z]*"
-_MONTH = rf"(?=(?:0?[1-9]|1[0-2]|{'|'.join(_MONTHS + _SHORT_MONTHS)}|sept)\b)(?<month>\w{{1,3}})\w*"
-_DAY = r"(?<day>[0-2]?\d|3[01])"
-_YEAR = r"(?<year>\d{4}|\d\d)"
+_MONTH_WORDS = "|".join([*_MONTHS, *_SHORT_MONTHS, "sept"])
+_MONTH_NAME = rf"(?=(?:{_MONTH_WORDS})\b)(?<month>...)[a-z]*"
+_MONTH = rf"(?=(?:0?[1-9]|1[0-2]|{_MONTH_WORDS})\b)(?<month>\w{{1,3}})\w*"
+_DAY = r"(?<day>0?[1-9]|[12]\d|3[01])"
+_YEAR = r"['’]?(?<year>\d{4}|\d\d)"
+_FULL_YEAR = r"(?<year>\d{4})"
 
 # These apply once `_NOISE` is gone, so only words and numbers with spaces between them are left.
 _FREE_LAYOUTS = (
     f"{_MONTH} {_DAY} {_YEAR}",
     f"{_DAY} {_MONTH} {_YEAR}",
     f"{_YEAR} {_MONTH} {_DAY}",
+    f"{_MONTH_NAME} {_FULL_YEAR} {_DAY}",
+    f"{_FULL_YEAR} {_DAY} {_MONTH_NAME}",
     rf"{_YEAR}(?<month>0[1-9]|1[0-2])(?<day>\d\d)(?:\d{{4}}|\d{{6}})?",
-    rf"{_MONTH} (?<year>\d{{4}})(?<day>)",
-    rf"(?<year>\d{{4}}) {_MONTH}(?<day>)",
     f"{_MONTH} {_DAY}(?<year>)",
     f"{_DAY} {_MONTH}(?<year>)",
+    f"{_MONTH} {_YEAR}(?<day>)",
+    f"{_FULL_YEAR} {_MONTH}(?<day>)",
     f"{_MONTH_NAME}(?<day>)(?<year>)",
-    r"(?<year>\d{4})(?<month>)(?<day>)",
+    f"{_FULL_YEAR}(?<month>)(?<day>)",
 )
 
-_CLOCK = (
-    rf"(?:(?<=\d)t|(?<![\d:]))(?:[01]?\d|2[0-3]){_MINUTES}(?:[.,]\d+)?(?!\d)(?: ?[ap]\.?m\b\.?)?"
-    r"|(?<=\d)t\d{4}(?:\d\d)?"
-    r"|\b(?:0?[1-9]|1[0-2]) ?[ap]\.?m\b\.?"
+_HALF_DAY = r" ?[ap]\.?m\b\.?"
+_CLOCKS = (
+    rf"(?:(?<=\d)t|(?<![\d:]))(?:[01]?\d|2[0-3]){_MINUTES}(?:[.,]\d+)?(?!\d)(?:{_HALF_DAY})?",
+    r"(?<=\d)t(?:\d\d){1,3}",
+    rf"\b(?:0?[1-9]|1[0-2]){_HALF_DAY}",
+    r"\b\d\d?h(?:\d\dm?)?\b",
 )
-_ZONE = r"(?: ?(?!oct|sept)(?:z|utc|[a-z]{1,3}t)\b)?(?: ?[+-]\d\d?(?::?\d\d)?\b)?"
-_WEEKDAY = r"mon|tue|tues|wed|wednes|thu|thur|thurs|fri|sat|satur|sun"
-_NOISE = "|".join(
-    (
-        f"(?:{_CLOCK}){_ZONE}",
-        rf"\b(?:(?:{_WEEKDAY})(?:day)?|at|of|on|the)\b",
-        r"(?<=\d)(?:st|nd|rd|th)\b",
-        r"[-/.,'’()]",
-        r"(?<=\d)(?=[a-z])|(?<=[a-z])(?=\d)",
-    )
+_OFFSET = r" ?[+-]\d\d?(?::?\d\d)?\b"
+_ZONE = r"(?<![a-z])(?!st\b|oct|sept|last|next)(?:z|utc|msk|[a-z]{1,3}t)\b"
+_WEEKDAYS = "mon|tue|tues|wed|wednes|thu|thur|thurs|fri|sat|satur|sun"
+_NOISE = (
+    f"(?:{'|'.join(_CLOCKS)})(?:{_OFFSET})?",  # 17:05:59+02:00, T1705, 5 p.m., 17h05
+    rf"{_ZONE}(?:{_OFFSET}(?= \(|\z))?",  # Z, EDT, GMT+3
+    r"\b(?:africa|america|asia|australia|europe|pacific|us)/[a-z_/]+",  # America/New_York
+    rf"\b(?:(?:{_WEEKDAYS})(?:day)?|noon|midnight|at|of|on|the)\b",
+    r"(?<=\d)(?:st|nd|rd|th)\b",
+    r"[-/.,()\[\]]",
+    r"(?<=\d)(?=[a-z'’])|(?<=[a-z])(?=[\d'’])",  # the seams in 25Dec'23
 )
 
 
@@ -99,7 +106,7 @@ def parse_free_form_date(text: ColumnOrName, as_of: Column) -> Column:
         date = _to_date(F.lpad(year.cast("string"), 4, "0"), month, day)
         return F.when(F.array_join(part, "") != "", date)
 
-    words = F.regexp_replace(clean_text(text), f"(?i){_NOISE}", " ")
+    words = F.regexp_replace(clean_text(text), "(?i)" + "|".join(_NOISE), " ")
     return let(_date_parts(words, _FREE_LAYOUTS), complete)
 
 

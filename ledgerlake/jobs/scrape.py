@@ -1,30 +1,20 @@
-"""Scraping and checking sources from their landed pages.
-
-Trades are always written before the state that marks their page as seen. A run that dies in between
-therefore parses those pages again, and finds that the ledger holds their trades already.
-"""
+"""Scraping: storing the trades on the landed pages of sources."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.defaults import HEAD_ROWS
-from ledgerlake.operators import changes, pages, trade_pages
-from ledgerlake.operators.merge import upsert
-from ledgerlake.runtime import materialize
-from ledgerlake.schemas import ROW_ORDER, TRADE_FIELDS
+from ledgerlake.jobs import page_writes
+from ledgerlake.jobs.selection import Selection, SourceNames, select
+from ledgerlake.operators.pages import SELECTED
 from ledgerlake.sources.inputs import read_table
 from ledgerlake.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-SourceNames = Sequence[str] | DataFrame
-"""A list of source names, or a DataFrame with a `source_name` column when there are many."""
-
 
 @dataclass(frozen=True)
 class ScrapeReport:
@@ -37,15 +27,6 @@ class ScrapeReport:
     """For each source its `outcome`, `n_parsed`, `n_valid` and `n_inserted`."""
 
 
-@dataclass(frozen=True)
-class CheckReport:
-    """What an update check found."""
-
-    sources: DataFrame
-    """For each source its `result`, `has_update` and `head_hash`."""
-    n_updated: int
-
-
 def run_scrape(
     spark: SparkSession,
     input_folder: str,
@@ -60,150 +41,59 @@ def run_scrape(
     which look unchanged are parsed as well.
     """
     store = Store.open(spark, store_folder)
-    judged = _judge(spark, input_folder, sources, unset_counts=False)
+    selection = select(spark, input_folder, sources, unset_counts=False)
     if force:
-        store.forget_sources(judged)
-    return _scrape(store, judged, _current_pages(spark, input_folder, judged), run_time)
-
-
-def run_check(
-    spark: SparkSession,
-    input_folder: str,
-    store_folder: str,
-    run_time: datetime,
-    sources: SourceNames | None = None,
-    head_rows: int = HEAD_ROWS,
-) -> CheckReport:
-    """Tell from the top of each source's page whether it has new trades, storing none."""
-    store = Store.open(spark, store_folder)
-    judged = _judge(spark, input_folder, sources, unset_counts=True)
-    return _check(store, judged, _current_pages(spark, input_folder, judged), run_time, head_rows)
-
-
-def run_cycle(
-    spark: SparkSession, input_folder: str, store_folder: str, run_time: datetime
-) -> tuple[CheckReport, ScrapeReport]:
-    """Check all active sources, then scrape by name those with an update, from the same pages."""
-    store = Store.open(spark, store_folder)
-    active = _judge(spark, input_folder, None, unset_counts=True)
-    current = materialize(_current_pages(spark, input_folder, active))
-    check = _check(store, active, current, run_time, HEAD_ROWS)
-    updated = _judge(spark, input_folder, check.sources.where("has_update"), unset_counts=False)
-    due = current.join(_selected(updated), "source_name", "left_semi")
-    return check, _scrape(store, updated, due, run_time)
+        store.forget_sources(selection.sources)
+    return Scrape(store, selection, run_time).finish()
 
 
 def run_backfill(spark: SparkSession, input_folder: str, store_folder: str) -> DataFrame:
     """Store the trades of every snapshot as of its fetch time, and return the new ledger rows."""
-    store = Store.open(spark, store_folder)
-    rows = parse_landed_pages(read_table(spark, input_folder, "page_snapshots"))
-    added = store_trades(store, rows, F.col("fetched_at"))
-    visited = rows.where(F.isnotnull("content_hash")).withColumn("parsed", F.lit(True))
-    store_visits(store, visited, F.col("fetched_at"))
+    store, fetch_time = Store.open(spark, store_folder), F.col("fetched_at")
+    rows = page_writes.parse_landed_pages(read_table(spark, input_folder, "page_snapshots"))
+    added = page_writes.store_trades(store, rows, fetch_time)
+    visits = page_writes.visits(rows).withColumn("parsed", F.lit(True))
+    page_writes.store_visits(store, visits, fetch_time)
     return added
 
 
-def parse_changed_pages(store: Store, current: DataFrame) -> DataFrame:
-    """Parse the pages whose content is new. Any other gives one row that isn't `parsed`."""
-    compared = changes.with_state(current, store.state.read())
-    is_new = changes.content_changed()
-    due = compared.withColumns({"parsed": is_new, "html": F.when(is_new, F.col("html"))})
-    return _keep(trade_pages.page_rows(due), "content_hash", "parsed")
-
-
-def parse_landed_pages(snapshots: DataFrame, sources: DataFrame | None = None) -> DataFrame:
-    """Parse every snapshot, or every one of `sources`, however old or unchanged."""
-    rows = trade_pages.archive_rows(pages.with_content_hash(snapshots), sources)
-    return _keep(rows, "content_hash")
-
-
-def store_trades(
-    store: Store, rows: DataFrame, stored_at: Column, label: str | None = None
-) -> DataFrame:
-    """Write the rejects and the unseen trades of parsed pages; return the new ledger rows."""
-    store.quarantine(trade_pages.rejects(rows), label)
-    return store.add_trades(trade_pages.storable(rows), ROW_ORDER, stored_at, label=label)
-
-
-def store_visits(store: Store, rows: DataFrame, visited_at: Column) -> None:
-    """Write the source state that marks the pages behind these rows as seen."""
-    visits = _visits(rows).withColumns({"visited_at": visited_at, "is_full_refresh": F.lit(False)})
-    store.state.replace(changes.record_visits(store.state.read(), visits))
-
-
-def _scrape(
-    store: Store, judged: DataFrame, current: DataFrame, run_time: datetime
-) -> ScrapeReport:
-    rows = parse_changed_pages(store, current)
-    added = store_trades(store, rows.where("parsed"), F.lit(run_time))
-    store_visits(store, rows, F.lit(run_time))
-    n_added = added.count()
-    log.info("The scrape stored %d new trades.", n_added)
-
-    inserted = added.groupBy("snapshot_id").agg(F.count("*").alias("n_inserted"))
-    outcome = (
-        F.when(F.col("verdict") != pages.SELECTED, F.col("verdict"))
-        .when(F.isnull("parsed"), "no_page")
-        .when(F.col("parsed"), "scraped")
-        .otherwise("unchanged")
-    )
-    counts = [F.zeroifnull(name).alias(name) for name in ("n_parsed", "n_valid", "n_inserted")]
-    visits = _visits(rows).join(inserted, "snapshot_id", "left")
-    sources = judged.join(visits, "source_name", "left")
-    return ScrapeReport(
-        added, n_added, sources.select("source_name", outcome.alias("outcome"), *counts)
-    )
-
-
-def _check(
-    store: Store, judged: DataFrame, current: DataFrame, run_time: datetime, head_rows: int
-) -> CheckReport:
-    top_rows = trade_pages.page_rows(current, max_rows=head_rows)
-    heads = trade_pages.page_summaries(top_rows, "source_name", head_rows=head_rows)
-    state = store.state.read()
-    compared = changes.with_state(_selected(judged).join(heads, "source_name", "left"), state)
-    result = changes.check_result()
-    has_update = result.isin("first_seen", "changed").alias("has_update")
-    sources = materialize(
-        compared.select("source_name", result.alias("result"), has_update, "head_hash")
-    )
-
-    checked = sources.where(F.col("result") != "no_page")
-    times = checked.select("source_name", F.lit(run_time).alias("last_checked_at"))
-    store.state.replace(upsert(state, times, ["source_name"]))
-    n_updated = sources.where("has_update").count()
-    log.info("The check found updates in %d sources.", n_updated)
-    return CheckReport(sources, n_updated)
-
-
-def _keep(rows: DataFrame, *page_columns: str) -> DataFrame:
-    """Run a parse now, keeping what the writes that follow need, and `page_columns`."""
-    kept = [*ROW_ORDER, "source_name", *page_columns, "hash_id", *TRADE_FIELDS, "reason", "payload"]
-    return materialize(rows.select(kept))
-
-
-def _visits(rows: DataFrame) -> DataFrame:
-    return trade_pages.page_summaries(rows, "source_name", "fetched_at", "content_hash", "parsed")
-
-
-def _judge(
-    spark: SparkSession, input_folder: str, sources: SourceNames | None, unset_counts: bool
-) -> DataFrame:
-    """The sources of a run, each with its `verdict`."""
-    registry = read_table(spark, input_folder, "source_registry")
-    if sources is None:
-        active = pages.active_sources(registry)
-        return active.select("source_name", F.lit(pages.SELECTED).alias("verdict"))
-    if not isinstance(sources, DataFrame):
-        sources = spark.createDataFrame([(name,) for name in sources], "source_name string")
-    names = sources.select("source_name").distinct()
-    return pages.judge_requests(names, registry, F.lit(unset_counts))
-
-
-def _selected(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") == pages.SELECTED).select("source_name")
-
-
-def _current_pages(spark: SparkSession, input_folder: str, judged: DataFrame) -> DataFrame:
-    snapshots = read_table(spark, input_folder, "page_snapshots")
-    return pages.current_pages(snapshots, _selected(judged))
+class Scrape:
+    """One scrape. Making it parses the changed pages; its two writes are then still to do."""
+
+    def __init__(self, store: Store, selection: Selection, run_time: datetime) -> None:
+        self._store, self._sources, self._now = store, selection.sources, F.lit(run_time)
+        self._rows = page_writes.parse_changed_pages(selection.pages, store.state.read())
+        self._visits = page_writes.visits(self._rows, "parsed")
+
+    def finish(self) -> ScrapeReport:
+        """Write the trades, and only then the state that marks their pages as seen.
+
+        After a run that dies in between, the next one parses those pages again and finds that the
+        ledger holds their trades. The other order would lose them.
+        """
+        added = self.write_trades()
+        self.write_state()
+        n_added = added.count()
+        log.info("The scrape stored %d new trades.", n_added)
+        return ScrapeReport(added, n_added, self._outcomes(added))
+
+    def write_trades(self) -> DataFrame:
+        """Write the rejects and the unseen trades, and return the new ledger rows."""
+        return page_writes.store_trades(self._store, self._rows.where("parsed"), self._now)
+
+    def write_state(self) -> None:
+        """Record the visit to every source that had a page, and the hashes of those parsed."""
+        page_writes.store_visits(self._store, self._visits, self._now)
+
+    def _outcomes(self, added: DataFrame) -> DataFrame:
+        inserted = added.groupBy("snapshot_id").agg(F.count("*").alias("n_inserted"))
+        visits = self._visits.join(inserted, "snapshot_id", "left")
+        outcome = (
+            F.when(F.col("verdict") != SELECTED, F.col("verdict"))
+            .when(F.isnull("parsed"), "no_page")
+            .when(F.col("parsed"), "scraped")
+            .otherwise("unchanged")
+        )
+        counts = [F.zeroifnull(name).alias(name) for name in ("n_parsed", "n_valid", "n_inserted")]
+        sources = self._sources.join(visits, "source_name", "left")
+        return sources.select("source_name", outcome.alias("outcome"), *counts)

@@ -54,7 +54,8 @@ def _power_sums(trait: str) -> Column:
 
 def _deviations(trait: str, overall: Row) -> Column:
     value = F.col(trait)
-    mean, square = (F.lit(overall[name] / max(overall["n"], 1)) for name in ("sum", "squares"))
+    n, total, squares = overall
+    mean, square = (total / n, squares / n) if n else (0.0, 0.0)
     for level in ("stock", "own"):
         # The trade itself is taken out of the sums, so that it can't make itself look usual.
         habit = F.col(f"{level}.{trait}")

@@ -28,10 +28,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     """Join rows, of which any share may have one key, to a table aggregated by that key.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
-    straight out of a shuffle, and an aggregate on the join key does not. Rebalancing it first
-    costs one more pass over the smaller side and makes the split possible.
+    straight out of a shuffle and no later step counts on the join's partitioning. Hiding from
+    Spark how table and result are partitioned costs a shuffle of the table and ensures both.
     """
-    return rows.join(table.hint("rebalance"), list(key), how)
+    opaque = {name: F.element_at(F.array(name), 1) for name in key}
+    return rows.join(table.withColumns(opaque), list(key), how).withColumns(opaque)
 
 
 def narrow_to(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:

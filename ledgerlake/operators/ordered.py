@@ -92,6 +92,22 @@ class Ordered:
         return replace(self, sliced=joined.withColumns(whole).drop("_carried"))
 
 
+def with_places(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `place`, which numbers all rows from 0 in the given order, without gaps.
+
+    Each sorted partition numbers its own rows. Only their counts are collected, one per partition.
+    """
+    local = {_SLICE: F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    numbered = materialize(rows.orderBy(*order).withColumns(local))
+    shifts, n_before = [0] * numbered.rdd.getNumPartitions(), 0
+    extents = numbered.groupBy(_SLICE).agg(F.min("place"), F.count("*")).collect()
+    for partition, first_place, n_rows in sorted(extents):
+        shifts[partition] = n_before - first_place
+        n_before += n_rows
+    shift = F.get(F.lit(shifts).cast("array<bigint>"), _SLICE)
+    return numbered.withColumn("place", F.col("place") + shift).drop(_SLICE)
+
+
 def as_of_join(
     probes: DataFrame, history: DataFrame, key: Sequence[str], time: str, tie_break: str
 ) -> DataFrame:

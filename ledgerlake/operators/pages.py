@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.common import first_label
 from ledgerlake.functions.fetches import FIRST_ERROR
 from ledgerlake.functions.hashing import content_hash
-from ledgerlake.operators.merge import last_per_key
+from ledgerlake.operators.merge import last_per_key, lookup
 from ledgerlake.runtime import spread
 from ledgerlake.schemas import PAGE_ORDER
 
@@ -62,7 +62,7 @@ def once_per_content(
     results = read(spread(distinct, scan=snapshots)).withColumnRenamed("snapshot_id", "stand_in")
     # Spark's size estimate doesn't see that pages grow into rows, so it must not pick a broadcast.
     pages = copies.drop("html").hint("merge")
-    return pages.join(results.drop(*wanted.columns), "stand_in").drop("stand_in")
+    return lookup(pages, results.drop(*wanted.columns), ["stand_in"]).drop("stand_in")
 
 
 def active_sources(registry: DataFrame) -> DataFrame:

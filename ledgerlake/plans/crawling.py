@@ -49,6 +49,11 @@ def source_outages(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.outages(_attempts(spark, folder))
 
 
+def request_pacing(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, per day, the fetcher did not leave the site its polite pause."""
+    return crawl.pacing(_attempts(spark, folder))
+
+
 def fresh_snapshot_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """For each attempt, the stored page that was still fresh enough to make it unnecessary."""
     snapshots = read_table(spark, folder, "page_snapshots")

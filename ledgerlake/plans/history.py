@@ -45,6 +45,11 @@ def doubtful_headers(spark: SparkSession, folder: str) -> DataFrame:
     return archive.unsure_headers(read_snapshots(spark, folder))
 
 
+def reject_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources lose what share of their table rows, and why."""
+    return archive.reject_shares(archive_rows(_archive(spark, folder)))
+
+
 def trade_sightings(spark: SparkSession, folder: str) -> DataFrame:
     """Where and when each trade was seen, and whether its copies disagree."""
     return coverage.trade_history(_sightings(spark, folder))

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.jobs import scrape
-from ledgerlake.operators import pages
+from ledgerlake.jobs import check, scrape
+from ledgerlake.jobs.selection import select
 from ledgerlake.plans.trial import RUN_TIME, trial_store
 from ledgerlake.schemas import LEDGER_COLUMNS, STATE_COLUMNS, TRADE_FIELDS
 from ledgerlake.sources.inputs import read_table
+from ledgerlake.sources.store import Store
 
 
 def full_scrape(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -24,21 +25,21 @@ def source_state_after_scrape(
 ) -> DataFrame:
     """The source state that a full scrape leaves for the next run."""
     store = trial_store(spark, folder)
-    scrape.run_scrape(spark, folder, store.root, run_time)
+    _begin_full_scrape(store, folder, run_time).write_state()
     return store.state.read().select(*STATE_COLUMNS)
 
 
 def targeted_scrape(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Scrape the sources that users asked for; gives what happened to each name."""
     store = trial_store(spark, folder)
-    requested = _scrape_requests(spark, folder)
+    requested = _requests(spark, folder, "full")
     return scrape.run_scrape(spark, folder, store.root, run_time, requested).sources
 
 
 def forced_refresh(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Forget and scrape the sources that users forced; gives the trades that this recovers."""
     store = trial_store(spark, folder)
-    forced = _scrape_requests(spark, folder).where("force_refresh")
+    forced = _requests(spark, folder, "full").where("force_refresh")
     report = scrape.run_scrape(spark, folder, store.root, run_time, forced, force=True)
     return report.added.select("hash_id", *TRADE_FIELDS)
 
@@ -46,16 +47,23 @@ def forced_refresh(spark: SparkSession, folder: str, run_time: datetime = RUN_TI
 def update_check(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Check every active source for a new top trade; gives findings and stored check times."""
     store = trial_store(spark, folder)
-    report = scrape.run_check(spark, folder, store.root, run_time)
+    report = check.run_check(spark, folder, store.root, run_time)
     times = store.state.read().select("source_name", "last_checked_at")
     return report.sources.join(times, "source_name", "left")
 
 
+def requested_check(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Check the sources that users asked to have checked; gives the finding or refusal for each."""
+    store = trial_store(spark, folder)
+    requested = _requests(spark, folder, "check")
+    return check.run_check(spark, folder, store.root, run_time, requested).sources
+
+
 def monitor_cycle(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Check every active source and scrape those with an update; gives what happened to each."""
     store = trial_store(spark, folder)
-    check, scraped = scrape.run_cycle(spark, folder, store.root, run_time)
-    sources = check.sources.join(scraped.sources, "source_name", "left")
+    checked, scraped = check.run_cycle(spark, folder, store.root, run_time)
+    sources = checked.sources.join(scraped.sources, "source_name", "left")
     return sources.join(store.state.read(), "source_name", "left").select(
         "source_name",
         "result",
@@ -72,10 +80,7 @@ def scrape_resume(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
     """
     store = trial_store(spark, folder)
     before = store.ledger.read()
-    active = pages.active_sources(read_table(spark, folder, "source_registry"))
-    current = pages.current_pages(read_table(spark, folder, "page_snapshots"), active)
-    rows = scrape.parse_changed_pages(store, current)
-    scrape.store_trades(store, rows.where("parsed"), F.lit(run_time))
+    _begin_full_scrape(store, folder, run_time).write_trades()
 
     scrape.run_scrape(spark, folder, store.root, run_time)
     recovered = store.ledger.read()
@@ -99,5 +104,9 @@ def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return store.ledger.read().select(*LEDGER_COLUMNS)
 
 
-def _scrape_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "run_requests").where(F.col("command") == "full")
+def _begin_full_scrape(store: Store, folder: str, run_time: datetime) -> scrape.Scrape:
+    return scrape.Scrape(store, select(store.spark, folder, None, unset_counts=False), run_time)
+
+
+def _requests(spark: SparkSession, folder: str, command: str) -> DataFrame:
+    return read_table(spark, folder, "run_requests").where(F.col("command") == command)

@@ -3,7 +3,7 @@
 Pages are reduced to hashes and counts where they lie; only those summaries are shuffled.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.common import differs, first_label
@@ -119,11 +119,24 @@ def unsure_headers(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def reject_shares(rows: DataFrame) -> DataFrame:
+    """Per source and reason, the table rows dropped, their share of its rows, and when last."""
+    reasons = (
+        rows.where(F.isnotnull("row_idx"))
+        .groupBy("source_name", "reason")
+        .agg(F.count("*").alias("n_rows"), F.max("fetched_at").alias("last_seen_at"))
+    )
+    # This window sees one row per reason, however busy the source is.
+    share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("source_name"))
+    return reasons.withColumn("share", share).where(F.isnotnull("reason"))
+
+
 def _neighbours(snapshots: DataFrame, *facts: str) -> DataFrame:
     """Some facts about each page but a source's first, and the same about its `previous` page."""
     summaries = once_per_content(
         usable(snapshots), lambda pages: page_summaries(page_rows(pages), "rule", "layout")
     )
-    timeline = Ordered.of(summaries.select(*_PAGE, *facts), ["source_name"], PAGE_ORDER)
+    kept = materialize(summaries.select(*_PAGE, *facts))
+    timeline = Ordered.of(kept, ["source_name"], PAGE_ORDER)
     paired = timeline.with_previous(previous=F.struct("snapshot_id", *facts))
     return paired.rows.where(F.isnotnull("previous"))

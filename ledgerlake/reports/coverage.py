@@ -74,9 +74,13 @@ def overlaps(sightings: DataFrame) -> DataFrame:
             F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias(f"tile_{other}"),
         )
 
+    # The tiles are small and their pairs many, so Spark must not merge tasks by input size.
+    tile = ["hash_id", "n_trades", "tile_a", "tile_b"]
+    n_tasks = int(shown.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
         side("a", "b")
-        .join(side("b", "a"), ["hash_id", "n_trades", "tile_a", "tile_b"])
+        .repartition(n_tasks, *tile)
+        .join(side("b", "a"), tile)
         .where(F.col("source_a") < F.col("source_b"))
         .groupBy("source_a", "source_b")
         .agg(F.sum("n_trades").alias("n_shared"))

@@ -124,6 +124,32 @@ def outages(attempts: DataFrame, min_failures: int = 3) -> DataFrame:
     )
 
 
+def pacing(attempts: DataFrame, pause_seconds: float = defaults.REQUEST_PAUSE_SECONDS) -> DataFrame:
+    """Per UTC day, how many attempts began less than the polite pause after the one before.
+
+    Time is cut into slots as long as the pause. All but the first attempt of a slot came too soon,
+    and the first is compared with the last of the slot before, so the log is never sorted.
+    """
+    pause, start = int(pause_seconds * MICROS_PER_SECOND), F.unix_micros("started_at")
+    slot = (start - F.pmod(start, pause)).alias("slot")
+    # A slot that spans midnight has one part in each day.
+    parts = attempts.groupBy(slot, utc_date("started_at").alias("day")).agg(
+        F.count("*").alias("n"), F.min(start).alias("first"), F.max(start).alias("last")
+    )
+    slots = parts.groupBy("slot").agg(F.min("first").alias("opening"), F.max("last").alias("last"))
+    slots_before = slots.select(
+        (F.col("slot") + pause).alias("slot"), F.col("last").alias("before")
+    )
+    waited = F.isnull("before") | (F.col("first") - F.col("before") >= pause)
+    n_polite = F.count_if((F.col("first") == F.col("opening")) & waited)
+    return (
+        parts.join(slots.drop("last"), "slot")
+        .join(slots_before, "slot", "left")
+        .groupBy("day")
+        .agg(F.sum("n").alias("n_attempts"), (F.sum("n") - n_polite).alias("n_too_soon"))
+    )
+
+
 def fresh_snapshots(
     attempts: DataFrame, snapshots: DataFrame, fresh_seconds: int = defaults.PAGE_FRESH_SECONDS
 ) -> DataFrame:

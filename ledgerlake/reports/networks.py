@@ -21,7 +21,7 @@ def name_groups(ledger: DataFrame) -> DataFrame:
     plain = F.coalesce(clean_text(F.translate(F.lower("insider_name"), ".,", "")), F.lit(""))
     counts = ledger.groupBy("ticker", "insider_name").agg(F.count("*").alias("n"))
     spellings = materialize(counts.withColumn("node", F.struct("ticker", plain.alias("name"))))
-    names = spread(spellings.select("node"), "node").distinct()
+    names = spread(spellings.select("node").distinct(), scan=spellings)
     grouped = _with_group(spellings, _typo_links(names))
     most_used = F.struct((-F.col("n")).alias("rarity"), "insider_name")
     groups = grouped.groupBy("group").agg(

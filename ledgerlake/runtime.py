@@ -15,7 +15,6 @@ def build_session(
     builder = SparkSession.builder.appName("ledgerlake").config(
         map={
             "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             # A micro-batch needs more generated classes than Spark keeps by default.
             "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -64,16 +63,15 @@ def materialize_sized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of a small input before costly work; larger inputs stay put.
 
     Pages compress so well that one small file, which Spark reads in one task, can hold minutes
     of parsing. For rows that have been through a shuffle, pass the `scan` that they came from.
-    Spreading by a `key` also serves an aggregate on that key.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores, *key) if n_tasks <= cores else rows
+    return rows.repartition(cores) if n_tasks <= cores else rows
 
 
 def with_steps(rows: DataFrame, *steps: Mapping[str, Column]) -> DataFrame:

@@ -36,8 +36,7 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw trade row once, spread over the cores for typing."""
-    raw_rows = read_table(spark, folder, "raw_trade_rows")
-    return spread(raw_rows, "record_id").dropDuplicates(["record_id"])
+    return spread(read_table(spark, folder, "raw_trade_rows")).dropDuplicates(["record_id"])
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:

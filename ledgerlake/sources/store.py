@@ -1,5 +1,6 @@
 """The store: the ledger, the source state and the quarantine, kept together in one folder."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlake import files
 from ledgerlake.operators.merge import first_per_key, narrow_to
-from ledgerlake.operators.ordered import Ordered
+from ledgerlake.operators.ordered import with_places
 from ledgerlake.schemas import REJECTS, STORED_LEDGER, STORED_STATE
 from ledgerlake.sources.inputs import table_path
 from ledgerlake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 LEDGER = "insider_trades"
 STATE = "source_metadata"
 
@@ -28,17 +32,21 @@ class Store:
     def open(cls, spark: SparkSession, root: str, seed_folder: str | None = None) -> "Store":
         """Open a store, creating its ledger and state where they are missing.
 
-        New tables start empty, or as the tables of the same names in `seed_folder`. Those are
-        linked rather than copied, so they must stay in place until the store is compacted.
+        New tables start as the tables of the same names in `seed_folder`, or empty without one.
+        Seeds are linked rather than copied, so they must stay in place until `Table.compact`.
         """
+        if seed_folder is not None and not files.glob(spark, seed_folder):
+            raise FileNotFoundError(seed_folder)
         store = cls(spark, root)
         for name, table in ((LEDGER, store.ledger), (STATE, store.state)):
             if table.exists():
                 continue
-            if seed_folder is None:
-                table.replace(table.read())
+            seeds = files.glob(spark, table_path(seed_folder, name)) if seed_folder else []
+            if seeds:
+                table.link(seeds[0])
             else:
-                table.link(table_path(seed_folder, name))
+                log.info("Creating an empty table in %s.", table.path)
+                table.replace(table.read())
         return store
 
     @property
@@ -97,8 +105,8 @@ class Store:
         """Fill each null `id`, counting on from the ledger's greatest in the given order."""
         greatest = self.ledger.read().agg(F.max("id")).first()[0]
         first_free = max(greatest or 0, 0) + 1
-        numbered = Ordered.of(trades, [], order).with_total_before(place=F.isnull("id").cast("int"))
-        return numbered.rows.withColumn("id", F.coalesce("id", F.col("place") + first_free))
+        numbered = with_places(trades, [F.isnotnull("id"), *order])
+        return numbered.withColumn("id", F.coalesce("id", F.col("place") + first_free))
 
     def forget_sources(self, sources: DataFrame) -> int:
         """Delete the state of some sources, confirm that it is gone, and count the deletions."""

@@ -79,11 +79,8 @@ class Table:
 
     def link(self, location: str) -> None:
         """Make existing Parquet data the whole table without copying it; it is only ever read."""
-        found = files.glob(self.spark, location)
-        if not found:
-            raise FileNotFoundError(location)
         folder = self._new_folder(_LINK, None)
-        files.create_text(self.spark, f"{folder}/{_LINK_TARGET}", found[0])
+        files.create_text(self.spark, f"{folder}/{_LINK_TARGET}", location)
         files.create_text(self.spark, f"{folder}/{_MARKER}", "")
 
     def compact(self) -> None:

@@ -90,7 +90,8 @@ def start_cluster_alerts(
 def alert_on_purchases(store: Store, raw_rows: DataFrame, label: str) -> None:
     """Recount the stocks and weeks in which one batch has purchases that the ledger lacks."""
     ledger = store.ledger.read()
-    offered = materialize(_purchases(records.valid(records.prepare_raw_trades(spread(raw_rows)))))
+    trades = records.valid(records.prepare_raw_trades(spread(raw_rows)))
+    offered = materialize(_purchases(trades).distinct())
     unstored = offered.join(narrow_to(ledger, offered, ["hash_id"]), "hash_id", "left_anti")
     noticed = store.table("noticed_purchases", _PURCHASES, ["hash_id"])
     fresh = _append_unseen(noticed, unstored, label)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.jobs.loads import screen_updates
-from ledgerlake.jobs.scrape import parse_landed_pages, store_trades
+from ledgerlake.jobs.page_writes import parse_landed_pages, store_trades
 from ledgerlake.operators import records
 from ledgerlake.operators.merge import narrow_to
 from ledgerlake.operators.pages import active_sources
@@ -49,7 +49,8 @@ def apply_updates(store: Store, updates: DataFrame, label: str) -> None:
     brought into the ledger counts as first stored when the earliest of them was issued.
     """
     offered = records.valid(screen_updates(store, updates, label))
-    stored = narrow_to(store.ledger.read(), offered, ["hash_id"])
+    touched = offered.select("hash_id").distinct()
+    stored = narrow_to(store.ledger.read(), offered, ["hash_id"]).join(touched, "hash_id", "semi")
     as_new = offered.withColumns({"scraped_at": F.col("issued_at"), "added_by_update": F.lit(True)})
     versions = stored.unionByName(as_new, allowMissingColumns=True)
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.defaults import CHECK_INTERVAL_SECONDS, FULL_REFRESH_INTERVAL_SECONDS
-from ledgerlake.jobs.scrape import parse_landed_pages, store_trades
+from ledgerlake.jobs.page_writes import parse_landed_pages, store_trades, store_visits, visits
 from ledgerlake.operators import changes, pages
 from ledgerlake.operators.merge import lookup
-from ledgerlake.operators.trade_pages import page_summaries
 from ledgerlake.runtime import materialize
 from ledgerlake.schemas import BOOLEAN, LONG, STRING, schema
 from ledgerlake.sources.store import Store
@@ -55,12 +54,10 @@ def monitor_batch(
     """
     if store.state.written(label) is not None:
         return
-    state, active = store.state.read(), pages.active_sources(registry)
+    active = pages.active_sources(registry)
     rows = parse_landed_pages(snapshots, active)
-    summaries = page_summaries(rows, "source_name", "fetched_at", "content_hash").drop("trades")
-    known = changes.with_state(active, state)
-    cycles = changes.decide_cycles(lookup(summaries, known, ["source_name"]), full_refresh_interval)
-    cycles = materialize(cycles)
+    seen = lookup(visits(rows), changes.with_state(active, store.state.read()), ["source_name"])
+    cycles = materialize(changes.decide_cycles(seen, full_refresh_interval))
 
     scraped_rows = rows.join(cycles.where("parsed"), "snapshot_id", "left_semi")
     added = store_trades(store, scraped_rows, F.col("fetched_at"), label)
@@ -72,5 +69,4 @@ def monitor_batch(
         }
     )
     cycle_log(store).append(logged, label)
-    visits = cycles.withColumnRenamed("fetched_at", "visited_at")
-    store.state.replace(changes.record_visits(state, visits), label)
+    store_visits(store, cycles, F.col("fetched_at"), label)

@@ -63,11 +63,12 @@ class Collector:
         )
         return {snapshot["source_name"] for snapshot in due if self.scrape_page(snapshot, now)}
 
-    def refusal(self, name):
-        """Why a source can't be scraped by name, if it can't."""
+    def refusal(self, name, unset_counts=False):
+        """Why a source can't be run by name, if it can't."""
         if name not in self.registry:
             return "unknown"
-        if not self.registry[name]["enabled"]:
+        enabled = self.registry[name]["enabled"]
+        if not (unset_counts if enabled is None else enabled):
             return "disabled"
         return None if self.registry[name]["url_path"] else "no_path"
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from ledgerlake.operators import merge
 from ledgerlake.runtime import build_session
 from tests import awkward_tables
 from tests.support import settings
@@ -18,8 +19,9 @@ def spark():
 
 
 @pytest.fixture
-def like_a_cluster(spark):
+def like_a_cluster(spark, monkeypatch):
     """Make small inputs take the paths of large ones, in a zone that is far from UTC."""
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)
     changes = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,13 +1,14 @@
 """The reports on the page archive against sets and loops."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
+from operator import itemgetter
 
 from ledgerlake.plans import history
 from ledgerlake.reports import coverage
 from tests.brute_force import cells, pages
 from tests.brute_force.collector import Collector
-from tests.brute_force.extraction import pick
+from tests.brute_force.extraction import pick, rejected_rows
 from tests.support import assert_same_rows, rows_of
 
 
@@ -104,6 +105,25 @@ def test_doubtful_headers(spark, folder):
     assert_same_rows(rows_of(history.doubtful_headers(spark, folder)), expected)
 
 
+def test_reject_rates(spark, awkward_folder):
+    snapshots = Collector(awkward_folder).usable
+    n_rows = Counter(page["source_name"] for page in snapshots for _ in pages.of(page).table.rows)
+    dropped = [
+        page | row for page in snapshots for row in rejected_rows(page) if row["row_idx"] >= 0
+    ]
+    expected = [
+        dict(
+            source_name=name,
+            reason=reason,
+            n_rows=len(rows),
+            last_seen_at=rows[-1]["fetched_at"],
+            share=len(rows) / n_rows[name],
+        )
+        for (name, reason), rows in grouped(dropped, itemgetter("source_name", "reason")).items()
+    ]
+    assert_same_rows(rows_of(history.reject_rates(spark, awkward_folder)), expected)
+
+
 def test_trade_sightings(spark, folder):
     def summary(seen):
         def distinct(name):

@@ -70,6 +70,20 @@ def test_update_check(spark, folder):
     assert_same_rows(rows_of(scraping.update_check(spark, folder)), map(report, collector.active))
 
 
+def test_check_by_name(spark, awkward_folder):
+    collector = Collector(awkward_folder)
+    requests = read_rows(awkward_folder, "run_requests")
+
+    def report(name):
+        refusal = collector.refusal(name, unset_counts=True)
+        result, head_hash = (refusal, None) if refusal else collector.check(name, RUN_TIME)
+        has_update = result in ("first_seen", "changed")
+        return dict(source_name=name, result=result, has_update=has_update, head_hash=head_hash)
+
+    names = {row["source_name"] for row in requests if row["command"] == "check"}
+    assert_same_rows(rows_of(scraping.requested_check(spark, awkward_folder)), map(report, names))
+
+
 def test_one_monitoring_cycle(spark, folder):
     collector = Collector(folder)
     results = {name: collector.check(name, RUN_TIME)[0] for name in collector.active}

@@ -8,7 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from ledgerlake.jobs import loads, scrape
+from ledgerlake.jobs import check, loads, scrape
 from ledgerlake.plans import upkeep
 from ledgerlake.schemas import LEDGER_COLUMNS, LONG, STRING, schema
 from ledgerlake.sources import dumps, html_files
@@ -110,8 +110,8 @@ def test_scraping_twice_and_by_force(spark, tmp_path):
         ("width", "<td>ad</td>")
     ]
 
-    check = scrape.run_check(spark, folder, store.root, later, ["other"])
-    assert (check.n_updated, [row["result"] for row in rows_of(check.sources)]) == (
+    report = check.run_check(spark, folder, store.root, later, ["other"])
+    assert (report.n_updated, [row["result"] for row in rows_of(report.sources)]) == (
         0, ["unchanged"]
     )
 
