@@ -45,11 +45,11 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     without its ending is the `source_name`, and also the `snapshot_id` if it is a number.
     """
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
-    # Spark gives a task a few dozen small files, too few to be worth setting up a parser for.
+    # Spark gives a task only a few dozen small files, and the largest ones all to the same task.
     n_tasks = max(spark.sparkContext.defaultParallelism, found.rdd.getNumPartitions() // 32)
     file_name = F.substring_index("path", "/", -1)
     stem = F.regexp_replace(file_name, r"\.html\z", "")
-    return found.coalesce(n_tasks).select(
+    return found.repartition(n_tasks).select(
         file_name.alias("file_name"),
         stem.try_cast("bigint").alias("snapshot_id"),
         stem.alias("source_name"),

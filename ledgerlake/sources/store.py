@@ -89,13 +89,16 @@ class Store:
     ) -> DataFrame:
         """Insert or ignore: append the first trade by `order` of each key that the ledger lacks.
 
-        Returns the new rows as the ledger holds them. `trades` is read more than once.
+        Whatever the key, no hash is stored twice. Returns the new rows as the ledger holds them.
+        `trades` is read more than once, so it should be materialized.
         """
         if (earlier := self.ledger.written(label)) is not None:
             return earlier
         needed = [name for name in trades.columns if name in (*STORED_LEDGER.names, *order)]
-        known = narrow_to(self.ledger.read(), trades, key)
-        new = first_per_key(trades.select(needed), key, order).join(known, list(key), "left_anti")
+        new = trades.select(needed)
+        for unique in dict.fromkeys([tuple(key), ("hash_id",)]):
+            known = narrow_to(self.ledger.read(), trades, unique)
+            new = first_per_key(new, unique, order).join(known, list(unique), "left_anti")
         stamped = new.withColumns(
             {"id": F.lit(None).cast("bigint"), "scraped_at": stored_at, "updated_at": stored_at}
         )

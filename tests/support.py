@@ -6,11 +6,13 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ledgerlake.plans import sql
 from ledgerlake.schemas import INPUTS
 
 START = datetime(2024, 6, 3, tzinfo=UTC)
@@ -102,6 +104,15 @@ def rows_of(result):
     return result.toArrow().to_pylist()
 
 
+def run_sql(folder, name):
+    """What DuckDB computes from a folder's tables with the SQL for a query."""
+    with duckdb.connect() as connection:
+        for table in INPUTS:
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        result = connection.sql(sql.statement(name))
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
 def evaluate(spark, function, values, kind=pa.string()):
     """A column function's result for each of some values."""
     table = spark.createDataFrame(pa.table({"value": pa.array(list(values), kind)}))

@@ -1,25 +1,15 @@
 """Every query that SQL can state gives what DuckDB computes from the same tables."""
 
-import duckdb
 import pytest
 
 from ledgerlake import plans
 from ledgerlake.plans import sql
-from ledgerlake.schemas import INPUTS
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 # Sums and means of doubles depend on the order of their terms.
 INEXACT = {"cluster_buys", "filing_delays", "price_outliers", "ticker_monthly_flow"}
 
 
-def run_sql(folder, name):
-    with duckdb.connect() as connection:
-        for table in INPUTS:
-            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        result = connection.sql(sql.statement(name))
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
-
-
 @pytest.mark.parametrize("name", sorted(plans.catalog().keys() & sql.names()))
 def test_query_agrees_with_sql(spark, folder, name):
     result, expected = plans.catalog()[name](spark, folder), run_sql(folder, name)

@@ -1,38 +1,18 @@
 """The reports on the page archive against sets and loops."""
 
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations
 from operator import itemgetter
 
 from ledgerlake.plans import history
 from ledgerlake.reports import coverage
 from tests.brute_force import cells, pages
+from tests.brute_force.archive import grouped, neighbours, sightings, trades_by_source
 from tests.brute_force.collector import Collector
 from tests.brute_force.extraction import pick, rejected_rows
 from tests.support import assert_same_rows, rows_of
 
 
-def grouped(items, key):
-    groups = defaultdict(list)
-    for item in items:
-        groups[key(item)].append(item)
-    return groups
-
-
-def neighbours(folder):
-    by_source = grouped(Collector(folder).usable, lambda snapshot: snapshot["source_name"])
-    return [pair for snapshots in by_source.values() for pair in pairwise(snapshots)]
-
-
-def sightings(folder):
-    return [page | trade for page in Collector(folder).usable for trade in pages.of(page).valid]
-
-
-def trades_by_source(folder):
-    by_source = grouped(sightings(folder), lambda seen: seen["source_name"])
-    return {name: {seen["hash_id"] for seen in rows} for name, rows in by_source.items()}
-
-
 def test_trade_diffs(spark, folder):
     def diff(earlier, later):
         old, new = pages.of(earlier).hashes, pages.of(later).hashes

@@ -6,14 +6,15 @@ from datetime import date
 from statistics import mean
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.models import anomalies, page_changes, segments
 from ledgerlake.plans import learning
 from tests.brute_force import pages
+from tests.brute_force.archive import neighbours
 from tests.brute_force.collector import Collector
 from tests.support import at, frame, read_rows, rows_of, snapshot, stored_trade
-from tests.test_history import neighbours
 
 SHARES = {"buy_share": "P", "sell_share": "S", "exercise_share": "S+", "award_share": "A"}
 
@@ -83,6 +84,14 @@ def test_change_features_ignore_the_page_itself_and_later_ones(spark):
     assert features_of_third("a", "b", "b") == features_of_third("a", "b", "much longer 10:30", "c")
 
 
+@pytest.mark.parametrize("htmls, probability", [("aaaa", 0.0), ("abcd", 1.0)])
+def test_forecasts_when_every_example_ended_alike(spark, htmls, probability):
+    snapshots = frame(spark, "page_snapshots", [snapshot(*each) for each in enumerate(htmls)])
+    examples = page_changes.change_examples(snapshots)
+    forecasts = rows_of(page_changes.forecast_changes(examples, examples))
+    assert {row["probability"] for row in forecasts} == {probability}
+
+
 def test_page_models_without_training_data(spark, awkward_folder):
     forecasts = rows_of(learning.forecast_page_changes(spark, awkward_folder, at(days=-9)))
     assert {row["probability"] for row in forecasts} == {0.5}

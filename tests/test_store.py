@@ -140,16 +140,16 @@ def test_merging_the_same_updates_again_changes_nothing(spark, awkward_folder, s
 
 
 def test_the_conflict_key_is_a_parameter(spark, store):
-    offers = [("ABC", "a"), ("NEW", "b"), ("NEW", "c"), (None, "d")]
+    taken = store.ledger.read().first()["hash_id"]
+    offers = [("ABC", "a"), ("NEW", "b"), ("NEW", "c"), (None, "d"), ("FREE", taken)]
     rows = [
         stored_trade(number, update_id=number, issued_at=NOW, ticker=ticker, hash_id=hash_id)
         for number, (ticker, hash_id) in enumerate(offers)
     ]
     updates = frame(spark, "trade_updates", rows)
     outcomes = loads.insert_missing(store, updates, NOW, key=["ticker"]).orderBy("update_id")
-    assert [row["outcome"] for row in rows_of(outcomes)] == [
-        "already_stored", "inserted", "repeat", "rejected"
-    ]
+    expected = ["already_stored", "inserted", "repeat", "rejected", "already_stored"]
+    assert [row["outcome"] for row in rows_of(outcomes)] == expected
     with pytest.raises(ValueError, match="title"):
         loads.insert_missing(store, updates, NOW, key=["title"])
 

@@ -13,8 +13,7 @@ from ledgerlake.sources.table import Table
 from ledgerlake.streaming import alerts, control, ledger_feeds, monitor
 from tests.brute_force import extraction, pages
 from tests.brute_force.collector import Collector
-from tests.support import assert_same_rows, land, read_rows, rows_of, snapshot, trade_page
-from tests.test_against_sql import run_sql
+from tests.support import assert_same_rows, land, read_rows, rows_of, run_sql, snapshot, trade_page
 
 
 @pytest.fixture
