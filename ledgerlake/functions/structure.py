@@ -16,9 +16,10 @@ from ledgerlake.functions.common import ColumnOrName, first_match, let
 
 _SECTIONS = ("thead", "tbody", "tfoot")
 
-# The tags that close an open row, and those that also close an open cell.
+# The tags that close an open row. Inside the `content` of a section, a section's end tag can only
+# be a stray one; a search that goes to any depth has to heed it.
+_CHILD_ROW_ENDS = "/?tr|t(?:head|body|foot)"
 _ROW_ENDS = "/?t(?:r|head|body|foot|able)"
-_CELL_ENDS = f"t[dh]|{_ROW_ENDS}"
 
 
 def _until(ends: str) -> str:
@@ -33,13 +34,13 @@ def _children(name: str, content: str) -> str:
     carry a depth mark, so they are never taken for a child.
     """
     section = f"<t(?:head|foot)[ >]{_until('/?t(?:head|foot)')}"
-    wrapper = rf"<([a-z]\w*)[ >]{_until(r'/?\1')}</"
+    wrapper = rf"<(?!t[dh][ >])([a-z]\w*)[ >]{_until(r'/?\1')}</"
     skipped = f"[^<]+|</[^<]*|{section}|{wrapper}|<"
     return rf"\G(?:(?!<{name}[ >])(?:{skipped}))*+<{name}[^>]*>({content})(?:</{name}>)?"
 
 
-_ROWS = _children("tr", f"[^<]*(?:(?:</td><td>|<(?!{_ROW_ENDS}[ >]))[^<]*)*+")
-_CELLS = _children("td", _until(f"/td|{_CELL_ENDS}"))
+_ROWS = _children("tr", f"[^<]*(?:(?:</td><td>|<(?!(?:{_CHILD_ROW_ENDS})[ >]))[^<]*)*+")
+_CELLS = _children("td", _until(f"/td|t[dh]|{_CHILD_ROW_ENDS}"))
 _FIRST_ROW = rf"(?s)^.*?<(\d*)tr(?=[ >])[^>]*>({_until(rf'\1{_ROW_ENDS}')})"
 
 
@@ -157,7 +158,7 @@ def child_cells(row: ColumnOrName) -> Column:
 
 def all_cells(markup: ColumnOrName, name: str = "t[dh]") -> Column:
     """The contents of all cells at any depth whose tag name fits the pattern `name`."""
-    inside = _until(rf"\1(?:/\2|{_CELL_ENDS})")
+    inside = _until(rf"\1(?:/\2|t[dh]|{_ROW_ENDS})")
     return F.regexp_extract_all(markup, F.lit(rf"<(\d*)({name})(?=[ >])[^>]*>(?=({inside}))"), 3)
 
 

@@ -118,10 +118,11 @@ def as_of_join(
     """
     events = history.select(*key, time, tie_break, F.struct("*").alias("event"))
     asked = probes.select(*key, time, F.struct("*").alias("probe"))
-    timeline = events.unionByName(asked, allowMissingColumns=True).withColumn(
-        "is_probe", F.isnotnull("probe")
+    # The scatter lets a slice end among probes that agree in key and time.
+    timeline = events.unionByName(asked, allowMissingColumns=True).withColumns(
+        {"is_probe": F.isnotnull("probe"), "scatter": F.xxhash64("probe")}
     )
-    ordered = Ordered.of(timeline, key, [time, "is_probe", tie_break])
+    ordered = Ordered.of(timeline, key, [time, "is_probe", tie_break, "scatter"])
     answered = ordered.with_previous(found=F.col("event")).rows
     return answered.where("is_probe").select("probe.*", "found")
 

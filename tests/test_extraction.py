@@ -3,11 +3,12 @@
 import pytest
 
 from ledgerlake.plans import cleaning, extraction
+from tests.awkward_tables import random_pages
 from tests.brute_force import cells, pages
 from tests.brute_force import extraction as by_hand
 from tests.brute_force.collector import Collector
 from tests.brute_force.dom import Document
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of, snapshot, trade_page, write_folder
 
 STEPS = [
     "locate_trade_table",
@@ -24,23 +25,33 @@ STEPS = [
 ]
 
 
-@pytest.mark.parametrize("step", STEPS)
-def test_step_agrees_with_the_element_tree(spark, folder, step):
+def assert_step_agrees(spark, folder, step):
     expected = [
-        {"snapshot_id": snapshot["snapshot_id"], **row}
-        for snapshot in read_rows(folder, "page_snapshots")
-        for row in getattr(by_hand, step)(snapshot)
+        {"snapshot_id": page["snapshot_id"], **row}
+        for page in read_rows(folder, "page_snapshots")
+        for row in getattr(by_hand, step)(page)
     ]
     assert expected
     assert_same_rows(rows_of(getattr(extraction, step)(spark, folder).drop("payload")), expected)
 
 
+@pytest.mark.parametrize("step", STEPS)
+def test_step_agrees_with_the_element_tree(spark, folder, step):
+    assert_step_agrees(spark, folder, step)
+
+
+def test_many_random_pages_and_stray_end_tags(spark, tmp_path):
+    strays = [trade_page(1, 2).replace("Jo", f"</{name}>Jo") for name in ("thead", "th", "b")]
+    snapshots = [snapshot(*each) for each in enumerate([*random_pages(1_500, seed=11), *strays])]
+    assert_step_agrees(spark, write_folder(tmp_path, page_snapshots=snapshots), "parse_trade_pages")
+
+
 def test_cap_keeps_the_top_of_each_newest_page(spark, folder):
     expected = [
-        dict(source_name=name, place=place, snapshot_id=snapshot["snapshot_id"])
+        dict(source_name=name, place=place, snapshot_id=page["snapshot_id"])
         | by_hand.pick(trade, "row_idx", "hash_id")
-        for name, snapshot in Collector(folder).current.items()
-        for place, trade in enumerate(pages.of(snapshot).trades[:3], start=1)
+        for name, page in Collector(folder).current.items()
+        for place, trade in enumerate(pages.of(page).trades[:3], start=1)
     ]
     assert_same_rows(rows_of(extraction.cap_source_rows(spark, folder, cap=3)), expected)
 
@@ -48,13 +59,13 @@ def test_cap_keeps_the_top_of_each_newest_page(spark, folder):
 def test_saved_files_are_read_back_unchanged(spark, folder):
     expected = [
         dict(
-            snapshot_id=snapshot["snapshot_id"],
-            n_bytes=len(snapshot["html"].encode()),
-            content_hash=cells.sha256(snapshot["html"]),
-            n_trades=len(pages.of(snapshot).trades),
-            newest_trade_hash=pages.of(snapshot).newest_hash,
+            snapshot_id=page["snapshot_id"],
+            n_bytes=len(page["html"].encode()),
+            content_hash=cells.sha256(page["html"]),
+            n_trades=len(pages.of(page).trades),
+            newest_trade_hash=pages.of(page).newest_hash,
         )
-        for snapshot in Collector(folder).current.values()
+        for page in Collector(folder).current.values()
     ]
     assert_same_rows(rows_of(extraction.ingest_html_folder(spark, folder)), expected)
 
