@@ -149,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         "--json": dict(action="store_true", help="write JSON lines instead of Parquet"),
         "--output": dict(metavar="FOLDER", help="new folder for the result"),
         "folder": dict(help="folder of the export or dump"),
-        "name": dict(choices=sorted(plans.catalog()), metavar="NAME", help="one of: %(choices)s"),
+        "name": dict(choices=sorted(plans.catalog()), metavar="NAME", help="a query listed below"),
     }
     commands: dict[str, tuple[_Command, str]] = {
         "init": (_init, "--store --seed"),
@@ -172,4 +172,8 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for option in accepted.split():
             command.add_argument(option, **options[option])
+    subparsers.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
+    subparsers.choices["query"].epilog = "\n".join(
+        f"{name}: {query.__doc__.splitlines()[0]}" for name, query in plans.catalog().items()
+    )
     return parser

@@ -12,7 +12,7 @@ from ledgerlake.jobs.scrape import Scrape, ScrapeReport
 from ledgerlake.jobs.selection import Selection, SourceNames, select, selected
 from ledgerlake.operators import changes, trade_pages
 from ledgerlake.operators.merge import upsert
-from ledgerlake.operators.pages import SELECTED, judge_requests
+from ledgerlake.operators.pages import SELECTED, vet_requests
 from ledgerlake.runtime import materialize
 from ledgerlake.sources.inputs import read_table
 from ledgerlake.sources.store import Store
@@ -56,8 +56,8 @@ def run_cycle(
 
     registry = read_table(spark, input_folder, "source_registry")
     updated = check.sources.where("has_update").select("source_name")
-    judged = judge_requests(updated, registry, unset_counts=F.lit(False))
-    due = Selection(judged, pages.join(selected(judged), "source_name", "left_semi"))
+    vetted = vet_requests(updated, registry, unset_counts=F.lit(False))
+    due = Selection(vetted, pages.join(selected(vetted), "source_name", "left_semi"))
     return check, Scrape(store, due, run_time).finish()
 
 

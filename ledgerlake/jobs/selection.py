@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.pages import SELECTED, active_sources, current_pages, judge_requests
+from ledgerlake.operators.pages import SELECTED, active_sources, current_pages, vet_requests
 from ledgerlake.sources.inputs import read_table
 
 SourceNames = Sequence[str] | DataFrame
@@ -26,7 +26,7 @@ class Selection:
 def select(
     spark: SparkSession, input_folder: str, names: SourceNames | None, unset_counts: bool
 ) -> Selection:
-    """Select all active sources, or judge the named ones as `pages.judge_requests` does."""
+    """Select all active sources, or vet the named ones as `pages.vet_requests` does."""
     registry = read_table(spark, input_folder, "source_registry")
     if names is None:
         sources = active_sources(registry).select("source_name", F.lit(SELECTED).alias("verdict"))
@@ -34,11 +34,11 @@ def select(
         if not isinstance(names, DataFrame):
             names = spark.createDataFrame([(name,) for name in names], "source_name string")
         requests = names.select("source_name").distinct()
-        sources = judge_requests(requests, registry, F.lit(unset_counts))
+        sources = vet_requests(requests, registry, F.lit(unset_counts))
     snapshots = read_table(spark, input_folder, "page_snapshots")
     return Selection(sources, current_pages(snapshots, selected(sources)))
 
 
 def selected(sources: DataFrame) -> DataFrame:
-    """The judged sources that were not refused."""
+    """The vetted sources that were not refused."""
     return sources.where(F.col("verdict") == SELECTED)

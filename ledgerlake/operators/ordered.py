@@ -8,7 +8,7 @@ and only what one slice hands to the next crosses a boundary: at most one value
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.merge import lookup
@@ -140,5 +140,5 @@ def exact_medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     return middle.groupBy(*key, "n").agg(F.avg(value).alias("median"))
 
 
-def _earlier(key: Sequence[str], order: Sequence[str]) -> Window:
+def _earlier(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -70,7 +70,7 @@ def active_sources(registry: DataFrame) -> DataFrame:
     return registry.where(F.coalesce("enabled", F.lit(True)) & (F.col("url_path") != ""))
 
 
-def judge_requests(requests: DataFrame, registry: DataFrame, unset_counts: Column) -> DataFrame:
+def vet_requests(requests: DataFrame, registry: DataFrame, unset_counts: Column) -> DataFrame:
     """Add a `verdict` to rows that name a source: `unknown`, `disabled`, `no_path` or `selected`.
 
     `unset_counts` says whether a source whose `enabled` is null may run. It may be checked by

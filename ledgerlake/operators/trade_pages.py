@@ -71,9 +71,15 @@ def type_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:
     return with_costly_steps(typed, _outcome(), drop=[*_page_columns(), "texts", "ticker_links"])
 
 
+def is_trade() -> Column:
+    """Whether one of `page_rows` is a data row with a ticker and both dates, storable or not."""
+    has_essentials = F.isnull("reason") | F.col("reason").isin(_STAGES["validation"])
+    return F.isnotnull("row_idx") & has_essentials
+
+
 def parsed(rows: DataFrame) -> DataFrame:
-    """The trades among `page_rows`: those with a ticker and both dates, storable or not."""
-    return rows.where(F.isnotnull("hash_id"))
+    """The trades among `page_rows`."""
+    return rows.where(is_trade())
 
 
 def storable(rows: DataFrame) -> DataFrame:
@@ -105,10 +111,10 @@ def page_summaries(rows: DataFrame, *page_columns: str, head_rows: int = HEAD_RO
     `newest_hash` is the hash of the topmost trade, and `head_hash` the same if that trade stands
     within the first `head_rows` rows. `trades` holds the page's distinct hashes.
     """
-    in_head = F.min(F.when(F.isnotnull("hash_id"), F.col("row_idx"))) < head_rows
-    topmost = F.min_by("hash_id", F.when(F.isnotnull("hash_id"), F.col("row_idx")))
+    trade_row = F.when(is_trade(), F.col("row_idx"))
+    topmost, in_head = F.min_by("hash_id", trade_row), F.min(trade_row) < head_rows
     return rows.groupBy("snapshot_id", *page_columns).agg(
-        F.count("hash_id").alias("n_parsed"),
+        F.count_if(is_trade()).alias("n_parsed"),
         F.count_if(_is_storable()).alias("n_valid"),
         topmost.alias("newest_hash"),
         F.when(in_head, topmost).alias("head_hash"),
@@ -117,7 +123,7 @@ def page_summaries(rows: DataFrame, *page_columns: str, head_rows: int = HEAD_RO
 
 
 def _is_storable() -> Column:
-    return F.isnotnull("hash_id") & F.isnull("reason")
+    return F.isnotnull("row_idx") & F.isnull("reason")
 
 
 @cache

@@ -119,7 +119,7 @@ def repair_irregular_tables(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("snapshot_id", "unbalanced", "nested").agg(
         F.count("row_idx").alias("n_rows"),
         F.count_if(F.col("verdict") == "kept").alias("n_kept"),
-        F.count("hash_id").alias("n_trades"),
+        F.count_if(trade_pages.is_trade()).alias("n_trades"),
     )
 
 

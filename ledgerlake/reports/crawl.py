@@ -13,7 +13,7 @@ from ledgerlake.functions.times import MICROS_PER_SECOND, seconds_between, utc_d
 from ledgerlake.operators.changes import with_state
 from ledgerlake.operators.merge import lookup
 from ledgerlake.operators.ordered import Ordered, as_of_join
-from ledgerlake.operators.pages import active_sources, judge_requests
+from ledgerlake.operators.pages import active_sources, vet_requests
 from ledgerlake.schemas import STATE_COLUMNS
 
 
@@ -32,7 +32,7 @@ def planned_fetches(
 def request_verdicts(requests: DataFrame, registry: DataFrame) -> DataFrame:
     """Whether each source named in a run would be covered by it, and if not, why."""
     named = requests.select("run_id", "command", "source_name").distinct()
-    return judge_requests(named, registry, unset_counts=F.col("command") != "full")
+    return vet_requests(named, registry, unset_counts=F.col("command") != "full")
 
 
 def requested_state(requests: DataFrame, state: DataFrame) -> DataFrame:

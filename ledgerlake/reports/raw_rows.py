@@ -36,20 +36,20 @@ def first_copies(trades: DataFrame) -> DataFrame:
 def parse_quality(raw_rows: DataFrame) -> DataFrame:
     """Blank, unreadable and readable cells per UTC day and field, and the top unreadable text."""
 
-    def judged(field: str) -> Column:
-        def judge(text: Column) -> Column:
+    def assessed(field: str) -> Column:
+        def assess(text: Column) -> Column:
             unreadable = F.when(_READERS[field](text).isNull(), text).alias("unreadable")
             return F.struct(
                 F.lit(field).alias("field"), text.isNull().alias("is_blank"), unreadable
             )
 
-        return let(clean_text(field), judge)
+        return let(clean_text(field), assess)
 
     def total(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     day = utc_date("scraped_at").alias("day")
-    cells = raw_rows.select(day, F.inline(F.array(*[judged(field) for field in _READERS])))
+    cells = raw_rows.select(day, F.inline(F.array(*[assessed(field) for field in _READERS])))
     is_blank, is_unreadable = F.col("is_blank"), F.isnotnull("unreadable")
     commonest = F.when(is_unreadable, F.struct((-F.col("count")).alias("rarity"), "unreadable"))
     return (

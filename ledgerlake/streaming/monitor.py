@@ -37,6 +37,7 @@ def start_monitor(
 
     New pages are picked up every `check_interval` seconds; with None the monitor catches up and
     ends. As long as pages arrive in the order of their fetch, batch boundaries make no difference.
+    A changed registry takes effect when the monitor is started again.
     """
     handler = partial(monitor_batch, store, registry, full_refresh_interval)
     return control.start(

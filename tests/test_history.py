@@ -29,7 +29,7 @@ def test_trade_diffs(spark, folder):
 
 
 def test_detector_accuracy(spark, folder):
-    def judge(earlier, later):
+    def assess(earlier, later):
         old, new = pages.of(earlier), pages.of(later)
         news, fires = bool(new.hashes - old.hashes), new.head_hash not in (None, old.head_hash)
         differs = earlier["html"] != later["html"]
@@ -37,7 +37,7 @@ def test_detector_accuracy(spark, folder):
 
     names = ("n_pairs", "n_news", "n_check_missed", "n_check_false", "n_content_false")
     expected = [
-        dict(zip(names, map(sum, zip(*[judge(*pair) for pair in pairs]))), source_name=name)
+        dict(zip(names, map(sum, zip(*[assess(*pair) for pair in pairs]))), source_name=name)
         for name, pairs in grouped(neighbours(folder), lambda pair: pair[0]["source_name"]).items()
     ]
     assert_same_rows(rows_of(history.change_detector_accuracy(spark, folder)), expected)
