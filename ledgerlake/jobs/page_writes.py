@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import changes, trade_pages
-from ledgerlake.operators.pages import with_content_hash
 from ledgerlake.runtime import materialize
 from ledgerlake.schemas import ROW_ORDER, TRADE_FIELDS
 from ledgerlake.sources.store import Store
@@ -20,10 +19,9 @@ def parse_changed_pages(current: DataFrame, state: DataFrame) -> DataFrame:
     return materialize(trade_pages.page_rows(due).select(*_NEEDED, "parsed"))
 
 
-def parse_landed_pages(snapshots: DataFrame, sources: DataFrame | None = None) -> DataFrame:
-    """Parse every snapshot, or every one of `sources`, however old or unchanged."""
-    rows = trade_pages.archive_rows(with_content_hash(snapshots), sources)
-    return materialize(rows.select(*_NEEDED))
+def parse_landed_pages(snapshots: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Parse every snapshot, or every one in the listing `wanted`, however old or unchanged."""
+    return materialize(trade_pages.archive_rows(snapshots, wanted).select(*_NEEDED))
 
 
 def visits(rows: DataFrame, *page_columns: str) -> DataFrame:

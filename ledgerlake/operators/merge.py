@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.common import first_label
 
-MAX_BROADCAST_KEYS = 500_000
+# At eight bytes a hash, this many keys make a broadcast of 32 MB before it is indexed.
+MAX_BROADCAST_KEYS = 4_000_000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -38,13 +39,14 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
 def narrow_to(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Spare a large table the shuffle of a coming join with `wanted`, if that side is small.
 
-    Up to `MAX_BROADCAST_KEYS` wanted rows, their keys are broadcast and the table is filtered
-    where it lies. Beyond that the table comes back whole, and the join shuffles as usual.
+    Gives at least the rows that match. Up to `MAX_BROADCAST_KEYS` wanted rows, the hashes of their
+    keys are broadcast and the table is filtered where it lies. Beyond that the table comes back
+    whole, and the join shuffles as usual.
     """
-    keys = wanted.select(*key)
-    if keys.count() > MAX_BROADCAST_KEYS:
+    hashes = wanted.select(F.xxhash64(*key).alias("wanted_hash"))
+    if hashes.count() > MAX_BROADCAST_KEYS:
         return table
-    return table.join(F.broadcast(keys), list(key), "left_semi")
+    return table.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")
 
 
 def upsert(

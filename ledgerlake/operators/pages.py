@@ -43,26 +43,34 @@ def current_pages(snapshots: DataFrame, sources: DataFrame | None = None) -> Dat
     return with_content_hash(spread(newest, scan=snapshots))
 
 
+def listing(snapshots: DataFrame) -> DataFrame:
+    """The snapshots with their `content_hash` in place of their html."""
+    return with_content_hash(snapshots).drop("html")
+
+
 def once_per_content(
-    snapshots: DataFrame, read: Callable[[DataFrame], DataFrame], sources: DataFrame | None = None
+    snapshots: DataFrame, read: Callable[[DataFrame], DataFrame], wanted: DataFrame | None = None
 ) -> DataFrame:
-    """`read(snapshots)` with each page's columns, reading what a source shows again only once.
+    """`read(snapshots)` joined to their `listing`, reading what a source shows again only once.
 
     Polling fetches many pages several times unchanged, and shuffling a page costs a small part of
     parsing it. `read` gets the source, status and html of each distinct page under a stand-in
-    `snapshot_id`, which it must keep on its results; those are joined back to all copies.
-    With `sources`, only their snapshots are read.
+    `snapshot_id`, which it must keep on its results. `wanted` is a part of the listing to which
+    reading and result are limited.
     """
-    content = ["source_name", "status", "html"]
-    fingerprint = F.to_json(F.struct("source_name", "status", content_hash("html").alias("html")))
-    wanted = snapshots if sources is None else snapshots.join(sources, "source_name", "left_semi")
-    copies = wanted.withColumn("stand_in", F.unhex(content_hash(fingerprint)))
-
-    distinct = copies.dropDuplicates(["stand_in"]).selectExpr("stand_in as snapshot_id", *content)
-    results = read(spread(distinct, scan=snapshots)).withColumnRenamed("snapshot_id", "stand_in")
+    content = F.to_json(F.struct("source_name", "status", "content_hash"))
+    stand_in = F.unhex(content_hash(content)).alias("stand_in")
+    html = F.when(is_usable(), F.col("html")).alias("html")
+    pages = with_content_hash(snapshots).select(stand_in, "source_name", "status", html)
+    distinct = pages.dropDuplicates(["stand_in"])
+    copies = (listing(snapshots) if wanted is None else wanted).select("*", stand_in)
+    if wanted is not None:
+        distinct = distinct.join(copies.select("stand_in").distinct(), "stand_in", "left_semi")
+
+    results = read(spread(distinct, scan=snapshots).withColumnRenamed("stand_in", "snapshot_id"))
+    results = results.withColumnRenamed("snapshot_id", "stand_in").drop("source_name", "status")
     # Spark's size estimate doesn't see that pages grow into rows, so it must not pick a broadcast.
-    pages = copies.drop("html").hint("merge")
-    return lookup(pages, results.drop(*wanted.columns), ["stand_in"]).drop("stand_in")
+    return lookup(copies.hint("merge"), results, ["stand_in"]).drop("stand_in")
 
 
 def active_sources(registry: DataFrame) -> DataFrame:

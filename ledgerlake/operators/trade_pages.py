@@ -54,9 +54,9 @@ def page_rows(pages: DataFrame, max_rows: int | None = None) -> DataFrame:
     return type_rows(tables.trade_tables(pages), max_rows)
 
 
-def archive_rows(snapshots: DataFrame, sources: DataFrame | None = None) -> DataFrame:
-    """`page_rows` of all snapshots, or those of `sources`, parsing each distinct page once."""
-    return once_per_content(snapshots, page_rows, sources)
+def archive_rows(snapshots: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """`page_rows` of all snapshots, or of the `wanted` ones, parsing each distinct page once."""
+    return once_per_content(snapshots, page_rows, wanted)
 
 
 def type_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ from ledgerlake.jobs.loads import screen_updates
 from ledgerlake.jobs.page_writes import parse_landed_pages, store_trades
 from ledgerlake.operators import records
 from ledgerlake.operators.merge import narrow_to
-from ledgerlake.operators.pages import active_sources
+from ledgerlake.operators.pages import active_sources, listing
+from ledgerlake.runtime import materialize
 from ledgerlake.schemas import TRADE_FIELDS, UPDATE_ORDER
 from ledgerlake.sources.store import Store
 from ledgerlake.streaming import control
@@ -30,7 +31,8 @@ def start_page_ingest(
 
 def ingest_pages(store: Store, registry: DataFrame, snapshots: DataFrame, label: str) -> None:
     """Write the rejects and the unseen trades of one batch of snapshots."""
-    rows = parse_landed_pages(snapshots, active_sources(registry))
+    wanted = listing(snapshots).join(active_sources(registry), "source_name", "left_semi")
+    rows = parse_landed_pages(snapshots, materialize(wanted))
     store_trades(store, rows, F.col("fetched_at"), label)
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.defaults import CHECK_INTERVAL_SECONDS, FULL_REFRESH_INTERVAL_SECONDS
-from ledgerlake.jobs.page_writes import parse_landed_pages, store_trades, store_visits, visits
+from ledgerlake.jobs.page_writes import parse_landed_pages, store_trades, store_visits
 from ledgerlake.operators import changes, pages
 from ledgerlake.operators.merge import lookup
+from ledgerlake.operators.trade_pages import page_summaries
 from ledgerlake.runtime import materialize
 from ledgerlake.schemas import BOOLEAN, LONG, STRING, schema
 from ledgerlake.sources.store import Store
@@ -55,9 +56,13 @@ def monitor_batch(
     """
     if store.state.written(label) is not None:
         return
-    active = pages.active_sources(registry)
-    rows = parse_landed_pages(snapshots, active)
-    seen = lookup(visits(rows), changes.with_state(active, store.state.read()), ["source_name"])
+    watched = changes.with_state(pages.active_sources(registry), store.state.read())
+    landed = materialize(lookup(pages.listing(snapshots), watched, ["source_name"]))
+
+    # A source that only shows its remembered page can't be scraped, whatever that page's top row.
+    changing = landed.where(changes.content_changed()).select("source_name").distinct()
+    rows = parse_landed_pages(snapshots, lookup(landed, changing, ["source_name"], "left_semi"))
+    seen = landed.join(page_summaries(rows).drop("trades"), "snapshot_id", "left")
     cycles = materialize(changes.decide_cycles(seen, full_refresh_interval))
 
     scraped_rows = rows.join(cycles.where("parsed"), "snapshot_id", "left_semi")

@@ -2,7 +2,10 @@
 
 import pytest
 
+from ledgerlake.operators.pages import usable
+from ledgerlake.operators.trade_pages import page_rows, page_summaries
 from ledgerlake.plans import cleaning, extraction
+from ledgerlake.sources.inputs import read_snapshots, read_table
 from tests.awkward_tables import random_pages
 from tests.brute_force import cells, pages
 from tests.brute_force import extraction as by_hand
@@ -46,6 +49,15 @@ def test_many_random_pages_and_stray_end_tags(spark, tmp_path):
     assert_step_agrees(spark, write_folder(tmp_path, page_snapshots=snapshots), "parse_trade_pages")
 
 
+def test_hashes_equal_those_that_earlier_runs_stored(spark, sample_folder):
+    rows = page_rows(usable(read_snapshots(spark, sample_folder)))
+    summaries = page_summaries(rows, "source_name", "content_hash")
+    with_state = summaries.join(read_table(spark, sample_folder, "source_metadata"), "source_name")
+    remembered = with_state.where("content_hash = last_content_hash")
+    agreement = remembered.selectExpr("bool_and(newest_hash = last_scraped_newest_trade_hash)")
+    assert agreement.first()[0] is True
+
+
 def test_cap_keeps_the_top_of_each_newest_page(spark, folder):
     expected = [
         dict(source_name=name, place=place, snapshot_id=page["snapshot_id"])

@@ -13,7 +13,17 @@ from ledgerlake.sources.table import Table
 from ledgerlake.streaming import alerts, control, ledger_feeds, monitor
 from tests.brute_force import extraction, pages
 from tests.brute_force.collector import Collector
-from tests.support import assert_same_rows, land, read_rows, rows_of, run_sql, snapshot, trade_page
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    land,
+    read_rows,
+    rows_of,
+    run_sql,
+    snapshot,
+    trade_page,
+)
 
 
 @pytest.fixture
@@ -91,6 +101,20 @@ def test_monitor_dying_before_its_state_is_written(
     )
 
 
+def test_visits_to_a_remembered_page_are_recorded(spark, store, registry):
+    def handle(*snapshots):
+        batch, label = frame(spark, "page_snapshots", snapshots), f"{snapshots[0]['snapshot_id']}"
+        monitor.monitor_batch(store, registry, 14_400, batch, label)
+
+    handle(snapshot(1, trade_page(1), "quiet"))
+    handle(snapshot(2, trade_page(1), "quiet"), snapshot(500, trade_page(1), "quiet"))
+    log = monitor.cycle_log(store).read().orderBy("snapshot_id").select("cycle", "parsed")
+    assert list(map(tuple, log.collect())) == [("full", True), ("check", False), ("full", False)]
+    (state,) = rows_of(store.state.read().where("source_name = 'quiet'"))
+    assert state["last_successful_scrape_at"] == at(minutes=1)
+    assert state["last_checked_at"] == at(minutes=500)
+
+
 def test_monitor_finishes_its_batch_when_asked_to_stop(spark, tmp_path, store, registry):
     land(tmp_path, "page_snapshots", [snapshot(1, trade_page(1, 2), "quiet")])
     query = monitor.start_monitor(
