@@ -107,7 +107,7 @@ def parse_free_form_date(text: ColumnOrName, as_of: Column) -> Column:
         return F.when(F.array_join(part, "") != "", date)
 
     words = F.regexp_replace(clean_text(text), "(?i)" + "|".join(_NOISE), " ")
-    return let(_date_parts(words, _FREE_LAYOUTS), complete)
+    return F.coalesce(parse_date(text), let(_date_parts(words, _FREE_LAYOUTS), complete))
 
 
 def _date_parts(text: ColumnOrName, layouts: Sequence[str]) -> Column:

@@ -38,19 +38,16 @@ def screen(
     """Select from a table the rows that meet all conditions.
 
     A condition is a value that the column must equal, or a pair such as `(">=", 5)`. NaN and
-    infinite numbers count as null. The conditions reach the Parquet scan, and an order with a
-    limit keeps only that many rows per task.
+    infinite numbers fail every comparison with a number. The conditions reach the Parquet scan,
+    and an order with a limit keeps only that many rows per task.
     """
     for name, condition in (conditions or {}).items():
         sign, value = condition if isinstance(condition, tuple) else ("=", condition)
         if sign.lower() not in _COMPARISONS:
             raise ValueError(f"Unknown comparison {sign!r}; use one of {list(_COMPARISONS)}.")
-        compare = _COMPARISONS[sign.lower()]
-        if table.schema[name].dataType == DOUBLE:
-            table = table.where(compare(finite(name), F.lit(value)))
-            if sign.lower().startswith("is"):
-                continue
-        table = table.where(compare(F.col(name), F.lit(value)))
+        table = table.where(_COMPARISONS[sign.lower()](F.col(name), F.lit(value)))
+        if table.schema[name].dataType == DOUBLE and value is not None:
+            table = table.where(finite(name).isNotNull())
     if order_by:
         table = table.orderBy(*order_by)
     return (table if limit is None else table.limit(limit)).select(*columns)

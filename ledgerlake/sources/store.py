@@ -35,15 +35,18 @@ class Store:
         New tables start as the tables of the same names in `seed_folder`, or empty without one.
         Seeds are linked rather than copied, so they must stay in place until `Table.compact`.
         """
-        if seed_folder is not None and not files.glob(spark, seed_folder):
-            raise FileNotFoundError(seed_folder)
         store = cls(spark, root)
-        for name, table in ((LEDGER, store.ledger), (STATE, store.state)):
+        tables = {LEDGER: store.ledger, STATE: store.state}
+        seeds = {}
+        if seed_folder is not None:
+            seeds = {name: files.glob(spark, table_path(seed_folder, name)) for name in tables}
+            if not any(seeds.values()):
+                raise FileNotFoundError(f"{seed_folder} holds neither {LEDGER} nor {STATE}.")
+        for name, table in tables.items():
             if table.exists():
                 continue
-            seeds = files.glob(spark, table_path(seed_folder, name)) if seed_folder else []
-            if seeds:
-                table.link(seeds[0])
+            if seeds.get(name):
+                table.link(seeds[name][0])
             else:
                 log.info("Creating an empty table in %s.", table.path)
                 table.replace(table.read())

@@ -1,4 +1,4 @@
-"""The general operators: ordered scans, lookups, generic tables and salvage."""
+"""The general operators: ordered scans, lookups, screens, generic tables and salvage."""
 
 import random
 from collections import Counter, defaultdict
@@ -11,8 +11,9 @@ from ledgerlake.functions import markup
 from ledgerlake.operators import merge, salvage, tables
 from ledgerlake.operators.ordered import Ordered, exact_medians
 from ledgerlake.plans import extraction
+from ledgerlake.reports.ledger import screen
 from tests.brute_force import pages
-from tests.support import frame, read_rows, rows_of, snapshot
+from tests.support import frame, read_rows, rows_of, snapshot, stored_trade
 
 
 @pytest.fixture(scope="module")
@@ -62,6 +63,29 @@ def test_narrowing_stops_broadcasting_beyond_its_bound(spark, monkeypatch):
     ] == [3, 9]
 
 
+@pytest.mark.parametrize(
+    "conditions, ids",
+    [
+        ({}, [4, 3, 2]),
+        ({"price": 2.5, "ticker": "ABC"}, [1]),
+        ({"price": (">", 2.5)}, [4]),
+        ({"price": ("IS", None)}, [2]),
+        ({"title": ("like", "%ceo%")}, [4]),
+    ],
+)
+def test_screening(spark, conditions, ids):
+    prices = {2: None, 3: float("nan")}
+    rows = [stored_trade(number, price=price) for number, price in prices.items()]
+    rows += [stored_trade(1), stored_trade(4, price=9.0, title="Pres, CEO")]
+    found = screen(frame(spark, "insider_trades", rows), ["id"], conditions, [F.desc("id")], 3)
+    assert rows_of(found) == [{"id": number} for number in ids]
+
+
+def test_screening_refuses_unknown_comparisons(spark):
+    with pytest.raises(ValueError, match="Unknown comparison"):
+        screen(spark.range(1), conditions={"id": ("~", 1)})
+
+
 def test_any_table_can_be_read_with_a_callers_own_rules(spark):
     html = (
         "<table><tr><th>Other<tr><td>no</table>"

@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -10,11 +11,12 @@ from pyspark.errors import PySparkException
 
 from ledgerlake.jobs import check, loads, scrape
 from ledgerlake.plans import upkeep
-from ledgerlake.schemas import LEDGER_COLUMNS, LONG, STRING, schema
+from ledgerlake.schemas import LEDGER_COLUMNS, LONG, STATE_COLUMNS, STRING, schema
 from ledgerlake.sources import dumps, html_files
 from ledgerlake.sources.inputs import read_raw_rows, read_table
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.table import Table
+from tests.brute_force.collector import Collector
 from tests.support import (
     assert_same_rows,
     at,
@@ -83,6 +85,36 @@ def test_a_labelled_write_happens_once(spark, table):
     assert contents(table) == [(0, "first")]
 
 
+def test_a_seed_folder_without_tables_is_refused(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Store.open(spark, str(tmp_path / "store"), seed_folder=str(tmp_path))
+
+
+def test_a_scrape_that_dies_between_its_writes_loses_nothing(
+    spark, awkward_folder, store, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(scrape.Scrape, "write_state", Mock(side_effect=OSError))
+        scrape.run_scrape(spark, awkward_folder, store.root, NOW)
+    rejects = rows_of(store.rejects.read())
+    assert scrape.run_scrape(spark, awkward_folder, store.root, NOW).n_added == 0
+
+    unbroken = Collector(awkward_folder)
+    unbroken.scrape(unbroken.active, NOW)
+    assert sorted(row["hash_id"] for row in rows_of(store.ledger.read())) == sorted(unbroken.known)
+    assert_same_rows(rows_of(store.state.read().select(*STATE_COLUMNS)), unbroken.state.values())
+    assert_same_rows(rows_of(store.rejects.read()), rejects)
+
+
+def test_a_backfill_remembers_each_current_page(spark, awkward_folder, tmp_path):
+    scrape.run_backfill(spark, awkward_folder, str(tmp_path))
+    collector = Collector(awkward_folder, seeded=False)
+    for page in collector.current.values():
+        collector.scrape_page(page, page["fetched_at"])
+    state = Store(spark, str(tmp_path)).state.read().select(*STATE_COLUMNS)
+    assert_same_rows(rows_of(state), collector.state.values())
+
+
 def test_scraping_twice_and_by_force(spark, tmp_path):
     registry = [dict(source_name=name, url_path="/x", enabled=True) for name in ("feed", "other")]
     with_a_bad_row = trade_page(3, 1, 3).replace("</tbody>", "<tr><td>ad</td></tr></tbody>")
