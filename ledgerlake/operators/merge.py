@@ -29,10 +29,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     """Join rows, of which any share may have one key, to a table aggregated by that key.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come
-    straight out of a shuffle and no later step counts on the join's partitioning. Hiding from
-    Spark how table and result are partitioned costs a shuffle of the table and ensures both.
+    straight out of a shuffle and no later step counts on the join's partitioning. Passing the key
+    through an identity that Spark doesn't see through ensures both, for one shuffle of the table.
     """
-    opaque = {name: F.element_at(F.array(name), 1) for name in key}
+    opaque = {name: F.greatest(name, name) for name in key}
     return rows.join(table.withColumns(opaque), list(key), how).withColumns(opaque)
 
 
