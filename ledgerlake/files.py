@@ -37,6 +37,12 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def remove_at_exit(spark: SparkSession, location: str) -> None:
+    """Have a folder that this application made removed when its JVM ends."""
+    system, path = _resolve(spark, location)
+    system.deleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

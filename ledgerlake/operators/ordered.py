@@ -24,14 +24,14 @@ class Ordered:
     sliced: DataFrame
     key: Sequence[str]
     order: Sequence[str]
-    n_slices: int
+    is_one_slice: bool
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Ordered":
         """Slice the rows. Their last stage runs twice, as Spark samples it to place the cuts."""
         ranged = rows.repartitionByRange(*key, *order).withColumn(_SLICE, F.spark_partition_id())
         sliced = materialize(ranged)
-        return cls(sliced, key, order, sliced.rdd.getNumPartitions())
+        return cls(sliced, key, order, sliced.where(F.col(_SLICE) > 0).isEmpty())
 
     @property
     def rows(self) -> DataFrame:
@@ -72,7 +72,7 @@ class Ordered:
     ) -> "Ordered":
         earlier_rows = _earlier([_SLICE, *self.key], self.order)
         within = {name: running(value).over(earlier_rows) for name, value in values.items()}
-        if self.n_slices <= 1:
+        if self.is_one_slice:
             return self.with_columns(**{name: combine(value) for name, value in within.items()})
 
         totals = self.sliced.groupBy(_SLICE, *self.key).agg(

@@ -2,14 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake import files
+
 
 def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
+    master: str | None = None, options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session set up for these jobs. The library also runs on a session built elsewhere."""
     builder = SparkSession.builder.appName("ledgerlake").config(
@@ -21,12 +24,25 @@ def build_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            **(settings or {}),
+            **(options or {}),
         }
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
@@ -55,11 +71,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_sized(rows: DataFrame) -> DataFrame:
     """`materialize` as a Parquet table, so that Spark knows its true size when it plans a join.
 
-    A checkpoint inherits an estimate, which in a loop of joins grows beyond all bounds.
+    A checkpoint inherits an estimate, which in a loop of joins grows beyond all bounds. The table
+    is in a new folder of this application's own, which goes when the application ends.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "step")
-    rows.write.parquet(folder)
+    # Once the table is there, nothing reads the shuffles that led to it.
+    with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(folder)
+    files.remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -26,7 +26,7 @@ def skewed_rows():
 def test_scans_carry_values_across_slices(spark, like_a_cluster, skewed_rows):
     rows = spark.createDataFrame(skewed_rows[::-1], "key string, time int, value int")
     ordered = Ordered.of(rows, ["key"], ["time"])
-    assert ordered.n_slices == 8
+    assert not ordered.is_one_slice and ordered.sliced.rdd.getNumPartitions() == 8
     scanned = ordered.with_previous(previous=F.col("value")).with_total_before(total=F.col("value"))
 
     expected, last, totals = [], {}, Counter()
