@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import structure
+from ledgerlake.functions.common import differs, let
 from ledgerlake.operators.tables import split_cells, with_segments
 from ledgerlake.runtime import with_costly_steps
 
@@ -70,19 +71,29 @@ def _mended_html() -> Column:
 
 @cache
 def _rows_by_table() -> Column:
-    def begins_table(segment: Column) -> Column:
-        # What lies outside all tables begins at the top of the page and after each stray end tag.
-        first_at_depth = F.array_position("segments.depth", segment["depth"]) - 1
-        is_outside = (segment["depth"] <= 0) & (segment["place"] == first_at_depth)
-        return (segment["name"] == "table") | is_outside
-
-    def rows(start: Column) -> Column:
-        own = F.filter(
-            structure.element("segments", start), lambda it: it["depth"] == start["depth"]
-        )
-        markup = F.regexp_replace(F.array_join(own["markup"], "<"), "</table[^>]*>", "<>")
-        pieces = F.split(markup, "</?t(?:r|head|body|foot)[ >]")
-        return F.filter(pieces, lambda piece: piece.rlike("<t[dh][ >]"))
+    """In order of depth and then place, the segments of each table follow one another."""
+
+    def tables(ordered: Column) -> Column:
+        def begins_table(segment: Column, rank: Column) -> Column:
+            # What lies outside all tables begins at the top and after each stray end tag.
+            is_first = differs(segment["depth"], F.get(ordered, rank - 1)["depth"])
+            return F.when(is_first | (segment["name"] == "table"), rank)
+
+        def table(first: Column, end: Column) -> Column:
+            ranks = F.sequence(first, F.coalesce(end, F.size(ordered)) - 1)
+            own = F.array_join(F.transform(ranks, lambda rank: ordered[rank]["markup"]), "<")
+            markup = F.regexp_replace(own, "</table[^>]*>", "<>")
+            pieces = F.split(markup, "</?t(?:r|head|body|foot)[ >]")
+            rows = F.filter(pieces, lambda piece: piece.rlike("<t[dh][ >]"))
+            return F.struct(ordered[first]["place"].alias("place"), rows.alias("rows"))
+
+        def all_from(firsts: Column) -> Column:
+            return F.transform(firsts, lambda first, n: table(first, F.get(firsts, n + 1)))
+
+        return let(F.array_compact(F.transform(ordered, begins_table)), all_from)
+
+    def by_depth(segment: Column) -> Column:
+        return F.struct(*[segment[it].alias(it) for it in ("depth", "place", "name", "markup")])
 
-    every_table = F.transform(F.filter("segments", begins_table), rows)
-    return F.filter(every_table, lambda found: F.size(found) > 0)
+    every_table = F.sort_array(let(F.sort_array(F.transform("segments", by_depth)), tables))
+    return F.filter(every_table["rows"], lambda found: F.size(found) > 0)
