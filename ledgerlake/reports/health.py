@@ -1,6 +1,7 @@
 """The health check of a store's core tables. It only reads."""
 
 import logging
+import re
 from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
@@ -30,12 +31,15 @@ _REQUIRED = {
     STATE: ("source_name",),
 }
 _FAULTS = ("n_null_keys", "n_repeated_keys", "n_incomplete")
+# Spark's error conditions for files that are missing or damaged.
+_UNREADABLE = re.compile("PATH_NOT_FOUND|FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER")
 
 
 def store_health(spark: SparkSession, read: Callable[[str], DataFrame]) -> DataFrame:
     """Whether ledger and state are `present` and `healthy`, with counts of what is wrong.
 
-    `read` gives a table by name. If that fails, or reading the rows does, the table isn't present.
+    `read` gives a table by name. If its files are missing or damaged, the table isn't present.
+    Any other failure, such as a lost executor, says nothing about the table and is raised.
     """
     ledger, state = (_table_health(spark, read, name) for name in (LEDGER, STATE))
     faultless = sum(F.col(name) for name in _FAULTS) == 0
@@ -46,6 +50,8 @@ def _table_health(spark: SparkSession, read: Callable[[str], DataFrame], name: s
     try:
         counts, present = materialize(_count_faults(read(name), _REQUIRED[name])), True
     except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+        if not isinstance(error, FileNotFoundError) and not _UNREADABLE.search(str(error)):
+            raise
         log.warning("Table %s can't be read: %s", name, error)
         zeros = [F.lit(0).cast("bigint").alias(count) for count in ("n_rows", *_FAULTS)]
         counts, present = spark.range(1).select(*zeros), False
