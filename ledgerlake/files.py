@@ -10,6 +10,18 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _resolve(spark, location)
@@ -37,6 +49,13 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    system, path = _resolve(spark, location)
+    if exists(spark, new_location) or not system.rename(path, _resolve(spark, new_location)[1]):
+        raise OSError(f"{location} can't be renamed to {new_location}.")
+
+
 def remove_at_exit(spark: SparkSession, location: str) -> None:
     """Have a folder that this application made removed when its JVM ends."""
     system, path = _resolve(spark, location)
@@ -44,5 +63,5 @@ def remove_at_exit(spark: SparkSession, location: str) -> None:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

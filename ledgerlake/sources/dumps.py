@@ -1,13 +1,17 @@
 """The ledger outside the store: a JSON-lines dump, and a Parquet export split by month."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake import files
 from ledgerlake.functions.dates import parse_date
 from ledgerlake.functions.times import month_of
 from ledgerlake.runtime import with_costly_steps
 from ledgerlake.schemas import DATE, INPUTS, LEDGER_COLUMNS, STRING, schema
-from ledgerlake.sources.table import Table
+
+EXPORT_SUBFOLDER = "by_month"
 
 _LEDGER_TYPES = {field.name: field.dataType for field in INPUTS["insider_trades"]}
 _TEXT_DATES = {"filing_date": STRING, "trade_date": STRING}
@@ -35,17 +39,23 @@ def read_dump(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_by_month(ledger: DataFrame, folder: str) -> None:
-    """Publish the ledger with one subfolder per filing month, in place of any earlier export.
+    """Publish the ledger in `EXPORT_SUBFOLDER` as plain Parquet, partitioned by filing month.
 
-    Rebalancing gives a quiet month one file and splits a busy one over many tasks.
+    It is written under a hidden name and takes the place of an earlier export only when complete.
+    The earlier one is kept as `_replaced-...`, which Parquet readers skip, for a retention policy
+    to expire. Rebalancing gives a quiet month one file and splits a busy one over many tasks.
     """
-    months = ledger.withColumn("filing_month", month_of("filing_date"))
+    spark, run = ledger.sparkSession, uuid.uuid4().hex
+    unfinished, published = f"{folder}/_unfinished-{run}", f"{folder}/{EXPORT_SUBFOLDER}"
+    months = ledger.select(*LEDGER_COLUMNS, month_of("filing_date").alias("filing_month"))
     arranged = months.hint("rebalance", "filing_month")
-    Table(ledger.sparkSession, folder, _EXPORT).replace(
-        arranged.sortWithinPartitions("filing_month", "filing_date"), partition_by=["filing_month"]
-    )
+    writer = arranged.sortWithinPartitions("filing_month", "filing_date").write
+    writer.partitionBy("filing_month").parquet(unfinished)
+    if files.exists(spark, published):
+        files.rename(spark, published, f"{folder}/_replaced-{run}")
+    files.rename(spark, unfinished, published)
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The last finished export in a folder. A filter on `filing_month` skips the other months."""
-    return Table(spark, folder, _EXPORT).read()
+    """The export in a folder. A filter on `filing_month` skips the other months."""
+    return spark.read.schema(_EXPORT).parquet(f"{folder}/{EXPORT_SUBFOLDER}")
