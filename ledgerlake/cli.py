@@ -1,16 +1,19 @@
 """The command line: `python -m ledgerlake COMMAND`, or the same through `spark-submit`."""
 
 import argparse
+import dataclasses
+import inspect
 import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import defaults, plans
-from ledgerlake.jobs import check, loads, scrape
+from ledgerlake.jobs import check, loads, repairs, scrape
+from ledgerlake.jobs.compaction import run_compaction
 from ledgerlake.reports.health import store_health
 from ledgerlake.runtime import build_session
 from ledgerlake.sources import dumps
@@ -36,17 +39,20 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _full(spark: SparkSession, options: argparse.Namespace) -> None:
     """Scrape all active sources, or the named ones."""
+    folders = options.input, options.store
     report = scrape.run_scrape(
-        spark, options.input, options.store, options.run_time, options.sources, options.force
+        spark, *folders, options.run_time, options.sources, options.force, _site(options)
     )
+    _print_sources(report.sources, "outcome", options)
     print(f"{report.n_added} new trades")
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     """Check all active sources, or the named ones, for new trades without storing any."""
     report = check.run_check(
-        spark, options.input, options.store, options.run_time, options.sources, options.head_rows
+        spark, options.input, options.store, options.run_time, options.sources, _site(options)
     )
+    _print_sources(report.sources, "result", options)
     print(f"{report.n_updated} sources with updates")
 
 
@@ -58,6 +64,7 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
         read_table(spark, options.input, "source_registry"),
         None if options.catch_up else options.interval,
         options.full_refresh_interval,
+        _site(options),
     )
     asked_to_stop = threading.Event()
     handlers = {
@@ -75,13 +82,28 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the trades of the whole page archive."""
-    print(f"{scrape.run_backfill(spark, options.input, options.store).count()} new trades")
+    added = scrape.run_backfill(spark, options.input, options.store, _site(options))
+    print(f"{added.count()} new trades")
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Read quarantined table rows again with more headers, and store those that this mends."""
+    store, pages = Store.open(spark, options.store), _archive(spark, options)
+    report = repairs.replay_rejects(store, pages, _site(options), options.run_time)
+    print(f"{report.n_added} new trades")
+
+
+def _fill_links(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fill the ledger's missing form addresses from the page archive."""
+    store, pages = Store.open(spark, options.store), _archive(spark, options)
+    report = repairs.fill_form_links(store, pages, _site(options), options.run_time)
+    print(f"{report.n_filled} addresses filled")
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the valid, unseen trades among the raw trade rows."""
-    raw_rows = read_raw_rows(spark, options.input)
-    added = loads.store_raw_rows(Store.open(spark, options.store), raw_rows, options.run_time)
+    store, raw_rows = Store.open(spark, options.store), read_raw_rows(spark, options.input)
+    added = loads.store_raw_rows(store, raw_rows, options.run_time, _site(options))
     print(f"{added.count()} new trades")
 
 
@@ -100,11 +122,8 @@ def _health(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fold each table's writes into one, and list the folders that may then be expired."""
-    store = Store.open(spark, options.store)
-    for table in (store.ledger, store.state, store.rejects):
-        table.compact()
-        for folder in table.superseded():
-            print(folder)
+    for folder in run_compaction(spark, options.store):
+        print(folder)
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -119,14 +138,45 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a ready-made query on an input folder, and show its first rows or write them all."""
-    result = plans.catalog()[options.name](spark, options.input)
+    """Run a ready-made query on an input folder, a store or both, and show or write its rows."""
+    query, tables, settings = plans.catalog()[options.name], options.input, {}
+    if options.store:
+        tables = Store(spark, options.store).as_input(options.input)
+    if site := inspect.signature(query).parameters.get("site"):
+        settings["site"] = _site(options, site.default)
+    elif _site(options) != defaults.SITE:
+        raise SystemExit(f"The query {options.name} takes no site settings.")
+    result = query(spark, tables, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
 
 
+def _archive(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_table(spark, options.input, "page_snapshots")
+
+
+def _print_sources(sources: DataFrame, outcome: str, options: argparse.Namespace) -> None:
+    """A line for each source that was named, or else for each outcome."""
+    if options.output:
+        sources.write.parquet(options.output)
+    named, counted = sources.select("source_name", outcome), sources.groupBy(outcome).count()
+    for subject, finding in sorted((named if options.sources else counted).collect()):
+        print(f"{subject}: {finding}")
+
+
+def _site(options: argparse.Namespace, usual: defaults.Site = defaults.SITE) -> defaults.Site:
+    given = {name: getattr(options, name, None) for name in dataclasses.asdict(usual)}
+    given["extra_headers"] = usual.extra_headers + tuple(given["extra_headers"] or ())
+    return dataclasses.replace(usual, **{name: it for name, it in given.items() if it is not None})
+
+
+def _header(text: str) -> tuple[str, str]:
+    header, field = text.rsplit("=", 1)
+    return header, field
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
@@ -140,7 +190,12 @@ def _parser() -> argparse.ArgumentParser:
         "--sources": dict(nargs="+", metavar="NAME", help="default: all active sources"),
         "--force": dict(action="store_true", help="drop the sources' state first"),
         "--seed": dict(metavar="FOLDER", help="input folder whose ledger and state to start from"),
-        "--head-rows": dict(type=int, default=defaults.HEAD_ROWS, help="rows to look at per page"),
+        "--head-rows": dict(type=int, help=f"rows a check reads; default {defaults.HEAD_ROWS}"),
+        "--base-url": dict(metavar="URL", help="address of the site"),
+        "--link-marker": dict(dest="form_link_marker", help="what links to a form contain"),
+        "--header": dict(
+            dest="extra_headers", action="append", type=_header, metavar="HEADER=FIELD"
+        ),
         "--interval": dict(type=int, default=defaults.CHECK_INTERVAL_SECONDS, metavar="SECONDS"),
         "--full-refresh-interval": dict(
             type=int, default=defaults.FULL_REFRESH_INTERVAL_SECONDS, metavar="SECONDS"
@@ -151,19 +206,25 @@ def _parser() -> argparse.ArgumentParser:
         "folder": dict(help="folder of the export or dump"),
         "name": dict(choices=sorted(plans.catalog()), metavar="NAME", help="a query listed below"),
     }
+    reading = "--header --link-marker"
     commands: dict[str, tuple[_Command, str]] = {
         "init": (_init, "--store --seed"),
-        "full": (_full, "--input --store --run-time --sources --force"),
-        "check": (_check, "--input --store --run-time --sources --head-rows"),
-        "monitor": (_monitor, "--input --store --interval --full-refresh-interval --catch-up"),
-        "backfill": (_backfill, "--input --store"),
-        "load": (_load, "--input --store --run-time"),
+        "full": (_full, f"--input --store --run-time --sources --force --output {reading}"),
+        "check": (_check, "--input --store --run-time --sources --output --head-rows --header"),
+        "monitor": (
+            _monitor,
+            f"--input --store --interval --full-refresh-interval --catch-up --head-rows {reading}",
+        ),
+        "backfill": (_backfill, f"--input --store {reading}"),
+        "replay": (_replay, f"--input --store --run-time {reading}"),
+        "fill-links": (_fill_links, f"--input --store --run-time {reading}"),
+        "load": (_load, "--input --store --run-time --link-marker"),
         "correct": (_correct, "--input --store --run-time"),
         "health": (_health, "--store"),
         "compact": (_compact, "--store"),
         "export": (_export, "--store --json folder"),
         "import": (_import, "--store folder"),
-        "query": (_query, "--input --output name"),
+        "query": (_query, f"[--input] [--store] --output --base-url {reading} name"),
     }
     parser = argparse.ArgumentParser(prog="ledgerlake", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -171,7 +232,8 @@ def _parser() -> argparse.ArgumentParser:
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in accepted.split():
-            command.add_argument(option, **options[option])
+            flag, optional = option.strip("[]"), {"required": False} if "[" in option else {}
+            command.add_argument(flag, **options[flag] | optional)
     subparsers.choices["query"].formatter_class = argparse.RawDescriptionHelpFormatter
     subparsers.choices["query"].epilog = "\n".join(
         f"{name}: {query.__doc__.splitlines()[0]}" for name, query in plans.catalog().items()

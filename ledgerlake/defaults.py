@@ -1,8 +1,13 @@
 """Default values of the collector's settings. Every one of them is a parameter where it is used."""
 
+from dataclasses import dataclass
+
 BASE_URL = "http://screener.example/"
 """Address of the site that lists the trades."""
 
+FORM_LINK_MARKER = "secform4url"
+"""What marks a ticker link as leading to the filed form."""
+
 MAX_ROWS_PER_SOURCE = 100
 """Number of rows asked of, and kept from, one source's page."""
 
@@ -20,3 +25,17 @@ PAGE_FRESH_SECONDS = 3_600
 
 REQUEST_PAUSE_SECONDS = 1.0
 """The least time that politeness asks for between two requests to the site."""
+
+
+@dataclass(frozen=True)
+class Site:
+    """How the site's pages are addressed and read."""
+
+    base_url: str = BASE_URL
+    form_link_marker: str = FORM_LINK_MARKER
+    head_rows: int = HEAD_ROWS
+    extra_headers: tuple[tuple[str, str], ...] = ()
+    """Headers and the fields that they stand for, after the usual ones."""
+
+
+SITE = Site()

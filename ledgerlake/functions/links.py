@@ -3,13 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlake.defaults import BASE_URL, MAX_ROWS_PER_SOURCE
+from ledgerlake.defaults import BASE_URL, FORM_LINK_MARKER, MAX_ROWS_PER_SOURCE
 from ledgerlake.functions.common import ColumnOrName, let
 from ledgerlake.functions.markup import first_link, link_target, sanitize
 from ledgerlake.functions.text import strip_space
 
-# What marks a ticker link as leading to a form, and the parameter that holds the form's address.
-FORM_LINK_MARKER = "secform4url"
+# The parameter of a ticker link that holds the form's address.
 _FORM_PARAMETER = "form4url="
 
 

@@ -63,6 +63,11 @@ def sanitize(html: ColumnOrName) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(html, F.lit(_PIECE), 0), tidy), "")
 
 
+def rename_tags(markup: Column, name: str, new_name: str) -> Column:
+    """Give all start and end tags of one name another."""
+    return F.regexp_replace(markup, f"<(/?){re.escape(name.lower())}(?=[ >])", f"<$1{new_name}")
+
+
 def attribute(element: ColumnOrName, name: str) -> Column:
     """The value of an attribute in the tag that `element` starts with; null if it is absent."""
     wanted = rf"{re.escape(name)}(?=[\s/>=])"

@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.defaults import HEAD_ROWS
+from ledgerlake.defaults import SITE, Site
 from ledgerlake.jobs.scrape import Scrape, ScrapeReport
-from ledgerlake.jobs.selection import Selection, SourceNames, select, selected
+from ledgerlake.jobs.selection import Selection, SourceNames, select
 from ledgerlake.operators import changes, trade_pages
 from ledgerlake.operators.merge import upsert
-from ledgerlake.operators.pages import SELECTED, vet_requests
+from ledgerlake.operators.pages import SELECTED, pages_by_id, vet_requests
 from ledgerlake.runtime import materialize
 from ledgerlake.sources.inputs import read_table
 from ledgerlake.sources.store import Store
@@ -35,35 +35,34 @@ def run_check(
     store_folder: str,
     run_time: datetime,
     sources: SourceNames | None = None,
-    head_rows: int = HEAD_ROWS,
+    site: Site = SITE,
 ) -> CheckReport:
     """Tell whether all active sources, or the named ones, have new trades, storing none.
 
     Only the check times in the source state change.
     """
     selection = select(spark, input_folder, sources, unset_counts=True)
-    return _check(Store.open(spark, store_folder), selection, run_time, head_rows)
+    return _check(Store.open(spark, store_folder), selection, run_time, site)
 
 
 def run_cycle(
-    spark: SparkSession, input_folder: str, store_folder: str, run_time: datetime
+    spark: SparkSession, input_folder: str, store_folder: str, run_time: datetime, site: Site = SITE
 ) -> tuple[CheckReport, ScrapeReport]:
     """Check all active sources, then scrape by name those with an update, from the same pages."""
     store = Store.open(spark, store_folder)
     active = select(spark, input_folder, None, unset_counts=True)
-    pages = materialize(active.pages)
-    check = _check(store, Selection(active.sources, pages), run_time, HEAD_ROWS)
+    check = _check(store, active, run_time, site)
 
     registry = read_table(spark, input_folder, "source_registry")
     updated = check.sources.where("has_update").select("source_name")
     vetted = vet_requests(updated, registry, unset_counts=F.lit(False))
-    due = Selection(vetted, pages.join(selected(vetted), "source_name", "left_semi"))
-    return check, Scrape(store, due, run_time).finish()
+    return check, Scrape(store, active.limited_to(vetted), run_time, site).finish()
 
 
-def _check(store: Store, selection: Selection, run_time: datetime, head_rows: int) -> CheckReport:
-    top_rows = trade_pages.page_rows(selection.pages, max_rows=head_rows)
-    heads = trade_pages.page_summaries(top_rows, "source_name", head_rows=head_rows)
+def _check(store: Store, selection: Selection, run_time: datetime, site: Site) -> CheckReport:
+    pages = pages_by_id(selection.snapshots, selection.current)
+    top_rows = trade_pages.page_rows(pages, site.head_rows, site)
+    heads = trade_pages.page_summaries(top_rows, "source_name", head_rows=site.head_rows)
     state = store.state.read()
     compared = changes.with_state(selection.sources.join(heads, "source_name", "left"), state)
     result = F.when(F.col("verdict") == SELECTED, changes.check_result()).otherwise(
@@ -80,7 +79,7 @@ def _check(store: Store, selection: Selection, run_time: datetime, head_rows: in
     )
 
     times = findings.select("source_name", "last_checked_at").dropna()
-    store.state.replace(upsert(state, times, ["source_name"]))
+    store.state.patch(upsert(state, times, ["source_name"], keep_untouched=False))
     n_updated = findings.where("has_update").count()
     log.info("The check found updates in %d sources.", n_updated)
     return CheckReport(findings.drop("last_checked_at"), n_updated)

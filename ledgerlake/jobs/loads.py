@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.defaults import SITE, Site
 from ledgerlake.functions.common import first_label
 from ledgerlake.operators import records
-from ledgerlake.operators.merge import last_per_key, narrow_to, upsert
+from ledgerlake.operators.merge import last_per_key, lookup, upsert
 from ledgerlake.runtime import materialize
 from ledgerlake.schemas import RAW_CELLS, STATE_COLUMNS, TRADE_FIELDS, UPDATE_ORDER
 from ledgerlake.sources.dumps import read_dump
@@ -18,18 +19,18 @@ from ledgerlake.sources.store import Store
 log = logging.getLogger(__name__)
 
 
-def screen_raw_rows(store: Store, raw_rows: DataFrame, label: str | None = None) -> DataFrame:
+def screen_raw_rows(store: Store, raw_rows: DataFrame, site: Site = SITE) -> DataFrame:
     """Type, hash and validate distinct raw rows, and quarantine the bad ones with their texts.
 
     Returns all rows, each with the fields that it is `missing`.
     """
     with_texts = raw_rows.withColumn("raw", F.struct("source", *RAW_CELLS))
-    prepared = records.prepare_raw_trades(with_texts)
+    prepared = records.prepare_raw_trades(with_texts, site)
     texts_if_bad = F.when(F.isnotnull("missing"), F.col("raw")).alias("raw")
     checked = materialize(
         prepared.select("record_id", "hash_id", *TRADE_FIELDS, "missing", texts_if_bad)
     )
-    store.quarantine(records.invalid(checked, "raw_trade_rows", "record_id", ["raw.*"]), label)
+    store.quarantine(records.invalid(checked, "raw_trade_rows", "record_id", ["raw.*"]))
     return checked
 
 
@@ -43,9 +44,11 @@ def screen_updates(store: Store, updates: DataFrame, label: str | None = None) -
     return checked
 
 
-def store_raw_rows(store: Store, raw_rows: DataFrame, run_time: datetime) -> DataFrame:
+def store_raw_rows(
+    store: Store, raw_rows: DataFrame, run_time: datetime, site: Site = SITE
+) -> DataFrame:
     """Add the unseen trades among raw rows to the ledger, and return them as it holds them."""
-    trades = records.valid(screen_raw_rows(store, raw_rows))
+    trades = records.valid(screen_raw_rows(store, raw_rows, site))
     added = store.add_trades(trades, ["record_id"], F.lit(run_time))
     log.info("The batch held %d new trades.", added.count())
     return added
@@ -75,7 +78,7 @@ def insert_missing(
         otherwise="repeat",
     )
     winners = added.select(*key, F.col("update_id").alias("winner"))
-    return checked.join(winners, list(key), "left").withColumn("outcome", outcome).drop("winner")
+    return lookup(checked, winners, key, "left").withColumn("outcome", outcome).drop("winner")
 
 
 def upsert_trades(store: Store, updates: DataFrame, run_time: datetime) -> None:
@@ -88,10 +91,10 @@ def upsert_trades(store: Store, updates: DataFrame, run_time: datetime) -> None:
     winners = last_per_key(offered, ["hash_id"], UPDATE_ORDER).withColumns(
         {"scraped_at": now, "updated_at": now, "added_by_update": F.lit(True)}
     )
-    stored = narrow_to(store.ledger.read(), offered, ["hash_id"])
+    stored = store.trades_with(offered)
     insert_only = ["scraped_at", "added_by_update"]
     merged = upsert(stored, winners, ["hash_id"], insert_only, keep_untouched=False)
-    store.ledger.patch(store.with_ids(merged, UPDATE_ORDER))
+    store.put_trades(merged, UPDATE_ORDER)
 
 
 def upsert_state(store: Store, reports: DataFrame) -> DataFrame:

@@ -3,25 +3,44 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.defaults import Site
+from ledgerlake.jobs.selection import Selection
 from ledgerlake.operators import changes, trade_pages
-from ledgerlake.runtime import materialize
+from ledgerlake.operators.merge import fetch
+from ledgerlake.operators.pages import pages_by_id, with_content_hash
+from ledgerlake.runtime import materialize, spread
 from ledgerlake.schemas import ROW_ORDER, TRADE_FIELDS
 from ledgerlake.sources.store import Store
 
-_NEEDED = (*ROW_ORDER, "source_name", "content_hash", "hash_id", *TRADE_FIELDS, "reason", "payload")
+_NEEDED = (*ROW_ORDER, "source_name", "hash_id", *TRADE_FIELDS, "reason", "payload")
 
 
-def parse_changed_pages(current: DataFrame, state: DataFrame) -> DataFrame:
-    """Parse the pages whose content is new. Any other gives one row that isn't `parsed`."""
+def changed_pages(selection: Selection, state: DataFrame) -> DataFrame:
+    """The current pages, which are to be `parsed` if their content is new and else lose it."""
+    remembered = selection.current.join(state, "source_name", "left")
+    chosen = remembered.select("snapshot_id", "last_content_hash")
+    pages = with_content_hash(fetch(selection.snapshots, chosen, "snapshot_id"))
     is_new = changes.content_changed()
-    compared = changes.with_state(current, state)
-    due = compared.withColumns({"parsed": is_new, "html": F.when(is_new, F.col("html"))})
-    return materialize(trade_pages.page_rows(due).select(*_NEEDED, "parsed"))
+    due = pages.withColumns({"parsed": is_new, "html": F.when(is_new, F.col("html"))})
+    return spread(due, scan=selection.snapshots)
 
 
-def parse_landed_pages(snapshots: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def parse_changed_pages(selection: Selection, state: DataFrame, site: Site) -> DataFrame:
+    """Parse the current pages whose content is new. Any other gives one row that isn't `parsed`."""
+    rows = trade_pages.page_rows(changed_pages(selection, state), site=site)
+    return materialize(rows.select(*_NEEDED, "content_hash", "parsed"))
+
+
+def parse_chosen_pages(snapshots: DataFrame, chosen: DataFrame, site: Site) -> DataFrame:
+    """Parse the snapshots with the ids in `chosen`."""
+    rows = trade_pages.page_rows(pages_by_id(snapshots, chosen), site=site)
+    return materialize(rows.select(*_NEEDED))
+
+
+def parse_landed_pages(snapshots: DataFrame, wanted: DataFrame | None, site: Site) -> DataFrame:
     """Parse every snapshot, or every one in the listing `wanted`, however old or unchanged."""
-    return materialize(trade_pages.archive_rows(snapshots, wanted).select(*_NEEDED))
+    rows = trade_pages.archive_rows(snapshots, wanted, site)
+    return materialize(rows.select(*_NEEDED, "content_hash"))
 
 
 def visits(rows: DataFrame, *page_columns: str) -> DataFrame:
@@ -44,6 +63,6 @@ def store_visits(
 ) -> None:
     """Write the source state that marks pages as seen; see `changes.record_visits`."""
     if "is_full_refresh" not in visited.columns:
-        visited = visited.withColumn("is_full_refresh", F.lit(False))
+        visited = visited.withColumn("is_full_refresh", F.lit(None).cast("boolean"))
     timed = visited.withColumn("visited_at", visited_at)
-    store.state.replace(changes.record_visits(store.state.read(), timed), label)
+    store.state.patch(changes.record_visits(store.state.read(), timed), label)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.defaults import SITE, Site
 from ledgerlake.jobs import page_writes
 from ledgerlake.jobs.selection import Selection, SourceNames, select
 from ledgerlake.operators.pages import SELECTED
@@ -34,6 +35,7 @@ def run_scrape(
     run_time: datetime,
     sources: SourceNames | None = None,
     force: bool = False,
+    site: Site = SITE,
 ) -> ScrapeReport:
     """Store the unseen trades on each source's current page, unless that page is unchanged.
 
@@ -44,13 +46,16 @@ def run_scrape(
     selection = select(spark, input_folder, sources, unset_counts=False)
     if force:
         store.forget_sources(selection.sources)
-    return Scrape(store, selection, run_time).finish()
+    return Scrape(store, selection, run_time, site).finish()
 
 
-def run_backfill(spark: SparkSession, input_folder: str, store_folder: str) -> DataFrame:
+def run_backfill(
+    spark: SparkSession, input_folder: str, store_folder: str, site: Site = SITE
+) -> DataFrame:
     """Store the trades of every snapshot as of its fetch time, and return the new ledger rows."""
     store, fetch_time = Store.open(spark, store_folder), F.col("fetched_at")
-    rows = page_writes.parse_landed_pages(read_table(spark, input_folder, "page_snapshots"))
+    snapshots = read_table(spark, input_folder, "page_snapshots")
+    rows = page_writes.parse_landed_pages(snapshots, None, site)
     added = page_writes.store_trades(store, rows, fetch_time)
     visits = page_writes.visits(rows).withColumn("parsed", F.lit(True))
     page_writes.store_visits(store, visits, fetch_time)
@@ -60,9 +65,11 @@ def run_backfill(spark: SparkSession, input_folder: str, store_folder: str) -> D
 class Scrape:
     """One scrape. Making it parses the changed pages; its two writes are then still to do."""
 
-    def __init__(self, store: Store, selection: Selection, run_time: datetime) -> None:
+    def __init__(
+        self, store: Store, selection: Selection, run_time: datetime, site: Site = SITE
+    ) -> None:
         self._store, self._sources, self._now = store, selection.sources, F.lit(run_time)
-        self._rows = page_writes.parse_changed_pages(selection.pages, store.state.read())
+        self._rows = page_writes.parse_changed_pages(selection, store.state.read(), site)
         self._visits = page_writes.visits(self._rows, "parsed")
 
     def finish(self) -> ScrapeReport:

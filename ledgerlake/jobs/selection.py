@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.pages import SELECTED, active_sources, current_pages, vet_requests
+from ledgerlake.operators.pages import SELECTED, active_sources, newest_ids, vet_requests
+from ledgerlake.runtime import materialize
 from ledgerlake.sources.inputs import read_table
 
 SourceNames = Sequence[str] | DataFrame
@@ -19,8 +21,15 @@ class Selection:
 
     sources: DataFrame
     """Each source with its `verdict`: `selected`, or why it is refused."""
-    pages: DataFrame
-    """The current page of each selected source that has one."""
+    current: DataFrame
+    """The `snapshot_id` of the current page of each selected source that has one."""
+    snapshots: DataFrame
+    """The archive that holds those pages."""
+
+    def limited_to(self, sources: DataFrame) -> "Selection":
+        """The same pages for some of the sources, which have been vetted anew."""
+        current = self.current.join(_selected(sources), "source_name", "left_semi")
+        return Selection(sources, current, self.snapshots)
 
 
 def select(
@@ -32,13 +41,12 @@ def select(
         sources = active_sources(registry).select("source_name", F.lit(SELECTED).alias("verdict"))
     else:
         if not isinstance(names, DataFrame):
-            names = spark.createDataFrame([(name,) for name in names], "source_name string")
+            names = spark.createDataFrame(pa.table({"source_name": pa.array(names, pa.string())}))
         requests = names.select("source_name").distinct()
-        sources = vet_requests(requests, registry, F.lit(unset_counts))
+        sources = materialize(vet_requests(requests, registry, F.lit(unset_counts)))
     snapshots = read_table(spark, input_folder, "page_snapshots")
-    return Selection(sources, current_pages(snapshots, selected(sources)))
+    return Selection(sources, materialize(newest_ids(snapshots, _selected(sources))), snapshots)
 
 
-def selected(sources: DataFrame) -> DataFrame:
-    """The vetted sources that were not refused."""
+def _selected(sources: DataFrame) -> DataFrame:
     return sources.where(F.col("verdict") == SELECTED)

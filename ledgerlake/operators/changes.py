@@ -21,6 +21,11 @@ def content_changed() -> Column:
     return differs("content_hash", "last_content_hash")
 
 
+def is_late() -> Column:
+    """Whether the monitor has seen this page, or a newer one of its source, in an earlier batch."""
+    return F.coalesce(F.struct(*PAGE_ORDER) <= F.col("last_monitored"), F.lit(False))
+
+
 def check_result() -> Column:
     """What an update check concludes from a source's state and its page's `head_hash`."""
     return first_label(
@@ -35,29 +40,32 @@ def check_result() -> Column:
 
 
 def record_visits(state: DataFrame, visits: DataFrame) -> DataFrame:
-    """The source state after some visits, of which a source may have any number.
+    """The state rows of the visited sources, each of which may have any number of visits.
 
-    A visit has a `visited_at` time, its page's `snapshot_id`, `content_hash` and `newest_hash`,
-    and says whether the page was `parsed` and whether it `is_full_refresh` of the monitor. The
-    last visit sets the check time, and the last parsed one the hashes and the scrape time.
+    A visit has a `visited_at` time, its page's `fetched_at`, `snapshot_id`, `content_hash` and
+    `newest_hash`, and says whether the page was `parsed`. `is_full_refresh` is null unless the
+    monitor made it. The last visit sets the check time, and the last parsed one the hashes and the
+    scrape time.
     """
     visit = F.struct("visited_at", "snapshot_id", "content_hash", "newest_hash")
     latest = visits.groupBy("source_name").agg(
         F.max("visited_at").alias("checked_at"),
         F.max(F.when(F.col("is_full_refresh"), F.col("visited_at"))).alias("refreshed_at"),
+        F.max(F.when(F.isnotnull("is_full_refresh"), F.struct(*PAGE_ORDER))).alias("monitored"),
         F.max(F.when(F.col("parsed"), visit)).alias("scrape"),
     )
 
     def after_scrape(name: str, new: str) -> Column:
         return F.nvl2("scrape", f"scrape.{new}", name).alias(name)
 
-    return state.join(latest, "source_name", "full").select(
+    return latest.join(state, "source_name", "left").select(
         "source_name",
         after_scrape("last_content_hash", "content_hash"),
         after_scrape("last_scraped_newest_trade_hash", "newest_hash"),
         after_scrape("last_successful_scrape_at", "visited_at"),
         F.coalesce("checked_at", "last_checked_at").alias("last_checked_at"),
         F.coalesce("refreshed_at", "last_full_refresh_at").alias("last_full_refresh_at"),
+        F.coalesce("monitored", "last_monitored").alias("last_monitored"),
     )
 
 

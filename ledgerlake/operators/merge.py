@@ -4,11 +4,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from ledgerlake.functions.common import first_label
 
 # At eight bytes a hash, this many keys make a broadcast of 32 MB before it is indexed.
 MAX_BROADCAST_KEYS = 4_000_000
+# So many keys are written into a filter, by which Parquet can skip row groups and pages.
+MAX_PUSHED_KEYS = 500
+
+_KEYS_PER_NARROW_ROW = 8
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,14 +44,30 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
 def narrow_to(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """Spare a large table the shuffle of a coming join with `wanted`, if that side is small.
 
-    Gives at least the rows that match. Up to `MAX_BROADCAST_KEYS` wanted rows, the hashes of their
-    keys are broadcast and the table is filtered where it lies. Beyond that the table comes back
-    whole, and the join shuffles as usual.
+    Gives at least the rows that match, so an exact join must follow. Up to `MAX_BROADCAST_KEYS`
+    wanted rows, the hashes of their keys are broadcast and the table is filtered where it lies.
+    Beyond that the join shuffles as usual.
     """
+    pruned, n_wanted = _pruned(table, wanted, key[0])
+    if n_wanted > MAX_BROADCAST_KEYS:
+        return pruned
     hashes = wanted.select(F.xxhash64(*key).alias("wanted_hash"))
-    if hashes.count() > MAX_BROADCAST_KEYS:
-        return table
-    return table.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")
+    return pruned.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("wanted_hash"), "left_semi")
+
+
+def matching(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Exactly the rows of a large table whose key is among the `wanted` ones."""
+    return lookup(narrow_to(table, wanted, key), wanted.select(*key).distinct(), key, "left_semi")
+
+
+def fetch(table: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    """Join a table of large rows to `chosen`, whose rows hold an id and at most a hash.
+
+    The large rows are never sorted, and stay where they lie if the chosen ones are few.
+    """
+    pruned, n_chosen = _pruned(table, chosen, key)
+    is_small = n_chosen * _KEYS_PER_NARROW_ROW <= MAX_BROADCAST_KEYS
+    return pruned.join(chosen.hint("broadcast" if is_small else "shuffle_hash"), key)
 
 
 def upsert(
@@ -77,6 +98,17 @@ def upsert(
     return joined.select(*[merged(name) for name in stored.columns], action.alias("action"))
 
 
+def _pruned(table: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The table under a filter that reaches its scan and keeps what is wanted; how much that is."""
+    if not isinstance(wanted.schema[column].dataType, IntegralType | StringType):
+        return table, wanted.count()
+    n_wanted, least, greatest = wanted.agg(F.count("*"), F.min(column), F.max(column)).first()
+    if n_wanted > min(MAX_PUSHED_KEYS, MAX_BROADCAST_KEYS):
+        return table.where(F.col(column).between(least, greatest)), n_wanted
+    values = {value for (value,) in wanted.select(column).collect()}
+    return table.where(F.col(column).isin(values - {None})), n_wanted
+
+
 def _one_per_key(
     rows: DataFrame,
     key: Sequence[str],

@@ -1,4 +1,7 @@
-"""Which sources a run covers, and which of their pages it reads."""
+"""Which sources a run covers, and which of their pages it reads.
+
+Pages are always chosen on a narrow listing first, and only then is their html fetched by id.
+"""
 
 from collections.abc import Callable
 
@@ -8,8 +11,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.common import first_label
 from ledgerlake.functions.fetches import FIRST_ERROR
 from ledgerlake.functions.hashing import content_hash
-from ledgerlake.operators.merge import last_per_key, lookup
-from ledgerlake.runtime import spread
+from ledgerlake.operators.merge import fetch, lookup, narrow_to
+from ledgerlake.runtime import materialize, spread
 from ledgerlake.schemas import PAGE_ORDER
 
 SELECTED = "selected"
@@ -35,12 +38,23 @@ def usable(snapshots: DataFrame) -> DataFrame:
     return with_content_hash(snapshots.where(is_usable()))
 
 
+def newest_ids(snapshots: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """The `snapshot_id` of the newest usable snapshot of each source, or of each of `sources`."""
+    if sources is not None:
+        snapshots = narrow_to(snapshots, sources, ["source_name"])
+    by_source = snapshots.where(is_usable()).groupBy("source_name")
+    newest = by_source.agg(F.max(F.struct(*PAGE_ORDER))["snapshot_id"].alias("snapshot_id"))
+    return newest if sources is None else newest.join(sources, "source_name", "left_semi")
+
+
+def pages_by_id(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The snapshots with the distinct ids in `chosen`, spread over the cores for parsing."""
+    return spread(fetch(snapshots, chosen.select("snapshot_id"), "snapshot_id"), scan=snapshots)
+
+
 def current_pages(snapshots: DataFrame, sources: DataFrame | None = None) -> DataFrame:
     """The newest usable snapshot of each source, or of each of `sources`, with `content_hash`."""
-    newest = last_per_key(snapshots.where(is_usable()), ["source_name"], PAGE_ORDER)
-    if sources is not None:
-        newest = newest.join(sources, "source_name", "left_semi")
-    return with_content_hash(spread(newest, scan=snapshots))
+    return with_content_hash(pages_by_id(snapshots, materialize(newest_ids(snapshots, sources))))
 
 
 def listing(snapshots: DataFrame) -> DataFrame:
@@ -48,29 +62,30 @@ def listing(snapshots: DataFrame) -> DataFrame:
     return with_content_hash(snapshots).drop("html")
 
 
+def distinct_pages(snapshots: DataFrame) -> DataFrame:
+    """One snapshot for each content that a source has shown."""
+    return pages_by_id(snapshots, _first_copies(listing(snapshots)))
+
+
 def once_per_content(
     snapshots: DataFrame, read: Callable[[DataFrame], DataFrame], wanted: DataFrame | None = None
 ) -> DataFrame:
     """`read(snapshots)` joined to their `listing`, reading what a source shows again only once.
 
-    Polling fetches many pages several times unchanged, and shuffling a page costs a small part of
-    parsing it. `read` gets the source, status and html of each distinct page under a stand-in
-    `snapshot_id`, which it must keep on its results. `wanted` is a part of the listing to which
-    reading and result are limited.
+    Polling fetches many pages several times unchanged. `read` gets the source, status and html of
+    one copy of each, and must keep its `snapshot_id` on the results. `wanted` is a materialized
+    part of the listing to which reading and result are limited.
     """
-    content = F.to_json(F.struct("source_name", "status", "content_hash"))
-    stand_in = F.unhex(content_hash(content)).alias("stand_in")
-    html = F.when(is_usable(), F.col("html")).alias("html")
-    pages = with_content_hash(snapshots).select(stand_in, "source_name", "status", html)
-    distinct = pages.dropDuplicates(["stand_in"])
-    copies = (listing(snapshots) if wanted is None else wanted).select("*", stand_in)
-    if wanted is not None:
-        distinct = distinct.join(copies.select("stand_in").distinct(), "stand_in", "left_semi")
+    copies = materialize(listing(snapshots)) if wanted is None else wanted
+    firsts = _first_copies(copies)
+    pages = pages_by_id(snapshots.select("snapshot_id", "source_name", "status", "html"), firsts)
+    results = read(pages).withColumnRenamed("snapshot_id", "first_id").drop("source_name", "status")
 
-    results = read(spread(distinct, scan=snapshots).withColumnRenamed("stand_in", "snapshot_id"))
-    results = results.withColumnRenamed("snapshot_id", "stand_in").drop("source_name", "status")
-    # Spark's size estimate doesn't see that pages grow into rows, so it must not pick a broadcast.
-    return lookup(copies.hint("merge"), results, ["stand_in"]).drop("stand_in")
+    first_ids = firsts.toDF("content", "first_id").hint("shuffle_hash")
+    traced = lookup(copies.select("*", _content()), first_ids, ["content"])
+    # Spark's size estimate doesn't see that pages grow into rows, so it must not broadcast those.
+    joined = lookup(traced.drop("content").hint("shuffle_hash"), results, ["first_id"])
+    return joined.drop("first_id")
 
 
 def active_sources(registry: DataFrame) -> DataFrame:
@@ -84,7 +99,7 @@ def vet_requests(requests: DataFrame, registry: DataFrame, unset_counts: Column)
     `unset_counts` says whether a source whose `enabled` is null may run. It may be checked by
     name, but scraping it by name takes an explicit yes.
     """
-    known = requests.join(registry.withColumn("is_known", F.lit(True)), "source_name", "left")
+    known = lookup(requests, registry.withColumn("is_known", F.lit(True)), ["source_name"], "left")
     verdict = first_label(
         {
             "unknown": F.isnull("is_known"),
@@ -94,3 +109,13 @@ def vet_requests(requests: DataFrame, registry: DataFrame, unset_counts: Column)
         otherwise=SELECTED,
     )
     return known.select(*requests.columns, verdict.alias("verdict"))
+
+
+def _content() -> Column:
+    return F.struct("source_name", "status", "content_hash").alias("content")
+
+
+def _first_copies(copies: DataFrame) -> DataFrame:
+    by_content = copies.groupBy("source_name", "status", "content_hash")
+    firsts = by_content.agg(F.min("snapshot_id").alias("snapshot_id"))
+    return materialize(firsts.select(_content(), "snapshot_id"))

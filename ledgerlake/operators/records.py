@@ -6,6 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.defaults import SITE, Site
 from ledgerlake.functions.common import names_where
 from ledgerlake.functions.dates import parse_date
 from ledgerlake.functions.hashing import trade_hash
@@ -27,7 +28,7 @@ REQUIRED_FIELDS = (
 """The fields without which the ledger refuses a trade."""
 
 
-def type_trades(cells: DataFrame) -> DataFrame:
+def type_trades(cells: DataFrame, site: Site = SITE) -> DataFrame:
     """Replace the raw cell texts (`schemas.RAW_CELLS`) by typed fields. No row is dropped.
 
     A value that can't be read is derived from price and quantity, and `value_derived` says so.
@@ -37,7 +38,7 @@ def type_trades(cells: DataFrame) -> DataFrame:
         "value": F.coalesce("value", product),
         "value_derived": F.isnull("value") & product.isNotNull(),
     }
-    return with_steps(cells, _typed_fields(), derived)
+    return with_steps(cells, _typed_fields(site.form_link_marker), derived)
 
 
 def with_trade_hash(trades: DataFrame) -> DataFrame:
@@ -70,13 +71,13 @@ def invalid(validated: DataFrame, origin: str, id_column: str, shown: Sequence[s
     )
 
 
-def prepare_raw_trades(raw_rows: DataFrame) -> DataFrame:
+def prepare_raw_trades(raw_rows: DataFrame, site: Site = SITE) -> DataFrame:
     """Type, hash and validate raw rows."""
-    return validate(with_trade_hash(type_trades(raw_rows)))
+    return validate(with_trade_hash(type_trades(raw_rows, site)))
 
 
 @cache
-def _typed_fields() -> dict[str, Column]:
+def _typed_fields(form_link_marker: str) -> dict[str, Column]:
     return {
         "filing_date": parse_date("filing_date"),
         "trade_date": parse_date("trade_date"),
@@ -90,7 +91,7 @@ def _typed_fields() -> dict[str, Column]:
         "owned": parse_count("owned"),
         "delta_own": parse_amount("delta_own"),
         "value": parse_amount("value"),
-        "form_url": form_url_of_ticker_link("ticker_href"),
+        "form_url": form_url_of_ticker_link("ticker_href", form_link_marker),
     }
 
 

@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.defaults import SITE, Site
 from ledgerlake.functions import headers, locators, markup, structure
 from ledgerlake.functions.common import first_label, last_places, let
 from ledgerlake.functions.headers import HEADER_FIELDS
@@ -24,9 +25,12 @@ _Pairs = tuple[tuple[str, str], ...]
 _Steps = list[dict[str, Column]]
 
 
-def with_segments(pages: DataFrame) -> DataFrame:
-    """Add `markup`, the sanitized `html`, and the `segments` of it that the locators work on."""
-    return with_steps(pages, *_segment_steps())
+def with_segments(pages: DataFrame, tags: Mapping[str, str] | None = None) -> DataFrame:
+    """Add `markup`, the sanitized `html`, and the `segments` of it that the locators work on.
+
+    `tags` names the table tags that other tags stand for, as in `{"row": "tr", "cell": "td"}`.
+    """
+    return with_steps(pages, *_segment_steps(tuple((tags or {}).items())))
 
 
 def locate_trade_table(pages: DataFrame) -> DataFrame:
@@ -57,10 +61,11 @@ def read_headers(located: DataFrame, dictionary: Mapping[str, str] = HEADER_FIEL
     return with_costly_steps(located, *steps, drop=_SCRATCH)
 
 
-def trade_tables(snapshots: DataFrame) -> DataFrame:
+def trade_tables(snapshots: DataFrame, site: Site = SITE) -> DataFrame:
     """Locate each snapshot's trade table and read its headers. Error pages count as empty."""
     readable = {"html": F.when(was_fetched(), F.col("html"))}
-    return read_headers(with_steps(snapshots, readable, *_segment_steps(), *_trade_table_steps()))
+    located = with_steps(snapshots, readable, *_segment_steps(), *_trade_table_steps())
+    return read_headers(located, HEADER_FIELDS | dict(site.extra_headers))
 
 
 def split_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:
@@ -99,13 +104,14 @@ def table_records(
     identifier: Mapping[str, str],
     dictionary: Mapping[str, str] = HEADER_FIELDS,
     to_record: Callable[[Column, Column], Column] = text_record,
+    tags: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read any table, with no trade rules: one `record` per data row.
 
     `to_record` gets the row's field names and the markup of its cells as two arrays.
-    Rows for which it gives null are skipped.
+    Rows for which it gives null are skipped. For `tags`, see `with_segments`.
     """
-    rows = data_rows(read_headers(locate_table(with_segments(pages), identifier), dictionary))
+    rows = data_rows(read_headers(locate_table(with_segments(pages, tags), identifier), dictionary))
     records = with_costly_steps(rows, {"record": to_record(F.col("fields"), F.col("cells"))})
     return records.where(F.isnotnull("record"))
 
@@ -119,8 +125,11 @@ def _explode_rows(headed: DataFrame, max_rows: int | None) -> DataFrame:
 
 
 @cache
-def _segment_steps() -> _Steps:
-    return [{"markup": markup.sanitize("html")}, {"segments": structure.segments_of("markup")}]
+def _segment_steps(tags: _Pairs = ()) -> _Steps:
+    regular = markup.sanitize("html")
+    for name, meaning in tags:
+        regular = markup.rename_tags(regular, name, meaning)
+    return [{"markup": regular}, {"segments": structure.segments_of("markup")}]
 
 
 @cache

@@ -1,20 +1,24 @@
 """From pages to typed, hashed trades, with a reason for everything that is dropped on the way."""
 
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.defaults import HEAD_ROWS
+from ledgerlake.defaults import HEAD_ROWS, SITE, Site
 from ledgerlake.functions import markup
 from ledgerlake.functions.common import first_label
 from ledgerlake.functions.hashing import trade_hash
-from ledgerlake.functions.links import FORM_LINK_MARKER, form_url_of_ticker_link
+from ledgerlake.functions.links import form_url_of_ticker_link
 from ledgerlake.functions.numbers import parse_count
 from ledgerlake.operators import tables
+from ledgerlake.operators.merge import fetch
 from ledgerlake.operators.pages import once_per_content, was_fetched
 from ledgerlake.operators.records import type_trades
-from ledgerlake.runtime import with_costly_steps, with_steps
+from ledgerlake.runtime import materialize, with_costly_steps, with_steps
+
+ORIGIN = "page_snapshots"
+"""Where the quarantine says that rejected pages and table rows came from."""
 
 # A row without an essential field is no trade; one without a validated field can't be stored.
 _ESSENTIAL_FIELDS = ("ticker", "filing_date", "trade_date")
@@ -45,21 +49,23 @@ _PLAIN_FIELDS = [
 ]
 
 
-def page_rows(pages: DataFrame, max_rows: int | None = None) -> DataFrame:
+def page_rows(pages: DataFrame, max_rows: int | None = None, site: Site = SITE) -> DataFrame:
     """Parse pages in one pass without a shuffle, accounting for every page and table row.
 
     Gives one row per row of a page's trade table, or one with a null `row_idx` if there is none.
     Each has its page's columns and those of `type_rows`.
     """
-    return type_rows(tables.trade_tables(pages), max_rows)
+    return type_rows(tables.trade_tables(pages, site), max_rows, site)
 
 
-def archive_rows(snapshots: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def archive_rows(
+    snapshots: DataFrame, wanted: DataFrame | None = None, site: Site = SITE
+) -> DataFrame:
     """`page_rows` of all snapshots, or of the `wanted` ones, parsing each distinct page once."""
-    return once_per_content(snapshots, page_rows, wanted)
+    return once_per_content(snapshots, partial(page_rows, site=site), wanted)
 
 
-def type_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:
+def type_rows(headed: DataFrame, max_rows: int | None = None, site: Site = SITE) -> DataFrame:
     """Split tables whose headers have been read into rows, and read a trade from each.
 
     Adds the trade's fields; `hash_id`, which is null unless the row is a trade; and the `reason`
@@ -67,7 +73,7 @@ def type_rows(headed: DataFrame, max_rows: int | None = None) -> DataFrame:
     `trade_count` and `detail_href`.
     """
     rows = tables.split_rows(headed.withColumns(_page_columns()), max_rows)
-    typed = type_trades(with_steps(rows, *_cell_steps()))
+    typed = type_trades(with_steps(rows, *_cell_steps(site.form_link_marker)), site)
     return with_costly_steps(typed, _outcome(), drop=[*_page_columns(), "texts", "ticker_links"])
 
 
@@ -87,16 +93,16 @@ def storable(rows: DataFrame) -> DataFrame:
     return rows.where(_is_storable())
 
 
-def parse_trades(pages: DataFrame) -> DataFrame:
+def parse_trades(pages: DataFrame, site: Site = SITE) -> DataFrame:
     """Every trade that the pages show, repeats included."""
-    return parsed(page_rows(pages.where(was_fetched())))
+    return parsed(page_rows(pages.where(was_fetched()), site=site))
 
 
 def rejects(rows: DataFrame) -> DataFrame:
     """The dropped pages (`row_idx` -1) and rows among `page_rows`, in the quarantine's form."""
     stage = first_label({name: F.col("reason").isin(reasons) for name, reasons in _STAGES.items()})
     return rows.where(F.isnotnull("reason")).select(
-        F.lit("page_snapshots").alias("origin"),
+        F.lit(ORIGIN).alias("origin"),
         F.col("snapshot_id").alias("origin_id"),
         F.coalesce("row_idx", F.lit(-1)).alias("row_idx"),
         stage.alias("stage"),
@@ -105,6 +111,11 @@ def rejects(rows: DataFrame) -> DataFrame:
     )
 
 
+def lacks_a_field() -> Column:
+    """Whether a row of the quarantine is a table row that other site settings might mend."""
+    return (F.col("origin") == ORIGIN) & F.col("stage").isin("essential", "validation")
+
+
 def page_summaries(rows: DataFrame, *page_columns: str, head_rows: int = HEAD_ROWS) -> DataFrame:
     """One row per page of `page_rows`, with `page_columns` and what the page yielded.
 
@@ -122,6 +133,22 @@ def page_summaries(rows: DataFrame, *page_columns: str, head_rows: int = HEAD_RO
     )
 
 
+def top_trades(pages: DataFrame, site: Site = SITE) -> DataFrame:
+    """Each page's `newest_hash` and `head_hash`, as in `page_summaries`, from its head rows alone.
+
+    Only a page whose head is full and yet holds no trade is read to its end.
+    """
+    head = page_rows(pages, site.head_rows, site).groupBy("snapshot_id")
+    topmost = F.min_by("hash_id", F.when(is_trade(), F.col("row_idx")))
+    heads = materialize(head.agg(topmost.alias("head_hash"), F.count("row_idx").alias("n_rows")))
+    goes_on = F.isnull("head_hash") & (F.col("n_rows") == site.head_rows)
+    settled = heads.where(~goes_on).withColumn("newest_hash", F.col("head_hash")).drop("n_rows")
+    if (longer := heads.where(goes_on).select("snapshot_id")).isEmpty():
+        return settled
+    whole = page_rows(fetch(pages, longer, "snapshot_id"), site=site).groupBy("snapshot_id")
+    return settled.unionByName(whole.agg(topmost.alias("newest_hash")), allowMissingColumns=True)
+
+
 def _is_storable() -> Column:
     return F.isnotnull("row_idx") & F.isnull("reason")
 
@@ -156,7 +183,7 @@ def _page_columns() -> dict[str, Column]:
 
 
 @cache
-def _cell_steps() -> list[dict[str, Column]]:
+def _cell_steps(marker: str) -> list[dict[str, Column]]:
     def cell(place: Column) -> Column:
         return F.get("cells", place)
 
@@ -168,10 +195,10 @@ def _cell_steps() -> list[dict[str, Column]]:
 
     texts = {field: F.get("texts", number) for number, field in enumerate(_PLAIN_FIELDS)}
     ticker_link = last(F.col("ticker_links"))
-    marked_links = F.filter("ticker_links", lambda link: link.contains(FORM_LINK_MARKER))
+    marked_links = F.filter("ticker_links", lambda link: link.contains(marker))
     form_links = F.filter(
         F.transform(marked_links, markup.link_target),
-        lambda href: form_url_of_ticker_link(href).isNotNull(),
+        lambda href: form_url_of_ticker_link(href, marker).isNotNull(),
     )
     companies = F.filter(F.transform("company_places", cell), markup.has_text)
     return [

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.defaults import SITE, Site
 from ledgerlake.functions import dates, links, numbers, text, trades
 from ledgerlake.functions.times import utc_date
 from ledgerlake.jobs.loads import screen_raw_rows
@@ -49,6 +50,16 @@ def parse_free_form_dates(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw_rows(spark, folder).select("record_id", *parsed)
 
 
+def read_worded_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The date in each cell that a person worded, and whether the site's layouts would read it."""
+    return read_raw_rows(spark, folder, "free_form_dates").select(
+        "record_id",
+        "date_text",
+        dates.parse_free_form_date("date_text", utc_date("scraped_at")).alias("date"),
+        dates.parse_date("date_text").isNotNull().alias("in_site_layout"),
+    )
+
+
 def normalize_trade_types(spark: SparkSession, folder: str) -> DataFrame:
     """The code and the description in each trade type text."""
     return read_raw_rows(spark, folder).select(
@@ -69,18 +80,19 @@ def split_ticker_company(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def resolve_form_links(spark: SparkSession, folder: str) -> DataFrame:
+def resolve_form_links(spark: SparkSession, folder: str, site: Site = SITE) -> DataFrame:
     """The form's address according to the ticker link, and according to the link cell."""
+    ticker_form_url = links.form_url_of_ticker_link("ticker_href", site.form_link_marker)
     return read_raw_rows(spark, folder).select(
         "record_id",
-        links.form_url_of_ticker_link("ticker_href").alias("ticker_form_url"),
-        links.first_link_url("link_html").alias("link_url"),
+        ticker_form_url.alias("ticker_form_url"),
+        links.first_link_url("link_html", site.base_url).alias("link_url"),
     )
 
 
-def type_raw_trades(spark: SparkSession, folder: str) -> DataFrame:
+def type_raw_trades(spark: SparkSession, folder: str, site: Site = SITE) -> DataFrame:
     """Every raw row as a typed trade, however incomplete."""
-    typed = records.type_trades(read_raw_rows(spark, folder))
+    typed = records.type_trades(read_raw_rows(spark, folder), site)
     return typed.select("record_id", *TRADE_FIELDS, "value_derived")
 
 

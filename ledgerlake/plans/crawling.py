@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.defaults import SITE, Site
 from ledgerlake.reports import crawl, estimates
 from ledgerlake.sources.inputs import read_feed, read_table
 
@@ -11,9 +12,9 @@ STATE_TIME = datetime(2024, 6, 3, tzinfo=UTC)
 """The moment for which due sources are worked out unless the caller gives another."""
 
 
-def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+def fetch_plan(spark: SparkSession, folder: str, site: Site = SITE) -> DataFrame:
     """The addresses that a run over all active sources would fetch."""
-    return crawl.planned_fetches(read_table(spark, folder, "source_registry"))
+    return crawl.planned_fetches(read_table(spark, folder, "source_registry"), site.base_url)
 
 
 def source_request_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,14 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.defaults import MAX_ROWS_PER_SOURCE
+from ledgerlake.defaults import MAX_ROWS_PER_SOURCE, SITE, Site
 from ledgerlake.functions.headers import HEADER_FIELDS
 from ledgerlake.functions.links import absolute_url
 from ledgerlake.functions.locators import TRADE_TABLE_CLASS, TRADE_TABLE_ID
 from ledgerlake.jobs.saved_pages import ingest_folder
 from ledgerlake.operators import salvage, tables, trade_pages
 from ledgerlake.operators.pages import current_pages, was_fetched
-from ledgerlake.runtime import work_folder
+from ledgerlake.runtime import spread, work_folder
 from ledgerlake.schemas import TRADE_FIELDS
 from ledgerlake.sources import html_files
 from ledgerlake.sources.inputs import read_snapshots, read_table
@@ -24,6 +24,8 @@ IDENTIFIERS = {
     "by_attributes": {"class": TRADE_TABLE_CLASS, "cellpadding": "0"},
 }
 
+_SALVAGED = ("table_idx", "row_idx", "col_idx", "is_header", "text", "href")
+
 
 def locate_trade_table(spark: SparkSession, folder: str) -> DataFrame:
     """Which of each page's tables is the trade table, and by which rule it was found."""
@@ -52,10 +54,10 @@ def table_headers(spark: SparkSession, folder: str) -> DataFrame:
     return _trade_tables(spark, folder).select("snapshot_id", headers, "origin")
 
 
-def header_fields(spark: SparkSession, folder: str) -> DataFrame:
+def header_fields(spark: SparkSession, folder: str, site: Site = SITE) -> DataFrame:
     """The field that each header stands for, and whether it matched exactly, in part or not."""
     fields = F.posexplode("fields").alias("col_idx", "field")
-    columns = _trade_tables(spark, folder).select("snapshot_id", fields, "matched_by")
+    columns = _trade_tables(spark, folder, site).select("snapshot_id", fields, "matched_by")
     return columns.withColumn("matched_by", F.get("matched_by", "col_idx"))
 
 
@@ -82,16 +84,16 @@ def generic_table_records(
     return records.select("snapshot_id", "row_idx", F.explode("record").alias("field", "text"))
 
 
-def parse_trade_pages(spark: SparkSession, folder: str) -> DataFrame:
+def parse_trade_pages(spark: SparkSession, folder: str, site: Site = SITE) -> DataFrame:
     """The typed, hashed trades of every page."""
-    trades = trade_pages.parse_trades(read_snapshots(spark, folder))
+    trades = trade_pages.parse_trades(read_snapshots(spark, folder), site)
     return trades.select("snapshot_id", "row_idx", "hash_id", *TRADE_FIELDS)
 
 
-def cluster_page_records(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_page_records(spark: SparkSession, folder: str, site: Site = SITE) -> DataFrame:
     """The rows of cluster-buy pages, with the counts and links that the ledger has no place for."""
-    headed = _trade_tables(spark, folder).where(F.array_contains("fields", "insider_count"))
-    return trade_pages.parsed(trade_pages.type_rows(headed)).select(
+    headed = _trade_tables(spark, folder, site).where(F.array_contains("fields", "insider_count"))
+    return trade_pages.parsed(trade_pages.type_rows(headed, site=site)).select(
         "snapshot_id",
         "row_idx",
         "ticker",
@@ -101,7 +103,7 @@ def cluster_page_records(spark: SparkSession, folder: str) -> DataFrame:
         "value",
         "insider_count",
         "trade_count",
-        absolute_url("detail_href").alias("detail_page_url"),
+        absolute_url("detail_href", site.base_url).alias("detail_page_url"),
     )
 
 
@@ -125,9 +127,13 @@ def repair_irregular_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def recover_tag_soup(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of every table on every page, read as leniently as possible."""
-    return salvage.salvage_cells(read_snapshots(spark, folder)).select(
-        "snapshot_id", "table_idx", "row_idx", "col_idx", "is_header", "text", "href"
-    )
+    return salvage.salvage_cells(read_snapshots(spark, folder)).select("snapshot_id", *_SALVAGED)
+
+
+def salvage_broken_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell that can be made out on the pages that arrived with damaged markup."""
+    pages = spread(read_table(spark, folder, "broken_pages"))
+    return salvage.salvage_cells(pages).select("page_id", *_SALVAGED)
 
 
 def cap_source_rows(spark: SparkSession, folder: str, cap: int = MAX_ROWS_PER_SOURCE) -> DataFrame:
@@ -151,5 +157,5 @@ def _fetched_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_snapshots(spark, folder).where(was_fetched())
 
 
-def _trade_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.trade_tables(_fetched_pages(spark, folder))
+def _trade_tables(spark: SparkSession, folder: str, site: Site = SITE) -> DataFrame:
+    return tables.trade_tables(_fetched_pages(spark, folder), site)

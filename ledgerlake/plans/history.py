@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.trade_pages import archive_rows, parsed, storable
+from ledgerlake.operators.pages import distinct_pages
+from ledgerlake.operators.trade_pages import archive_rows, page_rows, parsed, storable
 from ledgerlake.reports import archive, coverage, estimates
 from ledgerlake.runtime import work_folder
 from ledgerlake.sources.inputs import read_ledger, read_snapshots, read_table
@@ -52,17 +53,17 @@ def reject_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def trade_sightings(spark: SparkSession, folder: str) -> DataFrame:
     """Where and when each trade was seen, and whether its copies disagree."""
-    return coverage.trade_history(_sightings(spark, folder))
+    return coverage.trade_history(storable(archive_rows(_archive(spark, folder))))
 
 
 def source_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many trades each two sources have in common."""
-    return coverage.overlaps(_sightings(spark, folder))
+    return coverage.overlaps(_shown_trades(spark, folder))
 
 
 def covering_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Which sources must be polled so that no trade is lost."""
-    return coverage.sources_to_keep(_sightings(spark, folder))
+    return coverage.sources_to_keep(_shown_trades(spark, folder))
 
 
 def lost_trade_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,5 +81,5 @@ def _archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "page_snapshots")
 
 
-def _sightings(spark: SparkSession, folder: str) -> DataFrame:
-    return storable(archive_rows(_archive(spark, folder)))
+def _shown_trades(spark: SparkSession, folder: str) -> DataFrame:
+    return storable(page_rows(distinct_pages(_archive(spark, folder))))

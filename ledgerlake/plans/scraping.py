@@ -1,5 +1,6 @@
 """Runs of the scraper: full, by name, forced, checking, resumed and from the archive."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from pyspark.sql import functions as F
 from ledgerlake.jobs import check, scrape
 from ledgerlake.jobs.selection import select
 from ledgerlake.plans.trial import RUN_TIME, trial_store
+from ledgerlake.reports.store import source_summaries
 from ledgerlake.schemas import LEDGER_COLUMNS, STATE_COLUMNS, TRADE_FIELDS
 from ledgerlake.sources.inputs import read_table
 from ledgerlake.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def full_scrape(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Scrape every active source whose page has changed; gives the trades that this adds."""
@@ -29,6 +33,19 @@ def source_state_after_scrape(
     return store.state.read().select(*STATE_COLUMNS)
 
 
+def live_store_lookup(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Scrape into a store; gives what that store alone then tells about each source.
+
+    What the run did with each source is kept in the store's table `scrape_outcomes`.
+    """
+    store = trial_store(spark, folder)
+    outcomes = scrape.run_scrape(spark, folder, store.root, run_time).sources
+    table = store.table("scrape_outcomes", outcomes.schema)
+    table.replace(outcomes)
+    log.info("The outcome of each source is in %s.", table.path)
+    return source_summaries(spark, store.root, run_time)
+
+
 def targeted_scrape(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Scrape the sources that users asked for; gives what happened to each name."""
     store = trial_store(spark, folder)

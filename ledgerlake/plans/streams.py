@@ -1,35 +1,38 @@
 """The streaming jobs, run over the files of an input folder until they have caught up."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake import files
 from ledgerlake.plans.trial import trial_store
 from ledgerlake.runtime import work_folder
 from ledgerlake.schemas import STATE_COLUMNS, TRADE_FIELDS
 from ledgerlake.sources.inputs import read_table, stream_table, table_path
 from ledgerlake.sources.store import Store
-from ledgerlake.streaming import alerts, ledger_feeds, monitor
+from ledgerlake.streaming import alerts, control, ledger_feeds, monitor
 
 
-def continuous_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Monitor the stream of snapshots; gives what the monitor did with each page."""
-    store = trial_store(spark, folder)
-    _catch_up(store, folder, read_table(spark, folder, "source_registry"))
+def continuous_monitor(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
+    """Monitor the snapshots in the order of their fetch; gives what was done with each page."""
+    store, registry = trial_store(spark, folder), read_table(spark, folder, "source_registry")
+    snapshots = _replayed(spark, folder, n_batches)
+    monitor.start_monitor(store, snapshots, registry, check_interval=None).awaitTermination()
     return monitor.cycle_log(store).read()
 
 
-def monitor_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: the monitor stops after the earlier half of the pages, and starts again.
+def monitor_restart(spark: SparkSession, folder: str, n_batches: int = 3) -> DataFrame:
+    """A recovery drill: the monitor is stopped while pages are waiting, and is started again.
 
     Gives the final state, with each source's number of trades in the ledger.
     """
-    store, landing = trial_store(spark, folder), work_folder(spark, "landing")
-    snapshots = read_table(spark, folder, "page_snapshots")
-    fetch_time = F.unix_micros("fetched_at")
-    is_early = fetch_time <= F.lit(snapshots.agg(F.percentile_approx(fetch_time, 0.5)).first()[0])
-    for half in (snapshots.where(is_early), snapshots.where(~is_early)):
-        half.write.mode("append").parquet(table_path(landing, "page_snapshots"))
-        _catch_up(store, landing, read_table(spark, folder, "source_registry"))
+    store, registry = trial_store(spark, folder), read_table(spark, folder, "source_registry")
+    snapshots = _replayed(spark, folder, n_batches)
+    first_run = monitor.start_monitor(store, snapshots, registry)
+    control.await_first_batch(first_run)
+    control.stop_cleanly(first_run)
+    monitor.start_monitor(store, snapshots, registry, check_interval=None).awaitTermination()
 
     trades = store.ledger.read().groupBy(F.col("source").alias("source_name")).count()
     counted = store.state.read().join(trades, "source_name", "left")
@@ -70,6 +73,20 @@ def cluster_buy_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.cluster_alerts(store).read()
 
 
-def _catch_up(store: Store, folder: str, registry: DataFrame) -> None:
-    snapshots = stream_table(store.spark, folder, "page_snapshots", max_files_per_batch=None)
-    monitor.start_monitor(store, snapshots, registry, check_interval=None).awaitTermination()
+def _replayed(spark: SparkSession, folder: str, n_batches: int) -> DataFrame:
+    """The archive as a stream whose batches follow one another in time.
+
+    A stream takes files in the order in which they were written, and a fixed number at a time. So
+    each stretch of time is landed as just that many files, with empty ones to make up the number.
+    """
+    snapshots, landing = read_table(spark, folder, "page_snapshots"), work_folder(spark, "landing")
+    target, fetch_time = table_path(landing, "page_snapshots"), F.unix_micros("fetched_at")
+    n_files = max(snapshots.rdd.getNumPartitions() // n_batches, 1)
+    shares = [number / n_batches for number in range(n_batches + 1)]
+    cuts = snapshots.agg(F.percentile_approx(fetch_time, shares)).first()[0] or []
+    for start, end in pairwise([-(2**63), *cuts[1:-1], 2**63 - 1]):
+        stretch = snapshots.where((fetch_time > start) & (fetch_time <= end))
+        stretch.coalesce(n_files).write.mode("append").parquet(target)
+        for _ in range(-len(files.glob(spark, f"{target}/part-*")) % n_files):
+            stretch.limit(0).write.mode("append").parquet(target)
+    return stream_table(spark, landing, "page_snapshots", n_files)

@@ -5,12 +5,18 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 
 from ledgerlake.runtime import work_folder
-from ledgerlake.sources.store import Store
+from ledgerlake.sources.inputs import Overlay, read_table
+from ledgerlake.sources.store import LEDGER, STATE, Store
 
 RUN_TIME = datetime(2024, 7, 1, tzinfo=UTC)
 """The clock of a trial run. It is fixed so that the same input gives the same result."""
 
 
-def trial_store(spark: SparkSession, folder: str | None = None) -> Store:
+def trial_store(spark: SparkSession, folder: str | Overlay | None = None) -> Store:
     """A new store in the shared folder, starting as the input folder's tables or else empty."""
-    return Store.open(spark, work_folder(spark, "store"), folder)
+    if not isinstance(folder, Overlay):
+        return Store.open(spark, work_folder(spark, "store"), folder)
+    store = Store(spark, work_folder(spark, "store"))
+    store.ledger.replace(read_table(spark, folder, LEDGER))
+    store.state.replace(read_table(spark, folder, STATE))
+    return store

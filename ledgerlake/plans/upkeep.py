@@ -1,22 +1,42 @@
 """Keeping the store: loading and merging records, moving the ledger in and out, and auditing it."""
 
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.defaults import Site
 from ledgerlake.functions.common import first_label
-from ledgerlake.jobs import loads
+from ledgerlake.jobs import loads, repairs
+from ledgerlake.jobs.compaction import run_compaction
+from ledgerlake.operators import trade_pages
 from ledgerlake.operators.records import prepare_raw_trades
 from ledgerlake.plans.trial import RUN_TIME, trial_store
 from ledgerlake.reports import ledger
 from ledgerlake.reports.health import store_health
+from ledgerlake.reports.store import table_size
 from ledgerlake.runtime import spread, work_folder
 from ledgerlake.schemas import LEDGER_COLUMNS, STATE_COLUMNS, TRADE_FIELDS
 from ledgerlake.sources import dumps
 from ledgerlake.sources.inputs import read_feed, read_ledger, read_raw_rows, read_table
 
+REDESIGNED_SITE = Site(
+    extra_headers=(
+        ("Filed", "filing_date"),
+        ("Symbol", "ticker"),
+        ("Filer", "insider_name"),
+        ("Role", "title"),
+        ("Shares", "quantity"),
+        ("Held After", "owned"),
+    )
+)
+"""The site with the headers that its redesigned pages use."""
+
+ANY_FORM_LINK = Site(form_link_marker="form4url=")
+"""The site with every ticker link that passes on an address taken as a link to the form."""
+
 
 def store_trade_batch(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Store the valid, unseen trades among the raw rows; gives the trades that this adds."""
@@ -39,9 +59,12 @@ def upsert_trades(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
     loads.upsert_trades(store, read_table(spark, folder, "trade_updates"), run_time)
     rules = {"kept": F.isnull("update_id"), "inserted": F.col("added_by_update")}
     action = first_label(rules, otherwise="updated").alias("action")
-    return store.ledger.read().select(
-        "hash_id", "id", *TRADE_FIELDS, "scraped_at", "updated_at", action
-    )
+    merged = store.ledger.read()
+    # Of the rows that a seed holds under one hash, only the first stands for the trade.
+    copies = merged.groupBy(F.col("hash_id").alias("copied")).agg(F.min("id"), F.max("id"))
+    copies = copies.toDF("copied", "first_id", "last_id").where("first_id < last_id")
+    standing = merged.join(copies, F.expr("hash_id = copied and id > first_id"), "left_anti")
+    return standing.select("hash_id", "id", *TRADE_FIELDS, "scraped_at", "updated_at", action)
 
 
 def upsert_source_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +80,50 @@ def purge_retired_sources(spark: SparkSession, folder: str) -> DataFrame:
     return store.state.read().select(*STATE_COLUMNS)
 
 
+def replay_rejected_rows(
+    spark: SparkSession, folder: str, site: Site = REDESIGNED_SITE, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Quarantine the archive's bad rows, then replay them with more headers; gives each outcome."""
+    store, snapshots = trial_store(spark, folder), read_table(spark, folder, "page_snapshots")
+    store.quarantine(trade_pages.rejects(trade_pages.page_rows(spread(snapshots))))
+    return repairs.replay_rejects(store, snapshots, site, run_time).rows
+
+
+def backfill_form_links(
+    spark: SparkSession, folder: str, site: Site = ANY_FORM_LINK, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Fill missing form addresses from the archive; gives the ledger rows that got one."""
+    store, snapshots = trial_store(spark, folder), read_table(spark, folder, "page_snapshots")
+    filled = repairs.fill_form_links(store, snapshots, site, run_time).filled
+    changed = store.ledger.read().drop("snapshot_id").join(filled, "id")
+    return changed.select("id", "hash_id", "form_url", "snapshot_id", "updated_at")
+
+
+def compact_store(
+    spark: SparkSession, folder: str, n_batches: int = 3, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """A drill: load the raw rows in batches, compact, and load them again; gives table sizes."""
+    store, raw_rows = trial_store(spark, folder), read_raw_rows(spark, folder)
+
+    def sizes(stage: str) -> list[DataFrame]:
+        tables = {"ledger": (store.ledger, "hash_id"), "rejects": (store.rejects, "origin_id")}
+        return [
+            table_size(*table).selectExpr(f"'{stage}' as stage", f"'{name}' as table_name", "*")
+            for name, table in tables.items()
+        ]
+
+    record_id, shares = F.col("record_id"), [n / n_batches for n in range(n_batches + 1)]
+    cuts = raw_rows.agg(F.percentile_approx(record_id, shares)).first()[0] or []
+    beyond = [F.lit(True), *[record_id > cut for cut in cuts[1:-1]], F.lit(False)]
+    for beyond_start, beyond_end in pairwise(beyond):
+        loads.store_raw_rows(store, raw_rows.where(beyond_start & ~beyond_end), run_time)
+    loaded = sizes("loaded")
+    run_compaction(spark, store.root)
+    compacted = sizes("compacted")
+    loads.store_raw_rows(store, raw_rows, run_time)
+    return reduce(DataFrame.union, [*loaded, *compacted, *sizes("reloaded")])
+
+
 def export_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Export the ledger by filing month; gives control totals computed from the written files."""
     target = work_folder(spark, "export")

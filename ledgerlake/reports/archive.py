@@ -1,6 +1,6 @@
 """How each source's page changes from one usable snapshot to the next.
 
-Pages are reduced to hashes and counts where they lie; only those summaries are shuffled.
+Each distinct page is reduced to hashes and counts once, and only those are put in order.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +11,7 @@ from ledgerlake.functions.text import clean_text
 from ledgerlake.operators.changes import content_changed, with_state
 from ledgerlake.operators.merge import last_per_key
 from ledgerlake.operators.ordered import Ordered
-from ledgerlake.operators.pages import once_per_content, usable, was_fetched
+from ledgerlake.operators.pages import is_usable, once_per_content, usable, was_fetched
 from ledgerlake.operators.tables import trade_tables
 from ledgerlake.operators.trade_pages import page_rows, page_summaries
 from ledgerlake.runtime import materialize
@@ -134,7 +134,8 @@ def reject_shares(rows: DataFrame) -> DataFrame:
 def _neighbours(snapshots: DataFrame, *facts: str) -> DataFrame:
     """Some facts about each page but a source's first, and the same about its `previous` page."""
     summaries = once_per_content(
-        usable(snapshots), lambda pages: page_summaries(page_rows(pages), "rule", "layout")
+        snapshots.where(is_usable()),
+        lambda pages: page_summaries(page_rows(pages), "rule", "layout"),
     )
     kept = materialize(summaries.select(*_PAGE, *facts))
     timeline = Ordered.of(kept, ["source_name"], PAGE_ORDER)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.common import names_where
 from ledgerlake.operators.graphs import exclusive_items, irredundant_cover
-from ledgerlake.operators.merge import first_per_key, lookup
-from ledgerlake.operators.pages import usable
+from ledgerlake.operators.merge import lookup
+from ledgerlake.operators.pages import listing, pages_by_id
 from ledgerlake.operators.trade_pages import page_rows, storable
-from ledgerlake.runtime import materialize, spread
+from ledgerlake.runtime import materialize
 from ledgerlake.schemas import PAGE_ORDER
 
 SOURCES_PER_TILE = 512
@@ -46,9 +46,9 @@ def lost_trades(snapshots: DataFrame, state: DataFrame, ledger: DataFrame) -> Da
     Only one copy of each marked page is parsed.
     """
     marked = state.select("source_name", F.col("last_content_hash").alias("content_hash"))
-    copies = usable(snapshots).join(marked, ["source_name", "content_hash"], "left_semi")
-    pages = spread(first_per_key(copies, ["source_name"], ["snapshot_id"]), scan=snapshots)
-    trades = storable(page_rows(pages))
+    copies = lookup(listing(snapshots), marked, ["source_name", "content_hash"], "left_semi")
+    firsts = copies.groupBy("source_name").agg(F.min("snapshot_id").alias("snapshot_id"))
+    trades = storable(page_rows(pages_by_id(snapshots, materialize(firsts))))
     shown = trades.select(
         "source_name", "hash_id", "filing_date", "ticker", "trade_type", "snapshot_id"
     )

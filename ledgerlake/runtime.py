@@ -83,15 +83,16 @@ def materialize_sized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, scan: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Give every core a share of a small input before costly work; larger inputs stay put.
 
     Pages compress so well that one small file, which Spark reads in one task, can hold minutes
-    of parsing. For rows that have been through a shuffle, pass the `scan` that they came from.
+    of parsing. For rows that have been through a join, pass the `scan` that they came from. Rows
+    that are grouped next are dealt `by` that key, which saves the grouping its own shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = (rows if scan is None else scan).rdd.getNumPartitions()
-    return rows.repartition(cores) if n_tasks <= cores else rows
+    return rows.repartition(cores, *by) if n_tasks <= cores else rows
 
 
 def with_steps(rows: DataFrame, *steps: Mapping[str, Column]) -> DataFrame:

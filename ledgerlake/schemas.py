@@ -121,6 +121,10 @@ INPUTS = {
     "trade_updates": schema(update_id=LONG, hash_id=STRING, **_TRADE, issued_at=TIMESTAMP),
     "source_metadata": schema(**_SOURCE_STATE),
     "source_metadata_updates": schema(update_id=LONG, **_SOURCE_STATE),
+    "free_form_dates": schema(
+        record_id=LONG, source=STRING, scraped_at=TIMESTAMP, date_text=STRING
+    ),
+    "broken_pages": schema(page_id=LONG, source_name=STRING, fetched_at=TIMESTAMP, html=STRING),
 }
 """The tables of an input folder, by name."""
 
@@ -129,8 +133,12 @@ STORED_LEDGER = schema(
 )
 """The ledger plus provenance: the page that brought a trade and the last update applied to it."""
 
-STORED_STATE = schema(**_SOURCE_STATE, last_full_refresh_at=TIMESTAMP)
-"""The source state plus the time of the monitor's last full refresh."""
+STORED_STATE = schema(
+    **_SOURCE_STATE,
+    last_full_refresh_at=TIMESTAMP,
+    last_monitored=schema(fetched_at=TIMESTAMP, snapshot_id=LONG),
+)
+"""The source state plus the monitor's last full refresh and the newest page that it has seen."""
 
 REJECTS = schema(
     origin=STRING,

@@ -1,5 +1,8 @@
 """The tables of an input folder, read with their declared schemas."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.runtime import spread
@@ -14,13 +17,26 @@ _DELIVERY_IDS = {
 }
 
 
-def table_path(folder: str, name: str) -> str:
+@dataclass(frozen=True)
+class Overlay:
+    """Stands in for an input folder: some `tables` are given, and the others are in `folder`."""
+
+    tables: Mapping[str, DataFrame]
+    folder: str | None = None
+
+
+def table_path(folder: str | Overlay, name: str) -> str:
     """Where an input folder keeps a table, be it one Parquet file or a folder of them."""
-    return f"{folder}/{name}.parquet"
+    location = folder.folder if isinstance(folder, Overlay) else folder
+    if location is None:
+        raise ValueError(f"The table {name} can only be read from an input folder.")
+    return f"{location}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str | Overlay, name: str) -> DataFrame:
     """One of `schemas.INPUTS`, as it was delivered."""
+    if isinstance(folder, Overlay) and name in folder.tables:
+        return folder.tables[name].select(INPUTS[name].names)
     return spark.read.schema(INPUTS[name]).parquet(table_path(folder, name))
 
 
@@ -34,9 +50,9 @@ def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "page_snapshots"))
 
 
-def read_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Each raw trade row once, spread over the cores for typing."""
-    return spread(read_table(spark, folder, "raw_trade_rows")).dropDuplicates(["record_id"])
+def read_raw_rows(spark: SparkSession, folder: str, name: str = "raw_trade_rows") -> DataFrame:
+    """Each record of a feed of cell texts once, spread over the cores for typing."""
+    return spread(read_table(spark, folder, name), by=["record_id"]).dropDuplicates(["record_id"])
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake import files
-from ledgerlake.operators.merge import first_per_key, narrow_to
+from ledgerlake.operators.merge import first_per_key, matching, narrow_to
 from ledgerlake.operators.ordered import with_places
+from ledgerlake.runtime import materialize
 from ledgerlake.schemas import REJECTS, STORED_LEDGER, STORED_STATE
-from ledgerlake.sources.inputs import table_path
+from ledgerlake.sources.inputs import Overlay, table_path
 from ledgerlake.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ class Store:
     @property
     def ledger(self) -> Table:
         """Every trade, once."""
-        return self.table(LEDGER, STORED_LEDGER, ["hash_id"])
+        return self.table(LEDGER, STORED_LEDGER, ["id"], sort_by=["hash_id"], id_column="id")
 
     @property
     def state(self) -> Table:
@@ -67,9 +68,9 @@ class Store:
         """Everything that a job dropped, with the reason."""
         return self.table("rejects", REJECTS, ["origin", "origin_id", "row_idx"])
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
-        """A table of this store."""
-        return Table(self.spark, f"{self.root}/{name}", schema, key)
+    def table(self, name: str, schema: StructType, key: Sequence[str] = (), **layout) -> Table:
+        """A table of this store; `layout` is passed on to `Table`."""
+        return Table(self.spark, f"{self.root}/{name}", schema, key, **layout)
 
     def read_core_table(self, name: str) -> DataFrame:
         """The ledger or the state by its name. Here a missing table is an error, not empty."""
@@ -78,6 +79,15 @@ class Store:
             raise FileNotFoundError(table.path)
         return table.read()
 
+    def as_input(self, folder: str | None = None) -> Overlay:
+        """What lets a query read this store's ledger and state, and other tables from `folder`."""
+        return Overlay({name: self.read_core_table(name) for name in (LEDGER, STATE)}, folder)
+
+    def trades_with(self, hashes: DataFrame) -> DataFrame:
+        """The ledger's row for each of some `hash_id`s; if a seed brought several, the first."""
+        stored = matching(self.ledger.read(), hashes, ["hash_id"])
+        return first_per_key(stored, ["hash_id"], ["id"])
+
     def quarantine(self, rejects: DataFrame, label: str | None = None) -> None:
         """Record rejects. One that an earlier run recorded as well is still listed once."""
         self.rejects.patch(rejects, label)
@@ -102,17 +112,14 @@ class Store:
         for unique in dict.fromkeys([tuple(key), ("hash_id",)]):
             known = narrow_to(self.ledger.read(), trades, unique)
             new = first_per_key(new, unique, order).join(known, list(unique), "left_anti")
-        stamped = new.withColumns(
-            {"id": F.lit(None).cast("bigint"), "scraped_at": stored_at, "updated_at": stored_at}
-        )
-        return self.ledger.append(self.with_ids(stamped, order), label)
-
-    def with_ids(self, trades: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Fill each null `id`, counting on from the ledger's greatest in the given order."""
-        greatest = self.ledger.read().agg(F.max("id")).first()[0]
-        first_free = max(greatest or 0, 0) + 1
-        numbered = with_places(trades, [F.isnotnull("id"), *order])
-        return numbered.withColumn("id", F.coalesce("id", F.col("place") + first_free))
+        stamped = new.withColumns({"scraped_at": stored_at, "updated_at": stored_at})
+        return self.ledger.append(self._numbered(stamped, order), label)
+
+    def put_trades(self, trades: DataFrame, order: Sequence[str], label: str | None = None) -> None:
+        """Write ledger rows in place of those with their `id`. Rows without one are new."""
+        trades = materialize(trades)
+        new = self._numbered(trades.where(F.isnull("id")), order)
+        self.ledger.patch(trades.where(F.isnotnull("id")).unionByName(new), label)
 
     def forget_sources(self, sources: DataFrame) -> int:
         """Delete the state of some sources, confirm that it is gone, and count the deletions."""
@@ -121,3 +128,8 @@ class Store:
         if not after.join(sources, "source_name", "left_semi").isEmpty():
             raise RuntimeError(f"State of deleted sources is left in {self.state.path}.")
         return before.count() - after.count()
+
+    def _numbered(self, trades: DataFrame, order: Sequence[str]) -> DataFrame:
+        """Give trades an `id`, counting on from the ledger's greatest in the given order."""
+        next_id = F.col("place") + self.ledger.greatest_id() + 1
+        return with_places(trades, order).withColumn("id", next_id).drop("place")

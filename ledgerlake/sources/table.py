@@ -1,12 +1,15 @@
 """All-or-none writes to plain Parquet.
 
-Every write goes to a new, numbered subfolder, and counts only once Spark has put its `_SUCCESS`
-marker there. Nothing is overwritten or removed, so a reader sees a whole write or none of it, and
-a job that dies leaves only a folder that nobody reads. A table has one writer at a time.
+Every write goes to a new, numbered subfolder with a note of the writes that make up the table from
+then on, and counts only once its `_SUCCESS` marker is there. Nothing is overwritten or removed, so
+a reader sees a whole write or none of it, and a job that dies leaves only a folder that nobody
+reads. A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +19,25 @@ from pyspark.sql.types import StructType
 from ledgerlake import files
 from ledgerlake.operators.merge import last_per_key
 
-_MARKER = "_SUCCESS"
-_LINK_TARGET = "_location"
+MAX_LIVE_WRITES = 16
+"""A table that consists of more writes folds the newest ones into one."""
+
+_MARKER, _NOTE = "_SUCCESS", "_table.json"
 _REPLACE, _LINK, _APPEND, _PATCH = "replace", "link", "append", "patch"
+# Writes are shelved in subfolders, so that finding the newest never lists them all.
+_WRITES_PER_SHELF = 200
 
 
 class _Write(NamedTuple):
-    folder: str
+    location: str
     kind: str
-    label: str
+    n_bytes: int
+
+
+class _Note(NamedTuple):
+    live: list[_Write]
+    last_labelled: dict[str, _Write]
+    greatest_id: int
 
 
 @dataclass(frozen=True)
@@ -33,35 +46,51 @@ class Table:
 
     Writing returns the rows as they were written. A write with a `label` happens at most once:
     repeating it, as a stream does with a batch after a restart, returns the first one's rows.
+    A label is `WRITER-STEP`, and each writer's last step is remembered through any compaction.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    """How compaction orders the rows, so that filters on these columns can skip most of them."""
+    partition_by: Sequence[str] = ()
+    id_column: str | None = None
+    """The column whose greatest value is noted with each write."""
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._writes())
+        return bool(self._note().live)
 
     def read(self) -> DataFrame:
         """The table as of now; later writes don't change the result."""
-        writes = self._live_writes()
-        rows = self._scan([write for write in writes if write.kind != _PATCH])
-        patches = [write for write in writes if write.kind == _PATCH]
-        if not patches:
-            return rows
-        patched = self._scan(patches)
-        untouched = rows.join(patched, list(self.key), "left_anti").select(rows.columns)
-        if len(patches) > 1:
-            versions = patched.withColumn("version", F.col("_metadata.file_path"))
-            patched = last_per_key(versions, self.key, ["version"]).drop("version")
-        return untouched.unionByName(patched)
+        return self._combine(self._note().live)
+
+    def greatest_id(self) -> int:
+        """The greatest id that was ever written, and 0 at least. No rows are read."""
+        return self._note().greatest_id
+
+    def live_folders(self) -> list[str]:
+        """Where the writes lie that make up the table."""
+        return [self._folder(write) for write in self._note().live]
+
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need, for a retention policy to expire."""
+        note = self._note()
+        needed = {write.location for write in (*note.live, *note.last_labelled.values())}
+        newest = next(filter(self._is_finished, self._names()), "")
+        older = (name for name in self._names() if name < newest and name not in needed)
+        return sorted(f"{self.path}/{name}" for name in older)
 
     def written(self, label: str | None) -> DataFrame | None:
         """The rows of the finished write with this label, if there is one."""
-        found = [write for write in self._writes() if write.label == label] if label else []
-        return self._scan(found) if found else None
+        if label is None:
+            return None
+        note = self._note()
+        known = (*note.live, *note.last_labelled.values())
+        found = [write for write in known if write.location.endswith(f"-{write.kind}-{label}")]
+        return self._scan(found[:1]) if found else None
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys the table doesn't hold."""
@@ -71,70 +100,112 @@ class Table:
         """Put rows, one per key, in the place of those with the same key, rewriting no others."""
         return self._write(_PATCH, rows, label)
 
-    def replace(
-        self, rows: DataFrame, label: str | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make these rows the whole table."""
-        return self._write(_REPLACE, rows, label, partition_by)
+        return self._write(_REPLACE, rows, label)
 
     def link(self, location: str) -> None:
         """Make existing Parquet data the whole table without copying it; it is only ever read."""
-        folder = self._new_folder(_LINK, None)
-        files.create_text(self.spark, f"{folder}/{_LINK_TARGET}", location)
-        files.create_text(self.spark, f"{folder}/{_MARKER}", "")
+        write = _Write(location, _LINK, files.size(self.spark, location))
+        self._commit(self._new_name(_LINK, None), write, [], None)
 
     def compact(self) -> None:
         """Fold all writes, and any linked data, into one, which makes later reads a plain scan."""
-        self.replace(self.read().hint("rebalance"))
+        self._fold(self._note().live, first=0)
 
-    def superseded(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention policy to expire."""
-        live = self._live_writes()
-        return [folder for folder in self._folders() if live and folder < live[0].folder]
-
-    def _write(
-        self, kind: str, rows: DataFrame, label: str | None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def _write(self, kind: str, rows: DataFrame, label: str | None) -> DataFrame:
         if (earlier := self.written(label)) is not None:
             return earlier
+        written = self._put(kind, rows, [] if kind == _REPLACE else self._note().live, label)
+        if len(live := self._note().live) > MAX_LIVE_WRITES:
+            self._fold(live, _first_worth_folding([write.n_bytes for write in live]))
+        return written
+
+    def _fold(self, live: list[_Write], first: int) -> None:
+        rows = self._combine(live[first:])
+        order = [*self.partition_by, *self.sort_by]
+        arranged = rows.orderBy(*order) if order else rows.hint("rebalance")
+        kind = _PATCH if any(write.kind == _PATCH for write in live[first:]) else _APPEND
+        self._put(kind if first else _REPLACE, arranged, live[:first], None)
+
+    def _put(self, kind: str, rows: DataFrame, kept: list[_Write], label: str | None) -> DataFrame:
         present = set(rows.columns)
         columns = [
             f"cast({field.name if field.name in present else 'null'}"
             f" as {field.dataType.simpleString()}) as {field.name}"
             for field in self.schema
         ]
-        folder = self._new_folder(kind, label)
-        writer = rows.selectExpr(*columns).write.partitionBy(*partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def _new_folder(self, kind: str, label: str | None) -> str:
-        numbers = [int(folder.rpartition("/")[2].partition("-")[0]) for folder in self._folders()]
-        name = f"{max(numbers, default=0) + 1:010d}-{kind}"
-        return f"{self.path}/{name}-{label}" if label else f"{self.path}/{name}"
-
-    def _folders(self) -> list[str]:
-        return files.glob(self.spark, f"{self.path}/[0-9]*-*")
-
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in files.glob(self.spark, f"{self.path}/[0-9]*-*/{_MARKER}"):
-            folder = marker.rpartition("/")[0]
-            _, kind, *label = folder.rpartition("/")[2].split("-", 2)
-            writes.append(_Write(folder, kind, "".join(label)))
-        return writes
-
-    def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        wholes = [place for place, write in enumerate(writes) if write.kind in (_REPLACE, _LINK)]
-        return writes[max(wholes, default=0) :]
+        name = self._new_name(kind, label)
+        folder = f"{self.path}/{name}"
+        writer = rows.selectExpr(*columns).write.partitionBy(*self.partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
+        return self._commit(name, _Write(name, kind, files.size(self.spark, folder)), kept, label)
+
+    def _commit(self, name: str, write: _Write, kept: list[_Write], label: str | None) -> DataFrame:
+        rows = self._scan([write])
+        _, last_labelled, greatest_id = self._note()
+        if label is not None:
+            last_labelled[label.rpartition("-")[0]] = write
+        if self.id_column is not None:
+            greatest_id = max(greatest_id, rows.agg(F.max(self.id_column)).first()[0] or 0)
+        note = _Note([*kept, write], last_labelled, greatest_id)
+        files.create_text(self.spark, f"{self.path}/{name}/{_NOTE}", json.dumps(note))
+        files.create_text(self.spark, f"{self.path}/{name}/{_MARKER}", "")
+        return rows
+
+    def _note(self) -> _Note:
+        newest = next(filter(self._is_finished, self._names()), None)
+        if newest is None:
+            return _Note([], {}, 0)
+        text = files.read_text(self.spark, f"{self.path}/{newest}/{_NOTE}")
+        live, last_labelled, greatest_id = json.loads(text)
+        by_writer = {writer: _Write(*write) for writer, write in last_labelled.items()}
+        return _Note([_Write(*write) for write in live], by_writer, greatest_id)
+
+    def _names(self) -> Iterator[str]:
+        """The folders of all writes, finished or not, from the newest back."""
+        for shelf in reversed(files.glob(self.spark, f"{self.path}/[0-9]*")):
+            for folder in reversed(files.glob(self.spark, f"{shelf}/[0-9]*-*")):
+                yield "/".join(folder.split("/")[-2:])
+
+    def _new_name(self, kind: str, label: str | None) -> str:
+        number = int(next(self._names(), "/0").partition("/")[2].partition("-")[0]) + 1
+        name = f"{number // _WRITES_PER_SHELF:08d}/{number:010d}-{kind}"
+        return f"{name}-{label}" if label else name
+
+    def _is_finished(self, name: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/{name}/{_MARKER}")
+
+    def _folder(self, write: _Write) -> str:
+        return write.location if write.kind == _LINK else f"{self.path}/{write.location}"
+
+    def _combine(self, writes: list[_Write]) -> DataFrame:
+        rows = self._scan([write for write in writes if write.kind != _PATCH])
+        patches = [write for write in writes if write.kind == _PATCH]
+        if not patches:
+            return rows
+        patched = self._scan(patches)
+        same_key = [rows[name].eqNullSafe(patched[name]) for name in self.key]
+        untouched = rows.join(patched, same_key, "left_anti")
+        if len(patches) > 1:
+            versions = patched.withColumn("version", F.col("_metadata.file_path"))
+            patched = last_per_key(versions, self.key, ["version"]).drop("version")
+        return untouched.unionByName(patched)
 
     def _scan(self, writes: list[_Write]) -> DataFrame:
-        locations = [
-            files.read_text(self.spark, f"{write.folder}/{_LINK_TARGET}")
-            if write.kind == _LINK
-            else write.folder
-            for write in writes
-        ]
-        rows = self.spark.read.schema(self.schema).parquet(*locations)
-        return rows if locations else rows.limit(0)
+        reader, folders = self.spark.read.schema(self.schema), list(map(self._folder, writes))
+        if not folders:
+            return reader.parquet().limit(0)
+        if self.partition_by:
+            # Spark discovers partitions below one folder at a time.
+            return reduce(DataFrame.union, map(reader.parquet, folders)).select(self.schema.names)
+        return reader.parquet(*folders)
+
+
+def _first_worth_folding(sizes: list[int]) -> int:
+    """The oldest write that is no larger than all later ones together, or else the last but one.
+
+    A row is then rewritten only when that doubles its write, so a logarithmic number of times.
+    """
+    small = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+    return min(next(small, len(sizes)), len(sizes) - 2)

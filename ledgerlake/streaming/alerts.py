@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.fetches import has_failed, is_rate_limited
-from ledgerlake.functions.times import SECONDS_PER_HOUR, period_start, week_of
+from ledgerlake.functions.times import SECONDS_PER_HOUR, period_start, utc_date, week_of
 from ledgerlake.functions.trades import PURCHASE, insider
 from ledgerlake.operators import records
-from ledgerlake.operators.merge import narrow_to
+from ledgerlake.operators.merge import matching, narrow_to
 from ledgerlake.runtime import materialize, spread
 from ledgerlake.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, schema
 from ledgerlake.sources.store import Store
@@ -24,7 +24,7 @@ from ledgerlake.streaming import control
 MIN_FAILURES_FOR_ALERT = 3
 MIN_INSIDERS_FOR_ALERT = 2
 
-_ATTEMPTS = schema(attempt_id=LONG, started_at=TIMESTAMP, status=INT, elapsed_ms=INT)
+_ATTEMPTS = schema(attempt_id=LONG, started_at=TIMESTAMP, status=INT, elapsed_ms=INT, day=DATE)
 _HOURS = schema(
     hour_start=TIMESTAMP,
     n_attempts=LONG,
@@ -33,12 +33,18 @@ _HOURS = schema(
     max_elapsed_ms=INT,
     alert=BOOLEAN,
 )
+_CLUSTER = ("ticker", "week")
 _PURCHASES = schema(hash_id=STRING, ticker=STRING, week=DATE, insider=STRING)
 _CLUSTERS = schema(
     ticker=STRING, week=DATE, insiders_before=LONG, insiders_after=LONG, n_new_trades=LONG
 )
 
 
+def tables(store: Store) -> list[Table]:
+    """All tables that these streams keep in a store."""
+    return [fetch_health(store), _counted(store), cluster_alerts(store), _noticed(store)]
+
+
 def fetch_health(store: Store) -> Table:
     """Attempts and failures per UTC hour, with an `alert` where most attempts failed."""
     return store.table("fetch_health", _HOURS, ["hour_start"])
@@ -48,14 +54,22 @@ def start_fetch_health(
     store: Store, log: DataFrame, interval_seconds: int | None = None
 ) -> StreamingQuery:
     """Keep `fetch_health` up to date from a stream of the fetch log."""
-    attempts, handler = log.select(_ATTEMPTS.names), partial(count_attempts, store)
+    attempts = log.select("attempt_id", "started_at", "status", "elapsed_ms")
+    handler = partial(count_attempts, store)
     return control.start(store, "health", attempts, handler, interval_seconds)
 
 
+def uncounted_attempts(store: Store, attempts: DataFrame) -> DataFrame:
+    """The attempts that no batch has counted. Copies are alike, so only their days are searched."""
+    dated = attempts.withColumn("day", utc_date("started_at"))
+    days = [day for (day,) in dated.select("day").distinct().collect()]
+    return _unseen(dated, _counted(store).read().where(F.col("day").isin(days)), "attempt_id")
+
+
 def count_attempts(store: Store, attempts: DataFrame, label: str) -> None:
     """Add the attempts of one batch that have not been counted yet to their hours."""
-    counted = store.table("counted_attempts", _ATTEMPTS, ["attempt_id"])
-    increments = _append_unseen(counted, attempts, label).select(
+    fresh = _counted(store).append(uncounted_attempts(store, attempts), label)
+    increments = fresh.select(
         period_start("started_at", SECONDS_PER_HOUR).alias("hour_start"),
         F.lit(1).alias("n_attempts"),
         has_failed("status").cast("int").alias("n_failed"),
@@ -76,7 +90,7 @@ def count_attempts(store: Store, attempts: DataFrame, label: str) -> None:
 
 def cluster_alerts(store: Store) -> Table:
     """The stocks and weeks whose group of buying insiders new purchases have made or enlarged."""
-    return store.table("cluster_alerts", _CLUSTERS, ["ticker", "week"])
+    return store.table("cluster_alerts", _CLUSTERS, _CLUSTER)
 
 
 def start_cluster_alerts(
@@ -92,20 +106,17 @@ def alert_on_purchases(store: Store, raw_rows: DataFrame, label: str) -> None:
     ledger = store.ledger.read()
     trades = records.valid(records.prepare_raw_trades(spread(raw_rows)))
     offered = materialize(_purchases(trades).distinct())
-    unstored = offered.join(narrow_to(ledger, offered, ["hash_id"]), "hash_id", "left_anti")
-    noticed = store.table("noticed_purchases", _PURCHASES, ["hash_id"])
-    fresh = _append_unseen(noticed, unstored, label)
+    unstored, noticed = _unseen(offered, ledger, "hash_id"), _noticed(store)
+    fresh = noticed.append(_unseen(materialize(unstored), noticed.read(), "hash_id"), label)
 
     # A noticed purchase stays new here even after another job has put it into the ledger.
-    new = noticed.read()
-    old = _purchases(ledger).join(new, "hash_id", "left_anti")
+    new = matching(noticed.read(), fresh, _CLUSTER)
+    old = matching(_purchases(ledger), fresh, _CLUSTER).join(new, ["hash_id", *_CLUSTER], "anti")
     both = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
-    insiders = (
-        narrow_to(both, fresh, ["ticker", "week"])
-        .groupBy("ticker", "week", "insider")
-        .agg(F.bool_and("is_new").alias("is_newcomer"), F.count_if("is_new").alias("n_new"))
+    insiders = both.groupBy(*_CLUSTER, "insider").agg(
+        F.bool_and("is_new").alias("is_newcomer"), F.count_if("is_new").alias("n_new")
     )
-    groups = insiders.groupBy("ticker", "week").agg(
+    groups = insiders.groupBy(*_CLUSTER).agg(
         F.count_if(~F.col("is_newcomer")).alias("insiders_before"),
         F.count("*").alias("insiders_after"),
         F.sum("n_new").alias("n_new_trades"),
@@ -120,7 +131,14 @@ def _purchases(trades: DataFrame) -> DataFrame:
     return bought.select("hash_id", "ticker", week_of("trade_date").alias("week"), insider())
 
 
-def _append_unseen(table: Table, rows: DataFrame, label: str) -> DataFrame:
-    key = list(table.key)
-    unseen = rows.dropDuplicates(key).join(narrow_to(table.read(), rows, key), key, "left_anti")
-    return table.append(unseen, label)
+def _unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    return rows.dropDuplicates([key]).join(narrow_to(seen, rows, [key]), key, "left_anti")
+
+
+def _counted(store: Store) -> Table:
+    key = ["attempt_id"]
+    return store.table("counted_attempts", _ATTEMPTS, key, sort_by=key, partition_by=["day"])
+
+
+def _noticed(store: Store) -> Table:
+    return store.table("noticed_purchases", _PURCHASES, ["hash_id"], sort_by=["hash_id"])

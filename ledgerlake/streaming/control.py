@@ -1,11 +1,13 @@
 """Starting and stopping the streams of a store."""
 
+import json
 import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake import files
 from ledgerlake.sources.store import Store
 
 _POLL_SECONDS = 0.2
@@ -21,18 +23,31 @@ def start(
     """Feed a stream to `handle_batch` every so many seconds, or with None until it has caught up.
 
     Progress is saved in the store under `name`, so starting again resumes. The handler also gets
-    a label for its writes, which is the same when a batch is handled a second time.
+    a label for its writes, which is the same when a batch is handled a second time. Batches are
+    numbered anew if the progress is ever lost, so the label also holds the id saved with it.
     """
+    progress = f"{store.root}/_progress/{name}"
+
+    def handle(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(files.read_text(store.spark, f"{progress}/metadata"))["id"]
+        handle_batch(batch, f"{name}-{stream_id}-{number}")
+
     writer = (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_progress/{name}")
-        .foreachBatch(lambda batch, number: handle_batch(batch, f"{name}-{number}"))
+        .option("checkpointLocation", progress)
+        .foreachBatch(handle)
     )
     if interval_seconds is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{interval_seconds} seconds").start()
 
 
+def await_first_batch(query: StreamingQuery) -> None:
+    """Wait until a stream that has input has finished a batch."""
+    while _last_batch(query) is None and not query.awaitTermination(_POLL_SECONDS):
+        pass
+
+
 def stop_cleanly(query: StreamingQuery) -> None:
     """Let the running batch finish, then stop. An abrupt stop is safe, but wastes that batch."""
     finished_before = _last_batch(query)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.defaults import SITE, Site
 from ledgerlake.jobs.loads import screen_updates
 from ledgerlake.jobs.page_writes import parse_landed_pages, store_trades
 from ledgerlake.operators import records
-from ledgerlake.operators.merge import narrow_to
 from ledgerlake.operators.pages import active_sources, listing
 from ledgerlake.runtime import materialize
 from ledgerlake.schemas import TRADE_FIELDS, UPDATE_ORDER
@@ -22,17 +22,23 @@ from ledgerlake.streaming import control
 
 
 def start_page_ingest(
-    store: Store, snapshots: DataFrame, registry: DataFrame, interval_seconds: int | None = None
+    store: Store,
+    snapshots: DataFrame,
+    registry: DataFrame,
+    interval_seconds: int | None = None,
+    site: Site = SITE,
 ) -> StreamingQuery:
     """Store the trades of every page of an active source as it lands, late pages included."""
-    handler = partial(ingest_pages, store, registry)
+    handler = partial(ingest_pages, store, registry, site=site)
     return control.start(store, "pages", snapshots, handler, interval_seconds)
 
 
-def ingest_pages(store: Store, registry: DataFrame, snapshots: DataFrame, label: str) -> None:
+def ingest_pages(
+    store: Store, registry: DataFrame, snapshots: DataFrame, label: str, site: Site = SITE
+) -> None:
     """Write the rejects and the unseen trades of one batch of snapshots."""
     wanted = listing(snapshots).join(active_sources(registry), "source_name", "left_semi")
-    rows = parse_landed_pages(snapshots, materialize(wanted))
+    rows = parse_landed_pages(snapshots, materialize(wanted), site)
     store_trades(store, rows, F.col("fetched_at"), label)
 
 
@@ -51,8 +57,7 @@ def apply_updates(store: Store, updates: DataFrame, label: str) -> None:
     brought into the ledger counts as first stored when the earliest of them was issued.
     """
     offered = records.valid(screen_updates(store, updates, label))
-    touched = offered.select("hash_id").distinct()
-    stored = narrow_to(store.ledger.read(), offered, ["hash_id"]).join(touched, "hash_id", "semi")
+    stored = store.trades_with(offered)
     as_new = offered.withColumns({"scraped_at": F.col("issued_at"), "added_by_update": F.lit(True)})
     versions = stored.unionByName(as_new, allowMissingColumns=True)
 
@@ -66,4 +71,4 @@ def apply_updates(store: Store, updates: DataFrame, label: str) -> None:
         F.min("snapshot_id").alias("snapshot_id"),
     )
     rows = merged.selectExpr("*", "newest.*", "newest.issued_at as updated_at").drop("newest")
-    store.ledger.patch(store.with_ids(rows, UPDATE_ORDER), label)
+    store.put_trades(rows, UPDATE_ORDER, label)

@@ -1,22 +1,26 @@
 """Continuous monitoring: periodic full refreshes, light checks between them, scrapes on news."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.defaults import CHECK_INTERVAL_SECONDS, FULL_REFRESH_INTERVAL_SECONDS
-from ledgerlake.jobs.page_writes import parse_landed_pages, store_trades, store_visits
-from ledgerlake.operators import changes, pages
-from ledgerlake.operators.merge import lookup
-from ledgerlake.operators.trade_pages import page_summaries
+from ledgerlake.defaults import CHECK_INTERVAL_SECONDS, FULL_REFRESH_INTERVAL_SECONDS, SITE, Site
+from ledgerlake.jobs.page_writes import parse_chosen_pages, store_trades, store_visits
+from ledgerlake.operators import changes, pages, trade_pages
+from ledgerlake.operators.merge import lookup, narrow_to
+from ledgerlake.operators.ordered import with_places
 from ledgerlake.runtime import materialize
-from ledgerlake.schemas import BOOLEAN, LONG, STRING, schema
+from ledgerlake.schemas import BOOLEAN, LONG, PAGE_ORDER, STRING, schema
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.table import Table
 from ledgerlake.streaming import control
 
+PAGES_PER_SLICE = 500_000
+"""A larger backlog is worked through, and committed, in slices of so many pages, oldest first."""
+
 _CYCLES = schema(
     snapshot_id=LONG, source_name=STRING, cycle=STRING, parsed=BOOLEAN, n_inserted=LONG
 )
@@ -24,7 +28,7 @@ _CYCLES = schema(
 
 def cycle_log(store: Store) -> Table:
     """What the monitor did with each page: a `full` or `check` cycle, and what came of it."""
-    return store.table("monitor_cycles", _CYCLES, ["snapshot_id"])
+    return store.table("monitor_cycles", _CYCLES, ["snapshot_id"], sort_by=["snapshot_id"])
 
 
 def start_monitor(
@@ -33,46 +37,79 @@ def start_monitor(
     registry: DataFrame,
     check_interval: int | None = CHECK_INTERVAL_SECONDS,
     full_refresh_interval: int = FULL_REFRESH_INTERVAL_SECONDS,
+    site: Site = SITE,
 ) -> StreamingQuery:
     """Monitor the active sources in a stream of snapshots, as `changes.decide_cycles` says.
 
     New pages are picked up every `check_interval` seconds; with None the monitor catches up and
     ends. As long as pages arrive in the order of their fetch, batch boundaries make no difference.
-    A changed registry takes effect when the monitor is started again.
+    A page that arrives after a newer one of its source is logged as a check and gives its unseen
+    trades, but leaves the state alone. A changed registry takes effect at the next start.
     """
-    handler = partial(monitor_batch, store, registry, full_refresh_interval)
+    handler = partial(monitor_batch, store, registry, full_refresh_interval, site=site)
     return control.start(
         store, "monitor", snapshots.where(pages.is_usable()), handler, check_interval
     )
 
 
 def monitor_batch(
-    store: Store, registry: DataFrame, full_refresh_interval: int, snapshots: DataFrame, label: str
+    store: Store,
+    registry: DataFrame,
+    full_refresh_interval: int,
+    snapshots: DataFrame,
+    label: str,
+    site: Site = SITE,
 ) -> None:
-    """Handle one batch of usable snapshots.
+    """Handle one batch of usable snapshots, going on after the last slice that was finished.
 
-    The state is written last. Until then a repeated batch starts from the same state, reaches the
-    same decisions and skips the writes that it has made; after that there is nothing left to do.
+    A slice writes the state last. Until then a repeated slice starts from the same state, reaches
+    the same decisions and skips the writes that it has made.
     """
-    if store.state.written(label) is not None:
-        return
-    watched = changes.with_state(pages.active_sources(registry), store.state.read())
-    landed = materialize(lookup(pages.listing(snapshots), watched, ["source_name"]))
+    listed = materialize(pages.listing(snapshots))
+    labels = [f"{label}.{number}" for number in range(math.ceil(listed.count() / PAGES_PER_SLICE))]
+    finished = [n for n, each in enumerate(labels) if store.state.written(each) is not None]
+    is_backlog = len(labels) > 1
+    placed = with_places(listed, PAGE_ORDER) if is_backlog else listed.withColumn("place", F.lit(0))
+    for number in range(max(finished, default=-1) + 1, len(labels)):
+        part = placed.where(F.floor(F.col("place") / PAGES_PER_SLICE) == number).drop("place")
+        watched = changes.with_state(pages.active_sources(registry), store.state.read())
+        landed = materialize(lookup(part, watched, ["source_name"]))
+        _handle_slice(store, snapshots, landed, full_refresh_interval, site, labels[number])
 
-    # A source that only shows its remembered page can't be scraped, whatever that page's top row.
-    changing = landed.where(changes.content_changed()).select("source_name").distinct()
-    rows = parse_landed_pages(snapshots, lookup(landed, changing, ["source_name"], "left_semi"))
-    seen = landed.join(page_summaries(rows).drop("trades"), "snapshot_id", "left")
-    cycles = materialize(changes.decide_cycles(seen, full_refresh_interval))
-
-    scraped_rows = rows.join(cycles.where("parsed"), "snapshot_id", "left_semi")
-    added = store_trades(store, scraped_rows, F.col("fetched_at"), label)
-    inserted = added.groupBy("snapshot_id").count()
-    logged = cycles.join(inserted, "snapshot_id", "left").withColumns(
+
+def _handle_slice(
+    store: Store,
+    snapshots: DataFrame,
+    landed: DataFrame,
+    full_refresh_interval: int,
+    site: Site,
+    label: str,
+) -> None:
+    in_order, late = landed.where(~changes.is_late()), landed.where(changes.is_late())
+    seen = _with_top_trades(snapshots, in_order, site)
+    visits = cycles = materialize(changes.decide_cycles(seen, full_refresh_interval))
+    if not late.isEmpty():
+        logged = narrow_to(cycle_log(store).read(), late, ["snapshot_id"])
+        unlogged = late.join(logged, "snapshot_id", "left_anti")
+        stragglers = unlogged.withColumn("parsed", changes.content_changed())
+        cycles = visits.unionByName(materialize(stragglers), allowMissingColumns=True)
+
+    rows = parse_chosen_pages(snapshots, cycles.where("parsed"), site)
+    inserted = store_trades(store, rows, F.col("fetched_at"), label).groupBy("snapshot_id").count()
+    outcomes = cycles.join(inserted, "snapshot_id", "left").withColumns(
         {
             "cycle": F.when(F.col("is_full_refresh"), "full").otherwise("check"),
             "n_inserted": F.zeroifnull("count"),
         }
     )
-    cycle_log(store).append(logged, label)
-    store_visits(store, cycles, F.col("fetched_at"), label)
+    cycle_log(store).append(outcomes, label)
+    store_visits(store, visits, F.col("fetched_at"), label)
+
+
+def _with_top_trades(snapshots: DataFrame, landed: DataFrame, site: Site) -> DataFrame:
+    # A source that only shows its remembered page can't be scraped, whatever that page's top row.
+    changing = landed.where(changes.content_changed()).select("source_name").distinct()
+    wanted = lookup(landed, changing, ["source_name"], "left_semi")
+    tops = pages.once_per_content(snapshots, partial(trade_pages.top_trades, site=site), wanted)
+    hashes = tops.select("snapshot_id", "newest_hash", "head_hash")
+    return landed.join(hashes, "snapshot_id", "left")

@@ -5,9 +5,8 @@ import os
 import pytest
 
 from ledgerlake.operators import merge
-from ledgerlake.runtime import build_session
+from ledgerlake.runtime import build_session, settings
 from tests import awkward_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -31,8 +30,19 @@ def like_a_cluster(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def plan_of(capsys):
+    def explain(result, mode="simple"):
+        result.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture(scope="session")
 def sample_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -72,6 +71,30 @@ def stored_trade(number, **others):
     return usual | others
 
 
+def raw_row(record_id, **others):
+    """A row of `raw_trade_rows` that types to the trade of `stored_trade`."""
+    usual = dict(
+        source="feed",
+        scraped_at=at(),
+        filing_date="2024-05-06",
+        trade_date="2024-05-02",
+        ticker="ABC",
+        company_name="Abc Inc",
+        insider_name="Doe Jo",
+        trade_type_raw="P - Purchase",
+        price="$2.50",
+        quantity="100",
+    )
+    return dict(record_id=record_id, **usual | others)
+
+
+def attempt(attempt_id, status=200, **others):
+    """A row of `fetch_log`, by default its own request, begun as many minutes in as its id."""
+    usual = dict(request_id=attempt_id, attempt_no=1, started_at=at(minutes=attempt_id))
+    usual |= dict(source_name="feed", url="http://screener.example/feed")
+    return dict(attempt_id=attempt_id, status=status, **usual | others)
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUTS[name]))
 
@@ -138,16 +161,3 @@ def assert_same_rows(actual, expected, tolerance=0.0):
 
 def _comparable(value):
     return value.astimezone(UTC).isoformat() if isinstance(value, datetime) else value
-
-
-@contextmanager
-def settings(spark, changes):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

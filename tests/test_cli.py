@@ -30,8 +30,14 @@ def test_from_a_missing_store_to_a_monitored_one(spark, tmp_path, run):
     assert run("health --store @store")[0] == 1
     assert not (tmp_path / "store").exists()
     run("init --store @store --seed @in")
-    assert run("check --input @in --store @store") == (0, "1 sources with updates")
-    assert run("full --input @in --store @store --sources feed") == (0, "2 new trades")
+    assert run("check --input @in --store @store") == (0, "first_seen: 1\n1 sources with updates")
+    assert run("full --input @in --store @store --sources feed fead") == (
+        0, "fead: unknown\nfeed: scraped\n2 new trades"
+    )
+    assert "2024-06-03" in run("query latest_trade_per_source --store @store")[1]
+    assert "2024-06-03" not in run("query latest_trade_per_source --input @in")[1]
+    run("query ledger_source_counts --store @store --input @in --output @counts")
+    assert spark.read.parquet(f"{tmp_path}/counts").first()["n_trades"] == 3
     run("monitor --input @in --store @store --catch-up")
     assert Store(spark, f"{tmp_path}/store").ledger.read().count() == 4
     assert run("health --store @store")[0] == 0
@@ -51,3 +57,27 @@ def test_correcting_compacting_and_moving_a_store(spark, tmp_path, run):
 
 def test_running_a_query_by_name(run):
     assert "http://screener" in run("query fetch_plan --input @in")[1]
+    assert "http://copy" in run("query fetch_plan --input @in --base-url http://copy.example")[1]
+    with pytest.raises(SystemExit, match="no site settings"):
+        run("query sources_due --input @in --base-url http://copy.example")
+
+
+def test_site_settings_change_what_the_jobs_find(spark, tmp_path, run):
+    linked = '<a href="/secform4?form4url=http://forms.example/1">ABC</a>'
+    after_an_advert = trade_page(1).replace("<tbody>", "<tbody><tr><td>ad</td></tr>")
+    write_folder(
+        tmp_path / "new",
+        source_registry=[dict(source_name="feed", url_path="/feed", enabled=True)],
+        page_snapshots=[
+            snapshot(1, after_an_advert.replace("Ticker", "Symbol").replace("ABC", linked))
+        ],
+    )
+    job, header = "--input @new --store @store", "--header Symbol=ticker"
+    assert run(f"check {job} {header} --head-rows 1")[1].startswith("no_rows: 1")
+    assert run(f"check {job} {header}")[1].startswith("changed: 1")
+    assert run(f"full {job}")[1].endswith("0 new trades")
+    assert run(f"replay {job} {header}")[1] == "1 new trades"
+    assert run(f"fill-links {job} {header}")[1] == "0 addresses filled"
+    assert run(f"fill-links {job} {header} --link-marker form4url=")[1] == "1 addresses filled"
+    stored = Store(spark, f"{tmp_path}/store").ledger.read().first()
+    assert stored["form_url"] == "http://forms.example/1"

@@ -58,9 +58,9 @@ def test_exact_medians(spark, like_a_cluster, skewed_rows):
 
 def test_narrowing_stops_broadcasting_beyond_its_bound(spark, monkeypatch):
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 3)
-    assert [
-        merge.narrow_to(spark.range(9), spark.range(n), ["id"]).count() for n in (3, 4)
-    ] == [3, 9]
+    three, five = spark.range(0, 9, 4), spark.range(0, 9, 2)
+    assert [merge.narrow_to(spark.range(9), it, ["id"]).count() for it in (three, five)] == [3, 9]
+    assert [merge.matching(spark.range(9), it, ["id"]).count() for it in (three, five)] == [3, 5]
 
 
 @pytest.mark.parametrize(
@@ -107,6 +107,21 @@ def test_any_table_can_be_read_with_a_callers_own_rules(spark):
     assert records(to_record=first_target) == ["/fig"]
 
 
+def test_a_table_may_be_written_with_other_tags(spark):
+    html = "<Grid id=g><line><label>Qty</label></line><line><cell>3<cellar>0</cell></line></Grid>"
+    tags = {"grid": "table", "line": "tr", "label": "th", "cell": "td"}
+    page = frame(spark, "page_snapshots", [snapshot(1, html)])
+    assert tables.table_records(page, {"id": "g"}, tags=tags).first().record == {"quantity": "3 0"}
+
+
+def test_nearly_every_broken_page_with_a_cell_gives_cells(spark, sample_folder):
+    broken = read_rows(sample_folder, "broken_pages")
+    with_cells = {page["page_id"] for page in broken if "</td>" in (page["html"] or "")}
+    cells = extraction.salvage_broken_pages(spark, sample_folder)
+    found = {row["page_id"] for row in rows_of(cells.select("page_id").distinct())}
+    assert len(found & with_cells) >= 0.99 * len(with_cells) > 0
+
+
 def test_salvage_reads_through_damage(spark):
     # Markup that is made up to be broken, and the tables that a person would see in it.
     damaged = {

@@ -1,24 +1,19 @@
 """Properties of plans and expressions that only matter, or only break, on large inputs."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake import runtime
-from ledgerlake.operators import merge, tables, trade_pages
+from ledgerlake.jobs import page_writes
+from ledgerlake.jobs.selection import select
+from ledgerlake.operators import merge, salvage, tables, trade_pages
+from ledgerlake.operators.pages import newest_ids
 from ledgerlake.plans import extraction, trading
 from ledgerlake.sources.inputs import read_table
-from tests.support import frame, settings, snapshot, trade_page, write_folder
-
-
-@pytest.fixture
-def plan_of(capsys):
-    def explain(result, mode="simple"):
-        result.explain(mode)
-        return capsys.readouterr().out
-
-    return explain
+from tests.support import frame, snapshot, trade_page, write_folder
 
 
 def test_parsing_needs_neither_a_shuffle_nor_python(spark, sample_folder, plan_of):
@@ -35,6 +30,53 @@ def test_filters_on_parsed_columns_do_not_parse_again(spark, sample_folder, plan
         assert plan_of(result.where(condition)).count("regexp") == plan_of(result).count("regexp")
 
 
+def test_current_pages_are_chosen_among_the_named_sources_without_html(
+    spark, sample_folder, plan_of
+):
+    names = spark.createDataFrame([("latest_filings",), ("latest_sales",)], "source_name string")
+    newest = newest_ids(read_table(spark, sample_folder, "page_snapshots"), names)
+    assert "In(source_name" in re.search("PushedFilters: (.*)", plan_of(newest, "formatted"))[1]
+    steps = [line for line in plan_of(newest).splitlines() if "html" in line]
+    assert steps and all(re.search("Filter|Scan", step) for step in steps)
+
+
+def test_unchanged_pages_lose_their_html_before_any_exchange(spark, sample_folder, plan_of):
+    selection = select(spark, sample_folder, None, unset_counts=False)
+    state = read_table(spark, sample_folder, "source_metadata")
+    above, below = plan_of(page_writes.changed_pages(selection, state)).split("CASE WHEN", 1)
+    assert "Exchange" in above and "Exchange" not in below.partition("FileScan")[0]
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, merge.MAX_BROADCAST_KEYS])
+def test_the_archive_is_hashed_once_and_its_html_never_sorted(
+    spark, sample_folder, plan_of, monkeypatch, max_broadcast_keys
+):
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    with runtime.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = trade_pages.archive_rows(read_table(spark, sample_folder, "page_snapshots"))
+        plan = plan_of(rows.select("snapshot_id", "content_hash", "ticker"))
+    assert "Sort" not in plan and "sha2" not in plan and plan.count("FileScan") == 1
+
+
+def test_a_few_wanted_keys_reach_the_scan(spark, sample_folder, plan_of):
+    wanted = spark.range(3).selectExpr("string(id) as hash_id")
+    ledger = read_table(spark, sample_folder, "insider_trades")
+    plan = plan_of(merge.narrow_to(ledger, wanted, ["hash_id"]), "formatted")
+    assert "In(hash_id, [0,1,2])" in re.search("PushedFilters: (.*)", plan)[1]
+
+
+def test_salvage_takes_time_in_proportion_to_the_nested_tables(spark):
+    def seconds(n_tables):
+        html = "<table><tr><td>a" * n_tables + "</table>" * n_tables
+        cells = salvage.salvage_cells(frame(spark, "page_snapshots", [snapshot(1, html)]))
+        started = time.perf_counter()
+        assert cells.select("table_idx").distinct().count() == n_tables
+        return time.perf_counter() - started
+
+    seconds(4_000)
+    assert seconds(32_000) < 16 * seconds(4_000)
+
+
 def test_screen_conditions_and_columns_reach_the_scan(spark, sample_folder, plan_of):
     plan = plan_of(trading.ledger_screen(spark, sample_folder), "formatted")
     pushed = re.search("PushedFilters: (.*)", plan)[1]
@@ -58,7 +100,7 @@ def test_a_lookup_splits_its_hot_key(spark, plan_of):
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
-    with settings(spark, sensitive):
+    with runtime.settings(spark, sensitive):
         joined = merge.lookup(rows, rows.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 60_000
         assert "skew=true" in plan_of(joined)

@@ -1,18 +1,23 @@
 """Writes are all or none, and the jobs that load a store keep their laws."""
 
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from ledgerlake.jobs import check, loads, scrape
+from ledgerlake.jobs.compaction import run_compaction
 from ledgerlake.plans import upkeep
+from ledgerlake.reports.health import store_health
 from ledgerlake.schemas import LEDGER_COLUMNS, LONG, STATE_COLUMNS, STRING, schema
 from ledgerlake.sources import dumps, html_files
+from ledgerlake.sources import table as table_module
 from ledgerlake.sources.inputs import read_raw_rows, read_table
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.table import Table
@@ -74,7 +79,7 @@ def test_unfinished_writes_are_invisible(spark, table):
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.replace(texts(spark, "if(id = 99, raise_error('disk full'), 'b')", 100))
     table.append(texts(spark, "'files without a marker'", 5, 6), label="torn")
-    next(Path(table.path).glob("*-torn/_SUCCESS")).unlink()
+    next(Path(table.path).glob("*/*-torn/_SUCCESS")).unlink()
     table.append(texts(spark, "'c'", 1, 2), label="torn")
     assert contents(table) == [(0, "a"), (1, "c")]
 
@@ -85,6 +90,37 @@ def test_a_labelled_write_happens_once(spark, table):
     assert contents(table) == [(0, "first")]
 
 
+def test_many_writes_fold_themselves_and_keep_rows_ids_and_labels(spark, table, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LIVE_WRITES", 3)
+    monkeypatch.setattr(table_module, "_WRITES_PER_SHELF", 5)
+    table = replace(table, sort_by=["id"], id_column="id")
+    table.replace(texts(spark, "sha(string(id))", 1_000, 3_000))
+    expected, (first_write,) = dict(contents(table)), table.live_folders()
+    for number in range(8):
+        table.append(texts(spark, "'new'", number, number + 1, 1, 1), f"adds-{number}")
+        table.patch(texts(spark, f"'{number}'", 0, 1, 1, 1), f"edits-{number}")
+        expected |= {number: "new"} | {0: str(number)}
+        assert len(table.live_folders()) <= 3
+    assert table.live_folders()[0] == first_write
+
+    table.compact()
+    assert table.append(texts(spark, "'again'", 7, 8), "adds-7").first()["text"] == "new"
+    assert contents(table) == sorted(expected.items())
+    assert not any(folder.endswith("adds-7") for folder in table.superseded())
+    monkeypatch.setattr(Table, "_scan", Mock(side_effect=AssertionError))
+    assert table.greatest_id() == 2_999
+
+
+def test_rejects_stay_single_through_a_compaction(spark, awkward_folder, store):
+    updates = read_table(spark, awkward_folder, "trade_updates")
+    loads.screen_updates(store, updates)
+    rejects = rows_of(store.rejects.read())
+    run_compaction(spark, store.root)
+    loads.screen_updates(store, updates)
+    assert rejects
+    assert_same_rows(rows_of(store.rejects.read()), rejects)
+
+
 def test_a_seed_folder_without_tables_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store.open(spark, str(tmp_path / "store"), seed_folder=str(tmp_path))
@@ -195,8 +231,10 @@ def test_a_repeated_export_replaces_the_earlier_one(spark, awkward_folder, tmp_p
     earlier = frame(spark, "insider_trades", [stored_trade(1, filing_date=date(1999, 1, 1))])
     dumps.export_by_month(earlier, str(tmp_path))
     dumps.export_by_month(read_table(spark, awkward_folder, "insider_trades"), str(tmp_path))
-    exported = dumps.read_export(spark, str(tmp_path)).select(*LEDGER_COLUMNS)
-    assert_same_rows(rows_of(exported), read_rows(awkward_folder, "insider_trades"))
+    expected = read_rows(awkward_folder, "insider_trades")
+    for exported in (dumps.read_export(spark, str(tmp_path)), spark.read.parquet(str(tmp_path))):
+        assert_same_rows(rows_of(exported.select(*LEDGER_COLUMNS)), expected)
+    assert pq.read_table(tmp_path).num_rows == len(expected)
 
 
 def test_import_quarantines_damaged_lines(spark, tmp_path, like_a_cluster):
@@ -240,3 +278,11 @@ def test_health_check_counts_faults_and_survives_unreadable_tables(spark, tmp_pa
     (tmp_path / "insider_trades.parquet").unlink()
     (tmp_path / "source_metadata.parquet").write_text("made up, and not Parquet")
     assert [row[1:] for row in health()] == [(False, 0, 0, 0, 0, False)] * 2
+
+
+def test_a_failing_cluster_is_not_taken_for_a_missing_table(spark, awkward_folder):
+    def read(name):
+        return read_table(spark, awkward_folder, name).where("raise_error('executor lost') is null")
+
+    with pytest.raises((PySparkException, Py4JJavaError), match="executor lost"):
+        store_health(spark, read)

@@ -1,12 +1,17 @@
 """The streams give one result however their input is batched, stopped and replayed."""
 
+from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerlake.defaults import Site
+from ledgerlake.operators import merge, trade_pages
 from ledgerlake.plans import streams
 from ledgerlake.schemas import STATE_COLUMNS, TRADE_FIELDS
+from ledgerlake.sources import table as table_module
 from ledgerlake.sources.inputs import read_table, stream_table
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.table import Table
@@ -16,12 +21,15 @@ from tests.brute_force.collector import Collector
 from tests.support import (
     assert_same_rows,
     at,
+    attempt,
     frame,
     land,
+    raw_row,
     read_rows,
     rows_of,
     run_sql,
     snapshot,
+    stored_trade,
     trade_page,
 )
 
@@ -69,18 +77,69 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
     return run
 
 
-def test_monitor_in_one_batch(spark, folder):
+def test_monitor_over_several_batches(spark, folder):
     assert_same_rows(
         rows_of(streams.continuous_monitor(spark, folder)), Collector(folder).monitor()
     )
 
 
-def test_monitor_restarted(spark, sample_folder):
+def test_monitor_restarted(spark, sample_folder, monkeypatch):
+    stop, stopped_after = control.stop_cleanly, []
+
+    def noted_stop(query):
+        stop(query)
+        stopped_after.append(query.lastProgress["batchId"])
+
+    monkeypatch.setattr(control, "stop_cleanly", noted_stop)
     collector = Collector(sample_folder)
     collector.monitor()
     n_trades = collector.n_stored() + collector.n_added()
     expected = [state | {"n_trades": n_trades[name]} for name, state in collector.state.items()]
     assert_same_rows(rows_of(streams.monitor_restart(spark, sample_folder)), expected)
+    assert stopped_after in ([0], [1])
+
+
+def test_a_backlog_is_committed_slice_by_slice(spark, awkward_folder, store, registry, monkeypatch):
+    collector = Collector(awkward_folder)
+    monkeypatch.setattr(monitor, "PAGES_PER_SLICE", len(collector.usable) // 2 + 1)
+    backlog = frame(spark, "page_snapshots", collector.usable[::-1])
+    for _ in range(2):
+        monitor.monitor_batch(store, registry, 14_400, backlog, "monitor-0")
+    assert len(monitor.cycle_log(store).live_folders()) == 2
+    assert_same_rows(rows_of(monitor.cycle_log(store).read()), collector.monitor())
+
+
+def test_a_late_page_gives_its_trades_but_never_moves_state_back(spark, store, registry):
+    def handle(number, page):
+        batch = frame(spark, "page_snapshots", [page])
+        monitor.monitor_batch(store, registry, 14_400, batch, f"monitor-{number}")
+        return rows_of(store.state.read().where("source_name = 'quiet'"))
+
+    state = handle(0, snapshot(600, trade_page(2), "quiet"))
+    assert handle(1, snapshot(10, trade_page(1), "quiet")) == state
+    handle(2, snapshot(610, trade_page(2), "quiet"))
+    log = monitor.cycle_log(store).read().drop("source_name")
+    assert sorted(map(tuple, log.collect())) == [
+        (10, "check", True, 1), (600, "full", True, 1), (610, "check", False, 0)
+    ]
+
+
+def test_a_check_reads_past_the_head_only_where_that_holds_no_trade(spark, monkeypatch):
+    page_rows, read_whole = trade_pages.page_rows, []
+
+    def noted_page_rows(chosen, max_rows=None, site=Site()):
+        if max_rows is None:
+            read_whole.extend(row["snapshot_id"] for row in rows_of(chosen))
+        return page_rows(chosen, max_rows, site)
+
+    monkeypatch.setattr(trade_pages, "page_rows", noted_page_rows)
+    plain = trade_page(1, 2, 3)
+    after_adverts = plain.replace("<tbody>", "<tbody>" + "<tr><td>ad</td></tr>" * 2)
+    landed = [snapshot(*each) for each in enumerate([plain, after_adverts, trade_page()])]
+    tops = trade_pages.top_trades(frame(spark, "page_snapshots", landed), Site(head_rows=2))
+    top = pages.read(plain).newest_hash
+    found = tops.orderBy("snapshot_id").select("head_hash", "newest_hash").collect()
+    assert (list(map(tuple, found)), read_whole) == ([(top, top), (None, top), (None, None)], [1])
 
 
 def test_monitor_dying_before_its_state_is_written(
@@ -148,6 +207,16 @@ def test_page_ingest_with_late_pages(awkward_folder, store, registry, run_with_a
     assert len({row["id"] for row in ledger}) == len(ledger)
 
 
+def test_a_stream_that_lost_its_progress_still_stores_new_trades(spark, tmp_path, store, registry):
+    n_before = store.ledger.read().count()
+    for number in (1, 2):
+        land(tmp_path, "page_snapshots", [snapshot(number, trade_page(number), "quiet")])
+        landed = stream_table(spark, str(tmp_path), "page_snapshots")
+        ledger_feeds.start_page_ingest(store, landed, registry).awaitTermination()
+        Path(store.root, "_progress").rename(tmp_path / f"progress-{number}")
+    assert store.ledger.read().count() == n_before + 2
+
+
 def test_late_corrections_never_undo_newer_ones(awkward_folder, store, run_with_a_crash):
     untouched = store.ledger.read()
     updates = read_rows(awkward_folder, "trade_updates")
@@ -181,3 +250,30 @@ def test_cluster_alerts_are_raised_once(awkward_folder, store, run_with_a_crash)
     start = partial(alerts.start_cluster_alerts, store)
     run_with_a_crash(start, "raw_trade_rows", rows, raised, after_writing=False)
     assert_same_rows(rows_of(raised.read()), run_sql(awkward_folder, "cluster_buy_alerts_stream"))
+
+
+def test_a_batch_of_attempts_costs_its_own_days_only(spark, store, plan_of, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_LIVE_WRITES", 2)
+    batches = [
+        frame(spark, "fetch_log", [attempt(day, started_at=at(days=day)) for day in (n, n + 1)])
+        for n in range(4)
+    ]
+    for number in (0, 1, 2, 2, 3):
+        alerts.count_attempts(store, batches[number], f"health-{number}")
+    assert all(len(table.live_folders()) <= 2 for table in alerts.tables(store))
+    assert [row["n_attempts"] for row in rows_of(alerts.fetch_health(store).read())] == [1] * 5
+    assert "PartitionFilters: [day" in plan_of(alerts.uncounted_attempts(store, batches[0]))
+
+
+@pytest.mark.parametrize("max_broadcast_keys", [0, merge.MAX_BROADCAST_KEYS])
+def test_only_the_weeks_of_a_batch_are_recounted(spark, tmp_path, monkeypatch, max_broadcast_keys):
+    def handle(number, *rows):
+        alerts.alert_on_purchases(store, frame(spark, "raw_trade_rows", rows), f"buys-{number}")
+
+    monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    store = Store.open(spark, str(tmp_path))
+    handle(0, raw_row(1))
+    store.ledger.append(frame(spark, "insider_trades", [stored_trade(1, insider_name="Roe Al")]))
+    handle(1, *[raw_row(n, insider_name=f"Buyer {n}", trade_date="2024-05-09") for n in (2, 3)])
+    raised = alerts.cluster_alerts(store).read().collect()
+    assert list(map(tuple, raised)) == [("ABC", date(2024, 5, 6), 0, 2, 2)]
