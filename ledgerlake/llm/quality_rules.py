@@ -3,7 +3,9 @@
 Everything is a column expression over one row, so the rules run in the JVM without a shuffle.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ _SYMBOLS = "#*$%&|<>"
 _WINDOW_WORDS = 5
 
 # What stands between the entries of a menu or a trail of links.
-_SEPARATORS = ("|", "»", "›", ">", "•", "·", "::")
+_SEPARATOR = r"[|»›>•·](?<!\S.)(?!\S)"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?:\s|$)|[。！？؟।]"""
 _MARK_RUN = r"[!?#*$%&<>=~^@]{2,}"
 # Phrases of consent banners, footers and filler.
@@ -116,7 +118,7 @@ def _judge_line(line: Column, limits: Limits) -> Column:
 
     def judge(words: Column) -> Column:
         n_words = F.size(words).cast("long")
-        n_separators = F.size(F.filter(words, lambda word: word.isin(*_SEPARATORS))).cast("long")
+        n_separators = F.regexp_count(line, F.lit(_SEPARATOR)).cast("long")
         n_mark_runs = F.regexp_count(line, F.lit(_MARK_RUN)).cast("long")
         is_notice = n_words <= limits.max_notice_words
         rules = (
@@ -131,17 +133,15 @@ def _judge_line(line: Column, limits: Limits) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once. Sorting brings those together."""
+    """How many words lie in a window that occurs more than once.
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *[F.get(words, start + step) for step in range(_WINDOW_WORDS)])
-
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(it: Column, rank: Column) -> Column:
-            before, after = (F.get(ordered, rank + step)["words"] for step in (-1, 1))
-            return (it["words"] == before) | (it["words"] == after)
+    Sorting brings equal windows together. That is done on their hashes, if any are equal, and then
+    on the words of the few windows that remain.
+    """
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def window(start: Column) -> Column:
+        spelled = F.concat_ws(" ", *[F.get(words, start + step) for step in range(_WINDOW_WORDS)])
+        return F.struct(spelled.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         own = F.transform(
@@ -149,16 +149,46 @@ def _n_repeat_words(words: Column) -> Column:
         )
         return F.aggregate(own, F.lit(0), lambda done, it: done + it)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.arrays_zip(windows.alias("words"), starts.alias("start")))
-        has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(has_repeats, let(let(ordered, repeated_starts), covered))
+    def count(hashes: Column) -> Column:
+        packed = F.transform(hashes, lambda it, start: F.shiftleft(it, 32).bitwiseOR(start))
+        alike = _having_twins(packed, lambda it: F.shiftright(it, 32))
+        starts = F.transform(alike, lambda it: it.bitwiseAND(0xFFFFFFFF).cast("int"))
+        equal = _having_twins(F.transform(starts, window), lambda it: it["words"])
+        has_repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_repeats, let(F.sort_array(equal["start"]), covered))
 
-    starts = F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS)
-    counted = F.when(F.size(words) > _WINDOW_WORDS, let(F.transform(starts, window), count))
+    counted = F.when(F.size(words) > _WINDOW_WORDS, let(_window_hashes(words), count))
     return F.coalesce(counted, F.lit(0)).cast("long")
 
 
+def _window_hashes(words: Column) -> Column:
+    """A hash for each window, made of the hashes of pairs of words that cover it."""
+    n_windows, n_pairs = F.size(words) - _WINDOW_WORDS + 1, F.size(words) - 1
+
+    def combine(hashes: Column, others: Column) -> Column:
+        return F.zip_with(hashes, others, lambda one, other: F.shiftleft(one, 1).bitwiseXOR(other))
+
+    def of_windows(pairs: Column) -> Column:
+        offsets = [*range(0, _WINDOW_WORDS - 2, 2), _WINDOW_WORDS - 2]
+        return reduce(combine, [F.slice(pairs, offset + 1, n_windows) for offset in offsets])
+
+    firsts, seconds = F.slice(words, 1, n_pairs), F.slice(words, 2, n_pairs)
+    return let(F.zip_with(firsts, seconds, lambda one, other: F.xxhash64(one, other)), of_windows)
+
+
+def _having_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key, by which they sort first, with another."""
+
+    def of_sorted(ordered: Column) -> Column:
+        def has_twin(value: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return key(value).isin(before, after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), of_sorted)
+
+
 def _replace_each(text: Column, characters: str, replacement: str) -> Column:
     """Like `translate`, but on the bytes, which is several times faster for a few characters."""
     for character in characters:
