@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.merge import lookup, narrow_to
 
 KEY_TYPE = "struct<id: long, digest: long>"
+# At 40 bytes a key, a broadcast of 20 MB before it is indexed.
+MAX_BROADCAST_DOCUMENTS = 500_000
 
 
 def document_key() -> Column:
@@ -44,6 +46,14 @@ def attach(rows: DataFrame, results: DataFrame, key: Column | None = None) -> Da
     return lookup(keyed, results.withColumnRenamed("key", name), [name], "left").drop(name)
 
 
+def by_key(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join with some distinct `key`s, which moves no text if they are few."""
+    name = spare_name(docs)
+    strategy = "broadcast" if listed.count() <= MAX_BROADCAST_DOCUMENTS else "shuffle_hash"
+    keys = listed.select(F.col("key").alias(name)).hint(strategy)
+    return docs.join(keys, document_key() == F.col(name), how)
+
+
 def texts_of(docs: DataFrame, wanted: DataFrame, by: str) -> DataFrame:
     """`key` and `text`, each once, of at least the documents with a wanted `key` or `doc_id`."""
     keyed = docs.select(document_key().alias("key"), F.col("doc_id").cast("long"), "text")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import shingles
 from ledgerlake.llm.batches import flatten, text_function, utf8
-from ledgerlake.llm.documents import attach, document_key, texts_of, with_fields
+from ledgerlake.llm.documents import attach, by_key, document_key, spare_name, texts_of, with_fields
 from ledgerlake.operators.graphs import connected_groups
 from ledgerlake.operators.merge import lookup
 from ledgerlake.runtime import materialize_sized
@@ -78,9 +78,25 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """Add `component_id`, the least `doc_id` that links lead to, and `kept` where that is its own.
 
     Also adds `n_shingles`, the size of the set. A text that is null or has no word is linked with
-    nothing. Repeated rows get the same result. A row without an id still links others, but is not
-    kept.
+    nothing. Repeated rows get the same result. A row without an id is kept only if no row of its
+    group has one.
     """
+    return attach(docs, _verdicts(docs, similarity).drop("n_rows"))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that `group_near_duplicates` keeps, as they are, and of repeated rows only one."""
+    unusual = materialize_sized(_verdicts(docs, similarity).where("not kept or n_rows > 1"))
+    single, repeated = by_key(docs, unusual, "left_anti"), unusual.where("kept")
+    if repeated.isEmpty():
+        return single
+    name = spare_name(docs)
+    copies = by_key(docs, repeated, "left_semi").withColumn(name, document_key())
+    return single.union(copies.dropDuplicates([name]).drop(name))
+
+
+def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The results for each document `key`, and the `n_rows` that have it."""
     keyed = docs.select(document_key().alias("key"), "text")
     sketch = text_function(partial(shingles.sketch, similarity.shingle_words), shingles.SKETCH)
     sketches = materialize_sized(with_fields(keyed, sketch("text")).drop("text"))
@@ -103,14 +119,14 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     components = lookup(grouped, least_ids, ["group"]).select("fingerprint", "component_id")
 
     component_id = F.coalesce("component_id", "key.id")
-    distinct = sketches.drop("signature").distinct()
-    results = lookup(distinct, components, ["fingerprint"], "left").select(
+    distinct = sketches.groupBy("key", "n_shingles", "fingerprint").count()
+    return lookup(distinct, components, ["fingerprint"], "left").select(
         "key",
         "n_shingles",
         component_id.alias("component_id"),
-        F.coalesce(component_id == F.col("key.id"), F.lit(False)).alias("kept"),
+        component_id.eqNullSafe(F.col("key.id")).alias("kept"),
+        F.col("count").alias("n_rows"),
     )
-    return attach(docs, results)
 
 
 @dataclass(frozen=True)

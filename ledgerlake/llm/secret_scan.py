@@ -6,6 +6,7 @@ and owners. Only hashes and offsets leave the task that read the text. Everythin
 """
 
 import operator
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -109,10 +110,15 @@ def with_secrets(docs: DataFrame, credentials: DataFrame, name: str = "secrets")
 
 
 def redact_secrets(docs: DataFrame, credentials: DataFrame, marker: str = "[SECRET]") -> DataFrame:
-    """The same rows and columns, with `marker` in `text` in place of what `with_secrets` lists."""
-    name = spare_name(docs)
-    redacted = replace_spans(F.col("text"), F.col(name), marker)
-    return with_secrets(docs, credentials, name).withColumn("text", redacted).drop(name)
+    """The same rows and columns, with `marker` in `text` in place of what `with_secrets` lists.
+
+    Only the texts that match some pattern go through the join; the others stay where they lie.
+    """
+    name, text = spare_name(docs), F.col("text")
+    matches = reduce(operator.or_, [text.rlike(kind.pattern) for kind in BASE_KINDS + LOOSE_KINDS])
+    suspects = with_secrets(docs.where(matches), credentials, name)
+    redacted = suspects.withColumn("text", replace_spans(text, F.col(name), marker)).drop(name)
+    return docs.where(~matches.eqNullSafe(True)).union(redacted)
 
 
 def _matches(text: Column, kind: Kind) -> Column:
