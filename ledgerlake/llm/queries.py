@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake import files
 from ledgerlake.llm.bpe import Tokenizer, decode_tokens, encode_texts
 from ledgerlake.llm.decontamination import find_leaks, flag_contaminated
 from ledgerlake.llm.language import identify_languages, train_languages
@@ -25,12 +26,21 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.7
 
+_SMALL_BYTES = 128 << 20
 
-def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
+
+def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables, with the columns that it has."""
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's documents. One small file, which one task would read, is dealt to all cores."""
+    docs, path = read_corpus_table(spark, folder, "documents"), table_path(folder, "documents")
+    is_small = len(docs.inputFiles()) == 1 and files.size(spark, path) < _SMALL_BYTES
+    return docs.repartition(spark.sparkContext.defaultParallelism) if is_small else docs
+
+
 def tokenizer_file(name: str) -> str:
     """A file in the folder that the environment variable `TOKENIZER_DIR` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -38,7 +48,7 @@ def tokenizer_file(name: str) -> str:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, learned from the four fifths that are not `held_out`."""
-    docs = read_corpus_table(spark, folder).withColumn("held_out", _fold(5) == 0)
+    docs = read_documents(spark, folder).withColumn("held_out", _fold(5) == 0)
     model = train_languages(docs.where("not held_out"))
     predicted = identify_languages(docs, model)
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "code_bits")
@@ -60,7 +70,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         entries = F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
         return F.array_join(entries, ",")
 
-    docs = read_corpus_table(spark, folder)
+    docs = read_documents(spark, folder)
     base = [kind.name for kind in BASE_KINDS]
     return with_secrets(docs, find_credentials(docs, repository="doc_id", owner="source")).select(
         "doc_id",
@@ -73,7 +83,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Each document's log10 probability, learned from the nine tenths that are not `held_out`."""
-    docs = read_corpus_table(spark, folder).withColumn("held_out", _fold(10) == 0)
+    docs = read_documents(spark, folder).withColumn("held_out", _fold(10) == 0)
     vocabulary = load_vocabulary(path or tokenizer_file(PIECE_VOCABULARY))
     return score_likelihood(docs, vocabulary, is_training=~F.col("held_out")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
@@ -82,7 +92,7 @@ def document_likelihoods(spark: SparkSession, folder: str, path: str | None = No
 
 def document_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's figures and verdict under the line-first quality rules."""
-    docs = read_corpus_table(spark, folder).select("doc_id", "text")
+    docs = read_documents(spark, folder).select("doc_id", "text")
     cleaned = clean_documents(docs).drop("text", "clean_text")
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     leading = ["doc_id", *base, "kept"]
@@ -92,7 +102,7 @@ def document_cleaning(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = Tokenizer(path or tokenizer_file(WORD_TOKENIZER))
-    encoded = encode_texts(read_corpus_table(spark, folder), tokenizer)
+    encoded = encode_texts(read_documents(spark, folder), tokenizer)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decode_tokens(encoded, tokenizer).select(
         "doc_id",
@@ -104,7 +114,7 @@ def document_tokens(spark: SparkSession, folder: str, path: str | None = None) -
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's passages that an earlier one has, and its text without them."""
-    docs = read_corpus_table(spark, folder)
+    docs = read_documents(spark, folder)
     return remove_passages(docs, find_passages(docs)).select(
         "doc_id",
         "shares_passage",
@@ -119,7 +129,7 @@ def document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality score, learned from the labels of those that are not `held_out`."""
     held_out = _fold(4) == 2
-    docs = read_corpus_table(spark, folder)
+    docs = read_documents(spark, folder)
     labels = read_corpus_table(spark, folder, "labels").withColumn("label", F.col("quality"))
     model = train_quality_model(docs, labels.where(~held_out), metadata=["n_chars"])
     return score_quality(docs, model).select(
@@ -132,13 +142,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, by its pairs of neighbouring words."""
-    grouped = group_near_duplicates(read_corpus_table(spark, folder), Similarity(shingle_words=2))
+    grouped = group_near_duplicates(read_documents(spark, folder), Similarity(shingle_words=2))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document quotes or paraphrases items of the benchmark, and which."""
-    docs = read_corpus_table(spark, folder)
+    docs = read_documents(spark, folder)
     leaks = find_leaks(docs, read_corpus_table(spark, folder, "benchmark"))
     flagged = flag_contaminated(docs, leaks)
     return flagged.select("doc_id", "contaminated", "overlap", "leaked_items")

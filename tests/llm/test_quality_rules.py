@@ -59,7 +59,7 @@ def test_the_sample_corpus(spark, sample_folder, sample_texts, sample_labels, pl
     judged = [doc_id for doc_id in sample_labels if not found[doc_id]["base_failed"]]
     assert sum(found[it]["kept"] == sample_labels[it] for it in judged) >= 0.98 * len(judged)
 
-    cleaned = clean_documents(queries.read_corpus_table(spark, sample_folder))
+    cleaned = clean_documents(queries.read_corpus_table(spark, sample_folder, "documents"))
     plan = plan_of(cleaned.where("kept"))
     assert not re.search("Exchange|Python", plan)
     assert plan.count("split") == plan_of(cleaned).count("split")
