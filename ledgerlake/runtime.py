@@ -46,14 +46,17 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder for its life.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ledgerlake-"))
+        if folder is None:
+            folder = tempfile.mkdtemp(prefix="ledgerlake-")
+            files.remove_at_exit(spark, f"file://{folder}")
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

@@ -165,6 +165,8 @@ class Table:
     def _names(self) -> Iterator[str]:
         """The folders of all writes, finished or not, from the newest back."""
         for shelf in reversed(files.glob(self.spark, f"{self.path}/[0-9]*")):
+            if not shelf.rpartition("/")[2].isdigit():
+                raise ValueError(f"{shelf} is no shelf of writes, so this is not such a table.")
             for folder in reversed(files.glob(self.spark, f"{shelf}/[0-9]*-*")):
                 yield "/".join(folder.split("/")[-2:])
 
