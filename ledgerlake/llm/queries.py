@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake import files
 from ledgerlake.llm.bpe import Tokenizer, decode_tokens, encode_texts
-from ledgerlake.llm.decontamination import find_leaks, flag_contaminated
+from ledgerlake.llm.decontamination import flag_contaminated
 from ledgerlake.llm.language import identify_languages, train_languages
 from ledgerlake.llm.lattice import load_vocabulary
 from ledgerlake.llm.likelihood import score_likelihood
@@ -149,9 +149,12 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document quotes or paraphrases items of the benchmark, and which."""
     docs = read_documents(spark, folder)
-    leaks = find_leaks(docs, read_corpus_table(spark, folder, "benchmark"))
-    flagged = flag_contaminated(docs, leaks)
-    return flagged.select("doc_id", "contaminated", "overlap", "leaked_items")
+    return flag_contaminated(docs, read_corpus_table(spark, folder, "benchmark")).select(
+        "doc_id",
+        "contaminated",
+        F.coalesce(F.array_max("leaks.overlap"), F.lit(0.0)).alias("overlap"),
+        F.col("leaks.item_id").alias("leaked_items"),
+    )
 
 
 def _fold(n_folds: int) -> Column:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import latent, queries
-from ledgerlake.llm.decontamination import LeakSearch, find_leaks, flag_contaminated
+from ledgerlake.llm.decontamination import LeakSearch, flag_contaminated
 from tests.llm import brute_force
 from tests.llm.support import by_id, column, documents, edited, made_up_words, prose
 from tests.support import read_rows
@@ -20,7 +20,8 @@ def leaked_items(spark, planted, items, search=LeakSearch()):
     rows = [(number, *item) for number, item in enumerate(items)]
     docs = documents(spark, texts).repartition(3)
     benchmark = spark.createDataFrame(rows * 2, "item_id long, text string, answer string")
-    return column(flag_contaminated(docs, find_leaks(docs, benchmark, search)), "leaked_items")
+    found = column(flag_contaminated(docs, benchmark, search), "leaks")
+    return [[leak["item_id"] for leak in leaks] for leaks in found]
 
 
 def test_the_latent_space_is_that_of_a_dense_svd(spark):
