@@ -61,6 +61,12 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     assert leaked_items(spark, planted, items) == [[0], [], [], [0]]
 
 
+def test_a_long_quotation_from_a_long_item_is_a_leak(spark):
+    item = made_up_words(300, "long item")
+    planted = [item[100:116], item[100:112], item[::-1]]
+    assert leaked_items(spark, planted, [(" ".join(item), None)]) == [[0], [], []]
+
+
 @pytest.mark.parametrize("items", [[], [("", None)]])
 def test_an_empty_benchmark_flags_nothing(spark, items):
     assert leaked_items(spark, [["word"]], items) == [[]]

@@ -1,13 +1,19 @@
 """Each stage of the pipeline acts on what it finds, and leaves clean documents alone."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from ledgerlake.llm import documents
+from ledgerlake.llm.queries import read_corpus_table
 from tests.llm.support import by_id, documents_table, prose
 
 
-def test_planted_cases_are_caught_in_turn(spark, tmp_path, tokenizer):
+def test_planted_cases_are_caught_in_turn(spark, tmp_path, tokenizer, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_DOCUMENTS", 0)
     clean, item = [prose(300, seed) for seed in range(5)], prose(40, "item")
     texts = [
         clean[0],
@@ -30,3 +36,19 @@ def test_planted_cases_are_caught_in_turn(spark, tmp_path, tokenizer):
         (ids,) = tokenizer.encode(pa.array([kept[doc_id]])).to_pylist()
         assert (row["token_ids"], row["n_tokens"]) == (ids, len(ids))
         assert (row["n_chars"], row["source"]) == (len(kept[doc_id]), f"site{doc_id}")
+
+
+@pytest.mark.parametrize(
+    "name, unwanted",
+    [
+        ("quality_rules", "Exchange|Python"),
+        ("near_dedup", "Exchange hash"),
+        ("decontamination", "Exchange"),
+        ("secret_scan", "Python"),
+        ("bpe_encoding", "Exchange"),
+    ],
+)
+def test_a_stage_has_a_lean_plan(spark, sample_folder, plan_of, name, unwanted):
+    docs = read_corpus_table(spark, sample_folder, "documents")
+    plan = plan_of(dict(corpus_pipeline.STAGES)[name](spark, docs, sample_folder))
+    assert not re.search(unwanted, plan) and plan.count("ArrowEvalPython") <= 1
