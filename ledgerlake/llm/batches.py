@@ -56,7 +56,7 @@ def sum_over_tasks(
 ) -> np.ndarray:
     """The sum of the arrays that `compute` gives for each partition.
 
-    The sum is an aggregate by place, so the driver gets one array however many tasks there are.
+    The sum is an aggregate by place, so one array is collected however many tasks there are.
     """
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,7 +30,7 @@ from ledgerlake.llm.documents import attach, document_key, with_fields
 from ledgerlake.llm.lattice import Vocabulary
 from ledgerlake.runtime import materialize_sized
 
-_SUMS = {"n_known": "long", "base_score": "double", "score": "double"}
+_SUMS = {"n_known": "long", "base_score": "double", "score": "double", "prior_score": "double"}
 _TEXT_SLICE_BYTES = 4 << 20
 _LATTICE_SLICE_BYTES = 1 << 16
 _MAX_PENDING_COUNTS = 500_000
@@ -47,8 +47,9 @@ def score_likelihood(
 ) -> DataFrame:
     """Add `score`, the log10 probability of the whole text, and the baseline's `base_score`.
 
-    Also adds the text's `n_tokens`, the `n_known` of them that occur in training, and the number of
-    `train_tokens`. A null or empty text is its end token alone. Every copy of a row is counted.
+    `prior_score` is the score under the vocabulary's scores as they came. Also adds the text's
+    `n_tokens`, the `n_known` of them that occur in training, and the number of `train_tokens`.
+    A null or empty text is its end token alone. Every copy of a row is counted.
 
     Args:
         is_training: Marks the rows to learn from; null counts as false.
@@ -71,17 +72,22 @@ def score_likelihood(
         log_probs = _fit_once(trained, vocabulary, log_probs)
 
     def marginal(tokens: pa.Array) -> pa.Array:
-        return pa.array(vocabulary.lattice(tokens).log_likelihoods(log_probs) / np.log(10))
+        lattice = vocabulary.lattice(tokens)
+        return structs(
+            score=lattice.log_likelihoods(log_probs) / np.log(10),
+            prior_score=lattice.log_likelihoods(vocabulary.log_probs) / np.log(10),
+        )
 
     smoothed = (F.col("n_train") + smoothing) / (n_train + smoothing * (n_distinct + 1))
-    values = counts.select(
+    baseline = counts.select(
         "token",
         "n",
         (F.col("n_train") > 0).cast("long").alias("n_known"),
         F.log10(smoothed).alias("base_score"),
-        text_function(marginal, "double", _LATTICE_SLICE_BYTES)("token").alias("score"),
     )
-    sums = _sum_by_document(docs, materialize_sized(values), n_common)
+    scores = text_function(marginal, "score double, prior_score double", _LATTICE_SLICE_BYTES)
+    values = materialize_sized(with_fields(baseline, scores("token")))
+    sums = _sum_by_document(docs, values, n_common)
     return attach(docs, sums).withColumn("train_tokens", F.lit(n_train).cast("long"))
 
 

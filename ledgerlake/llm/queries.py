@@ -85,9 +85,9 @@ def document_likelihoods(spark: SparkSession, folder: str, path: str | None = No
     """Each document's log10 probability, learned from the nine tenths that are not `held_out`."""
     docs = read_documents(spark, folder).withColumn("held_out", _fold(10) == 0)
     vocabulary = load_vocabulary(path or tokenizer_file(PIECE_VOCABULARY))
-    return score_likelihood(docs, vocabulary, is_training=~F.col("held_out")).select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
-    )
+    scored = score_likelihood(docs, vocabulary, is_training=~F.col("held_out"))
+    counts = "n_tokens", "n_known", "train_tokens"
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "prior_score")
 
 
 def document_cleaning(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import queries
 from ledgerlake.llm.likelihood import score_likelihood
 from tests.llm import brute_force
-from tests.llm.support import by_id, column, documents, prose
+from tests.llm.support import by_id, documents, prose
 
 WORDS = ["the", "unlikely", "größe,", "語😀\0", ""]
 
@@ -50,23 +50,23 @@ def test_a_very_long_word_does_not_underflow(vocabulary):
 def test_documents_sum_their_tokens_however_many_are_common(spark, vocabulary, n_common):
     texts = ["The the\tTHE É", " unseen the ", "é é", "", None, "the end"]
     docs, is_training = documents(spark, texts), F.when(F.col("doc_id") != 1, True)
-    scored = score_likelihood(docs, vocabulary, is_training, 0, n_common=n_common)
+    scored = score_likelihood(docs, vocabulary, is_training, n_common=n_common)
     figures, found = brute_force.word_model(texts[:1] + texts[2:]), by_id(scored)
     for doc_id, text in enumerate(texts):
         tokens = [*brute_force.lower_words(text), ""]
         score = sum(math.log10(sum(paths(token, vocabulary).values())) for token in tokens)
-        expected = figures(text) | {"score": score}
+        expected = figures(text) | {"prior_score": score}
         assert {name: found[doc_id][name] for name in expected} == pytest.approx(expected)
 
 
 def test_only_training_rows_are_learned_from(spark, vocabulary):
-    def first_score(others, passes=1):
+    def first(others, passes=1):
         docs = documents(spark, [prose(200, 1), prose(5_000, 2), *others])
-        return column(score_likelihood(docs, vocabulary, F.expr("doc_id = 1"), passes), "score")[0]
+        return by_id(score_likelihood(docs, vocabulary, F.expr("doc_id = 1"), passes))[0]
 
-    fitted = first_score([])
-    assert fitted > first_score([], passes=0)
-    assert fitted == pytest.approx(first_score([prose(200, 1)] * 5))
+    fitted = first([])
+    assert fitted["score"] > fitted["prior_score"] == pytest.approx(first([], passes=0)["score"])
+    assert fitted["score"] == pytest.approx(first([prose(200, 1)] * 5)["score"])
 
 
 def test_the_sample_corpus(spark, sample_folder, sample_texts, sample_labels):
