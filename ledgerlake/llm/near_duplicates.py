@@ -148,7 +148,8 @@ class _Forest:
         labelled = members.join(cores, "vertex", "left").select(
             "node", "vertex", F.coalesce("core", "vertex").alias("core")
         )
-        return cores.union(self._confirm(self._likely_cells(self._leaves(labelled))))
+        tiles = self._tiles(self._pool_large_cores(self._leaves(labelled)))
+        return cores.union(self._confirm(self._likely_cells(tiles)))
 
     def _branch(self, members: DataFrame) -> DataFrame:
         """Move each vertex from its `node` to one child for each branch."""
@@ -202,7 +203,27 @@ class _Forest:
             if large.isEmpty():
                 break
             members = self._branch(self._with("signature", large))
-        return self._tiles(reduce(DataFrame.unionByName, leaves))
+        return reduce(DataFrame.unionByName, leaves)
+
+    def _pool_large_cores(self, leaves: DataFrame) -> DataFrame:
+        """Take each large core out of its leaves, into one leaf with all that it meets in them.
+
+        Every tree would else compare it with much the same others. Those stay in their leaves as
+        well, so the pooled leaf needs no comparisons among them.
+        """
+        size, is_main = F.lit(self.similarity.leaf_size), F.expr("core = main_core")
+        is_large = F.col("n_main") > size
+        met = leaves.where(is_large).select("main_core", "vertex", "core").distinct()
+        sizes = met.groupBy("main_core").agg(
+            F.count_if(is_main).alias("n_main"), F.count_if(~is_main).alias("n_others")
+        )
+        pooled = lookup(met, sizes, ["main_core"]).withColumns(
+            {"node": F.xxhash64("main_core"), "is_pooled": F.lit(True)}
+        )
+        rest = leaves.where(~(is_large & is_main)).withColumns(
+            {"n_main": F.least("n_main", size), "is_pooled": F.lit(False)}
+        )
+        return rest.unionByName(pooled)
 
     def _tiles(self, leaves: DataFrame) -> DataFrame:
         """Cut leaves into blocks, and make a `tile` of any two that aren't both of the main core.
@@ -213,8 +234,9 @@ class _Forest:
         is_main, scatter = F.col("core") == F.col("main_core"), F.xxhash64("vertex")
         among_main, among_others = F.pmod(scatter, n_main), F.pmod(scatter, n_others)
         own = F.when(is_main, n_others + among_main).otherwise(among_others)
-        n_partners = F.when(is_main, n_others).otherwise(n_others + n_main)
-        paired = leaves.withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        first = F.when(F.col("is_pooled") & ~is_main, n_others).otherwise(0)
+        end = F.when(is_main, n_others).otherwise(n_others + n_main)
+        paired = leaves.withColumn("other", F.explode(F.sequence(first, end - 1)))
         tile = F.xxhash64("node", F.least(own, "other"), F.greatest(own, "other"))
         return paired.where(own != F.col("other")).select(tile.alias("tile"), "vertex", "core")
 
@@ -254,7 +276,7 @@ class _Forest:
         keyed = materialize_sized(self._with("key", cells))
         filled = keyed.join(texts_of(self.docs, keyed, "key"), "key").drop("key")
         links = filled.groupBy("cell").applyInArrow(connect, "vertex long, core long")
-        return materialize_sized(links)
+        return materialize_sized(links.distinct())
 
     def _with(self, column: str, rows: DataFrame) -> DataFrame:
         return rows.join(self.vertices.select("vertex", column), "vertex")
