@@ -52,10 +52,17 @@ class _FenwickTree:
 
 
 def find_anchors(kmers: np.ndarray, source_kmers: np.ndarray, k: int) -> list[Match]:
-    """Runs of shared k-mers in order of their start, each at its first place in the source."""
+    """Runs of shared k-mers in order of their start, each at its first place in the source.
+
+    Where one word is said over and over, only the first of the equal k-mers is an anchor.
+    """
+    if not len(source_kmers):
+        return []
     distinct, firsts = np.unique(source_kmers, return_index=True)
-    found = np.searchsorted(distinct, kmers)
-    places = np.flatnonzero(found < np.searchsorted(distinct, kmers, side="right"))
+    found = np.searchsorted(distinct[:-1], kmers)
+    is_anchor = distinct[found] == kmers
+    is_anchor[1:] &= kmers[1:] != kmers[:-1]
+    places = np.flatnonzero(is_anchor)
     sources = firsts[found[places]]
     opens = np.flatnonzero((np.diff(places, prepend=-2) != 1) | (np.diff(sources, prepend=-2) != 1))
     lengths = np.diff(opens, append=len(places)) + k - 1
