@@ -192,14 +192,18 @@ def _seeds(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
     """The k-mers that have the least hash of some window."""
     for batch in sliced(batches):
         texts = _Texts(batch["text"], search.seed_words)
-        kmers = texts.kmers | np.uint64(1)
+        kmers, remaining = texts.kmers | np.uint64(1), texts.words.remaining()
         least = kmers.copy()
         for shift in range(1, search.window):
             np.minimum(least[:-shift], kmers[shift:], out=least[:-shift])
-        least[texts.words.remaining() < search.sure_words] = 0
+        least[remaining < search.sure_words] = 0
         is_seed = kmers == least
         for shift in range(1, search.window):
             is_seed[shift:] |= kmers[shift:] == least[:-shift]
+        # Within a run of equal seeds, one in each window is enough.
+        is_twin = is_seed[1:] & is_seed[:-1] & (kmers[1:] == kmers[:-1])
+        inner = np.flatnonzero(is_twin[1:] & is_twin[:-1]) + 1
+        is_seed[inner] = remaining[inner] % search.window == 0
 
         rows, places = texts.locate(is_seed)
         seeds, ids = kmers[is_seed].view(np.int64), batch["doc_id"].take(rows)
