@@ -131,7 +131,8 @@ def _unaligned_runs(
     )
     suspects = texts.join(repeats, F.expr("doc_id = key.id")).join(covered, "key", "left")
     sought = materialize_sized(suspects.mapInArrow(partial(_open_runs, search), _RUNS))
-    held = narrow_to(texts.mapInArrow(partial(_all_runs, search), _RUNS), sought, ["run"])
+    every_run = texts.mapInArrow(partial(_all_runs, search), _RUNS)
+    held = narrow_to(every_run, sought.select("run").distinct(), ["run"])
     firsts = held.groupBy("run").agg(F.min(F.struct("key", "start", "end")).alias("source"))
     found = lookup(sought, firsts, ["run"]).where("source.key.id < key.id")
 
