@@ -2,7 +2,8 @@
 
 Documents are joined on winnowed k-mers of words, the seeds. Each seed pairs its holders with the
 first of them only, so a passage in n documents makes n - 1 pairs. The k-mers of each pair are then
-chained and aligned (see `chaining`). Words are compared with A to Z in lower case.
+chained and aligned (see `chaining`). Long texts are paired section by section, so a book is not
+sent whole to everything that quotes it. Words are compared with A to Z in lower case.
 
 The first holder of a seed may have only a scrap of the passage. Whatever is full of repeated seeds
 but stays unaligned is therefore looked up once more as a whole, so no exact repeat is missed.
@@ -18,7 +19,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.batches import SLICE_BYTES, byte_lengths, flatten, owners, sliced, slices, utf8
+from ledgerlake.llm.batches import (
+    SLICE_BYTES,
+    bounds_of,
+    byte_lengths,
+    flatten,
+    owners,
+    places_within,
+    sliced,
+    slices,
+    utf8,
+)
 from ledgerlake.llm.chaining import align_chains, find_anchors
 from ledgerlake.llm.documents import KEY_TYPE, attach, texts_of
 from ledgerlake.llm.spans import replace_spans
@@ -28,6 +39,7 @@ from ledgerlake.runtime import materialize_sized
 
 _MEASURES = ("start", "end", "source_start", "source_end", "first_word", "n_words", "n_matched")
 _PASSAGES = f"key {KEY_TYPE}, source_key {KEY_TYPE}, " + ", ".join(f"{n} long" for n in _MEASURES)
+_SECTIONS = f"key {KEY_TYPE}, section int, text string, first_word long, first_point long"
 _RUNS = f"run long, key {KEY_TYPE}, start long, end long, first_word long"
 
 
@@ -40,12 +52,14 @@ class PassageSearch:
         identity: The least share of its words that align with the source.
         seed_words: The length of a k-mer.
         window: One of every so many consecutive k-mers is a seed.
+        section_words: The length of a section, without `min_words` more on either side.
     """
 
     min_words: int = 50
     identity: float = 0.8
     seed_words: int = 8
     window: int = 10
+    section_words: int = 2_000
 
     def __post_init__(self) -> None:
         if self.min_words < self.sure_words:
@@ -66,12 +80,14 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     without an id or a text with none.
     """
     repeats = materialize_sized(_repeated_seeds(docs, search))
-    pairs = repeats.select("doc_id", F.explode("source_ids").alias("source_id"))
+    pairs = repeats.select("doc_id", F.inline("pairs"))
     ids = pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
     texts = materialize_sized(texts_of(docs, ids, "doc_id"))
 
-    both = pairs.join(texts, F.expr("doc_id = key.id")).join(
-        texts.toDF("source_key", "source_text"), F.expr("source_id = source_key.id")
+    sections = texts.mapInArrow(partial(_sections, search), _SECTIONS).select("*", "key.id")
+    sources = sections.toDF(*[f"source_{name}" for name in sections.columns])
+    both = pairs.join(sections.withColumnRenamed("id", "doc_id"), ["doc_id", "section"]).join(
+        sources, ["source_id", "source_section"]
     )
     aligned = materialize_sized(both.mapInArrow(partial(_align, search), _PASSAGES))
     return aligned.unionByName(materialize_sized(_unaligned_runs(texts, repeats, aligned, search)))
@@ -98,11 +114,14 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _repeated_seeds(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each `doc_id` with the `places` of seeds that others had first, and their `source_ids`."""
+    """Each `doc_id` with the `places` of seeds that others had first, and `pairs` to align."""
     named = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     seeds = named.mapInArrow(partial(_seeds, search), "seed long, doc_id long, place int")
+    section = (F.col("place") / search.section_words).cast("int").alias("section")
     holders = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+        F.min("doc_id").alias("source_id"),
+        F.min_by(section, "doc_id").alias("source_section"),
+        F.max("doc_id").alias("last_id"),
     )
     shared = materialize_sized(holders.where("source_id < last_id").drop("last_id"))
     repeats = lookup(seeds, shared.hint("shuffle_hash"), ["seed"])
@@ -118,7 +137,10 @@ def _repeated_seeds(docs: DataFrame, search: PassageSearch) -> DataFrame:
         .withColumn("spread", spread)
         .where(F.col("spread") >= least_spread)
         .groupBy("doc_id")
-        .agg(F.collect_set("place").alias("places"), F.collect_set("source_id").alias("source_ids"))
+        .agg(
+            F.collect_set("place").alias("places"),
+            F.collect_set(F.struct(section, "source_id", "source_section")).alias("pairs"),
+        )
     )
 
 
@@ -211,6 +233,27 @@ def _seeds(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"seed": seeds, "doc_id": ids, "place": places.astype(np.int32)})
 
 
+def _sections(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        texts = _Texts(batch["text"], k=1)
+        n_words = np.diff(texts.words.bounds)
+        bounds = bounds_of(-(-n_words // search.section_words))
+        rows, numbers = owners(bounds), places_within(bounds)
+        firsts = np.maximum(numbers * search.section_words - search.min_words, 0)
+        ends = np.minimum((numbers + 1) * search.section_words + search.min_words, n_words[rows])
+        spans, whole = texts.spans(rows, firsts, ends), batch["text"].to_pylist()
+        parts = [whole[row][start:end] for row, start, end in zip(rows, *spans)]
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(rows),
+                "section": numbers.astype(np.int32),
+                "text": pa.array(parts, pa.string()),
+                "first_word": firsts,
+                "first_point": spans[0],
+            }
+        )
+
+
 def _align(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = byte_lengths(batch["text"]) + byte_lengths(batch["source_text"])
@@ -227,11 +270,15 @@ def _align_pairs(search: PassageSearch, pairs: pa.RecordBatch) -> pa.RecordBatch
         matches = align_chains(*words, anchors, search.min_words, search.identity)
         found += [(row, *match) for match in matches]
     rows, start, end, *in_source, n_matched = np.array(found, np.int64).reshape(-1, 6).T
-    spans = *own.spans(rows, start, end), *source.spans(rows, *in_source)
-    keys = pairs.select(["key", "source_key"]).take(rows)
-    return pa.record_batch(
-        [*keys.columns, *spans, start, end - start, n_matched], [*keys.schema.names, *_MEASURES]
+    measures = (
+        *own.spans(rows, start, end) + pairs["first_point"].to_numpy()[rows],
+        *source.spans(rows, *in_source) + pairs["source_first_point"].to_numpy()[rows],
+        start + pairs["first_word"].to_numpy()[rows],
+        end - start,
+        n_matched,
     )
+    keys = pairs.select(["key", "source_key"]).take(rows)
+    return pa.record_batch([*keys.columns, *measures], [*keys.schema.names, *_MEASURES])
 
 
 def _all_runs(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerlake.llm import queries
 from ledgerlake.llm.chaining import GAP_COST, Match, chain_anchors
-from ledgerlake.llm.passages import find_passages, remove_passages
+from ledgerlake.llm.passages import PassageSearch, find_passages, remove_passages
 from tests.llm import brute_force
 from tests.llm.support import by_id, column, documents, edited, made_up_words
 from tests.support import rows_of
@@ -79,6 +79,19 @@ def test_edited_copies_of_a_hot_passage_are_aligned(spark, like_a_cluster):
         assert 0.8 * len(own) <= it["n_matched"] <= brute_force.common_subsequence(own, source)
 
 
+def test_passages_are_found_across_the_sections_of_a_book(spark):
+    book = [f"{word}é" for word in made_up_words(1_000, "book")]
+    quoted = [book, book, *(book[first : first + 50] for first in range(0, 950, 37))]
+    texts = [around(words, seed) for seed, words in enumerate(quoted)]
+    docs = documents(spark, texts)
+    passages = find_passages(docs, PassageSearch(section_words=64))
+    for it in rows_of(passages):
+        own = texts[it["key"]["id"]][it["start"] : it["end"]]
+        assert own == texts[0][it["source_start"] : it["source_end"]] and it["n_words"] <= 164
+    remains = column(remove_passages(docs, passages), "unique_text")
+    assert remains[1:] == [around([""], seed) for seed in range(1, len(texts))]
+
+
 def test_a_repeat_is_found_when_its_scraps_came_first(spark):
     shared = [PASSAGE[first : first + 40] for first in range(0, 120, 10)] + [PASSAGE] * 2
     shared += [["again"] * length for length in (20, 60, 170)]
