@@ -86,7 +86,7 @@ def _replayed(spark: SparkSession, folder: str, n_batches: int) -> DataFrame:
     cuts = snapshots.agg(F.percentile_approx(fetch_time, shares)).first()[0] or []
     for start, end in pairwise([-(2**63), *cuts[1:-1], 2**63 - 1]):
         stretch = snapshots.where((fetch_time > start) & (fetch_time <= end))
-        stretch.coalesce(n_files).write.mode("append").parquet(target)
+        stretch.coalesce(n_files).write.option("maxRecordsPerFile", 0).parquet(target, "append")
         for _ in range(-len(files.glob(spark, f"{target}/part-*")) % n_files):
-            stretch.limit(0).write.mode("append").parquet(target)
+            stretch.limit(0).write.parquet(target, "append")
     return stream_table(spark, landing, "page_snapshots", n_files)
