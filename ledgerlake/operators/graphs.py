@@ -20,13 +20,19 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     """Group the `node`s that share a `link`, directly or by a chain of any length.
 
     Gives each node that is connected to another its `group`, which is one of the group's nodes.
-    A link with n nodes becomes a star of n - 1 edges, never all pairs. Each iteration then merges
-    neighbouring nodes, which shrinks the graph by a constant share whatever its diameter.
+    A link with n nodes becomes a star of n - 1 edges, never all pairs.
     """
     centres = memberships.groupBy("link").agg(F.min("node").alias("other"))
-    edges = _distinct_edges(lookup(memberships, centres, ["link"]))
+    return connected_components(lookup(memberships, centres, ["link"]))
 
-    merges = []
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """The `group` of each `node` in the edges from a `node` to an `other` one.
+
+    Each iteration merges neighbours, which shrinks the graph by a constant share whatever its
+    diameter.
+    """
+    edges, merges = _distinct_edges(edges), []
     while not edges.isEmpty():
         merges.append(materialize_sized(_merge_neighbours(edges, seed=len(merges))))
         for end in ("node", "other"):
