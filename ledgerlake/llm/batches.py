@@ -6,11 +6,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python 8 MB at a time, unless the session says otherwise.
+
+    Larger batches would only be sliced, and their buffers lie outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8_000_000)
+
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of rows whose sizes add up to less than `limit` plus the size of one row."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import files
+from ledgerlake.llm.batches import use_small_batches
 from ledgerlake.llm.bpe import Tokenizer, decode_tokens, encode_texts
 from ledgerlake.llm.decontamination import flag_contaminated
 from ledgerlake.llm.language import identify_languages, train_languages
@@ -36,6 +37,7 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's documents. One small file, which one task would read, is dealt to all cores."""
+    use_small_batches(spark)
     docs, path = read_corpus_table(spark, folder, "documents"), table_path(folder, "documents")
     is_small = len(docs.inputFiles()) == 1 and files.size(spark, path) < _SMALL_BYTES
     return docs.repartition(spark.sparkContext.defaultParallelism) if is_small else docs
