@@ -57,5 +57,4 @@ def by_key(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
 def texts_of(docs: DataFrame, wanted: DataFrame, by: str) -> DataFrame:
     """`key` and `text`, each once, of at least the documents with a wanted `key` or `doc_id`."""
     keyed = docs.select(document_key().alias("key"), F.col("doc_id").cast("long"), "text")
-    narrowed = narrow_to(keyed, wanted.select(by).distinct(), [by])
-    return narrowed.drop("doc_id").dropDuplicates(["key"])
+    return narrow_to(keyed, wanted, [by]).drop("doc_id").dropDuplicates(["key"])

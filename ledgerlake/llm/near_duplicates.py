@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import shingles
 from ledgerlake.llm.batches import flatten, text_function, utf8
 from ledgerlake.llm.documents import attach, by_key, document_key, spare_name, texts_of, with_fields
-from ledgerlake.operators.graphs import connected_groups
+from ledgerlake.operators.graphs import connected_components
 from ledgerlake.operators.merge import lookup
 from ledgerlake.runtime import materialize_sized
 
@@ -108,8 +108,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     vertices = materialize_sized(sets.withColumn("vertex", F.monotonically_increasing_id()))
 
     links = _Forest(docs, vertices, similarity).spanning_links()
-    ends = links.select(F.explode(F.array("vertex", "core")), "core").toDF("node", "link")
-    groups = connected_groups(ends).toDF("vertex", "group")
+    groups = connected_components(links.toDF("node", "other")).toDF("vertex", "group")
     grouped = materialize_sized(
         vertices.join(groups, "vertex", "left").select(
             "fingerprint", "least_id", F.coalesce("group", "vertex").alias("group")
@@ -144,7 +143,7 @@ class _Forest:
         sizes = children.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         members = materialize_sized(lookup(children, sizes.hint("shuffle_hash"), ["node"]))
 
-        cores = self._confirm(self._around_centres(members))
+        cores = materialize_sized(self._confirm(self._around_centres(members)))
         labelled = members.join(cores, "vertex", "left").select(
             "node", "vertex", F.coalesce("core", "vertex").alias("core")
         )
@@ -275,8 +274,7 @@ class _Forest:
 
         keyed = materialize_sized(self._with("key", cells))
         filled = keyed.join(texts_of(self.docs, keyed, "key"), "key").drop("key")
-        links = filled.groupBy("cell").applyInArrow(connect, "vertex long, core long")
-        return materialize_sized(links.distinct())
+        return filled.groupBy("cell").applyInArrow(connect, "vertex long, core long")
 
     def _with(self, column: str, rows: DataFrame) -> DataFrame:
         return rows.join(self.vertices.select("vertex", column), "vertex")

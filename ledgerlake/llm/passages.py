@@ -82,7 +82,7 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     repeats = materialize_sized(_repeated_seeds(docs, search))
     pairs = repeats.select("doc_id", F.inline("pairs"))
     ids = pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-    texts = materialize_sized(texts_of(docs, ids, "doc_id"))
+    texts = materialize_sized(texts_of(docs, ids.distinct(), "doc_id"))
 
     sections = texts.mapInArrow(partial(_sections, search), _SECTIONS).select("*", "key.id")
     sources = sections.toDF(*[f"source_{name}" for name in sections.columns])
