@@ -142,13 +142,14 @@ class _Forest:
         children = self._branch(self.vertices.select("vertex", "signature", trees.alias("node")))
         sizes = children.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         members = materialize_sized(lookup(children, sizes.hint("shuffle_hash"), ["node"]))
+        is_large = F.col("size") > self.similarity.leaf_size
+        small, crowded = members.where(~is_large), members.where(is_large)
 
-        cores = materialize_sized(self._confirm(self._around_centres(members)))
-        labelled = members.join(cores, "vertex", "left").select(
-            "node", "vertex", F.coalesce("core", "vertex").alias("core")
-        )
-        tiles = self._tiles(self._pool_large_cores(self._leaves(labelled)))
-        return cores.union(self._confirm(self._likely_cells(tiles)))
+        cores = materialize_sized(self._confirm(self._around_centres(crowded)))
+        leaves = self._leaves(_with_cores(crowded.drop("size"), cores))
+        tiles = self._tiles(self._pool_large_cores(leaves)).union(small.select("node", "vertex"))
+        described = tiles.join(_with_cores(self.vertices, cores), "vertex")
+        return cores.union(self._confirm(self._likely_cells(described)))
 
     def _branch(self, members: DataFrame) -> DataFrame:
         """Move each vertex from its `node` to one child for each branch."""
@@ -163,9 +164,8 @@ class _Forest:
         child = F.xxhash64("node", "branch", *tokens)
         return branched.withColumn("node", child).drop("branch", "signature")
 
-    def _around_centres(self, members: DataFrame) -> DataFrame:
+    def _around_centres(self, crowded: DataFrame) -> DataFrame:
         """Deal each member of large nodes into one cell, led by the most central one it meets."""
-        crowded = members.where(F.col("size") > self.similarity.leaf_size)
         company = crowded.groupBy("vertex").agg(F.sum("size").alias("company"))
         centre = F.max(F.struct("company", "vertex")).alias("centre")
         of_node = crowded.join(company, "vertex").groupBy("node").agg(centre)
@@ -237,7 +237,7 @@ class _Forest:
         end = F.when(is_main, n_others).otherwise(n_others + n_main)
         paired = leaves.withColumn("other", F.explode(F.sequence(first, end - 1)))
         tile = F.xxhash64("node", F.least(own, "other"), F.greatest(own, "other"))
-        return paired.where(own != F.col("other")).select(tile.alias("tile"), "vertex", "core")
+        return paired.where(own != F.col("other")).select(tile.alias("tile"), "vertex")
 
     def _likely_cells(self, tiles: DataFrame) -> DataFrame:
         """The members of each tile that may be linked there, as cells for `_confirm`.
@@ -246,7 +246,7 @@ class _Forest:
         small, so that a text is sent about once rather than once for each tree.
         """
         member = F.struct("vertex", "core", "signature")
-        gathered = self._with("signature", tiles).groupBy("tile").agg(F.collect_list(member))
+        gathered = tiles.groupBy("tile").agg(F.collect_list(member))
         screen = partial(_likely_members, self.similarity.min_equal_tokens)
         likely = materialize_sized(
             gathered.toDF("tile", "members").mapInArrow(screen, "vertices array<long>").distinct()
@@ -283,6 +283,10 @@ class _Forest:
         return F.ceil(size / self.similarity.leaf_size)
 
 
+def _with_cores(rows: DataFrame, cores: DataFrame) -> DataFrame:
+    return rows.join(cores, "vertex", "left").withColumn("core", F.coalesce("core", "vertex"))
+
+
 def _likely_members(min_equal: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each tile, the vertices whose signature is close to that of one from another core."""
     for batch in batches:
