@@ -7,9 +7,9 @@ from ledgerlake.defaults import Site
 from ledgerlake.jobs.selection import Selection
 from ledgerlake.operators import changes, trade_pages
 from ledgerlake.operators.merge import fetch
-from ledgerlake.operators.pages import pages_by_id, with_content_hash
+from ledgerlake.operators.pages import with_content_hash
 from ledgerlake.runtime import materialize, spread
-from ledgerlake.schemas import ROW_ORDER, TRADE_FIELDS
+from ledgerlake.schemas import PAGE_ORDER, ROW_ORDER, TRADE_FIELDS
 from ledgerlake.sources.store import Store
 
 _NEEDED = (*ROW_ORDER, "source_name", "hash_id", *TRADE_FIELDS, "reason", "payload")
@@ -31,10 +31,13 @@ def parse_changed_pages(selection: Selection, state: DataFrame, site: Site) -> D
     return materialize(rows.select(*_NEEDED, "content_hash", "parsed"))
 
 
-def parse_chosen_pages(snapshots: DataFrame, chosen: DataFrame, site: Site) -> DataFrame:
-    """Parse the snapshots with the ids in `chosen`."""
-    rows = trade_pages.page_rows(pages_by_id(snapshots, chosen), site=site)
-    return materialize(rows.select(*_NEEDED))
+def parse_copies(cut: DataFrame, copies: DataFrame, site: Site) -> DataFrame:
+    """Parse some pages from the `cut_tables` of their equals, whose ids are their `first_id`."""
+    originals = cut.withColumnRenamed("snapshot_id", "first_id").drop("fetched_at")
+    due = fetch(originals, copies.select("first_id", *PAGE_ORDER), "first_id")
+    # A page that keeps coming back would have all its copies typed where its table lies.
+    dealt = due.repartition(max(cut.rdd.getNumPartitions(), 1), "snapshot_id")
+    return materialize(trade_pages.rows_of_tables(dealt, site=site).select(*_NEEDED))
 
 
 def parse_landed_pages(snapshots: DataFrame, wanted: DataFrame | None, site: Site) -> DataFrame:

@@ -24,6 +24,9 @@ ORIGIN = "page_snapshots"
 _ESSENTIAL_FIELDS = ("ticker", "filing_date", "trade_date")
 _VALIDATED_FIELDS = ("company_name", "insider_name", "trade_type")
 
+# A page's top trade nearly always stands within so many rows.
+_GLANCE_ROWS = 5
+
 _STAGES = {
     "page": ["fetch_failed", "no_content", "no_table", "no_headers"],
     "row": ["header", "empty", "width"],
@@ -72,7 +75,22 @@ def type_rows(headed: DataFrame, max_rows: int | None = None, site: Site = SITE)
     why the row can't be stored, which is null if it can. Cluster pages also fill `insider_count`,
     `trade_count` and `detail_href`.
     """
-    rows = tables.split_rows(headed.withColumns(_page_columns()), max_rows)
+    return rows_of_tables(headed.withColumns(_page_columns()), max_rows, site)
+
+
+def cut_tables(pages: DataFrame, site: Site = SITE) -> DataFrame:
+    """The pages with the body and layout of their trade table in place of their html.
+
+    This is the dearer half of `page_rows`, so a job that reads pages twice keeps its result.
+    """
+    others = [name for name in pages.columns if name != "html"]
+    placed = tables.trade_tables(pages, site).withColumns(_page_columns())
+    return placed.select(*others, "body", "fields", "n_headers", *_page_columns())
+
+
+def rows_of_tables(cut: DataFrame, max_rows: int | None = None, site: Site = SITE) -> DataFrame:
+    """The other half of `page_rows`: the typed rows of some `cut_tables`."""
+    rows = tables.split_rows(cut, max_rows)
     typed = type_trades(with_steps(rows, *_cell_steps(site.form_link_marker)), site)
     return with_costly_steps(typed, _outcome(), drop=[*_page_columns(), "texts", "ticker_links"])
 
@@ -133,20 +151,29 @@ def page_summaries(rows: DataFrame, *page_columns: str, head_rows: int = HEAD_RO
     )
 
 
-def top_trades(pages: DataFrame, site: Site = SITE) -> DataFrame:
-    """Each page's `newest_hash` and `head_hash`, as in `page_summaries`, from its head rows alone.
+def top_trades(cut: DataFrame, *page_columns: str, site: Site = SITE) -> DataFrame:
+    """The `newest_hash` and `head_hash` of materialized `cut_tables`, as in `page_summaries`.
 
-    Only a page whose head is full and yet holds no trade is read to its end.
+    Only the first few rows are typed. A table is read to its end only if those hold no trade
+    although it has more rows, and a column for every field that makes a trade.
     """
-    head = page_rows(pages, site.head_rows, site).groupBy("snapshot_id")
-    topmost = F.min_by("hash_id", F.when(is_trade(), F.col("row_idx")))
-    heads = materialize(head.agg(topmost.alias("head_hash"), F.count("row_idx").alias("n_rows")))
-    goes_on = F.isnull("head_hash") & (F.col("n_rows") == site.head_rows)
-    settled = heads.where(~goes_on).withColumn("newest_hash", F.col("head_hash")).drop("n_rows")
-    if (longer := heads.where(goes_on).select("snapshot_id")).isEmpty():
+    n_first = min(_GLANCE_ROWS, site.head_rows)
+    result = ["snapshot_id", *page_columns, "newest_hash", "head_hash"]
+    can_hold_trades = F.size(F.array_except(F.lit(list(_ESSENTIAL_FIELDS)), "fields")) == 0
+    first_rows = rows_of_tables(cut, n_first, site).groupBy("snapshot_id", *page_columns)
+    glances = materialize(
+        first_rows.agg(
+            F.min_by("hash_id", F.when(is_trade(), F.col("row_idx"))).alias("head_hash"),
+            (F.count(F.when(can_hold_trades, F.col("row_idx"))) == n_first).alias("has_more"),
+        )
+    )
+    goes_on = F.isnull("head_hash") & F.col("has_more")
+    settled = glances.where(~goes_on).withColumn("newest_hash", F.col("head_hash")).select(result)
+    if (longer := glances.where(goes_on).select("snapshot_id")).isEmpty():
         return settled
-    whole = page_rows(fetch(pages, longer, "snapshot_id"), site=site).groupBy("snapshot_id")
-    return settled.unionByName(whole.agg(topmost.alias("newest_hash")), allowMissingColumns=True)
+    rows = rows_of_tables(fetch(cut, longer, "snapshot_id"), site=site)
+    whole = page_summaries(rows, *page_columns, head_rows=site.head_rows)
+    return settled.union(whole.select(result))
 
 
 def _is_storable() -> Column:

@@ -1,6 +1,7 @@
 """Continuous monitoring: periodic full refreshes, light checks between them, scrapes on news."""
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.defaults import CHECK_INTERVAL_SECONDS, FULL_REFRESH_INTERVAL_SECONDS, SITE, Site
-from ledgerlake.jobs.page_writes import parse_chosen_pages, store_trades, store_visits
+from ledgerlake.jobs.page_writes import parse_copies, store_trades, store_visits
 from ledgerlake.operators import changes, pages, trade_pages
-from ledgerlake.operators.merge import lookup, narrow_to
+from ledgerlake.operators.merge import fetch, lookup, narrow_to
 from ledgerlake.operators.ordered import with_places
-from ledgerlake.runtime import materialize
+from ledgerlake.runtime import materialize, materialize_sized, spread
 from ledgerlake.schemas import BOOLEAN, LONG, PAGE_ORDER, STRING, schema
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.table import Table
@@ -21,6 +22,7 @@ from ledgerlake.streaming import control
 PAGES_PER_SLICE = 500_000
 """A larger backlog is worked through, and committed, in slices of so many pages, oldest first."""
 
+_CONTENT = ["source_name", "content_hash"]
 _CYCLES = schema(
     snapshot_id=LONG, source_name=STRING, cycle=STRING, parsed=BOOLEAN, n_inserted=LONG
 )
@@ -68,13 +70,33 @@ def monitor_batch(
     listed = materialize(pages.listing(snapshots))
     labels = [f"{label}.{number}" for number in range(math.ceil(listed.count() / PAGES_PER_SLICE))]
     finished = [n for n, each in enumerate(labels) if store.state.written(each) is not None]
+    numbers = range(max(finished, default=-1) + 1, len(labels))
     is_backlog = len(labels) > 1
-    placed = with_places(listed, PAGE_ORDER) if is_backlog else listed.withColumn("place", F.lit(0))
-    for number in range(max(finished, default=-1) + 1, len(labels)):
-        part = placed.where(F.floor(F.col("place") / PAGES_PER_SLICE) == number).drop("place")
+    slices = backlog_slices(snapshots, listed, numbers) if is_backlog else [(snapshots, listed)]
+    for number, (stretch, part) in zip(numbers, slices):
         watched = changes.with_state(pages.active_sources(registry), store.state.read())
         landed = materialize(lookup(part, watched, ["source_name"]))
-        _handle_slice(store, snapshots, landed, full_refresh_interval, site, labels[number])
+        _handle_slice(store, stretch, landed, full_refresh_interval, site, labels[number])
+
+
+def backlog_slices(
+    snapshots: DataFrame, listed: DataFrame, numbers: range
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For each numbered slice, the snapshots of its stretch of time and its part of the listing.
+
+    No filter reaches the files behind a batch, so every slice would read the whole backlog. It is
+    therefore written out once as it lies, and a slice skips the row groups of other times. That
+    copy stays in the shared folder until the application ends.
+    """
+    timed = {"fetch_micros": F.unix_micros("fetched_at")}
+    kept = materialize_sized(snapshots.withColumns(timed))
+    placed = materialize_sized(with_places(listed, PAGE_ORDER).withColumns(timed))
+    for number in numbers:
+        first = number * PAGES_PER_SLICE
+        part = placed.where(F.col("place").between(first, first + PAGES_PER_SLICE - 1))
+        span = part.agg(F.min("fetch_micros"), F.max("fetch_micros")).first()
+        stretch = kept.where(F.col("fetch_micros").between(*span))
+        yield stretch.drop(*timed), part.drop("place", *timed)
 
 
 def _handle_slice(
@@ -85,16 +107,18 @@ def _handle_slice(
     site: Site,
     label: str,
 ) -> None:
-    in_order, late = landed.where(~changes.is_late()), landed.where(changes.is_late())
-    seen = _with_top_trades(snapshots, in_order, site)
-    visits = cycles = materialize(changes.decide_cycles(seen, full_refresh_interval))
-    if not late.isEmpty():
+    cut = materialize(trade_pages.cut_tables(_pages_worth_reading(snapshots, landed), site))
+    tops = trade_pages.top_trades(cut, *_CONTENT, site=site)
+    seen = lookup(landed, tops.withColumnRenamed("snapshot_id", "first_id"), _CONTENT, "left")
+    in_order, late = seen.where(~changes.is_late()), seen.where(changes.is_late())
+    visits = cycles = materialize(changes.decide_cycles(in_order, full_refresh_interval))
+    if not landed.where(changes.is_late()).isEmpty():
         logged = narrow_to(cycle_log(store).read(), late, ["snapshot_id"])
         unlogged = late.join(logged, "snapshot_id", "left_anti")
         stragglers = unlogged.withColumn("parsed", changes.content_changed())
         cycles = visits.unionByName(materialize(stragglers), allowMissingColumns=True)
 
-    rows = parse_chosen_pages(snapshots, cycles.where("parsed"), site)
+    rows = parse_copies(cut, cycles.where("parsed"), site)
     inserted = store_trades(store, rows, F.col("fetched_at"), label).groupBy("snapshot_id").count()
     outcomes = cycles.join(inserted, "snapshot_id", "left").withColumns(
         {
@@ -106,10 +130,10 @@ def _handle_slice(
     store_visits(store, visits, F.col("fetched_at"), label)
 
 
-def _with_top_trades(snapshots: DataFrame, landed: DataFrame, site: Site) -> DataFrame:
-    # A source that only shows its remembered page can't be scraped, whatever that page's top row.
+def _pages_worth_reading(snapshots: DataFrame, landed: DataFrame) -> DataFrame:
+    """One copy of each page, but none of a source that only shows its remembered page."""
     changing = landed.where(changes.content_changed()).select("source_name").distinct()
-    wanted = lookup(landed, changing, ["source_name"], "left_semi")
-    tops = pages.once_per_content(snapshots, partial(trade_pages.top_trades, site=site), wanted)
-    hashes = tops.select("snapshot_id", "newest_hash", "head_hash")
-    return landed.join(hashes, "snapshot_id", "left")
+    contents = landed.groupBy(*_CONTENT).agg(F.min("snapshot_id").alias("snapshot_id"))
+    firsts = lookup(contents, changing, ["source_name"], "left_semi").drop("source_name")
+    needed = snapshots.select("snapshot_id", "source_name", "status", "html")
+    return spread(fetch(needed, materialize(firsts), "snapshot_id"), scan=snapshots)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerlake.defaults import Site
 from ledgerlake.operators import merge, trade_pages
 from ledgerlake.plans import streams
+from ledgerlake.runtime import materialize
 from ledgerlake.schemas import STATE_COLUMNS, TRADE_FIELDS
 from ledgerlake.sources import table as table_module
 from ledgerlake.sources.inputs import read_table, stream_table
@@ -124,22 +125,37 @@ def test_a_late_page_gives_its_trades_but_never_moves_state_back(spark, store, r
     ]
 
 
-def test_a_check_reads_past_the_head_only_where_that_holds_no_trade(spark, monkeypatch):
-    page_rows, read_whole = trade_pages.page_rows, []
+@pytest.mark.parametrize(("head_rows", "n_adverts"), [(2, 2), (20, 19), (20, 20)])
+def test_a_check_reads_on_only_where_a_trade_may_follow(spark, monkeypatch, head_rows, n_adverts):
+    rows_of_tables, read_whole = trade_pages.rows_of_tables, []
 
-    def noted_page_rows(chosen, max_rows=None, site=Site()):
+    def noted_rows(chosen, max_rows=None, site=Site()):
         if max_rows is None:
             read_whole.extend(row["snapshot_id"] for row in rows_of(chosen))
-        return page_rows(chosen, max_rows, site)
-
-    monkeypatch.setattr(trade_pages, "page_rows", noted_page_rows)
-    plain = trade_page(1, 2, 3)
-    after_adverts = plain.replace("<tbody>", "<tbody>" + "<tr><td>ad</td></tr>" * 2)
-    landed = [snapshot(*each) for each in enumerate([plain, after_adverts, trade_page()])]
-    tops = trade_pages.top_trades(frame(spark, "page_snapshots", landed), Site(head_rows=2))
+        return rows_of_tables(chosen, max_rows, site)
+
+    monkeypatch.setattr(trade_pages, "rows_of_tables", noted_rows)
+    plain = trade_page(*range(1, 30))
+    after_adverts = plain.replace("<tbody>", "<tbody>" + "<tr><td>ad</td></tr>" * n_adverts)
+    shown = [plain, after_adverts, trade_page(), plain.replace("Ticker", "Symbol")]
+    landed = frame(spark, "page_snapshots", [snapshot(*each) for each in enumerate(shown)])
+    cut = materialize(trade_pages.cut_tables(landed))
+    tops = trade_pages.top_trades(cut, site=Site(head_rows=head_rows))
     top = pages.read(plain).newest_hash
+    in_head = top if n_adverts < head_rows else None
     found = tops.orderBy("snapshot_id").select("head_hash", "newest_hash").collect()
-    assert (list(map(tuple, found)), read_whole) == ([(top, top), (None, top), (None, None)], [1])
+    assert list(map(tuple, found)) == [(top, top), (in_head, top), (None, None), (None, None)]
+    assert read_whole == [1]
+
+
+def test_a_slice_of_a_backlog_reads_only_its_own_stretch_of_time(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(monitor, "PAGES_PER_SLICE", 2)
+    backlog = frame(spark, "page_snapshots", [snapshot(n, trade_page(n)) for n in (5, 3, 1, 4, 2)])
+    slices = list(monitor.backlog_slices(backlog, backlog.drop("html"), range(1, 3)))
+    for both, expected in zip(slices, ([3, 4], [5]), strict=True):
+        for rows in both:
+            assert sorted(row["snapshot_id"] for row in rows_of(rows)) == expected
+    assert "GreaterThanOrEqual(fetch_micros" in plan_of(slices[0][0], "formatted")
 
 
 def test_monitor_dying_before_its_state_is_written(
