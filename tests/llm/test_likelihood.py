@@ -1,6 +1,7 @@
 """The forward recursion sums over every segmentation, and documents sum over their words."""
 
 import math
+import struct
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import queries
+from ledgerlake.llm.lattice import load_vocabulary
 from ledgerlake.llm.likelihood import score_likelihood
 from tests.llm import brute_force
 from tests.llm.support import by_id, documents, prose
@@ -23,10 +25,35 @@ def paths(word, vocabulary):
     return {cut: math.prod(map(probs.get, cut)) for cut in cuts}
 
 
+def unigram_model(probs):
+    """A SentencePiece file as protocol buffer bytes: each piece's text, score and type."""
+
+    def entry(piece, prob, kind):
+        text, score = piece.encode(), math.log(prob)
+        body = struct.pack(f"<BB{len(text)}sBfBB", 10, len(text), text, 21, score, 24, kind)
+        return bytes([10, len(body)]) + body
+
+    normal, unknown = 1, 2
+    return entry("<unk>", 1, unknown) + b"".join(entry(*each, normal) for each in probs.items())
+
+
 def test_the_scores_of_the_file_become_a_distribution(vocabulary):
     assert np.exp(vocabulary.log_probs).sum() == pytest.approx(1)
 
 
+def test_a_unigram_file_weights_segmentations_by_its_own_scores(tmp_path):
+    # This vocabulary is made up for the test.
+    probs = {"▁": 0.1, "▁a": 0.3, "▁ab": 0.05, "a": 0.2, "b": 0.25, "ab": 0.1, "z": 1e-12}
+    (tmp_path / "unigram.model").write_bytes(unigram_model(probs))
+    loaded = load_vocabulary(str(tmp_path / "unigram.model"))
+    lattice = loaded.lattice(pa.array(["ab", "", "q"]))
+    word, end, unlisted = np.exp(lattice.log_likelihoods(loaded.log_probs))
+    cuts = [["▁ab"], ["▁a", "b"], ["▁", "ab"], ["▁", "a", "b"]]
+    expected = sum(math.prod(probs[piece] * (1 - end) for piece in cut) for cut in cuts)
+    assert word == pytest.approx(expected)
+    assert 0 < unlisted < probs["z"]
+
+
 def test_likelihoods_and_expected_counts_agree_with_enumeration(vocabulary):
     lattice, every = vocabulary.lattice(pa.array(WORDS)), [paths(it, vocabulary) for it in WORDS]
     totals = [sum(own.values()) for own in every]
