@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import count, product
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,11 @@ GAP_COST = 0.25
 _MAX_EDITS_IN_A_ROW = 5
 # A longer gap is not aligned in one piece but entered from both sides.
 _MAX_GAP_WORDS = 2_000
+# Where less of a passage's end aligns, the equal words there are taken for chance.
+_END_IDENTITY = 0.5
+
+# How many more words of a text and of its source align, and how many of them match.
+_Stop = tuple[int, int, int]
 
 
 class Match(NamedTuple):
@@ -110,13 +115,37 @@ def align_chains(
         for core in _close_gaps(words, source, chain, identity):
             if taken.find(0, core.start, core.end) < 0:
                 continue
-            left = _extend(words, source, core.start - 1, core.source_start - 1, -1, identity)
-            right = _extend(words, source, core.end, core.source_end, 1, identity)
-            start, end = core.start - left[0], core.end + right[0]
-            if end - start >= min_words:
-                taken[start:end] = b"\1" * (end - start)
-                in_source = core.source_start - left[1], core.source_end + right[1]
-                yield Match(start, end, *in_source, left[2] + core.n_matched + right[2])
+            lefts, rights = _stops_around(words, source, core, identity, len(words))
+            match = _widened(core, lefts[-1], rights[-1])
+            if match.end - match.start < min_words:
+                match = _longest_around(words, source, match, min_words, identity)
+            if match.end - match.start >= min_words:
+                taken[match.start : match.end] = b"\1" * (match.end - match.start)
+                yield match
+
+
+def _longest_around(
+    words: list[int], source: list[int], core: Match, reach: int, identity: float
+) -> Match:
+    """Widen a close match into more edited words, as far as the whole keeps the identity."""
+    stops = product(*_stops_around(words, source, core, min(identity, _END_IDENTITY), reach))
+    close = (match for ends in stops if (match := _widened(core, *ends)).identity >= identity)
+    return max(close, key=lambda match: match.end - match.start, default=core)
+
+
+def _stops_around(
+    words: list[int], source: list[int], core: Match, identity: float, reach: int
+) -> tuple[list[_Stop], list[_Stop]]:
+    return (
+        _extend(words, source, core.start - 1, core.source_start - 1, -1, identity, reach),
+        _extend(words, source, core.end, core.source_end, 1, identity, reach),
+    )
+
+
+def _widened(core: Match, left: _Stop, right: _Stop) -> Match:
+    in_source = core.source_start - left[1], core.source_end + right[1]
+    n_matched = left[2] + core.n_matched + right[2]
+    return Match(core.start - left[0], core.end + right[0], *in_source, n_matched)
 
 
 def _close_gaps(
@@ -141,19 +170,25 @@ def _close_gaps(
 
 
 def _extend(
-    words: list[int], source: list[int], first: int, source_first: int, step: int, identity: float
-) -> tuple[int, int, int]:
-    """How many more words of either text align in one direction, and how many of them match.
+    words: list[int],
+    source: list[int],
+    first: int,
+    source_first: int,
+    step: int,
+    identity: float,
+    reach: int,
+) -> list[_Stop]:
+    """Where an alignment may stop within `reach` words in one direction, the best place last.
 
     For one number of edits after the other, each diagonal is followed as far as it matches. An edit
     costs as much as keeps the identity, and diagonals that fall too far behind are given up.
     """
-    room = len(words) - first if step > 0 else first + 1
+    room = min(len(words) - first if step > 0 else first + 1, reach)
     source_room = len(source) - source_first if step > 0 else source_first + 1
-    best, best_score = (0, 0, 0), 0.0
-    fronts = {0: best}
+    stops, best_score = [], 0.0
+    fronts = {0: (0, 0, 0)}
     for n_edits in count():
-        onward: dict[int, tuple[int, int, int]] = {}
+        onward: dict[int, _Stop] = {}
         for i, j, n_matched in fronts.values():
             while (
                 i < room
@@ -162,13 +197,14 @@ def _extend(
             ):
                 i, j, n_matched = i + 1, j + 1, n_matched + 1
             score = (1 - identity) * n_matched - identity * n_edits
-            if score > best_score or n_edits == 0:
-                best, best_score = (i, j, n_matched), score
+            if score >= best_score:
+                stops.append((i, j, n_matched))
+                best_score = score
             if best_score - score < identity * _MAX_EDITS_IN_A_ROW:
                 for next_i, next_j in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):
                     if next_i <= room and next_j <= source_room:
                         diagonal, front = next_i - next_j, (next_i, next_j, n_matched)
                         onward[diagonal] = max(front, onward.get(diagonal, front))
         if not onward:
-            return best
+            return stops
         fronts = onward

@@ -1,14 +1,16 @@
 """Substring deduplication: passages that repeat an earlier document, exactly or with edits.
 
-Documents are joined on winnowed k-mers of words, the seeds. Each seed pairs its holders with the
-first of them only, so a passage in n documents makes n - 1 pairs. The k-mers of each pair are then
-chained and aligned (see `chaining`). Long texts are paired section by section, so a book is not
-sent whole to everything that quotes it. Words are compared with A to Z in lower case.
+Documents are joined on k-mers of words, the seeds. Each seed pairs its holders with the first of
+them only, so a passage in n documents makes n - 1 pairs. One shared seed is enough, unless the two
+have too few words in common around it for any passage. The k-mers of each pair are then chained and
+aligned (see `chaining`). Long texts are paired section by section, so a book is not sent whole to
+everything that quotes it. Words are compared with A to Z in lower case.
 
 The first holder of a seed may have only a scrap of the passage. Whatever is full of repeated seeds
 but stays unaligned is therefore looked up once more as a whole, so no exact repeat is missed.
 """
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import (
@@ -33,14 +35,21 @@ from ledgerlake.llm.batches import (
 from ledgerlake.llm.chaining import align_chains, find_anchors
 from ledgerlake.llm.documents import KEY_TYPE, attach, texts_of
 from ledgerlake.llm.spans import replace_spans
-from ledgerlake.llm.words import split_words
+from ledgerlake.llm.words import common_subsequences, split_words
 from ledgerlake.operators.merge import lookup, narrow_to
 from ledgerlake.runtime import materialize_sized
 
 _MEASURES = ("start", "end", "source_start", "source_end", "first_word", "n_words", "n_matched")
 _PASSAGES = f"key {KEY_TYPE}, source_key {KEY_TYPE}, " + ", ".join(f"{n} long" for n in _MEASURES)
 _SECTIONS = f"key {KEY_TYPE}, section int, text string, first_word long, first_point long"
+_OUTLINES = "doc_id long, section int, first_word long, outline binary"
+_SEEDS = "seed long, doc_id long, place int"
+_PAIR = ["doc_id", "section", "source_id", "source_section"]
 _RUNS = f"run long, key {KEY_TYPE}, start long, end long, first_word long"
+_SITE_WORDS = 64
+_SITES_AT_ONCE = 500
+_PACKED_SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("place", "<i4")])
+_SEEDS_PER_BUCKET = 500_000
 
 
 @dataclass(frozen=True)
@@ -50,15 +59,16 @@ class PassageSearch:
     Attributes:
         min_words: The least length of a passage.
         identity: The least share of its words that align with the source.
-        seed_words: The length of a k-mer.
-        window: One of every so many consecutive k-mers is a seed.
+        seed_words: The length of a k-mer. One edit in five words leaves four in a row somewhere.
+        window: One of every so many consecutive k-mers is a seed. More than 1 saves work, but
+            loses edited passages that have no `sure_words` in a row.
         section_words: The length of a section, without `min_words` more on either side.
     """
 
     min_words: int = 50
     identity: float = 0.8
-    seed_words: int = 8
-    window: int = 10
+    seed_words: int = 4
+    window: int = 1
     section_words: int = 2_000
 
     def __post_init__(self) -> None:
@@ -70,6 +80,11 @@ class PassageSearch:
         """Texts that share a run of so many words share a seed."""
         return self.seed_words + self.window - 1
 
+    @property
+    def min_common(self) -> int:
+        """So many of `min_words` words align even where edits are twice as dense as allowed."""
+        return int((2 * self.identity - 1) * self.min_words)
+
 
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row for each passage that a document shares with one of a smaller id, its source.
@@ -79,17 +94,19 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     align. Passages may overlap. Rows with the same id are not compared with each other, and rows
     without an id or a text with none.
     """
-    repeats = materialize_sized(_repeated_seeds(docs, search))
-    pairs = repeats.select("doc_id", F.inline("pairs"))
-    ids = pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-    texts = materialize_sized(texts_of(docs, ids.distinct(), "doc_id"))
-
-    sections = texts.mapInArrow(partial(_sections, search), _SECTIONS).select("*", "key.id")
-    sources = sections.toDF(*[f"source_{name}" for name in sections.columns])
-    both = pairs.join(sections.withColumnRenamed("id", "doc_id"), ["doc_id", "section"]).join(
-        sources, ["source_id", "source_section"]
-    )
-    aligned = materialize_sized(both.mapInArrow(partial(_align, search), _PASSAGES))
+    named = docs.select(F.col("doc_id").cast("long"), "text").dropna()
+    outlines = materialize_sized(named.mapInArrow(partial(_outlines, search), _OUTLINES).distinct())
+    n_words = outlines.agg(F.sum(F.length("outline"))).first()[0] or 0
+    seeds = materialize_sized(_recurring_seeds(named, n_words // _SEEDS_PER_BUCKET + 1, search))
+    sites = materialize_sized(_sites(seeds, _first_holders(seeds), search))
+    pairs = materialize_sized(_likely_pairs(sites, outlines, search))
+    repeats = materialize_sized(_repeated_places(sites, search))
+
+    # The first holder of an exact repeat is the source of one of its seeds, or repeats them all.
+    linked = sites.join(repeats, "doc_id", "left_semi").select(*_PAIR).union(pairs)
+    ids = linked.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+    texts = materialize_sized(texts_of(docs, materialize_sized(ids.distinct()), "doc_id"))
+    aligned = materialize_sized(_aligned(texts, pairs, search))
     return aligned.unionByName(materialize_sized(_unaligned_runs(texts, repeats, aligned, search)))
 
 
@@ -113,37 +130,94 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_seeds(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each `doc_id` with the `places` of seeds that others had first, and `pairs` to align."""
-    named = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    seeds = named.mapInArrow(partial(_seeds, search), "seed long, doc_id long, place int")
-    section = (F.col("place") / search.section_words).cast("int").alias("section")
+def _recurring_seeds(named: DataFrame, n_buckets: int, search: PassageSearch) -> DataFrame:
+    """Every place of the seeds that occur more than once, some of them twice.
+
+    Most seeds are unique, and rows of their own would cost several times as much as the texts. So
+    they travel in packs, to buckets that drop the unique ones.
+    """
+    packs = named.mapInArrow(partial(_packs, n_buckets, search), "bucket long, pack binary")
+    return packs.groupBy("bucket").applyInArrow(_unpack_recurring, _SEEDS)
+
+
+def _first_holders(seeds: DataFrame) -> DataFrame:
+    """The least `source_id` of each `seed` that documents share, and a `source_place` there."""
     holders = seeds.groupBy("seed").agg(
         F.min("doc_id").alias("source_id"),
-        F.min_by(section, "doc_id").alias("source_section"),
+        F.min_by("place", "doc_id").alias("source_place"),
         F.max("doc_id").alias("last_id"),
     )
     shared = materialize_sized(holders.where("source_id < last_id").drop("last_id"))
-    repeats = lookup(seeds, shared.hint("shuffle_hash"), ["seed"])
+    return shared.hint("shuffle_hash")
+
+
+def _sites(seeds: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
+    """The seeds that lie in one `block` of a text and in one of an earlier holder."""
+
+    def blocks(name: str, n_words: int) -> list[Column]:
+        sides = "", "source_"
+        return [(F.col(f"{it}place") / n_words).cast("int").alias(it + name) for it in sides]
 
-    # Seeds that all overlap, with no other repeated seed near them, are a stock phrase.
-    near = Window.partitionBy("doc_id").orderBy("place")
-    near = near.rangeBetween(-search.min_words, search.min_words)
-    spread = F.max("place").over(near) - F.min("place").over(near)
-    least_spread = min(search.seed_words, search.min_words - search.sure_words - search.window + 1)
     return (
-        repeats.where("source_id < doc_id")
-        .distinct()
-        .withColumn("spread", spread)
-        .where(F.col("spread") >= least_spread)
-        .groupBy("doc_id")
+        lookup(seeds, holders, ["seed"])
+        .where("source_id < doc_id")
+        .repartition("doc_id")
+        .select("*", *blocks("section", search.section_words))
+        .groupBy(*_PAIR, *blocks("block", _SITE_WORDS))
         .agg(
-            F.collect_set("place").alias("places"),
-            F.collect_set(F.struct(section, "source_id", "source_section")).alias("pairs"),
+            F.expr(f"bit_or(shiftleft(1L, place % {_SITE_WORDS}))").alias("bits"),
+            F.min("place").alias("first"),
+            F.max("place").alias("last"),
+            F.min("source_place").alias("source_first"),
+            F.max("source_place").alias("source_last"),
         )
     )
 
 
+def _repeated_places(sites: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each `doc_id` with the `places` of seeds that others had first, if enough for a passage."""
+    blocks = sites.groupBy("doc_id", "block").agg(F.bit_or("bits").alias("bits"))
+    repeats = blocks.groupBy("doc_id").agg(
+        F.collect_list(F.struct("block", "bits")).alias("places"),
+        F.sum(F.bit_count("bits")).alias("n_seeds"),
+    )
+    return repeats.where(F.col("n_seeds") * search.sure_words >= search.min_common).drop("n_seeds")
+
+
+def _likely_pairs(sites: DataFrame, outlines: DataFrame, search: PassageSearch) -> DataFrame:
+    """The pairs of sections that have `min_common` words in order around one of their sites.
+
+    Most sites are stock phrases, and outlines tell so without moving any text. Equal words are
+    equal in outlines too, so these never have less in common than the texts.
+    """
+
+    def around(first: Column, last: Column) -> Column:
+        start = F.greatest(first - search.min_words, "first_word")
+        length = last + search.seed_words + search.min_words - start
+        return F.substr("outline", start - F.col("first_word") + 1, length)
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(np.ones(len(batch), int), _SITES_AT_ONCE):
+                n_common = common_subsequences(batch["near"][rows], batch["source_near"][rows])
+                yield batch[rows].select(_PAIR).filter(pa.array(n_common >= search.min_common))
+
+    sources = outlines.withColumnsRenamed({"doc_id": "source_id", "section": "source_section"})
+    near = around(F.col("first"), F.col("last")).alias("near")
+    source_near = around(F.col("source_first"), F.col("source_last")).alias("source_near")
+    own = lookup(sites, outlines, _PAIR[:2]).select(*_PAIR, "source_first", "source_last", near)
+    both = lookup(own, sources, _PAIR[2:]).select(*_PAIR, "near", source_near)
+    return both.mapInArrow(screen, both.select(*_PAIR).schema).distinct()
+
+
+def _aligned(texts: DataFrame, pairs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages in some pairs of sections."""
+    sections = texts.mapInArrow(partial(_sections, search), _SECTIONS).select("*", "key.id")
+    sources = sections.toDF(*[f"source_{name}" for name in sections.columns])
+    own = pairs.join(sections.withColumnRenamed("id", "doc_id"), _PAIR[:2])
+    return own.join(sources, _PAIR[2:]).mapInArrow(partial(_align, search), _PASSAGES)
+
+
 def _unaligned_runs(
     texts: DataFrame, repeats: DataFrame, aligned: DataFrame, search: PassageSearch
 ) -> DataFrame:
@@ -200,6 +274,15 @@ class _Texts:
         points = np.array(offsets) - np.searchsorted(self._continuations, offsets)
         return points[1:] - points[0]
 
+    def sections(self, search: PassageSearch) -> tuple[np.ndarray, ...]:
+        """The row of each section, its number there, and its range of words."""
+        n_words = np.diff(self.words.bounds)
+        bounds = bounds_of(-(-n_words // search.section_words))
+        rows, numbers = owners(bounds), places_within(bounds)
+        firsts = np.maximum(numbers * search.section_words - search.min_words, 0)
+        ends = np.minimum((numbers + 1) * search.section_words + search.min_words, n_words[rows])
+        return rows, numbers.astype(np.int32), firsts, ends
+
     def runs(self, keys: pa.Array, chosen: np.ndarray) -> pa.RecordBatch:
         """The whole k-mers that begin at the chosen words."""
         chosen = chosen & (self.words.remaining() >= self._k)
@@ -233,20 +316,56 @@ def _seeds(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"seed": seeds, "doc_id": ids, "place": places.astype(np.int32)})
 
 
+def _packs(
+    n_buckets: int, search: PassageSearch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each distinct seed of a slice once, in the pack for its bucket.
+
+    Those that recur within the slice also get a bucket of their own, so no hot seed fills any.
+    """
+    for batch in sliced(batches, 4 * SLICE_BYTES):
+        table = pa.Table.from_batches(_seeds(search, iter([batch])))
+        seeds = np.rec.fromarrays([it.to_numpy() for it in table.columns], dtype=_PACKED_SEED)
+        hashes = table["seed"].to_numpy()
+        distinct, recurring = _distinct_and_recurring(hashes)
+        buckets = (hashes[distinct] % n_buckets).astype(np.min_scalar_type(n_buckets))
+        order = np.argsort(buckets, kind="stable")
+        numbers, firsts = np.unique(buckets[order], return_index=True)
+        parts = dict(zip(numbers.tolist(), np.split(distinct[order], firsts[1:])))
+        if len(recurring):
+            parts[-1 - zlib.crc32(seeds)] = recurring
+        # Laid out byte by byte, ids and places compress well.
+        rows = np.frombuffer(seeds, np.uint8).reshape(-1, _PACKED_SEED.itemsize)
+        packs = pa.array([rows.take(it, axis=0).T.tobytes() for it in parts.values()], pa.binary())
+        yield pa.record_batch({"bucket": pa.array(list(parts), pa.int64()), "pack": packs})
+
+
+def _unpack_recurring(bucket: pa.Table) -> pa.Table:
+    packs = (np.frombuffer(pack, np.uint8) for pack in bucket["pack"].to_pylist())
+    rows = np.hstack([pack.reshape(_PACKED_SEED.itemsize, -1) for pack in packs]).T
+    seeds = np.ascontiguousarray(rows).view(_PACKED_SEED).ravel()
+    recurring = _distinct_and_recurring(seeds["seed"].copy())[1]
+    return pa.table({name: seeds[name][recurring] for name in _PACKED_SEED.names})
+
+
+def _distinct_and_recurring(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place of each value, and all places of the values that have several."""
+    order = np.argsort(values)
+    is_again = np.zeros(len(values) + 1, bool)
+    is_again[1:-1] = np.diff(values[order]) == 0
+    return np.sort(order[~is_again[:-1]]), order[is_again[:-1] | is_again[1:]]
+
+
 def _sections(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches):
         texts = _Texts(batch["text"], k=1)
-        n_words = np.diff(texts.words.bounds)
-        bounds = bounds_of(-(-n_words // search.section_words))
-        rows, numbers = owners(bounds), places_within(bounds)
-        firsts = np.maximum(numbers * search.section_words - search.min_words, 0)
-        ends = np.minimum((numbers + 1) * search.section_words + search.min_words, n_words[rows])
+        rows, numbers, firsts, ends = texts.sections(search)
         spans, whole = texts.spans(rows, firsts, ends), batch["text"].to_pylist()
         parts = [whole[row][start:end] for row, start, end in zip(rows, *spans)]
         yield pa.record_batch(
             {
                 "key": batch["key"].take(rows),
-                "section": numbers.astype(np.int32),
+                "section": numbers,
                 "text": pa.array(parts, pa.string()),
                 "first_word": firsts,
                 "first_point": spans[0],
@@ -254,6 +373,23 @@ def _sections(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Itera
         )
 
 
+def _outlines(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each section with one byte for each of its words."""
+    for batch in sliced(batches):
+        texts = _Texts(batch["text"], k=1)
+        rows, numbers, firsts, ends = texts.sections(search)
+        whole, offsets = texts.words.hashes.astype(np.uint8).tobytes(), texts.words.bounds[rows]
+        parts = [whole[start:end] for start, end in zip(offsets + firsts, offsets + ends)]
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "section": numbers,
+                "first_word": firsts,
+                "outline": pa.array(parts, pa.binary()),
+            }
+        )
+
+
 def _align(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = byte_lengths(batch["text"]) + byte_lengths(batch["source_text"])
@@ -293,8 +429,10 @@ def _open_runs(
     for batch in sliced(batches):
         texts = _Texts(batch["text"], search.min_words)
         firsts, n_words = texts.words.bounds, len(texts.kmers)
-        places, bounds = flatten(batch["places"])
-        seeds = np.bincount(firsts[owners(bounds)] + places.to_numpy(), minlength=n_words)[:n_words]
+        blocks, bounds = flatten(batch["places"])
+        starts = firsts[owners(bounds)] + blocks.field("block").to_numpy() * _SITE_WORDS
+        block, bit = np.nonzero(blocks.field("bits").to_numpy()[:, None] >> range(_SITE_WORDS) & 1)
+        seeds = np.bincount(starts[block] + bit, minlength=n_words)[:n_words]
         is_bare = _sums_ahead(seeds, search.window) == 0
 
         passages, bounds = flatten(batch["covered"])

@@ -12,6 +12,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+_LIMB_BITS = 63
 
 
 class Words(NamedTuple):
@@ -81,6 +82,33 @@ def common_subsequence(one: Sequence[Hashable], other: Sequence[Hashable]) -> in
     return len(one) - row.bit_count()
 
 
+def common_subsequences(ones: pa.Array, others: pa.Array) -> np.ndarray:
+    """`common_subsequence` of many pairs of byte strings at once, with the bits cut into limbs."""
+    one, other = _byte_columns(ones), _byte_columns(others)
+    places = np.zeros((len(one) // _LIMB_BITS + 1, 256 * len(ones) + 1), np.uint64)
+    for place, cells in enumerate(one):
+        places[place // _LIMB_BITS][cells] |= np.uint64(1 << place % _LIMB_BITS)
+    places[:, -1] = 0
+    everything = np.uint64((1 << _LIMB_BITS) - 1)
+    row = np.full((len(places), len(ones)), everything)
+    for cells in other:
+        matched = row & places.take(cells, axis=1)
+        total = row + matched
+        for limb in range(1, len(row)):
+            total[limb] += total[limb - 1] >> _LIMB_BITS
+        row = (total | (row - matched)) & everything
+    return np.bitwise_count(row ^ everything).sum(axis=0, dtype=np.int64)
+
+
+def _byte_columns(strings: pa.Array) -> np.ndarray:
+    """A column for each string, of its bytes plus 256 times its number, filled up with -1."""
+    data, bounds = utf8(strings)
+    sizes = np.diff(bounds)
+    cells = np.full((len(sizes), sizes.max(initial=0)), -1)
+    cells[np.arange(cells.shape[1]) < sizes[:, None]] = 256 * owners(bounds) + data
+    return np.ascontiguousarray(cells.T)
+
+
 def _hash_runs(padded: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash every byte of each run, eight at a time."""
     eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))

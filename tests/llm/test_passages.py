@@ -2,13 +2,15 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import queries
 from ledgerlake.llm.chaining import GAP_COST, Match, chain_anchors
 from ledgerlake.llm.passages import PassageSearch, find_passages, remove_passages
+from ledgerlake.llm.words import common_subsequences
 from tests.llm import brute_force
 from tests.llm.support import by_id, column, documents, edited, made_up_words
 from tests.support import rows_of
@@ -22,6 +24,10 @@ def around(words, seed):
     return " ".join([*before, *words, *after])
 
 
+def replaced(words, places):
+    return [f"not{word}" if place in places else word for place, word in enumerate(words)]
+
+
 def deduplicated(spark, texts):
     docs = documents(spark, texts)
     return remove_passages(docs, find_passages(docs))
@@ -53,6 +59,13 @@ def test_the_first_chain_is_the_best_of_all(seed):
     assert sorted(anchor for chain in chains for anchor in chain) == anchors
 
 
+def test_outlines_are_compared_exactly():
+    rng = random.Random(0)
+    ones = [b""] + [bytes(rng.choices(b"\0ab\xff", k=rng.randrange(200))) for _ in range(60)]
+    found = common_subsequences(pa.array(ones), pa.array(ones[::-1]))
+    assert found.tolist() == list(map(brute_force.common_subsequence, ones, ones[::-1]))
+
+
 def test_fifty_words_go_and_forty_nine_stay(spark):
     shared = [PASSAGE, [word.upper() for word in PASSAGE[:50]], PASSAGE[60:109]]
     texts = [around(words, seed) for seed, words in enumerate(shared)]
@@ -79,6 +92,28 @@ def test_edited_copies_of_a_hot_passage_are_aligned(spark, like_a_cluster):
         assert 0.8 * len(own) <= it["n_matched"] <= brute_force.common_subsequence(own, source)
 
 
+def test_short_passages_are_found_down_to_the_least_identity(spark):
+    # The passages and their edits are made up for the test.
+    rng, texts, copies = random.Random(0), [], {}
+    for n_words, percent, _ in product((50, 60, 80), (10, 15, 20), range(40)):
+        words = made_up_words(n_words, len(texts))
+        changed = rng.sample(range(2, n_words - 2), n_words * percent // 100)
+        copies.setdefault((n_words, percent), set()).add(len(texts) + 1)
+        texts += [around(words, len(texts)), around(replaced(words, changed), len(texts) + 1)]
+    found = {it["key"]["id"] for it in rows_of(find_passages(documents(spark, texts)))}
+    assert found <= set().union(*copies.values())
+    assert {case: len(ids & found) for case, ids in copies.items() if len(ids & found) < 38} == {}
+
+
+def test_a_passage_is_found_when_its_edits_leave_only_short_runs(spark):
+    # The passages and their edits are made up for the test.
+    even, uneven = PASSAGE[:50], PASSAGE[60:111]
+    shared = [even, replaced(even, range(2, 50, 5)), uneven, replaced(uneven, range(3, 40, 4))]
+    texts = [around(words, seed) for seed, words in enumerate(shared)]
+    remains = column(deduplicated(spark, texts), "unique_text")
+    assert remains == [texts[0], around([""], 1), texts[2], around([""], 3)]
+
+
 def test_passages_are_found_across_the_sections_of_a_book(spark):
     book = [f"{word}é" for word in made_up_words(1_000, "book")]
     quoted = [book, book, *(book[first : first + 50] for first in range(0, 950, 37))]
