@@ -7,7 +7,9 @@ aligned (see `chaining`). Long texts are paired section by section, so a book is
 everything that quotes it. Words are compared with A to Z in lower case.
 
 The first holder of a seed may have only a scrap of the passage. Whatever is full of repeated seeds
-but stays unaligned is therefore looked up once more as a whole, so no exact repeat is missed.
+but stays unaligned is therefore looked up once more as a whole, so no exact repeat is missed. The
+stretches that are still open then are paired with ever more of each other, until each is aligned or
+has met all the earlier ones that could hold it.
 """
 
 import zlib
@@ -47,9 +49,11 @@ _SEEDS = "seed long, doc_id long, place int"
 _PAIR = ["doc_id", "section", "source_id", "source_section"]
 _RUNS = f"run long, key {KEY_TYPE}, start long, end long, first_word long"
 _SITE_WORDS = 64
+_PLACE_BIT = f"shiftleft(1L, place % {_SITE_WORDS})"
 _SITES_AT_ONCE = 500
 _PACKED_SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("place", "<i4")])
 _SEEDS_PER_BUCKET = 500_000
+_HOLDER_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -107,7 +111,8 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     ids = linked.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
     texts = materialize_sized(texts_of(docs, materialize_sized(ids.distinct()), "doc_id"))
     aligned = materialize_sized(_aligned(texts, pairs, search))
-    return aligned.unionByName(materialize_sized(_unaligned_runs(texts, repeats, aligned, search)))
+    found = aligned.unionByName(materialize_sized(_unaligned_runs(texts, repeats, aligned, search)))
+    return _with_later_holders(texts, outlines, repeats, found, search)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -165,7 +170,7 @@ def _sites(seeds: DataFrame, holders: DataFrame, search: PassageSearch) -> DataF
         .select("*", *blocks("section", search.section_words))
         .groupBy(*_PAIR, *blocks("block", _SITE_WORDS))
         .agg(
-            F.expr(f"bit_or(shiftleft(1L, place % {_SITE_WORDS}))").alias("bits"),
+            F.expr(f"bit_or({_PLACE_BIT})").alias("bits"),
             F.min("place").alias("first"),
             F.max("place").alias("last"),
             F.min("source_place").alias("source_first"),
@@ -222,10 +227,7 @@ def _unaligned_runs(
     texts: DataFrame, repeats: DataFrame, aligned: DataFrame, search: PassageSearch
 ) -> DataFrame:
     """Exact passages of the least length that cover the repeats which `aligned` lacks."""
-    covered = aligned.groupBy("key").agg(
-        F.collect_list(F.struct("first_word", "n_words")).alias("covered")
-    )
-    suspects = texts.join(repeats, F.expr("doc_id = key.id")).join(covered, "key", "left")
+    suspects = _suspects(texts, repeats, aligned)
     sought = materialize_sized(suspects.mapInArrow(partial(_open_runs, search), _RUNS))
     every_run = texts.mapInArrow(partial(_all_runs, search), _RUNS)
     held = narrow_to(every_run, sought.select("run").distinct(), ["run"])
@@ -246,6 +248,68 @@ def _unaligned_runs(
     )
 
 
+def _with_later_holders(
+    texts: DataFrame,
+    outlines: DataFrame,
+    repeats: DataFrame,
+    found: DataFrame,
+    search: PassageSearch,
+) -> DataFrame:
+    """Add the edited passages whose seeds were all first held by scraps.
+
+    Such a passage is an open stretch in both of its texts, and a scrap is too short to be one. Each
+    pass pairs a seed with its next holders among the open stretches. Those holders then give up the
+    seed, so stretches close by aligning or by running out of seeds.
+    """
+    n_holders = _HOLDER_GROWTH
+    while True:
+        suspects = _suspects(texts, repeats, found)
+        seeds = materialize_sized(suspects.mapInArrow(partial(_open_seeds, search), _SEEDS))
+        if seeds.isEmpty():
+            return found
+        turn = F.dense_rank().over(Window.partitionBy("seed").orderBy("doc_id"))
+        leading = seeds.withColumn("turn", turn).where(F.col("turn") <= n_holders)
+        holders = leading.groupBy("seed", "doc_id").agg(F.min("place"))
+        holders = materialize_sized(holders.toDF("seed", "source_id", "source_place"))
+
+        ids = seeds.select("doc_id").distinct()
+        texts = materialize_sized(texts.join(ids, F.expr("doc_id = key.id"), "left_semi"))
+        sites = _without_scraps(_sites(seeds, holders, search), search)
+        pairs = _likely_pairs(sites, outlines.join(ids, "doc_id", "left_semi"), search)
+        found = found.unionByName(materialize_sized(_new(_aligned(texts, pairs, search), found)))
+
+        tried = holders.groupBy("seed").agg(F.max("source_id").alias("last_id"))
+        waiting = lookup(seeds, tried, ["seed"]).where("last_id < doc_id")
+        bits = f"place div {_SITE_WORDS} as block", f"{_PLACE_BIT} as bits"
+        repeats = _repeated_places(waiting.selectExpr("doc_id", *bits), search)
+        n_holders *= _HOLDER_GROWTH
+
+
+def _without_scraps(sites: DataFrame, search: PassageSearch) -> DataFrame:
+    """The sites of those pairs of documents whose shared seeds span a passage."""
+    pair = Window.partitionBy("doc_id", "source_id")
+    span = F.max("last").over(pair) + search.seed_words - F.min("first").over(pair)
+    return sites.withColumn("span", span).where(F.col("span") >= search.min_words)
+
+
+def _new(passages: DataFrame, found: DataFrame) -> DataFrame:
+    """The passages that lie within none of those `found`, each with its earliest source."""
+    holds = "it.first_word <= first_word and first_word + n_words <= it.first_word + it.n_words"
+    fresh = passages.join(_covered(found), "key", "left")
+    fresh = fresh.where(f"covered is null or not exists(covered, it -> {holds})")
+    earliest = F.min_by(F.struct(*passages.columns), F.struct("source_key", "source_start"))
+    return fresh.groupBy("key", "start", "end").agg(earliest.alias("it")).select("it.*")
+
+
+def _suspects(texts: DataFrame, repeats: DataFrame, found: DataFrame) -> DataFrame:
+    return texts.join(repeats, F.expr("doc_id = key.id")).join(_covered(found), "key", "left")
+
+
+def _covered(found: DataFrame) -> DataFrame:
+    ranges = F.collect_list(F.struct("first_word", "n_words"))
+    return found.groupBy("key").agg(ranges.alias("covered"))
+
+
 class _Texts:
     """The words and k-mers of some texts."""
 
@@ -428,24 +492,62 @@ def _open_runs(
     """The runs with a repeated seed in each of their windows, and a word that isn't `covered`."""
     for batch in sliced(batches):
         texts = _Texts(batch["text"], search.min_words)
-        firsts, n_words = texts.words.bounds, len(texts.kmers)
-        blocks, bounds = flatten(batch["places"])
-        starts = firsts[owners(bounds)] + blocks.field("block").to_numpy() * _SITE_WORDS
-        block, bit = np.nonzero(blocks.field("bits").to_numpy()[:, None] >> range(_SITE_WORDS) & 1)
-        seeds = np.bincount(starts[block] + bit, minlength=n_words)[:n_words]
-        is_bare = _sums_ahead(seeds, search.window) == 0
-
-        passages, bounds = flatten(batch["covered"])
-        starts = firsts[owners(bounds)] + passages.field("first_word").to_numpy()
-        ends = starts + passages.field("n_words").to_numpy()
-        opened, closed = (np.bincount(it, minlength=n_words)[:n_words] for it in (starts, ends))
-        is_uncovered = np.cumsum(opened - closed) == 0
-
+        is_repeated, is_uncovered = _repeated_and_uncovered(texts, batch)
+        is_bare = _sums_ahead(is_repeated, search.window) == 0
         is_seeded = _sums_ahead(is_bare, search.min_words - search.sure_words + 1) == 0
         is_open = _sums_ahead(is_uncovered, search.min_words) > 0
         yield texts.runs(batch["key"], is_seeded & is_open)
 
 
+def _open_seeds(
+    search: PassageSearch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The repeated seeds of the stretches that are full of them, and not all `covered`.
+
+    Such a stretch has `min_words` words. Its ends and `min_common` words lie in repeated seeds, and
+    it has no more others in a row than a passage of that length may have edits.
+    """
+    k, length = search.seed_words, search.min_words
+    gap = round((1 - search.identity) * length) + search.window
+    for batch in sliced(batches):
+        texts = _Texts(batch["text"], k)
+        is_repeated, is_uncovered = _repeated_and_uncovered(texts, batch)
+        in_seed = _sums_behind(is_repeated, k) > 0
+        is_bare = _sums_ahead(in_seed, gap) == 0
+        opens = (
+            (texts.words.remaining() >= length)
+            & in_seed
+            & np.roll(in_seed, 1 - length)
+            & (_sums_ahead(is_bare, max(length - gap, 1)) == 0)
+            & (_sums_ahead(in_seed, length) >= search.min_common)
+            & (_sums_ahead(in_seed & is_uncovered, length) > 0)
+        )
+        chosen = is_repeated & (_sums_behind(opens, length) > 0)
+        rows, places = texts.locate(chosen)
+        seeds, ids = texts.kmers[chosen].view(np.int64), batch["doc_id"].take(rows)
+        yield pa.record_batch({"seed": seeds, "doc_id": ids, "place": places.astype(np.int32)})
+
+
+def _repeated_and_uncovered(texts: _Texts, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, whether it is one of the `places`, and whether it isn't `covered`."""
+    firsts, n_words = texts.words.bounds, len(texts.kmers)
+    blocks, bounds = flatten(batch["places"])
+    starts = firsts[owners(bounds)] + blocks.field("block").to_numpy() * _SITE_WORDS
+    block, bit = np.nonzero(blocks.field("bits").to_numpy()[:, None] >> range(_SITE_WORDS) & 1)
+    seeds = np.bincount(starts[block] + bit, minlength=n_words)[:n_words]
+
+    passages, bounds = flatten(batch["covered"])
+    starts = firsts[owners(bounds)] + passages.field("first_word").to_numpy()
+    ends = starts + passages.field("n_words").to_numpy()
+    opened, closed = (np.bincount(it, minlength=n_words)[:n_words] for it in (starts, ends))
+    return seeds > 0, np.cumsum(opened - closed) == 0
+
+
+def _sums_behind(values: np.ndarray, length: int) -> np.ndarray:
+    """At each place, the sum of the `length` values up to there."""
+    return _sums_ahead(values[::-1], length)[::-1]
+
+
 def _sums_ahead(values: np.ndarray, length: int) -> np.ndarray:
     """At each place, the sum of the `length` values from there on."""
     totals = np.cumsum(np.pad(values, (1, length - 1)))

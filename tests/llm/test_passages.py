@@ -136,6 +136,18 @@ def test_a_repeat_is_found_when_its_scraps_came_first(spark):
     assert sorted(doc_id for doc_id, row in found.items() if row["passages"]) == [13, 16]
 
 
+def test_an_edited_repeat_is_found_behind_its_scraps_and_collections_of_them(spark):
+    # The scraps, their shuffled collections and the edits are made up for the test.
+    scraps = [PASSAGE[first : first + 40] for first in range(0, 120, 10)]
+    pieces = [PASSAGE[first : first + 12] for first in range(0, 120, 4)]
+    collections = [sum(random.Random(seed).sample(pieces, 30), []) for seed in range(10)]
+    shared = [*scraps, *collections, PASSAGE, *scraps, replaced(PASSAGE, (20, 60, 100))]
+    texts = [around(words, seed) for seed, words in enumerate(shared)]
+    last = by_id(deduplicated(spark, texts))[len(texts) - 1]
+    assert last["unique_text"] == around([""], len(texts) - 1)
+    assert shared.index(PASSAGE) in [span["source_doc_id"] for span in last["passages"]]
+
+
 def test_the_sample_corpus(spark, sample_folder, sample_texts):
     found = by_id(queries.document_passages(spark, sample_folder))
     assert_exact_repeats_are_gone(found, sample_texts)
