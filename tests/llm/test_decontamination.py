@@ -58,7 +58,28 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     shouted = [f"“{word.upper()},”" for word in question]
     items = [(" ".join(question), "Forty two"), ("too short", None), (None, None), ("", "")]
     planted = [[*loose, "forty", "TWO!"], loose, ["forty", "two", "too", "short"], shouted]
-    assert leaked_items(spark, planted, items) == [[0], [], [], [0]]
+    assert leaked_items(spark, planted, items) == [[0], [], [1], [0]]
+
+
+def test_a_short_item_counts_only_whole_and_with_its_answer(spark):
+    question = "Which river runs past old Kalomi town?"
+    items = [(question, "The blue Vuze"), ("name three moons", None), ("Ze or Gur?", "Gur")]
+    planted = {
+        f"{question.upper()} It is the blue Vuze.": [0],
+        f"The blue Vuze answers: {question}": [0],
+        question: [],
+        "Which river runs past new Kalomi town? The blue Vuze": [],
+        "Name three moons!": [1],
+        "name three small moons": [],
+        "Ze or Gur?": [],
+        "Ze or Gur? Gur.": [2],
+    }
+    assert leaked_items(spark, map(str.split, planted), items) == list(planted.values())
+
+
+def test_an_item_without_spaces_is_found_within_a_sentence(spark):
+    planted = [["请问哪条河流经古城,答案是蓝河啊"], ["请问哪条河流经古城呢"], ["哪条河流经新城？蓝河"]]
+    assert leaked_items(spark, planted, [("哪条河流经古城？", "蓝河")]) == [[0], [], []]
 
 
 def test_a_long_quotation_from_a_long_item_is_a_leak(spark):
