@@ -14,8 +14,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
-from statistics import NormalDist
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -59,19 +58,32 @@ class Similarity:
 
     @property
     def n_trees(self) -> int:
-        """As many as reach the recall."""
-        in_branch, in_tree = (self.min_percent / 100) ** self.tokens_per_branch, 1.0
+        """As many as reach the recall.
+
+        All trees draw on one signature, so they are independent only for a given number of equal
+        tokens. Pairs with fewer than `min_equal_tokens` are lost whatever the trees do.
+        """
+        n_equal = np.arange(shingles.N_TOKENS + 1)
+        in_branch, in_tree = (n_equal / shingles.N_TOKENS) ** self.tokens_per_branch, 1.0
         for _ in range(_MAX_DEPTH):
             in_tree = 1 - (1 - in_branch * in_tree) ** _BRANCHES
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-min(in_tree, self.recall)))
+        missed = np.where(n_equal < self.min_equal_tokens, 1, 1 - in_tree)
+        chances = _equal_token_chances(self.min_percent / 100)
+        if chances[missed == 1].sum() >= 1 - self.recall:
+            raise ValueError("No number of trees reaches this recall at this similarity.")
+        return next(n for n in count(1) if chances @ missed**n <= 1 - self.recall)
 
     @property
     def min_equal_tokens(self) -> int:
         """So few that signatures lose far fewer links than the trees may."""
-        share = self.min_percent / 100
-        deviation = math.sqrt(shingles.N_TOKENS * share * (1 - share))
-        margin = NormalDist().inv_cdf((1 - self.recall) / 100) * deviation
-        return math.floor(shingles.N_TOKENS * share + margin)
+        at_most = np.cumsum(_equal_token_chances(self.min_percent / 100))
+        return int(np.searchsorted(at_most, (1 - self.recall) / 100, "right"))
+
+
+def _equal_token_chances(share: float) -> np.ndarray:
+    """For each number from 0, the chance that sets of this similarity have so many equal tokens."""
+    n = shingles.N_TOKENS
+    return np.array([math.comb(n, k) * share**k * (1 - share) ** (n - k) for k in range(n + 1)])
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

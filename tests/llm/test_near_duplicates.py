@@ -1,8 +1,9 @@
 """The groups are those that a comparison of all pairs gives."""
 
+import numpy as np
 import pytest
 
-from ledgerlake.llm import near_duplicates, queries
+from ledgerlake.llm import near_duplicates, queries, shingles
 from ledgerlake.llm.near_duplicates import Similarity, group_near_duplicates
 from tests.llm import brute_force
 from tests.llm.support import by_id, column, documents, edited, made_up_words
@@ -41,9 +42,23 @@ def test_crowds_far_larger_than_a_leaf_lose_no_link(spark, like_a_cluster, monke
 
 
 def test_a_higher_recall_takes_more_trees():
-    assert [Similarity(recall=recall).n_trees for recall in (0.5, 0.99, 0.9999)] == [1, 6, 11]
+    assert [Similarity(recall=recall).n_trees for recall in (0.5, 0.99, 0.9999)] == [1, 9, 31]
     assert Similarity(min_percent=100).n_trees == 1
 
 
+def test_trees_that_share_a_signature_reach_the_recall_at_the_greatest_depth():
+    similarity, rng, n_links = Similarity(), np.random.default_rng(0), 1_000_000
+    n_equal = rng.binomial(shingles.N_TOKENS, similarity.min_percent / 100, n_links)
+    is_likely = n_equal >= similarity.min_equal_tokens
+    unfound = (n_equal[is_likely] / shingles.N_TOKENS) ** similarity.tokens_per_branch
+    for _ in range(similarity.n_trees):
+        n_nodes = 1
+        for _ in range(near_duplicates._MAX_DEPTH):
+            n_nodes = rng.binomial(n_nodes * near_duplicates._BRANCHES, unfound)
+        unfound = unfound[n_nodes == 0]
+    allowed = n_links * (1 - similarity.recall)
+    assert len(unfound) + np.sum(~is_likely) <= allowed + 3 * allowed**0.5
+
+
 def test_the_sample_corpus(spark, sample_folder, sample_texts):
     assert_groups_agree(queries.document_groups(spark, sample_folder), sample_texts, 2)
