@@ -1,7 +1,8 @@
 """The operators applied to the tables of an input folder. Each takes a session and that folder.
 
-The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality) and
-`benchmark` (item_id, text). Tokenizer files are taken from `TOKENIZER_DIR` unless a path is given.
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality),
+`benchmark` (item_id, text) and `embeddings` (vec_id, embedding, label). Tokenizer files are taken
+from `TOKENIZER_DIR` unless a path is given.
 """
 
 import os
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 from ledgerlake import files
 from ledgerlake.llm.batches import use_small_batches
 from ledgerlake.llm.bpe import Tokenizer, decode_tokens, encode_texts
+from ledgerlake.llm.collocations import mine_collocations
 from ledgerlake.llm.decontamination import flag_contaminated
+from ledgerlake.llm.hard_negatives import mine_hard_negatives
 from ledgerlake.llm.language import identify_languages, train_languages
 from ledgerlake.llm.lattice import load_vocabulary
 from ledgerlake.llm.likelihood import score_likelihood
 from ledgerlake.llm.near_duplicates import Similarity, group_near_duplicates
 from ledgerlake.llm.passages import find_passages, remove_passages
+from ledgerlake.llm.personal_data import find_personal_data, train_tagger, weak_examples
+from ledgerlake.llm.personal_patterns import PATTERN_KINDS
 from ledgerlake.llm.quality_model import score_quality, train_quality_model
 from ledgerlake.llm.quality_rules import clean_documents
 from ledgerlake.llm.secret_scan import BASE_KINDS, find_credentials, with_secrets
@@ -68,17 +73,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def counted(field: str, value: str) -> Column:
         return F.size(having(field, value)).cast("long").alias(f"n_{value}")
 
-    def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
-        return F.array_join(entries, ",")
-
     docs = read_documents(spark, folder)
     base = [kind.name for kind in BASE_KINDS]
     return with_secrets(docs, find_credentials(docs, repository="doc_id", owner="source")).select(
         "doc_id",
         *[counted("kind", kind) for kind in base],
-        F.sha2(listed(having("kind", *base)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(having("kind", *base)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
         *[counted("verdict", verdict) for verdict in ("live", "example", "placeholder")],
     )
 
@@ -159,6 +160,46 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most firmly."""
+    return mine_collocations(read_documents(spark, folder))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end`, by a tagger learned from the corpus.
+
+    The spans that patterns match are also counted by kind, and digested.
+    """
+    docs = read_documents(spark, folder)
+    found = find_personal_data(docs, train_tagger(weak_examples(docs)))
+    matches = F.filter("personal_data", lambda span: span.by_pattern)
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span.kind == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *[counted(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(_listed(matches), 256).alias("base_sha256"),
+        _listed(F.col("personal_data")).alias("spans"),
+        (F.size("personal_data") > 0).alias("has_personal_data"),
+    )
+
+
+def anchor_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every 50th embedding, where every seventh one has a wrong label."""
+    use_small_batches(spark)
+    vec_id, label = F.col("vec_id"), F.col("label").cast("long")
+    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    embeddings = read_corpus_table(spark, folder, "embeddings").withColumn("label", noisy)
+    return mine_hard_negatives(embeddings, is_anchor=vec_id % 50 == 0)
+
+
+def _listed(spans: Column) -> Column:
+    entries = F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
+    return F.array_join(entries, ",")
+
+
 def _fold(n_folds: int) -> Column:
     """The fold of a document. One without an id has none, and is never learned from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
