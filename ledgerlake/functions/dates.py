@@ -68,6 +68,9 @@ _NOISE = (
     r"[-/.,()\[\]]",
     r"(?<=\d)(?=[a-z'’])|(?<=[a-z])(?=[\d'’])",  # the seams in 25Dec'23
 )
+_ORDINAL = r"(?i)\b(0?[1-9]|[12]\d|3[01])(?:st|nd|rd|th)\b"
+_WEEKDAY = rf"(?i)\b(?=(?:{_WEEKDAYS})(?:day)?\b)(...)"
+_CLOCK = rf"(?i){_CLOCKS[0]}|{_CLOCKS[2]}"
 
 
 def parse_date(text: ColumnOrName, strict: bool = False) -> Column:
@@ -92,6 +95,9 @@ def parse_free_form_date(text: ColumnOrName, as_of: Column) -> Column:
 
     Weekdays, times and zones are dropped. A missing day or month is the first. A missing year is
     that of the date `as_of`, and a two-digit year is the one nearest to it.
+
+    A text with neither month nor year is placed by `as_of` alone: `3rd` is that day of its month,
+    if the month has one; `Friday` is the first Friday from then on; and `17:05` is that very day.
     """
     this_year = F.year(as_of)
 
@@ -107,7 +113,21 @@ def parse_free_form_date(text: ColumnOrName, as_of: Column) -> Column:
         return F.when(F.array_join(part, "") != "", date)
 
     words = F.regexp_replace(clean_text(text), "(?i)" + "|".join(_NOISE), " ")
-    return F.coalesce(parse_date(text), let(_date_parts(words, _FREE_LAYOUTS), complete))
+    spelled_out = let(_date_parts(words, _FREE_LAYOUTS), complete)
+    return F.coalesce(parse_date(text), spelled_out, _placed_by(as_of, clean_text(text), words))
+
+
+def _placed_by(as_of: Column, text: Column, words: Column) -> Column:
+    """The date of a text whose `words`, once the noise is gone, are a day's number at most."""
+    day, weekday = F.regexp_extract(text, _ORDINAL, 1), F.regexp_extract(text, _WEEKDAY, 1)
+    in_month = F.concat(F.date_format(as_of, "yyyy-MM-"), day).try_cast("date")
+    number = F.find_in_set(F.lower(weekday), F.lit("mon,tue,wed,thu,fri,sat,sun")) - 1
+    return (
+        F.when(F.trim(words) != day, None)
+        .when(day != "", in_month)
+        .when(weekday != "", F.date_add(as_of, F.pmod(number - F.weekday(as_of), 7)))
+        .when(text.rlike(_CLOCK), as_of)
+    )
 
 
 def _date_parts(text: ColumnOrName, layouts: Sequence[str]) -> Column:
