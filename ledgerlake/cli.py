@@ -33,8 +33,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _init(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Create a store, empty or on top of an existing ledger and state."""
+    """Create a store, empty or from an existing ledger and state."""
     Store.open(spark, options.store, options.seed)
+    if options.seed and not options.in_place:
+        run_compaction(spark, options.store)
 
 
 def _full(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -190,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         "--sources": dict(nargs="+", metavar="NAME", help="default: all active sources"),
         "--force": dict(action="store_true", help="drop the sources' state first"),
         "--seed": dict(metavar="FOLDER", help="input folder whose ledger and state to start from"),
+        "--in-place": dict(action="store_true", help="read the seed where it lies, for now"),
         "--head-rows": dict(type=int, help=f"rows a check reads; default {defaults.HEAD_ROWS}"),
         "--base-url": dict(metavar="URL", help="address of the site"),
         "--link-marker": dict(dest="form_link_marker", help="what links to a form contain"),
@@ -208,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     reading = "--header --link-marker"
     commands: dict[str, tuple[_Command, str]] = {
-        "init": (_init, "--store --seed"),
+        "init": (_init, "--store --seed --in-place"),
         "full": (_full, f"--input --store --run-time --sources --force --output {reading}"),
         "check": (_check, "--input --store --run-time --sources --output --head-rows --header"),
         "monitor": (

@@ -1,6 +1,9 @@
 """The few things that jobs ask of a file system, through the cluster's Hadoop client."""
 
-from py4j.java_gateway import JavaObject
+from functools import lru_cache
+
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -10,6 +13,19 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the paths that match a pattern, without fetching the others."""
+    system, path = _resolve(spark, pattern)
+    found = system.globStatus(path)
+    return found[-1].getPath().toString() if found else None
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its file system and all its parents, even if it was relative."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is such a file or folder."""
     system, path = _resolve(spark, location)
@@ -49,11 +65,25 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
-def rename(spark: SparkSession, location: str, new_location: str) -> None:
-    """Give a file or folder a name that is not taken."""
+def move(spark: SparkSession, location: str, new_location: str) -> bool:
+    """Rename as the file system does, after making the new parent; tells whether it went along."""
     system, path = _resolve(spark, location)
-    if exists(spark, new_location) or not system.rename(path, _resolve(spark, new_location)[1]):
+    new_path = _resolve(spark, new_location)[1]
+    system.mkdirs(new_path.getParent())
+    return system.rename(path, new_path)
+
+
+def rename(spark: SparkSession, location: str, new_location: str) -> str:
+    """Give a file or folder a name that is not taken, and return it."""
+    if exists(spark, new_location) or not move(spark, location, new_location):
         raise OSError(f"{location} can't be renamed to {new_location}.")
+    return new_location
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this run made under a random name of its own."""
+    system, path = _resolve(spark, location)
+    system.delete(path, True)
 
 
 def remove_at_exit(spark: SparkSession, location: str) -> None:
@@ -63,5 +93,11 @@ def remove_at_exit(spark: SparkSession, location: str) -> None:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+    new_path, configuration = _hadoop(spark.sparkContext)
+    path = new_path(location)
+    return path.getFileSystem(configuration), path
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

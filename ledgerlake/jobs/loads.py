@@ -15,6 +15,7 @@ from ledgerlake.runtime import materialize
 from ledgerlake.schemas import RAW_CELLS, STATE_COLUMNS, TRADE_FIELDS, UPDATE_ORDER
 from ledgerlake.sources.dumps import read_dump
 from ledgerlake.sources.store import Store
+from ledgerlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -91,10 +92,12 @@ def upsert_trades(store: Store, updates: DataFrame, run_time: datetime) -> None:
     winners = last_per_key(offered, ["hash_id"], UPDATE_ORDER).withColumns(
         {"scraped_at": now, "updated_at": now, "added_by_update": F.lit(True)}
     )
-    stored = store.trades_with(offered)
-    insert_only = ["scraped_at", "added_by_update"]
-    merged = upsert(stored, winners, ["hash_id"], insert_only, keep_untouched=False)
-    store.put_trades(merged, UPDATE_ORDER)
+
+    def merged(stored: DataFrame) -> DataFrame:
+        insert_only = ["scraped_at", "added_by_update"]
+        return upsert(stored, winners, ["hash_id"], insert_only, keep_untouched=False)
+
+    store.merge_trades(offered, merged, UPDATE_ORDER)
 
 
 def upsert_state(store: Store, reports: DataFrame) -> DataFrame:
@@ -109,9 +112,15 @@ def upsert_state(store: Store, reports: DataFrame) -> DataFrame:
     )
 
     winners = last_per_key(reports.dropna(subset="source_name"), ["source_name"], ["update_id"])
-    merged = materialize(upsert(store.state.read(), winners, ["source_name"]))
-    written = store.state.replace(merged).select(*STATE_COLUMNS)
-    return written.join(merged.select("source_name", "action"), "source_name")
+
+    def patch_reported(state: Table) -> DataFrame:
+        merged = materialize(upsert(state.read(), winners, state.key, keep_untouched=False))
+        state.patch(merged)
+        return merged.select("source_name", "action")
+
+    actions = store.state.update(patch_reported)
+    written = store.state.read().select(*STATE_COLUMNS)
+    return written.join(actions, "source_name", "left").fillna("kept", "action")
 
 
 def purge_retired(store: Store, registry: DataFrame) -> int:
@@ -124,7 +133,8 @@ def purge_retired(store: Store, registry: DataFrame) -> int:
 
 def import_dump(store: Store, dump_folder: str) -> None:
     """Fill an empty ledger from a JSON-lines dump, keeping ids, hashes and times as they are."""
-    if not store.ledger.read().isEmpty():
+    ledger = store.ledger.pinned()
+    if not ledger.read().isEmpty():
         raise ValueError(f"The ledger in {store.root} is not empty, so imported ids could clash.")
     checked = records.validate(read_dump(store.spark, dump_folder))
     is_accepted = F.col("is_readable") & F.isnull("missing")
@@ -141,4 +151,4 @@ def import_dump(store: Store, dump_folder: str) -> None:
         F.to_json(F.struct("line")).alias("payload"),
     )
     store.quarantine(incomplete.unionByName(unreadable))
-    store.ledger.replace(lines.where(is_accepted))
+    ledger.replace(lines.where(is_accepted))

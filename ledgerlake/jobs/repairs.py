@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from ledgerlake.defaults import Site
 from ledgerlake.functions.common import first_label
 from ledgerlake.operators import trade_pages
-from ledgerlake.operators.merge import first_per_key, lookup, narrow_to
+from ledgerlake.operators.merge import first_per_key, lookup
 from ledgerlake.operators.pages import pages_by_id
-from ledgerlake.runtime import materialize, spread
+from ledgerlake.runtime import materialize, materialize_noting, spread
 from ledgerlake.schemas import ROW_ORDER, TRADE_FIELDS
 from ledgerlake.sources.store import Store
+from ledgerlake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +49,7 @@ def replay_rejects(
     this replay brought its trade. Recovered rows leave the quarantine only after the trades are
     written, so a replay that dies is simply run again.
     """
-    quarantined = store.rejects.read()
-    waiting = quarantined.where(trade_pages.lacks_a_field()).select("origin_id", "row_idx")
+    waiting = store.rejects.read().where(trade_pages.lacks_a_field()).select("origin_id", "row_idx")
     waiting = materialize(waiting.toDF(*_ROW))
     pages = pages_by_id(snapshots, waiting.select("snapshot_id").distinct())
     reread = trade_pages.page_rows(pages, site=site).join(waiting, _ROW, "left_semi")
@@ -59,7 +59,7 @@ def replay_rejects(
     recovered = trade_pages.storable(rows)
     added = store.add_trades(recovered, ROW_ORDER, F.lit(run_time))
     released = recovered.select(F.lit(trade_pages.ORIGIN), *_ROW).toDF(*store.rejects.key)
-    store.rejects.replace(quarantined.join(released, released.columns, "left_anti"))
+    store.rejects.delete(released)
 
     firsts = recovered.groupBy("hash_id").agg(F.min(F.struct(*ROW_ORDER)).alias("winner"))
     winners = firsts.join(added, "hash_id", "left_semi")
@@ -86,10 +86,15 @@ def fill_form_links(
     """
     trades = trade_pages.parse_trades(spread(snapshots), site).where(F.isnotnull("form_url"))
     sightings = trades.select("hash_id", "form_url", *ROW_ORDER)
-    found = materialize(first_per_key(sightings, ["hash_id"], ROW_ORDER))
-    lacking = narrow_to(store.ledger.read().where(F.isnull("form_url")), found, ["hash_id"])
+    found, figures = materialize_noting(first_per_key(sightings, ["hash_id"], ROW_ORDER))
     links = found.select("hash_id", "form_url", F.col("snapshot_id").alias("shown_on"))
-    filled = materialize(lacking.drop("form_url").join(links, "hash_id"))
-    n_filled = store.ledger.patch(filled.withColumn("updated_at", F.lit(run_time))).count()
-    log.info("Filled in the form addresses of %d trades.", n_filled)
-    return LinkReport(filled.select("id", F.col("shown_on").alias("snapshot_id")), n_filled)
+
+    def patch_lacking(ledger: Table) -> LinkReport:
+        lacking = ledger.matching(found, figures.n_rows).where(F.isnull("form_url"))
+        filled, counted = materialize_noting(lacking.drop("form_url").join(links, "hash_id"))
+        ledger.patch(filled.withColumn("updated_at", F.lit(run_time)))
+        return LinkReport(filled.selectExpr("id", "shown_on as snapshot_id"), counted.n_rows)
+
+    report = store.ledger.update(patch_lacking)
+    log.info("Filled in the form addresses of %d trades.", report.n_filled)
+    return report

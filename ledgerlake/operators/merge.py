@@ -14,6 +14,7 @@ MAX_BROADCAST_KEYS = 4_000_000
 MAX_PUSHED_KEYS = 500
 
 _KEYS_PER_NARROW_ROW = 8
+_MAX_PROBED_KEYS = 20_000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -60,14 +61,30 @@ def matching(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     return lookup(narrow_to(table, wanted, key), wanted.select(*key).distinct(), key, "left_semi")
 
 
-def fetch(table: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+def fetch(table: DataFrame, chosen: DataFrame, key: str, at_most: int | None = None) -> DataFrame:
     """Join a table of large rows to `chosen`, whose rows hold an id and at most a hash.
 
-    The large rows are never sorted, and stay where they lie if the chosen ones are few.
+    The large rows are never sorted, and stay where they lie if the chosen ones are few. Those are
+    counted first, unless the caller knows that there are `at_most` so many.
     """
-    pruned, n_chosen = _pruned(table, chosen, key)
-    is_small = n_chosen * _KEYS_PER_NARROW_ROW <= MAX_BROADCAST_KEYS
-    return pruned.join(chosen.hint("broadcast" if is_small else "shuffle_hash"), key)
+    if at_most is None:
+        table, at_most = _pruned(table, chosen, key)
+    return table.join(chosen.hint("broadcast" if fits_broadcast(at_most) else "shuffle_hash"), key)
+
+
+def fits_broadcast(n_rows: int) -> bool:
+    """Whether so many rows of an id and a hash may be broadcast."""
+    return n_rows * _KEYS_PER_NARROW_ROW <= MAX_BROADCAST_KEYS
+
+
+def pushable_keys(n_stored: int = 0) -> int:
+    """How many keys are worth a filter. The larger a table, the more of it they can rule out."""
+    return min(max(MAX_PUSHED_KEYS, min(n_stored // 1_000, _MAX_PROBED_KEYS)), MAX_BROADCAST_KEYS)
+
+
+def is_among(keys: DataFrame) -> Column:
+    """A filter that reaches the scan, for the values in the one column of a few rows."""
+    return F.col(keys.columns[0]).isin({value for (value,) in keys.collect()} - {None})
 
 
 def upsert(
@@ -103,10 +120,9 @@ def _pruned(table: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame
     if not isinstance(wanted.schema[column].dataType, IntegralType | StringType):
         return table, wanted.count()
     n_wanted, least, greatest = wanted.agg(F.count("*"), F.min(column), F.max(column)).first()
-    if n_wanted > min(MAX_PUSHED_KEYS, MAX_BROADCAST_KEYS):
+    if n_wanted > pushable_keys():
         return table.where(F.col(column).between(least, greatest)), n_wanted
-    values = {value for (value,) in wanted.select(column).collect()}
-    return table.where(F.col(column).isin(values - {None})), n_wanted
+    return table.where(is_among(wanted.select(column))), n_wanted
 
 
 def _one_per_key(

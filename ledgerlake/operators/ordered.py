@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.merge import lookup
-from ledgerlake.runtime import materialize
+from ledgerlake.runtime import materialize, materialize_noting
+
+MAX_SLICE_ROWS = 100_000
+"""Rows that are known to be no more than this need no slicing."""
 
 _SLICE = "_slice"
 
@@ -27,11 +30,18 @@ class Ordered:
     is_one_slice: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Ordered":
-        """Slice the rows. Their last stage runs twice, as Spark samples it to place the cuts."""
+    def of(
+        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], at_most: int | None = None
+    ) -> "Ordered":
+        """Slice the rows, of which the caller may know that there are `at_most` so many.
+
+        Their last stage runs twice, as Spark samples it to place the cuts.
+        """
+        if _is_one_slice(at_most):
+            return cls(rows.withColumn(_SLICE, F.lit(0)), key, order, is_one_slice=True)
         ranged = rows.repartitionByRange(*key, *order).withColumn(_SLICE, F.spark_partition_id())
-        sliced = materialize(ranged)
-        return cls(sliced, key, order, sliced.where(F.col(_SLICE) > 0).isEmpty())
+        sliced, figures = materialize_noting(ranged, last_slice=F.max(_SLICE))
+        return cls(sliced, key, order, is_one_slice=not figures.last_slice)
 
     @property
     def rows(self) -> DataFrame:
@@ -92,11 +102,17 @@ class Ordered:
         return replace(self, sliced=joined.withColumns(whole).drop("_carried"))
 
 
-def with_places(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_places(
+    rows: DataFrame, order: Sequence[Column | str], at_most: int | None = None
+) -> DataFrame:
     """Add `place`, which numbers all rows from 0 in the given order, without gaps.
 
     Each sorted partition numbers its own rows. Only their counts are collected, one per partition.
+    Rows that are known to fit one slice are numbered on the way, without being materialized.
     """
+    if _is_one_slice(at_most):
+        together = rows.repartition(1).sortWithinPartitions(*order)
+        return together.withColumn("place", F.monotonically_increasing_id())
     local = {_SLICE: F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     numbered = materialize(rows.orderBy(*order).withColumns(local))
     shifts, n_before = [0] * numbered.rdd.getNumPartitions(), 0
@@ -127,17 +143,24 @@ def as_of_join(
     return answered.where("is_probe").select("probe.*", "found")
 
 
-def exact_medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, key: Sequence[str], value: str, of_two: Callable[[str], Column] = F.avg
+) -> DataFrame:
     """Each key's number of rows `n` and the exact `median` of its values, which are not null.
 
-    Unlike Spark's own `median`, this never holds the values of a key in memory.
+    `of_two` makes one value of two middle ones. Unlike Spark's own `median`, this never holds the
+    values of a key in memory.
     """
     counts = rows.groupBy(*key, value).agg(F.count("*").alias("weight"))
     ordered = Ordered.of(counts, key, [value])
     sizes = ordered.rows.groupBy(*key).agg(F.sum("weight").alias("n"))
     ranked = lookup(ordered.with_total_before(below=F.col("weight")).rows, sizes, key)
     middle = ranked.where("below * 2 <= n and n <= (below + weight) * 2")
-    return middle.groupBy(*key, "n").agg(F.avg(value).alias("median"))
+    return middle.groupBy(*key, "n").agg(of_two(value).alias("median"))
+
+
+def _is_one_slice(at_most: int | None) -> bool:
+    return at_most is not None and at_most <= MAX_SLICE_ROWS
 
 
 def _earlier(key: Sequence[str], order: Sequence[str]) -> WindowSpec:

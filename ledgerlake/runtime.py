@@ -4,12 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import files
 
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -71,11 +74,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_noting(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Row]:
+    """`materialize`, with `n_rows` and other aggregates that are taken on the way, for free."""
+    seen = Observation()
+    named = [value.alias(name) for name, value in ({"n_rows": F.count("*")} | figures).items()]
+    return materialize(rows.observe(seen, *named)), Row(**seen.get)
+
+
 def materialize_sized(rows: DataFrame) -> DataFrame:
     """`materialize` as a Parquet table, so that Spark knows its true size when it plans a join.
 
     A checkpoint inherits an estimate, which in a loop of joins grows beyond all bounds. The table
-    is in a new folder of this application's own, which goes when the application ends.
+    is in a new folder of this application's own, which goes on `release` or when the JVM ends.
     """
     spark = rows.sparkSession
     folder = work_folder(spark, "step")
@@ -83,7 +93,19 @@ def materialize_sized(rows: DataFrame) -> DataFrame:
     with settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(folder)
     files.remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    step = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[step] = folder
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the disk of results of `materialize_sized` that nothing will read again.
+
+    Any other DataFrame is left alone, so no file goes that this run has not made for itself.
+    """
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            files.remove(step.sparkSession, folder)
 
 
 def spread(rows: DataFrame, scan: DataFrame | None = None, by: Sequence[str] = ()) -> DataFrame:

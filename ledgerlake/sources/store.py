@@ -1,7 +1,8 @@
 """The store: the ledger, the source state and the quarantine, kept together in one folder."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake import files
-from ledgerlake.operators.merge import first_per_key, matching, narrow_to
+from ledgerlake.operators.merge import first_per_key, narrow_to
 from ledgerlake.operators.ordered import with_places
-from ledgerlake.runtime import materialize
+from ledgerlake.runtime import materialize_noting
 from ledgerlake.schemas import REJECTS, STORED_LEDGER, STORED_STATE
+from ledgerlake.sources.commits import WriteConflict
 from ledgerlake.sources.inputs import Overlay, table_path
 from ledgerlake.sources.table import Table
 
@@ -24,7 +26,11 @@ STATE = "source_metadata"
 
 @dataclass(frozen=True)
 class Store:
-    """A store in the folder `root`. Naming it creates nothing; `open` does."""
+    """A store in the folder `root`. Naming it creates nothing; `open` does.
+
+    Several jobs may write to it at once. Each write is worked out from one version of its table,
+    and worked out again if another job commits first, so none undoes or doubles another's.
+    """
 
     spark: SparkSession
     root: str
@@ -37,7 +43,7 @@ class Store:
         Seeds are linked rather than copied, so they must stay in place until `Table.compact`.
         """
         store = cls(spark, root)
-        tables = {LEDGER: store.ledger, STATE: store.state}
+        tables = {LEDGER: store.ledger.pinned(), STATE: store.state.pinned()}
         seeds = {}
         if seed_folder is not None:
             seeds = {name: files.glob(spark, table_path(seed_folder, name)) for name in tables}
@@ -46,17 +52,20 @@ class Store:
         for name, table in tables.items():
             if table.exists():
                 continue
-            if seeds.get(name):
-                table.link(seeds[name][0])
-            else:
-                log.info("Creating an empty table in %s.", table.path)
-                table.replace(table.read())
+            # A conflict means that another job has created the table just now.
+            with suppress(WriteConflict):
+                if seeds.get(name):
+                    table.link(seeds[name][0])
+                else:
+                    log.info("Creating an empty table in %s.", table.path)
+                    table.replace(table.read())
         return store
 
     @property
     def ledger(self) -> Table:
-        """Every trade, once."""
-        return self.table(LEDGER, STORED_LEDGER, ["id"], sort_by=["hash_id"], id_column="id")
+        """Every trade, once: in buckets by hash, and within each by filing date and ticker."""
+        layout = dict(bucket_by="hash_id", sort_by=["filing_date", "ticker"], id_column="id")
+        return self.table(LEDGER, STORED_LEDGER, ["hash_id", "id"], **layout)
 
     @property
     def state(self) -> Table:
@@ -83,11 +92,6 @@ class Store:
         """What lets a query read this store's ledger and state, and other tables from `folder`."""
         return Overlay({name: self.read_core_table(name) for name in (LEDGER, STATE)}, folder)
 
-    def trades_with(self, hashes: DataFrame) -> DataFrame:
-        """The ledger's row for each of some `hash_id`s; if a seed brought several, the first."""
-        stored = matching(self.ledger.read(), hashes, ["hash_id"])
-        return first_per_key(stored, ["hash_id"], ["id"])
-
     def quarantine(self, rejects: DataFrame, label: str | None = None) -> None:
         """Record rejects. One that an earlier run recorded as well is still listed once."""
         self.rejects.patch(rejects, label)
@@ -99,37 +103,73 @@ class Store:
         stored_at: Column,
         key: Sequence[str] = ("hash_id",),
         label: str | None = None,
+        at_most: int | None = None,
     ) -> DataFrame:
         """Insert or ignore: append the first trade by `order` of each key that the ledger lacks.
 
         Whatever the key, no hash is stored twice. Returns the new rows as the ledger holds them.
-        `trades` is read more than once, so it should be materialized.
+        `trades` is read more than once, so it should be materialized. They are counted, unless the
+        caller knows that there are `at_most` so many.
         """
-        if (earlier := self.ledger.written(label)) is not None:
-            return earlier
+        n_trades = trades.count() if at_most is None else at_most
         needed = [name for name in trades.columns if name in (*STORED_LEDGER.names, *order)]
-        new = trades.select(needed)
-        for unique in dict.fromkeys([tuple(key), ("hash_id",)]):
-            known = narrow_to(self.ledger.read(), trades, unique)
-            new = first_per_key(new, unique, order).join(known, list(unique), "left_anti")
-        stamped = new.withColumns({"scraped_at": stored_at, "updated_at": stored_at})
-        return self.ledger.append(self._numbered(stamped, order), label)
-
-    def put_trades(self, trades: DataFrame, order: Sequence[str], label: str | None = None) -> None:
-        """Write ledger rows in place of those with their `id`. Rows without one are new."""
-        trades = materialize(trades)
-        new = self._numbered(trades.where(F.isnull("id")), order)
-        self.ledger.patch(trades.where(F.isnotnull("id")).unionByName(new), label)
+
+        def append_unseen(ledger: Table) -> DataFrame:
+            if (earlier := ledger.written(label)) is not None:
+                return earlier
+            new = trades.select(needed)
+            if tuple(key) != ("hash_id",):
+                taken = narrow_to(ledger.read(), trades, key)
+                new = first_per_key(new, key, order).join(taken, list(key), "left_anti")
+            stored = ledger.matching(trades, n_trades)
+            new = first_per_key(new, ["hash_id"], order).join(stored, "hash_id", "left_anti")
+            stamped = new.withColumns({"scraped_at": stored_at, "updated_at": stored_at})
+            return ledger.append(_numbered(ledger, stamped, order, n_trades), label)
+
+        return self.ledger.update(append_unseen)
+
+    def merge_trades(
+        self,
+        offered: DataFrame,
+        merge: Callable[[DataFrame], DataFrame],
+        order: Sequence[str],
+        label: str | None = None,
+    ) -> None:
+        """Write what `merge` makes of the stored trades with some materialized `hash_id`s.
+
+        It gets one row for each such hash, the first if a seed brought several. Its rows take the
+        place of those with their hash and `id`. Rows without an id are new, and get one by `order`.
+        """
+        n_offered = offered.count()
+
+        def patch_merged(ledger: Table) -> None:
+            if ledger.written(label) is not None:
+                return
+            stored = first_per_key(ledger.matching(offered, n_offered), ["hash_id"], ["id"])
+            merged, figures = materialize_noting(merge(stored), n_new=F.count_if(F.isnull("id")))
+            new = _numbered(ledger, merged.where(F.isnull("id")), order, figures.n_new)
+            ledger.patch(merged.where(F.isnotnull("id")).unionByName(new), label)
+
+        self.ledger.update(patch_merged)
 
     def forget_sources(self, sources: DataFrame) -> int:
-        """Delete the state of some sources, confirm that it is gone, and count the deletions."""
-        before = self.state.read()
-        after = self.state.replace(before.join(sources, "source_name", "left_anti"))
-        if not after.join(sources, "source_name", "left_semi").isEmpty():
+        """Delete the state of some sources, confirm that it is gone, and count the deletions.
+
+        Only their names are written. A job that runs meanwhile may remember them anew.
+        """
+
+        def delete_remembered(state: Table) -> tuple[DataFrame, int]:
+            held, figures = materialize_noting(state.read().join(sources, "source_name", "semi"))
+            state.delete(held)
+            return held, figures.n_rows
+
+        deleted, n_deleted = self.state.update(delete_remembered)
+        if not self.state.read().intersect(deleted).isEmpty():
             raise RuntimeError(f"State of deleted sources is left in {self.state.path}.")
-        return before.count() - after.count()
+        return n_deleted
+
 
-    def _numbered(self, trades: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Give trades an `id`, counting on from the ledger's greatest in the given order."""
-        next_id = F.col("place") + self.ledger.greatest_id() + 1
-        return with_places(trades, order).withColumn("id", next_id).drop("place")
+def _numbered(ledger: Table, trades: DataFrame, order: Sequence[str], at_most: int) -> DataFrame:
+    """Give trades an `id`, counting on from the ledger's greatest in the given order."""
+    next_id = F.col("place") + ledger.greatest_id() + 1
+    return with_places(trades, order, at_most).withColumn("id", next_id).drop("place")

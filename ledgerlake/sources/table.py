@@ -1,43 +1,39 @@
-"""All-or-none writes to plain Parquet.
+"""All-or-none writes to plain Parquet, from any number of jobs at once.
 
-Every write goes to a new, numbered subfolder with a note of the writes that make up the table from
-then on, and counts only once its `_SUCCESS` marker is there. Nothing is overwritten or removed, so
-a reader sees a whole write or none of it, and a job that dies leaves only a folder that nobody
-reads. A table has one writer at a time.
+Every write is a new folder, and counts only once a note names it (see `commits`). No stored file is
+ever changed, so a reader sees a whole write or none of it, and a job that dies leaves only a folder
+that nobody reads. Patches and deletes hide the earlier rows of their keys until writes are folded.
 """
 
-import json
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake import files
-from ledgerlake.operators.merge import last_per_key
+from ledgerlake.operators import merge
+from ledgerlake.sources import buckets, commits
+from ledgerlake.sources.commits import Note, Write, WriteConflict
+
+log = logging.getLogger(__name__)
 
 MAX_LIVE_WRITES = 16
 """A table that consists of more writes folds the newest ones into one."""
 
-_MARKER, _NOTE = "_SUCCESS", "_table.json"
-_REPLACE, _LINK, _APPEND, _PATCH = "replace", "link", "append", "patch"
-# Writes are shelved in subfolders, so that finding the newest never lists them all.
-_WRITES_PER_SHELF = 200
-
-
-class _Write(NamedTuple):
-    location: str
-    kind: str
-    n_bytes: int
+MAX_ATTEMPTS = 8
+"""An update that other writers forestall so many times in a row fails."""
 
+MAX_BROADCAST_BYTES = 32 << 20
+"""The keys of so much patch data are broadcast to linked data. More, and it is put into buckets."""
 
-class _Note(NamedTuple):
-    live: list[_Write]
-    last_labelled: dict[str, _Write]
-    greatest_id: int
+_REPLACE, _LINK, _APPEND, _PATCH, _DELETE = "replace", "link", "append", "patch", "delete"
+_IS_DELETED, _FILE = "_is_deleted", "_file"
+_BYTES_PER_ROW = 128
+_MAX_HASHED_KEYS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -47,17 +43,36 @@ class Table:
     Writing returns the rows as they were written. A write with a `label` happens at most once:
     repeating it, as a stream does with a batch after a restart, returns the first one's rows.
     A label is `WRITER-STEP`, and each writer's last step is remembered through any compaction.
+
+    Appends, patches and deletes that overlap in time all land. A write whose rows depend on what
+    the table holds belongs in `update`, where it lands only if nothing has changed since.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
+    bucket_by: str | None = None
+    """A column of the key, never null, on which the table is joined without being shuffled."""
     sort_by: Sequence[str] = ()
     """How compaction orders the rows, so that filters on these columns can skip most of them."""
     partition_by: Sequence[str] = ()
     id_column: str | None = None
     """The column whose greatest value is noted with each write."""
+    _pin: Note | None = field(default=None, compare=False, repr=False)
+
+    def pinned(self) -> "Table":
+        """The table as of now. Writing to it raises `WriteConflict` if rows have changed since."""
+        return replace(self, _pin=self._note())
+
+    def update[Result](self, change: Callable[["Table"], Result]) -> Result:
+        """Call `change` with the `pinned` table, and again whenever its one write conflicts."""
+        for _ in range(MAX_ATTEMPTS - 1):
+            try:
+                return change(self.pinned())
+            except WriteConflict as conflict:
+                log.warning("%s The write is worked out again.", conflict)
+        return change(self.pinned())
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -65,7 +80,28 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as of now; later writes don't change the result."""
-        return self._combine(self._note().live)
+        note = self._note()
+        return self._combine(note.live, note.n_buckets)
+
+    def matching(self, wanted: DataFrame, n_wanted: int) -> DataFrame:
+        """The rows whose `bucket_by` is that of one of at most so many materialized rows.
+
+        The table is never shuffled. A few values reach the scan, where they rule out buckets and,
+        by bloom filters, row groups. More are broadcast, and still more are dealt to the buckets.
+        For these the table is first compacted if it is linked or has too few buckets, which leaves
+        it ready for all later batches.
+        """
+        note, keys = self._note(), wanted.select(self.bucket_by)
+        if n_wanted <= merge.pushable_keys(_size(note.live) // _BYTES_PER_ROW):
+            return self.read().where(merge.is_among(keys))
+        if merge.fits_broadcast(n_wanted):
+            return self.read().join(F.broadcast(keys), self.bucket_by, "left_semi")
+        needed = buckets.count_for(_size(note.live) + n_wanted * _BYTES_PER_ROW)
+        if note.live and (note.live[0].kind == _LINK or note.n_buckets < needed):
+            note = note._replace(live=(self._fold(note, 0, needed),), n_buckets=needed)
+        can_hash = n_wanted <= (note.n_buckets or 1) * _MAX_HASHED_KEYS_PER_TASK
+        dealt = keys.distinct().hint("shuffle_hash" if can_hash else "merge")
+        return merge.lookup(self._combine(note.live, note.n_buckets), dealt, keys.columns, "semi")
 
     def greatest_id(self) -> int:
         """The greatest id that was ever written, and 0 at least. No rows are read."""
@@ -78,19 +114,19 @@ class Table:
     def superseded(self) -> list[str]:
         """The folders that new readers no longer need, for a retention policy to expire."""
         note = self._note()
-        needed = {write.location for write in (*note.live, *note.last_labelled.values())}
-        newest = next(filter(self._is_finished, self._names()), "")
-        older = (name for name in self._names() if name < newest and name not in needed)
-        return sorted(f"{self.path}/{name}" for name in older)
+        needed = {write.location for write in (*note.live, *note.last_labelled)}
+        found = files.glob(self.spark, f"{self.path}/[0-9]*/[0-9]*-*")
+        names = {"/".join(folder.split("/")[-2:]) for folder in found} - needed
+        settled = (name for name in names if int(name.split("-")[1]) <= note.version)
+        return sorted(f"{self.path}/{name}" for name in settled)
 
     def written(self, label: str | None) -> DataFrame | None:
         """The rows of the finished write with this label, if there is one."""
         if label is None:
             return None
         note = self._note()
-        known = (*note.live, *note.last_labelled.values())
-        found = [write for write in known if write.location.endswith(f"-{write.kind}-{label}")]
-        return self._scan(found[:1]) if found else None
+        found = [write for write in (*note.live, *note.last_labelled) if write.label == label]
+        return self._scan(found[:1]).drop(_IS_DELETED) if found else None
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows whose keys the table doesn't hold."""
@@ -100,114 +136,215 @@ class Table:
         """Put rows, one per key, in the place of those with the same key, rewriting no others."""
         return self._write(_PATCH, rows, label)
 
+    def delete(self, keys: DataFrame, label: str | None = None) -> DataFrame:
+        """Take out the rows with some keys. Only those keys are written."""
+        return self._write(_DELETE, keys.select(*self.key, F.lit(True).alias(_IS_DELETED)), label)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Make these rows the whole table."""
-        return self._write(_REPLACE, rows, label)
+        """Make these rows the whole table, or raise `WriteConflict` if it changes meanwhile."""
+        return self.pinned()._write(_REPLACE, rows, label)
 
     def link(self, location: str) -> None:
         """Make existing Parquet data the whole table without copying it; it is only ever read."""
-        write = _Write(location, _LINK, files.size(self.spark, location))
-        self._commit(self._new_name(_LINK, None), write, [], None)
+        table, write = self.pinned(), Write(location, _LINK, files.size(self.spark, location))
+        greatest_id = self._scan([write]).agg(self._top_id()).first()[0] if self.id_column else 0
+        n_buckets = buckets.count_for(write.n_bytes) if self.bucket_by else None
+        table._publish(table._note(), write, greatest_id, n_buckets)
 
     def compact(self) -> None:
-        """Fold all writes, and any linked data, into one, which makes later reads a plain scan."""
-        self._fold(self._note().live, first=0)
+        """Fold all writes, and any linked data, into one, which makes later reads a plain scan.
+
+        Other jobs may write meanwhile, and what they write is kept.
+        """
+        self.update(lambda table: table._fold(table._note(), first=0))
 
     def _write(self, kind: str, rows: DataFrame, label: str | None) -> DataFrame:
-        if (earlier := self.written(label)) is not None:
+        note = self._note()
+        if (earlier := replace(self, _pin=note).written(label)) is not None:
             return earlier
-        written = self._put(kind, rows, [] if kind == _REPLACE else self._note().live, label)
-        if len(live := self._note().live) > MAX_LIVE_WRITES:
-            self._fold(live, _first_worth_folding([write.n_bytes for write in live]))
-        return written
-
-    def _fold(self, live: list[_Write], first: int) -> None:
-        rows = self._combine(live[first:])
+        n_buckets = (note.n_buckets or buckets.count_for(0)) if self.bucket_by else None
+        typed = self._typed(rows)
+        if self.bucket_by:
+            typed = buckets.dealt(typed, self.bucket_by, n_buckets)
+        write, greatest_id = self._stage(kind, typed, n_buckets)
+        write, note = self._publish(note, write._replace(label=label), greatest_id, n_buckets)
+        if (first := self._due_for_folding(note)) is not None:
+            try:
+                self._fold(note, first)
+            except WriteConflict:
+                log.info("Another writer has folded %s first.", self.path)
+        return self._scan([write]).drop(_IS_DELETED)
+
+    def _due_for_folding(self, note: Note) -> int | None:
+        """From which of its writes on the table should be folded now, if at all."""
+        outgrows_buckets = self.bucket_by and buckets.count_for(_size(note.live)) > note.n_buckets
+        is_linked = self.bucket_by and note.live[0].kind == _LINK
+        if outgrows_buckets or (is_linked and _size(_hiding(note.live)) > MAX_BROADCAST_BYTES):
+            return 0
+        if len(note.live) <= MAX_LIVE_WRITES:
+            return None
+        # A row is rewritten only when that doubles its write, so a logarithmic number of times.
+        sizes = [write.n_bytes for write in note.live]
+        small = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return min(next(small, len(sizes)), len(sizes) - 2)
+
+    def _fold(self, note: Note, first: int, n_buckets: int | None = None) -> Write:
+        """Put one write in the place of the live ones from the `first` on."""
+        folded = note.live[first:]
+        rows = self._combine(folded, note.n_buckets, keep_deletions=first > 0)
         order = [*self.partition_by, *self.sort_by]
-        arranged = rows.orderBy(*order) if order else rows.hint("rebalance")
-        kind = _PATCH if any(write.kind == _PATCH for write in live[first:]) else _APPEND
-        self._put(kind if first else _REPLACE, arranged, live[:first], None)
-
-    def _put(self, kind: str, rows: DataFrame, kept: list[_Write], label: str | None) -> DataFrame:
+        if self.bucket_by:
+            n_buckets = note.n_buckets if first else n_buckets or buckets.count_for(_size(folded))
+            arranged = rows.repartition(n_buckets, self.bucket_by)
+        else:
+            arranged = rows.orderBy(*order) if order else rows.hint("rebalance")
+        kind = _REPLACE if first == 0 else _PATCH if _hiding(folded) else _APPEND
+
+        def with_fold(newest: Note, write: Write) -> Note:
+            same, later = newest.live[: len(note.live)], newest.live[len(note.live) :]
+            if same != note.live or (later and newest.n_buckets != n_buckets):
+                raise WriteConflict(f"{self.path} was rewritten while it was being folded.")
+            return newest._replace(live=(*same[:first], write, *later), n_buckets=n_buckets)
+
+        staged, _ = self._stage(kind, arranged, n_buckets)
+        return self._commit(note, staged, with_fold, position=note.version)[0]
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
         columns = [
             f"cast({field.name if field.name in present else 'null'}"
             f" as {field.dataType.simpleString()}) as {field.name}"
             for field in self.schema
         ]
-        name = self._new_name(kind, label)
-        folder = f"{self.path}/{name}"
-        writer = rows.selectExpr(*columns).write.partitionBy(*self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder)
-        return self._commit(name, _Write(name, kind, files.size(self.spark, folder)), kept, label)
-
-    def _commit(self, name: str, write: _Write, kept: list[_Write], label: str | None) -> DataFrame:
-        rows = self._scan([write])
-        _, last_labelled, greatest_id = self._note()
-        if label is not None:
-            last_labelled[label.rpartition("-")[0]] = write
-        if self.id_column is not None:
-            greatest_id = max(greatest_id, rows.agg(F.max(self.id_column)).first()[0] or 0)
-        note = _Note([*kept, write], last_labelled, greatest_id)
-        files.create_text(self.spark, f"{self.path}/{name}/{_NOTE}", json.dumps(note))
-        files.create_text(self.spark, f"{self.path}/{name}/{_MARKER}", "")
-        return rows
-
-    def _note(self) -> _Note:
-        newest = next(filter(self._is_finished, self._names()), None)
-        if newest is None:
-            return _Note([], {}, 0)
-        text = files.read_text(self.spark, f"{self.path}/{newest}/{_NOTE}")
-        live, last_labelled, greatest_id = json.loads(text)
-        by_writer = {writer: _Write(*write) for writer, write in last_labelled.items()}
-        return _Note([_Write(*write) for write in live], by_writer, greatest_id)
-
-    def _names(self) -> Iterator[str]:
-        """The folders of all writes, finished or not, from the newest back."""
-        for shelf in reversed(files.glob(self.spark, f"{self.path}/[0-9]*")):
-            if not shelf.rpartition("/")[2].isdigit():
-                raise ValueError(f"{shelf} is no shelf of writes, so this is not such a table.")
-            for folder in reversed(files.glob(self.spark, f"{shelf}/[0-9]*-*")):
-                yield "/".join(folder.split("/")[-2:])
-
-    def _new_name(self, kind: str, label: str | None) -> str:
-        number = int(next(self._names(), "/0").partition("/")[2].partition("-")[0]) + 1
-        name = f"{number // _WRITES_PER_SHELF:08d}/{number:010d}-{kind}"
-        return f"{name}-{label}" if label else name
-
-    def _is_finished(self, name: str) -> bool:
-        return files.exists(self.spark, f"{self.path}/{name}/{_MARKER}")
-
-    def _folder(self, write: _Write) -> str:
+        return rows.selectExpr(*columns, *present & {_IS_DELETED})
+
+    def _top_id(self) -> Column:
+        return F.expr(f"greatest(max({self.id_column or 0}), 0) as greatest_id")
+
+    def _stage(self, kind: str, rows: DataFrame, n_buckets: int | None) -> tuple[Write, int]:
+        """Write rows where nobody reads them yet. Their greatest id comes with the write."""
+        folder, seen = commits.pending_folder(self._root()), Observation()
+        observed = rows.observe(seen, self._top_id()) if self.id_column else rows
+        if self.bucket_by:
+            buckets.write(observed, folder, self.bucket_by, n_buckets, self.sort_by)
+        else:
+            observed.write.partitionBy(*self.partition_by).parquet(folder)
+        greatest_id = seen.get["greatest_id"] if self.id_column else 0
+        return Write(folder, kind, files.size(self.spark, folder)), greatest_id
+
+    def _publish(
+        self, note: Note, staged: Write, greatest_id: int, n_buckets: int | None
+    ) -> tuple[Write, Note]:
+        """Commit a write that changes rows, and that began when the table was as in `note`."""
+
+        def with_change(newest: Note, write: Write) -> Note:
+            if self._pin is not None and newest.n_changes != note.n_changes:
+                raise WriteConflict(f"Another job has written to {self.path} since it was read.")
+            kept = () if write.kind in (_REPLACE, _LINK) else newest.live
+            if kept and newest.n_buckets != n_buckets:
+                raise WriteConflict(f"{self.path} has got other buckets since the write began.")
+            labelled = newest.last_labelled
+            if write.label is not None:
+                labelled = (*[it for it in labelled if _writer(it) != _writer(write)], write)
+            top_id, live = max(newest.greatest_id, greatest_id), (*kept, write)
+            return Note(newest.version, newest.n_changes + 1, live, labelled, top_id, n_buckets)
+
+        return self._commit(note, staged, with_change)
+
+    def _commit(
+        self,
+        note: Note,
+        write: Write,
+        amend: Callable[[Note, Write], Note],
+        position: int | None = None,
+    ) -> tuple[Write, Note]:
+        """Claim the version after `note`, or a later one for as long as `amend` allows.
+
+        Before each claim, the staged folder is named after its `position` among the writes and
+        after the version that it hopes for. So file paths tell which of two rows is the newer.
+        """
+        folder, token = write.location, write.location.rpartition("/")[2]
+        while True:
+            version = note.version + 1
+            if write.kind != _LINK:
+                place = commits.shelved(version if position is None else position)
+                write = write._replace(location=f"{place}-{version:010d}-{write.kind}-{token}")
+                folder = files.rename(self.spark, folder, self._folder(write))
+            try:
+                amended = amend(note, write)._replace(version=version)
+            except WriteConflict:
+                if write.kind != _LINK:
+                    files.remove(self.spark, folder)
+                raise
+            if commits.claim(self.spark, self.path, amended):
+                return write, amended
+            note = commits.newest_note(self.spark, self.path)
+
+    def _note(self) -> Note:
+        return self._pin or commits.newest_note(self.spark, self.path)
+
+    def _root(self) -> str:
+        return files.qualified(self.spark, self.path)
+
+    def _folder(self, write: Write) -> str:
         return write.location if write.kind == _LINK else f"{self.path}/{write.location}"
 
-    def _combine(self, writes: list[_Write]) -> DataFrame:
-        rows = self._scan([write for write in writes if write.kind != _PATCH])
-        patches = [write for write in writes if write.kind == _PATCH]
-        if not patches:
-            return rows
-        patched = self._scan(patches)
-        same_key = [rows[name].eqNullSafe(patched[name]) for name in self.key]
-        untouched = rows.join(patched, same_key, "left_anti")
-        if len(patches) > 1:
-            versions = patched.withColumn("version", F.col("_metadata.file_path"))
-            patched = last_per_key(versions, self.key, ["version"]).drop("version")
-        return untouched.unionByName(patched)
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        reader, folders = self.spark.read.schema(self.schema), list(map(self._folder, writes))
+    def _combine(
+        self, writes: Sequence[Write], n_buckets: int | None, keep_deletions: bool = False
+    ) -> DataFrame:
+        """The rows of some writes that no later one of them hides."""
+        linked = [write for write in writes if write.kind == _LINK]
+        own, hiding = writes[len(linked) :], _hiding(writes)
+        parts = [self._scan(linked)] if linked else []
+        if own or not linked:
+            parts.append(self._scan(own, n_buckets))
+        if hiding:
+            file = F.col("_metadata.file_path").alias(_FILE)
+            newer = self._scan(hiding, n_buckets).select(*self.key, file).alias("newer")
+            if linked:
+                few = F.broadcast(newer) if _size(hiding) <= MAX_BROADCAST_BYTES else newer
+                parts[0] = parts[0].alias("older").join(few, self._is_same_key(), "left_anti")
+            if _hiding(own[1:]):
+                hides = self._is_same_key() & F.expr(f"newer.{_FILE} > older.{_FILE}")
+                older = parts[-1].select("*", file).alias("older")
+                parts[-1] = older.join(newer, hides, "left_anti").drop(_FILE)
+            if not keep_deletions:
+                parts[-1] = parts[-1].where(F.isnull(_IS_DELETED))
+        rows = reduce(DataFrame.union, parts)
+        return rows if keep_deletions else rows.drop(_IS_DELETED)
+
+    def _is_same_key(self) -> Column:
+        if not self.bucket_by:
+            return F.expr(" and ".join(f"older.{name} <=> newer.{name}" for name in self.key))
+        # Spark would shuffle by every column that it sees compared as equal, buckets or not.
+        older, newer = (
+            F.struct(*[f"{side}.{name}" for name in self.key]) for side in ("older", "newer")
+        )
+        in_bucket = F.col(f"older.{self.bucket_by}") == F.col(f"newer.{self.bucket_by}")
+        return in_bucket & older.between(newer, newer)
+
+    def _scan(self, writes: Sequence[Write], n_buckets: int | None = None) -> DataFrame:
+        """All rows in some writes, and whether each only marks its key as deleted."""
+        schema = StructType([*self.schema]).add(_IS_DELETED, "boolean")
+        reader, folders = self.spark.read.schema(schema), list(map(self._folder, writes))
         if not folders:
             return reader.parquet().limit(0)
+        if n_buckets:
+            names = [write.location for write in writes]
+            return buckets.read(self.spark, self._root(), names, schema, self.bucket_by, n_buckets)
         if self.partition_by:
             # Spark discovers partitions below one folder at a time.
-            return reduce(DataFrame.union, map(reader.parquet, folders)).select(self.schema.names)
+            return reduce(DataFrame.union, map(reader.parquet, folders)).select(schema.names)
         return reader.parquet(*folders)
 
 
-def _first_worth_folding(sizes: list[int]) -> int:
-    """The oldest write that is no larger than all later ones together, or else the last but one.
+def _size(writes: Sequence[Write]) -> int:
+    return sum(write.n_bytes for write in writes)
 
-    A row is then rewritten only when that doubles its write, so a logarithmic number of times.
-    """
-    small = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
-    return min(next(small, len(sizes)), len(sizes) - 2)
+
+def _hiding(writes: Sequence[Write]) -> list[Write]:
+    return [write for write in writes if write.kind in (_PATCH, _DELETE)]
+
+
+def _writer(write: Write) -> str:
+    return write.label.rpartition("-")[0]

@@ -15,7 +15,7 @@ from ledgerlake.functions.times import SECONDS_PER_HOUR, period_start, utc_date,
 from ledgerlake.functions.trades import PURCHASE, insider
 from ledgerlake.operators import records
 from ledgerlake.operators.merge import matching, narrow_to
-from ledgerlake.runtime import materialize, spread
+from ledgerlake.runtime import materialize_noting, spread
 from ledgerlake.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, schema
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.table import Table
@@ -103,15 +103,21 @@ def start_cluster_alerts(
 
 def alert_on_purchases(store: Store, raw_rows: DataFrame, label: str) -> None:
     """Recount the stocks and weeks in which one batch has purchases that the ledger lacks."""
-    ledger = store.ledger.read()
     trades = records.valid(records.prepare_raw_trades(spread(raw_rows)))
-    offered = materialize(_purchases(trades).distinct())
-    unstored, noticed = _unseen(offered, ledger, "hash_id"), _noticed(store)
-    fresh = noticed.append(_unseen(materialize(unstored), noticed.read(), "hash_id"), label)
+    offered, figures = materialize_noting(
+        _purchases(trades).dropDuplicates(["hash_id"]),
+        first_day=F.unix_date(F.min("week")),
+        last_day=F.unix_date(F.max("week")) + 6,
+    )
+    ledger, noticed = store.ledger.pinned(), _noticed(store)
+    known = [it.matching(offered, figures.n_rows).select("hash_id") for it in (ledger, noticed)]
+    fresh = noticed.append(offered.join(known[0].union(known[1]), "hash_id", "left_anti"), label)
+    span = [F.date_from_unix_date(F.lit(day)) for day in (figures.first_day, figures.last_day)]
+    in_span = ledger.read().where(F.col("trade_date").between(*span))
 
     # A noticed purchase stays new here even after another job has put it into the ledger.
     new = matching(noticed.read(), fresh, _CLUSTER)
-    old = matching(_purchases(ledger), fresh, _CLUSTER).join(new, ["hash_id", *_CLUSTER], "anti")
+    old = matching(_purchases(in_span), fresh, _CLUSTER).join(new, ["hash_id", *_CLUSTER], "anti")
     both = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
     insiders = both.groupBy(*_CLUSTER, "insider").agg(
         F.bool_and("is_new").alias("is_newcomer"), F.count_if("is_new").alias("n_new")
@@ -141,4 +147,5 @@ def _counted(store: Store) -> Table:
 
 
 def _noticed(store: Store) -> Table:
-    return store.table("noticed_purchases", _PURCHASES, ["hash_id"], sort_by=["hash_id"])
+    layout = dict(bucket_by="hash_id", sort_by=["week", "ticker"])
+    return store.table("noticed_purchases", _PURCHASES, ["hash_id"], **layout)

@@ -57,7 +57,10 @@ def apply_updates(store: Store, updates: DataFrame, label: str) -> None:
     brought into the ledger counts as first stored when the earliest of them was issued.
     """
     offered = records.valid(screen_updates(store, updates, label))
-    stored = store.trades_with(offered)
+    store.merge_trades(offered, partial(_newest_versions, offered), UPDATE_ORDER, label)
+
+
+def _newest_versions(offered: DataFrame, stored: DataFrame) -> DataFrame:
     as_new = offered.withColumns({"scraped_at": F.col("issued_at"), "added_by_update": F.lit(True)})
     versions = stored.unionByName(as_new, allowMissingColumns=True)
 
@@ -70,5 +73,4 @@ def apply_updates(store: Store, updates: DataFrame, label: str) -> None:
         F.min("id").alias("id"),
         F.min("snapshot_id").alias("snapshot_id"),
     )
-    rows = merged.selectExpr("*", "newest.*", "newest.issued_at as updated_at").drop("newest")
-    store.put_trades(rows, UPDATE_ORDER, label)
+    return merged.selectExpr("*", "newest.*", "newest.issued_at as updated_at").drop("newest")

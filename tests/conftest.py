@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerlake.operators import merge
+from ledgerlake.operators import merge, ordered
 from ledgerlake.runtime import build_session, settings
 from tests import awkward_tables
 
@@ -21,6 +21,7 @@ def spark():
 def like_a_cluster(spark, monkeypatch):
     """Make small inputs take the paths of large ones, in a zone that is far from UTC."""
     monkeypatch.setattr(merge, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(ordered, "MAX_SLICE_ROWS", 0)
     changes = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -3,7 +3,6 @@
 import json
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
@@ -16,7 +15,7 @@ from ledgerlake.jobs.compaction import run_compaction
 from ledgerlake.plans import upkeep
 from ledgerlake.reports.health import store_health
 from ledgerlake.schemas import LEDGER_COLUMNS, LONG, STATE_COLUMNS, STRING, schema
-from ledgerlake.sources import dumps, html_files
+from ledgerlake.sources import commits, dumps, html_files
 from ledgerlake.sources import table as table_module
 from ledgerlake.sources.inputs import read_raw_rows, read_table
 from ledgerlake.sources.store import Store
@@ -25,11 +24,13 @@ from tests.brute_force.collector import Collector
 from tests.support import (
     assert_same_rows,
     at,
+    contents,
     frame,
     read_rows,
     rows_of,
     snapshot,
     stored_trade,
+    texts,
     trade_page,
     write_folder,
 )
@@ -47,14 +48,6 @@ def store(spark, awkward_folder, tmp_path):
     return Store.open(spark, str(tmp_path / "store"), awkward_folder)
 
 
-def texts(spark, text, *bounds):
-    return spark.range(*bounds).selectExpr("id", f"{text} as text")
-
-
-def contents(table):
-    return sorted(map(tuple, table.read().collect()))
-
-
 def test_appends_and_patches_combine_in_order(spark, table):
     assert not table.exists() and contents(table) == []
     table.append(texts(spark, "'a'", 3))
@@ -74,12 +67,13 @@ def test_a_reader_keeps_its_version(spark, table):
     assert (before.first()["text"], contents(table)) == ("old", [(0, "new")])
 
 
-def test_unfinished_writes_are_invisible(spark, table):
+def test_unfinished_writes_are_invisible(spark, table, monkeypatch):
     table.append(texts(spark, "'a'", 1))
     with pytest.raises((PySparkException, Py4JJavaError)):
         table.replace(texts(spark, "if(id = 99, raise_error('disk full'), 'b')", 100))
-    table.append(texts(spark, "'files without a marker'", 5, 6), label="torn")
-    next(Path(table.path).glob("*/*-torn/_SUCCESS")).unlink()
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(commits, "claim", Mock(side_effect=OSError))
+        table.append(texts(spark, "'files without a note'", 5, 6), label="torn")
     table.append(texts(spark, "'c'", 1, 2), label="torn")
     assert contents(table) == [(0, "a"), (1, "c")]
 
@@ -106,7 +100,8 @@ def test_many_writes_fold_themselves_and_keep_rows_ids_and_labels(spark, table,
     table.compact()
     assert table.append(texts(spark, "'again'", 7, 8), "adds-7").first()["text"] == "new"
     assert contents(table) == sorted(expected.items())
-    assert not any(folder.endswith("adds-7") for folder in table.superseded())
+    labelled = table.written("adds-7").inputFiles()[0].split("/")[-2]
+    assert not any(folder.endswith(labelled) for folder in table.superseded())
     monkeypatch.setattr(Table, "_scan", Mock(side_effect=AssertionError))
     assert table.greatest_id() == 2_999
 
