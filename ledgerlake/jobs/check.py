@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.defaults import SITE, Site
+from ledgerlake.jobs.heads import head_hashes
 from ledgerlake.jobs.scrape import Scrape, ScrapeReport
 from ledgerlake.jobs.selection import Selection, SourceNames, select
-from ledgerlake.operators import changes, trade_pages
+from ledgerlake.operators import changes
 from ledgerlake.operators.merge import upsert
-from ledgerlake.operators.pages import SELECTED, pages_by_id, vet_requests
-from ledgerlake.runtime import materialize
+from ledgerlake.operators.pages import SELECTED, vet_requests
+from ledgerlake.runtime import materialize_noting
 from ledgerlake.sources.inputs import read_table
 from ledgerlake.sources.store import Store
 
@@ -39,10 +40,11 @@ def run_check(
 ) -> CheckReport:
     """Tell whether all active sources, or the named ones, have new trades, storing none.
 
-    Only the check times in the source state change.
+    Only the check times in the source state change. A page that an earlier check has probed is
+    neither read nor parsed again.
     """
-    selection = select(spark, input_folder, sources, unset_counts=True)
-    return _check(Store.open(spark, store_folder), selection, run_time, site)
+    store = Store.open(spark, store_folder)
+    return _check(store, select(store, input_folder, sources, unset_counts=True), run_time, site)
 
 
 def run_cycle(
@@ -50,7 +52,7 @@ def run_cycle(
 ) -> tuple[CheckReport, ScrapeReport]:
     """Check all active sources, then scrape by name those with an update, from the same pages."""
     store = Store.open(spark, store_folder)
-    active = select(spark, input_folder, None, unset_counts=True)
+    active = select(store, input_folder, None, unset_counts=True)
     check = _check(store, active, run_time, site)
 
     registry = read_table(spark, input_folder, "source_registry")
@@ -60,26 +62,25 @@ def run_cycle(
 
 
 def _check(store: Store, selection: Selection, run_time: datetime, site: Site) -> CheckReport:
-    pages = pages_by_id(selection.snapshots, selection.current)
-    top_rows = trade_pages.page_rows(pages, site.head_rows, site)
-    heads = trade_pages.page_summaries(top_rows, "source_name", head_rows=site.head_rows)
-    state = store.state.read()
-    compared = changes.with_state(selection.sources.join(heads, "source_name", "left"), state)
+    heads = selection.sources.join(head_hashes(store, selection, site), "source_name", "left")
+    compared = changes.with_state(heads, store.state.read())
     result = F.when(F.col("verdict") == SELECTED, changes.check_result()).otherwise(
         F.col("verdict")
     )
-    findings = materialize(
+    findings, figures = materialize_noting(
         compared.select(
             "source_name",
             result.alias("result"),
             result.isin("first_seen", "changed").alias("has_update"),
             "head_hash",
             F.when(F.isnotnull("snapshot_id"), run_time).alias("last_checked_at"),
-        )
+        ),
+        n_updated=F.count_if("has_update"),
     )
 
     times = findings.select("source_name", "last_checked_at").dropna()
-    store.state.patch(upsert(state, times, ["source_name"], keep_untouched=False))
-    n_updated = findings.where("has_update").count()
-    log.info("The check found updates in %d sources.", n_updated)
-    return CheckReport(findings.drop("last_checked_at"), n_updated)
+    store.state.update(
+        lambda state: state.patch(upsert(state.read(), times, state.key, keep_untouched=False))
+    )
+    log.info("The check found updates in %d sources.", figures.n_updated)
+    return CheckReport(findings.drop("last_checked_at"), figures.n_updated)

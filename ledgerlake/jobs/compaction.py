@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from ledgerlake.jobs.heads import page_heads
+from ledgerlake.sources.listing import page_listing
 from ledgerlake.sources.store import Store
 from ledgerlake.streaming import alerts, monitor
 
@@ -9,11 +11,12 @@ from ledgerlake.streaming import alerts, monitor
 def run_compaction(spark: SparkSession, store_folder: str) -> list[str]:
     """Compact every table that the store has, and return the folders that may then be expired.
 
-    No row changes, and readers see each table whole throughout. Tables keep their number of writes
-    bounded by themselves; this also folds in their oldest write and any linked seed.
+    No row changes, readers see each table whole throughout, and other jobs may go on writing.
+    Tables keep their number of writes bounded by themselves; this also folds in their oldest write
+    and any linked seed, and drops the rows that patches and deletes hide.
     """
     store = Store.open(spark, store_folder)
-    core = store.ledger, store.state, store.rejects
+    core = store.ledger, store.state, store.rejects, page_listing(store), page_heads(store)
     tables = [it for it in (*core, monitor.cycle_log(store), *alerts.tables(store)) if it.exists()]
     for table in tables:
         table.compact()

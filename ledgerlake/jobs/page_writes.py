@@ -1,64 +1,72 @@
 """What every job that stores the trades of pages does: parse once, write trades, write state."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.defaults import Site
-from ledgerlake.jobs.selection import Selection
 from ledgerlake.operators import changes, trade_pages
 from ledgerlake.operators.merge import fetch
-from ledgerlake.operators.pages import with_content_hash
-from ledgerlake.runtime import materialize, spread
+from ledgerlake.runtime import materialize_noting
 from ledgerlake.schemas import PAGE_ORDER, ROW_ORDER, TRADE_FIELDS
 from ledgerlake.sources.store import Store
 
 _NEEDED = (*ROW_ORDER, "source_name", "hash_id", *TRADE_FIELDS, "reason", "payload")
 
 
-def changed_pages(selection: Selection, state: DataFrame) -> DataFrame:
-    """The current pages, which are to be `parsed` if their content is new and else lose it."""
-    remembered = selection.current.join(state, "source_name", "left")
-    chosen = remembered.select("snapshot_id", "last_content_hash")
-    pages = with_content_hash(fetch(selection.snapshots, chosen, "snapshot_id"))
-    is_new = changes.content_changed()
-    due = pages.withColumns({"parsed": is_new, "html": F.when(is_new, F.col("html"))})
-    return spread(due, scan=selection.snapshots)
+class ParsedRows(NamedTuple):
+    """Materialized `trade_pages.page_rows`, and how many of them are to be stored and rejected."""
+
+    rows: DataFrame
+    n_storable: int
+    n_rejected: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, *extra_columns: str) -> "ParsedRows":
+        """Parse now, keeping what the writes need."""
+        kept, figures = materialize_noting(
+            rows.select(*_NEEDED, *extra_columns),
+            n_storable=F.count_if(trade_pages.is_storable()),
+            n_rejected=F.count("reason"),
+        )
+        return cls(kept, figures.n_storable, figures.n_rejected)
 
 
-def parse_changed_pages(selection: Selection, state: DataFrame, site: Site) -> DataFrame:
-    """Parse the current pages whose content is new. Any other gives one row that isn't `parsed`."""
-    rows = trade_pages.page_rows(changed_pages(selection, state), site=site)
-    return materialize(rows.select(*_NEEDED, "content_hash", "parsed"))
+def parse_pages(pages: DataFrame, site: Site) -> ParsedRows:
+    """Parse pages that come with their `content_hash`."""
+    return ParsedRows.of(trade_pages.page_rows(pages, site=site), "content_hash")
 
 
-def parse_copies(cut: DataFrame, copies: DataFrame, site: Site) -> DataFrame:
+def parse_copies(cut: DataFrame, copies: DataFrame, at_most: int, site: Site) -> ParsedRows:
     """Parse some pages from the `cut_tables` of their equals, whose ids are their `first_id`."""
     originals = cut.withColumnRenamed("snapshot_id", "first_id").drop("fetched_at")
-    due = fetch(originals, copies.select("first_id", *PAGE_ORDER), "first_id")
+    due = fetch(originals, copies.select("first_id", *PAGE_ORDER), "first_id", at_most)
     # A page that keeps coming back would have all its copies typed where its table lies.
     dealt = due.repartition(max(cut.rdd.getNumPartitions(), 1), "snapshot_id")
-    return materialize(trade_pages.rows_of_tables(dealt, site=site).select(*_NEEDED))
+    return ParsedRows.of(trade_pages.rows_of_tables(dealt, site=site))
 
 
-def parse_landed_pages(snapshots: DataFrame, wanted: DataFrame | None, site: Site) -> DataFrame:
+def parse_landed_pages(snapshots: DataFrame, wanted: DataFrame | None, site: Site) -> ParsedRows:
     """Parse every snapshot, or every one in the listing `wanted`, however old or unchanged."""
-    rows = trade_pages.archive_rows(snapshots, wanted, site)
-    return materialize(rows.select(*_NEEDED, "content_hash"))
+    return ParsedRows.of(trade_pages.archive_rows(snapshots, wanted, site), "content_hash")
 
 
-def visits(rows: DataFrame, *page_columns: str) -> DataFrame:
-    """The summary of each usable page behind some parsed rows."""
-    usable = rows.where(F.isnotnull("content_hash"))
-    page = ("source_name", "fetched_at", "content_hash", *page_columns)
-    return trade_pages.page_summaries(usable, *page).drop("trades")
+def visits(parsed: ParsedRows) -> DataFrame:
+    """The summary of each usable page behind some rows, which says that the page was `parsed`."""
+    usable = parsed.rows.where(F.isnotnull("content_hash"))
+    summaries = trade_pages.page_summaries(usable, "source_name", "fetched_at", "content_hash")
+    return summaries.drop("trades").withColumn("parsed", F.lit(True))
 
 
 def store_trades(
-    store: Store, rows: DataFrame, stored_at: Column, label: str | None = None
+    store: Store, parsed: ParsedRows, stored_at: Column, label: str | None = None
 ) -> DataFrame:
     """Write the rejects and the unseen trades of parsed pages; return the new ledger rows."""
-    store.quarantine(trade_pages.rejects(rows), label)
-    return store.add_trades(trade_pages.storable(rows), ROW_ORDER, stored_at, label=label)
+    if parsed.n_rejected:
+        store.quarantine(trade_pages.rejects(parsed.rows), label)
+    trades = trade_pages.storable(parsed.rows)
+    return store.add_trades(trades, ROW_ORDER, stored_at, label=label, at_most=parsed.n_storable)
 
 
 def store_visits(
@@ -68,4 +76,4 @@ def store_visits(
     if "is_full_refresh" not in visited.columns:
         visited = visited.withColumn("is_full_refresh", F.lit(None).cast("boolean"))
     timed = visited.withColumn("visited_at", visited_at)
-    store.state.patch(changes.record_visits(store.state.read(), timed), label)
+    store.state.update(lambda state: state.patch(changes.record_visits(state.read(), timed), label))

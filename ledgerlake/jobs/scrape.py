@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerlake.defaults import SITE, Site
 from ledgerlake.jobs import page_writes
 from ledgerlake.jobs.selection import Selection, SourceNames, select
-from ledgerlake.operators.pages import SELECTED
+from ledgerlake.operators import changes
+from ledgerlake.operators.pages import SELECTED, Choice
 from ledgerlake.sources.inputs import read_table
 from ledgerlake.sources.store import Store
 
@@ -43,7 +44,7 @@ def run_scrape(
     which look unchanged are parsed as well.
     """
     store = Store.open(spark, store_folder)
-    selection = select(spark, input_folder, sources, unset_counts=False)
+    selection = select(store, input_folder, sources, unset_counts=False)
     if force:
         store.forget_sources(selection.sources)
     return Scrape(store, selection, run_time, site).finish()
@@ -57,20 +58,27 @@ def run_backfill(
     snapshots = read_table(spark, input_folder, "page_snapshots")
     rows = page_writes.parse_landed_pages(snapshots, None, site)
     added = page_writes.store_trades(store, rows, fetch_time)
-    visits = page_writes.visits(rows).withColumn("parsed", F.lit(True))
-    page_writes.store_visits(store, visits, fetch_time)
+    page_writes.store_visits(store, page_writes.visits(rows), fetch_time)
     return added
 
 
 class Scrape:
-    """One scrape. Making it parses the changed pages; its two writes are then still to do."""
+    """One scrape. Making it parses the changed pages; its two writes are then still to do.
+
+    Unchanged pages are known by the hash in the store's listing, so their html is never read.
+    """
 
     def __init__(
         self, store: Store, selection: Selection, run_time: datetime, site: Site = SITE
     ) -> None:
         self._store, self._sources, self._now = store, selection.sources, F.lit(run_time)
-        self._rows = page_writes.parse_changed_pages(selection, store.state.read(), site)
-        self._visits = page_writes.visits(self._rows, "parsed")
+        current = changes.with_state(selection.current, store.state.read())
+        changed = Choice.of(current.where(changes.content_changed()))
+        self._rows = page_writes.parse_pages(changed.fetch(selection.snapshots), site)
+        unchanged = current.where(~changes.content_changed()).select(selection.current.columns)
+        self._visits = page_writes.visits(self._rows).unionByName(
+            unchanged.withColumn("parsed", F.lit(False)), allowMissingColumns=True
+        )
 
     def finish(self) -> ScrapeReport:
         """Write the trades, and only then the state that marks their pages as seen.
@@ -86,7 +94,7 @@ class Scrape:
 
     def write_trades(self) -> DataFrame:
         """Write the rejects and the unseen trades, and return the new ledger rows."""
-        return page_writes.store_trades(self._store, self._rows.where("parsed"), self._now)
+        return page_writes.store_trades(self._store, self._rows, self._now)
 
     def write_state(self) -> None:
         """Record the visit to every source that had a page, and the hashes of those parsed."""

@@ -4,12 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.pages import SELECTED, active_sources, newest_ids, vet_requests
+from ledgerlake.operators.pages import SELECTED, active_sources, vet_requests
 from ledgerlake.runtime import materialize
 from ledgerlake.sources.inputs import read_table
+from ledgerlake.sources.listing import current_listing
+from ledgerlake.sources.store import Store
 
 SourceNames = Sequence[str] | DataFrame
 """A list of source names, or a DataFrame with a `source_name` column when there are many."""
@@ -22,7 +24,7 @@ class Selection:
     sources: DataFrame
     """Each source with its `verdict`: `selected`, or why it is refused."""
     current: DataFrame
-    """The `snapshot_id` of the current page of each selected source that has one."""
+    """The `current_listing` of the selected sources that have a page."""
     snapshots: DataFrame
     """The archive that holds those pages."""
 
@@ -33,9 +35,10 @@ class Selection:
 
 
 def select(
-    spark: SparkSession, input_folder: str, names: SourceNames | None, unset_counts: bool
+    store: Store, input_folder: str, names: SourceNames | None, unset_counts: bool
 ) -> Selection:
     """Select all active sources, or vet the named ones as `pages.vet_requests` does."""
+    spark = store.spark
     registry = read_table(spark, input_folder, "source_registry")
     if names is None:
         sources = active_sources(registry).select("source_name", F.lit(SELECTED).alias("verdict"))
@@ -44,8 +47,9 @@ def select(
             names = spark.createDataFrame(pa.table({"source_name": pa.array(names, pa.string())}))
         requests = names.select("source_name").distinct()
         sources = materialize(vet_requests(requests, registry, F.lit(unset_counts)))
-    snapshots = read_table(spark, input_folder, "page_snapshots")
-    return Selection(sources, materialize(newest_ids(snapshots, _selected(sources))), snapshots)
+    current = current_listing(store, input_folder)
+    everything = Selection(sources, current, read_table(spark, input_folder, "page_snapshots"))
+    return everything.limited_to(sources)
 
 
 def _selected(sources: DataFrame) -> DataFrame:

@@ -70,7 +70,9 @@ def record_visits(state: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def decide_cycles(
-    pages: DataFrame, full_refresh_interval: int = FULL_REFRESH_INTERVAL_SECONDS
+    pages: DataFrame,
+    full_refresh_interval: int = FULL_REFRESH_INTERVAL_SECONDS,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Tell for a sequence of pages what a monitor that saw them one by one would have done.
 
@@ -96,7 +98,7 @@ def decide_cycles(
     stored_trade = "last_scraped_newest_trade_hash"
     last_period = period(F.coalesce("previous_fetch", "last_full_refresh_at"))
     return (
-        Ordered.of(pages, ["source_name"], PAGE_ORDER)
+        Ordered.of(pages, ["source_name"], PAGE_ORDER, at_most)
         .with_previous(previous_fetch=F.col("fetched_at"))
         .with_columns(is_full_refresh=differs(period("fetched_at"), last_period))
         .with_columns(looked_at=is_full | can_be_checked)

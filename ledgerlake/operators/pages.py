@@ -3,20 +3,61 @@
 Pages are always chosen on a narrow listing first, and only then is their html fetched by id.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.common import first_label
 from ledgerlake.functions.fetches import FIRST_ERROR
 from ledgerlake.functions.hashing import content_hash
-from ledgerlake.operators.merge import fetch, lookup, narrow_to
-from ledgerlake.runtime import materialize, spread
+from ledgerlake.operators.merge import fetch, is_among, lookup, pushable_keys
+from ledgerlake.runtime import materialize, materialize_noting, spread
 from ledgerlake.schemas import PAGE_ORDER
 
 SELECTED = "selected"
 
+# Each look further back along a source takes so many times as many pages as the one before.
+_LOOK_BACK_GROWTH = 16
+
+
+@dataclass(frozen=True)
+class Choice:
+    """Some pages of an archive, and what is known about where they lie."""
+
+    pages: DataFrame
+    n_pages: int
+    files: Sequence[str]
+    id_range: tuple[int | None, int | None]
+
+    @classmethod
+    def of(cls, listed: DataFrame) -> "Choice":
+        """Pages by their distinct `snapshot_id`s, with `file_path` and perhaps `content_hash`."""
+        narrow = [it for it in listed.columns if it in ("snapshot_id", "content_hash", "file_path")]
+        rows, figures = materialize_noting(
+            listed.select(narrow),
+            files=F.collect_set("file_path"),
+            first=F.min("snapshot_id"),
+            last=F.max("snapshot_id"),
+        )
+        id_range = figures.first, figures.last
+        return cls(rows.drop("file_path"), figures.n_rows, figures.files, id_range)
+
+    def rows(self, snapshots: DataFrame) -> DataFrame:
+        """These pages with their html. No other file is opened, and ids rule out row groups."""
+        return fetch(self._scan(snapshots), self.pages, "snapshot_id", self.n_pages)
+
+    def fetch(self, snapshots: DataFrame) -> DataFrame:
+        """`rows`, spread over the cores for parsing."""
+        return spread(self.rows(snapshots), scan=in_files(snapshots, self.files))
+
+    def _scan(self, snapshots: DataFrame) -> DataFrame:
+        if 0 < self.n_pages <= pushable_keys():
+            return in_files(snapshots, self.files).where(is_among(self.pages.select("snapshot_id")))
+        return in_files(snapshots, self.files).where(F.col("snapshot_id").between(*self.id_range))
+
 
 def was_fetched() -> Column:
     """Whether a fetch got an answer that is no error."""
@@ -38,13 +79,33 @@ def usable(snapshots: DataFrame) -> DataFrame:
     return with_content_hash(snapshots.where(is_usable()))
 
 
-def newest_ids(snapshots: DataFrame, sources: DataFrame | None = None) -> DataFrame:
-    """The `snapshot_id` of the newest usable snapshot of each source, or of each of `sources`."""
-    if sources is not None:
-        snapshots = narrow_to(snapshots, sources, ["source_name"])
-    by_source = snapshots.where(is_usable()).groupBy("source_name")
-    newest = by_source.agg(F.max(F.struct(*PAGE_ORDER))["snapshot_id"].alias("snapshot_id"))
-    return newest if sources is None else newest.join(sources, "source_name", "left_semi")
+def in_files(snapshots: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """The snapshots in some of the files behind a scan. Spark leaves the others out of its plan."""
+    return snapshots.where(F.col("_metadata.file_path").isin(list(paths)))
+
+
+def newest_listing(snapshots: DataFrame) -> DataFrame:
+    """The newest usable page of each source in a scan, with its `content_hash` and `file_path`.
+
+    This is for an archive of which no listing is kept. Pages are chosen by status and time alone,
+    and older html is read only for the sources whose newest pages prove empty.
+    """
+    fetched = snapshots.where(was_fetched()).select("source_name", *PAGE_ORDER, "_metadata.file_path")
+    age = F.row_number().over(Window.partitionBy("source_name").orderBy(*map(F.desc, PAGE_ORDER)))
+    page = F.struct(*PAGE_ORDER, "content_hash", "file_path")
+    located, found, depth = snapshots.select("*", "_metadata.file_path"), [], 1
+    while True:
+        newest = Choice.of(fetched.withColumn("age", age).where(F.col("age") <= depth))
+        by_source = with_content_hash(newest.rows(located)).groupBy("source_name")
+        best = F.max(F.when(F.isnotnull("content_hash"), page))
+        looks = by_source.agg(best.alias("page"), F.count("*").alias("n_read"))
+        is_open = F.isnull("page") & (F.col("n_read") == depth)
+        looks, figures = materialize_noting(looks, n_open=F.count_if(is_open))
+        found.append(looks.where(F.isnotnull("page")).select("source_name", "page.*"))
+        if not figures.n_open:
+            return reduce(DataFrame.union, found)
+        fetched = lookup(fetched, looks.where(is_open), ["source_name"], "left_semi")
+        depth *= _LOOK_BACK_GROWTH
 
 
 def pages_by_id(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -52,9 +113,9 @@ def pages_by_id(snapshots: DataFrame, chosen: DataFrame) -> DataFrame:
     return spread(fetch(snapshots, chosen.select("snapshot_id"), "snapshot_id"), scan=snapshots)
 
 
-def current_pages(snapshots: DataFrame, sources: DataFrame | None = None) -> DataFrame:
-    """The newest usable snapshot of each source, or of each of `sources`, with `content_hash`."""
-    return with_content_hash(pages_by_id(snapshots, materialize(newest_ids(snapshots, sources))))
+def current_pages(snapshots: DataFrame) -> DataFrame:
+    """The newest usable snapshot of each source in a scan, with its `content_hash`."""
+    return Choice.of(newest_listing(snapshots)).fetch(snapshots)
 
 
 def listing(snapshots: DataFrame) -> DataFrame:

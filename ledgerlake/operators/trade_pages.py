@@ -15,7 +15,7 @@ from ledgerlake.operators import tables
 from ledgerlake.operators.merge import fetch
 from ledgerlake.operators.pages import once_per_content, was_fetched
 from ledgerlake.operators.records import type_trades
-from ledgerlake.runtime import materialize, with_costly_steps, with_steps
+from ledgerlake.runtime import materialize_noting, with_costly_steps, with_steps
 
 ORIGIN = "page_snapshots"
 """Where the quarantine says that rejected pages and table rows came from."""
@@ -101,6 +101,11 @@ def is_trade() -> Column:
     return F.isnotnull("row_idx") & has_essentials
 
 
+def is_storable() -> Column:
+    """Whether one of `page_rows` is a trade with every field that the ledger requires."""
+    return F.isnotnull("row_idx") & F.isnull("reason")
+
+
 def parsed(rows: DataFrame) -> DataFrame:
     """The trades among `page_rows`."""
     return rows.where(is_trade())
@@ -108,7 +113,7 @@ def parsed(rows: DataFrame) -> DataFrame:
 
 def storable(rows: DataFrame) -> DataFrame:
     """The trades among `page_rows` that have every field which the ledger requires."""
-    return rows.where(_is_storable())
+    return rows.where(is_storable())
 
 
 def parse_trades(pages: DataFrame, site: Site = SITE) -> DataFrame:
@@ -144,7 +149,7 @@ def page_summaries(rows: DataFrame, *page_columns: str, head_rows: int = HEAD_RO
     topmost, in_head = F.min_by("hash_id", trade_row), F.min(trade_row) < head_rows
     return rows.groupBy("snapshot_id", *page_columns).agg(
         F.count_if(is_trade()).alias("n_parsed"),
-        F.count_if(_is_storable()).alias("n_valid"),
+        F.count_if(is_storable()).alias("n_valid"),
         topmost.alias("newest_hash"),
         F.when(in_head, topmost).alias("head_hash"),
         F.collect_set("hash_id").alias("trades"),
@@ -161,25 +166,23 @@ def top_trades(cut: DataFrame, *page_columns: str, site: Site = SITE) -> DataFra
     result = ["snapshot_id", *page_columns, "newest_hash", "head_hash"]
     can_hold_trades = F.size(F.array_except(F.lit(list(_ESSENTIAL_FIELDS)), "fields")) == 0
     first_rows = rows_of_tables(cut, n_first, site).groupBy("snapshot_id", *page_columns)
-    glances = materialize(
+    goes_on = F.isnull("head_hash") & F.col("has_more")
+    glances, figures = materialize_noting(
         first_rows.agg(
             F.min_by("hash_id", F.when(is_trade(), F.col("row_idx"))).alias("head_hash"),
             (F.count(F.when(can_hold_trades, F.col("row_idx"))) == n_first).alias("has_more"),
-        )
+        ),
+        n_longer=F.count_if(goes_on),
     )
-    goes_on = F.isnull("head_hash") & F.col("has_more")
     settled = glances.where(~goes_on).withColumn("newest_hash", F.col("head_hash")).select(result)
-    if (longer := glances.where(goes_on).select("snapshot_id")).isEmpty():
+    if not figures.n_longer:
         return settled
-    rows = rows_of_tables(fetch(cut, longer, "snapshot_id"), site=site)
+    longer = glances.where(goes_on).select("snapshot_id")
+    rows = rows_of_tables(fetch(cut, longer, "snapshot_id", figures.n_longer), site=site)
     whole = page_summaries(rows, *page_columns, head_rows=site.head_rows)
     return settled.union(whole.select(result))
 
 
-def _is_storable() -> Column:
-    return F.isnotnull("row_idx") & F.isnull("reason")
-
-
 @cache
 def _page_columns() -> dict[str, Column]:
     """Where each field's cells stand, worked out once per page instead of once per row."""

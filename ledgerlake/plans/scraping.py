@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.jobs import check, scrape
+from ledgerlake.jobs import check, loads, scrape
 from ledgerlake.jobs.selection import select
-from ledgerlake.plans.trial import RUN_TIME, trial_store
+from ledgerlake.plans.trial import RUN_TIME, race, trial_store
 from ledgerlake.reports.store import source_summaries
 from ledgerlake.schemas import LEDGER_COLUMNS, STATE_COLUMNS, TRADE_FIELDS
-from ledgerlake.sources.inputs import read_table
+from ledgerlake.sources.inputs import read_raw_rows, read_table
 from ledgerlake.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -114,6 +114,31 @@ def scrape_resume(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
     )
 
 
+def concurrent_store_writes(
+    spark: SparkSession, folder: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """A drill: a full scrape and a load of the raw rows write to one ledger at the same time.
+
+    One commits first, and the other works its write out again on top of that. Gives the added
+    trades, with the jobs that each was `offered_by` and the one that it was `stored_by`.
+    """
+    store, raw_rows = trial_store(spark, folder), read_raw_rows(spark, folder)
+    last_old_id = store.ledger.greatest_id()
+    jobs = {
+        "scrape": lambda shared: _begin_full_scrape(shared, folder, run_time).finish(),
+        "batch": lambda shared: loads.store_raw_rows(shared, raw_rows, run_time),
+    }
+    scraped, loaded = (
+        trades.select("hash_id", F.lit(job).alias("job"))
+        for job, trades in race(store, jobs).items()
+    )
+    offered_by = F.expr("if(min(job) = max(job), min(job), 'both') as offered_by")
+    offers = scraped.union(loaded).groupBy("hash_id").agg(offered_by)
+    added = store.ledger.read().where(F.col("id") > last_old_id).join(offers, "hash_id", "left")
+    stored_by = F.nvl2("snapshot_id", F.lit("scrape"), F.lit("batch")).alias("stored_by")
+    return added.select("hash_id", "id", *TRADE_FIELDS, "offered_by", stored_by)
+
+
 def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Build a store from nothing out of all snapshots; gives its ledger."""
     store = trial_store(spark)
@@ -122,7 +147,7 @@ def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _begin_full_scrape(store: Store, folder: str, run_time: datetime) -> scrape.Scrape:
-    return scrape.Scrape(store, select(store.spark, folder, None, unset_counts=False), run_time)
+    return scrape.Scrape(store, select(store, folder, None, unset_counts=False), run_time)
 
 
 def _requests(spark: SparkSession, folder: str, command: str) -> DataFrame:

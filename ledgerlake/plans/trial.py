@@ -1,8 +1,14 @@
 """The setting in which queries try out the jobs that write."""
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from threading import Barrier, BrokenBarrierError
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.runtime import work_folder
 from ledgerlake.sources.inputs import Overlay, read_table
@@ -20,3 +26,38 @@ def trial_store(spark: SparkSession, folder: str | Overlay | None = None) -> Sto
     store.ledger.replace(read_table(spark, folder, LEDGER))
     store.state.replace(read_table(spark, folder, STATE))
     return store
+
+
+def race(store: Store, jobs: Mapping[str, Callable[[Store], object]]) -> dict[str, DataFrame]:
+    """Run jobs that each add trades once, such that all of them reach the ledger at one moment.
+
+    Each has its own thread and knows nothing of the others. Gives the trades that each offered.
+    """
+    start = Barrier(len(jobs))
+
+    def run(job: Callable[[Store], object]) -> DataFrame:
+        racer = _Racer(store.spark, store.root, start)
+        try:
+            job(racer)
+        finally:
+            start.abort()
+        return racer.offers[0]
+
+    with ThreadPoolExecutor(len(jobs)) as threads:
+        in_job_group = inheritable_thread_target(store.spark)
+        runs = [threads.submit(in_job_group(run), job) for job in jobs.values()]
+    return {name: finished.result() for name, finished in zip(jobs, runs)}
+
+
+@dataclass(frozen=True)
+class _Racer(Store):
+    """A store whose writer waits for the others before it turns to the ledger."""
+
+    start: Barrier
+    offers: list[DataFrame] = field(default_factory=list)
+
+    def add_trades(self, trades: DataFrame, *arguments, **options) -> DataFrame:
+        self.offers.append(trades)
+        with suppress(BrokenBarrierError):
+            self.start.wait()
+        return super().add_trades(trades, *arguments, **options)

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.common import differs, first_label
 from ledgerlake.functions.text import clean_text
 from ledgerlake.operators.changes import content_changed, with_state
-from ledgerlake.operators.merge import last_per_key
 from ledgerlake.operators.ordered import Ordered
-from ledgerlake.operators.pages import is_usable, once_per_content, usable, was_fetched
+from ledgerlake.operators.pages import (
+    is_usable,
+    newest_listing,
+    once_per_content,
+    usable,
+    was_fetched,
+)
 from ledgerlake.operators.tables import trade_tables
 from ledgerlake.operators.trade_pages import page_rows, page_summaries
 from ledgerlake.runtime import materialize
@@ -22,8 +27,7 @@ _PAGE = ("source_name", *PAGE_ORDER)
 
 def content_changes(snapshots: DataFrame, state: DataFrame) -> DataFrame:
     """Whether each source's newest page is `new`, `changed` or `unchanged`, without parsing it."""
-    hashes = usable(snapshots).select(*_PAGE, "content_hash")
-    newest = with_state(last_per_key(hashes, ["source_name"], PAGE_ORDER), state)
+    newest = with_state(newest_listing(snapshots), state)
     verdict = first_label({"new": ~F.col("has_state"), "changed": content_changed()}, "unchanged")
     return newest.select("source_name", "snapshot_id", "content_hash", verdict.alias("verdict"))
 

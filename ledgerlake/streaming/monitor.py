@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +14,7 @@ from ledgerlake.jobs.page_writes import parse_copies, store_trades, store_visits
 from ledgerlake.operators import changes, pages, trade_pages
 from ledgerlake.operators.merge import fetch, lookup, narrow_to
 from ledgerlake.operators.ordered import with_places
-from ledgerlake.runtime import materialize, materialize_sized, spread
+from ledgerlake.runtime import materialize, materialize_noting, materialize_sized, release, spread
 from ledgerlake.schemas import BOOLEAN, LONG, PAGE_ORDER, STRING, schema
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.table import Table
@@ -67,58 +68,82 @@ def monitor_batch(
     A slice writes the state last. Until then a repeated slice starts from the same state, reaches
     the same decisions and skips the writes that it has made.
     """
-    listed = materialize(pages.listing(snapshots))
-    labels = [f"{label}.{number}" for number in range(math.ceil(listed.count() / PAGES_PER_SLICE))]
-    finished = [n for n, each in enumerate(labels) if store.state.written(each) is not None]
+    state = store.state.pinned()
+    landed, figures = _with_sources(pages.listing(snapshots), registry, state)
+    labels = [f"{label}.{number}" for number in range(math.ceil(figures.n_rows / PAGES_PER_SLICE))]
+    finished = [number for number, each in enumerate(labels) if state.written(each) is not None]
     numbers = range(max(finished, default=-1) + 1, len(labels))
-    is_backlog = len(labels) > 1
-    slices = backlog_slices(snapshots, listed, numbers) if is_backlog else [(snapshots, listed)]
-    for number, (stretch, part) in zip(numbers, slices):
-        watched = changes.with_state(pages.active_sources(registry), store.state.read())
-        landed = materialize(lookup(part, watched, ["source_name"]))
-        _handle_slice(store, stretch, landed, full_refresh_interval, site, labels[number])
-
-
+    if not numbers:
+        return
+    handle = partial(_handle_slice, store, full_refresh_interval, site)
+    if len(labels) == 1:
+        handle(snapshots, landed, figures, labels[0])
+        return
+    listed = landed.select(pages.listing(snapshots).columns)
+    with backlog_slices(snapshots, listed, numbers) as slices:
+        for number, (stretch, part) in zip(numbers, slices):
+            handle(stretch, *_with_sources(part, registry, store.state), labels[number])
+
+
+@contextmanager
 def backlog_slices(
     snapshots: DataFrame, listed: DataFrame, numbers: range
-) -> Iterator[tuple[DataFrame, DataFrame]]:
+) -> Iterator[Iterator[tuple[DataFrame, DataFrame]]]:
     """For each numbered slice, the snapshots of its stretch of time and its part of the listing.
 
     No filter reaches the files behind a batch, so every slice would read the whole backlog. It is
     therefore written out once as it lies, and a slice skips the row groups of other times. That
-    copy stays in the shared folder until the application ends.
+    copy is removed when the block ends.
     """
     timed = {"fetch_micros": F.unix_micros("fetched_at")}
     kept = materialize_sized(snapshots.withColumns(timed))
     placed = materialize_sized(with_places(listed, PAGE_ORDER).withColumns(timed))
-    for number in numbers:
+
+    def cut(number: int) -> tuple[DataFrame, DataFrame]:
         first = number * PAGES_PER_SLICE
         part = placed.where(F.col("place").between(first, first + PAGES_PER_SLICE - 1))
         span = part.agg(F.min("fetch_micros"), F.max("fetch_micros")).first()
         stretch = kept.where(F.col("fetch_micros").between(*span))
-        yield stretch.drop(*timed), part.drop("place", *timed)
+        return stretch.drop(*timed), part.drop("place", *timed)
+
+    try:
+        yield map(cut, numbers)
+    finally:
+        release(kept, placed)
+
+
+def _with_sources(listed: DataFrame, registry: DataFrame, state: Table) -> tuple[DataFrame, Row]:
+    """The listed pages of active sources with their state; how many were listed, and are late."""
+    watched = changes.with_state(pages.active_sources(registry), state.read())
+    joined = lookup(listed, watched, ["source_name"], "left")
+    landed, figures = materialize_noting(joined, n_late=F.count_if(changes.is_late()))
+    return landed.where(F.isnotnull("has_state")), figures
 
 
 def _handle_slice(
     store: Store,
-    snapshots: DataFrame,
-    landed: DataFrame,
     full_refresh_interval: int,
     site: Site,
+    snapshots: DataFrame,
+    landed: DataFrame,
+    figures: Row,
     label: str,
 ) -> None:
-    cut = materialize(trade_pages.cut_tables(_pages_worth_reading(snapshots, landed), site))
+    """Every action here writes something. What a step must know comes with the write before it."""
+    n_pages = figures.n_rows
+    cut = materialize(trade_pages.cut_tables(_worth_reading(snapshots, landed, n_pages), site))
     tops = trade_pages.top_trades(cut, *_CONTENT, site=site)
     seen = lookup(landed, tops.withColumnRenamed("snapshot_id", "first_id"), _CONTENT, "left")
-    in_order, late = seen.where(~changes.is_late()), seen.where(changes.is_late())
-    visits = cycles = materialize(changes.decide_cycles(in_order, full_refresh_interval))
-    if not landed.where(changes.is_late()).isEmpty():
-        logged = narrow_to(cycle_log(store).read(), late, ["snapshot_id"])
+    in_order = seen.where(~changes.is_late())
+    visits = cycles = materialize(changes.decide_cycles(in_order, full_refresh_interval, n_pages))
+    if figures.n_late:
+        late = seen.where(changes.is_late())
+        logged = narrow_to(cycle_log(store).read(), landed.where(changes.is_late()), ["snapshot_id"])
         unlogged = late.join(logged, "snapshot_id", "left_anti")
         stragglers = unlogged.withColumn("parsed", changes.content_changed())
         cycles = visits.unionByName(materialize(stragglers), allowMissingColumns=True)
 
-    rows = parse_copies(cut, cycles.where("parsed"), site)
+    rows = parse_copies(cut, cycles.where("parsed"), n_pages, site)
     inserted = store_trades(store, rows, F.col("fetched_at"), label).groupBy("snapshot_id").count()
     outcomes = cycles.join(inserted, "snapshot_id", "left").withColumns(
         {
@@ -130,10 +155,10 @@ def _handle_slice(
     store_visits(store, visits, F.col("fetched_at"), label)
 
 
-def _pages_worth_reading(snapshots: DataFrame, landed: DataFrame) -> DataFrame:
+def _worth_reading(snapshots: DataFrame, landed: DataFrame, n_pages: int) -> DataFrame:
     """One copy of each page, but none of a source that only shows its remembered page."""
-    changing = landed.where(changes.content_changed()).select("source_name").distinct()
-    contents = landed.groupBy(*_CONTENT).agg(F.min("snapshot_id").alias("snapshot_id"))
-    firsts = lookup(contents, changing, ["source_name"], "left_semi").drop("source_name")
+    is_changing = F.max(changes.content_changed()).over(Window.partitionBy("source_name"))
+    changing = landed.withColumn("is_changing", is_changing).where("is_changing")
+    firsts = changing.groupBy(*_CONTENT).agg(F.min("snapshot_id").alias("snapshot_id"))
     needed = snapshots.select("snapshot_id", "source_name", "status", "html")
-    return spread(fetch(needed, materialize(firsts), "snapshot_id"), scan=snapshots)
+    return spread(fetch(needed, firsts.drop("source_name"), "snapshot_id", n_pages), scan=snapshots)

@@ -6,13 +6,13 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake import runtime
-from ledgerlake.jobs import page_writes
+from ledgerlake import files, runtime
 from ledgerlake.jobs.selection import select
 from ledgerlake.operators import merge, salvage, tables, trade_pages
-from ledgerlake.operators.pages import newest_ids
+from ledgerlake.operators.pages import Choice
 from ledgerlake.plans import extraction, trading
 from ledgerlake.sources.inputs import read_table
+from ledgerlake.sources.store import Store
 from tests.support import frame, snapshot, trade_page, write_folder
 
 
@@ -30,21 +30,29 @@ def test_filters_on_parsed_columns_do_not_parse_again(spark, sample_folder, plan
         assert plan_of(result.where(condition)).count("regexp") == plan_of(result).count("regexp")
 
 
-def test_current_pages_are_chosen_among_the_named_sources_without_html(
-    spark, sample_folder, plan_of
-):
-    names = spark.createDataFrame([("latest_filings",), ("latest_sales",)], "source_name string")
-    newest = newest_ids(read_table(spark, sample_folder, "page_snapshots"), names)
-    assert "In(source_name" in re.search("PushedFilters: (.*)", plan_of(newest, "formatted"))[1]
-    steps = [line for line in plan_of(newest).splitlines() if "html" in line]
-    assert steps and all(re.search("Filter|Scan", step) for step in steps)
+def test_current_pages_are_chosen_without_the_archive(spark, sample_folder, tmp_path, plan_of):
+    names = ["latest_filings", "latest_sales"]
+    current = select(Store.open(spark, str(tmp_path)), sample_folder, names, True).current
+    assert sorted(name for (name,) in current.select("source_name").collect()) == names
+    assert "html" not in plan_of(current, "formatted")
 
 
-def test_unchanged_pages_lose_their_html_before_any_exchange(spark, sample_folder, plan_of):
-    selection = select(spark, sample_folder, None, unset_counts=False)
-    state = read_table(spark, sample_folder, "source_metadata")
-    above, below = plan_of(page_writes.changed_pages(selection, state)).split("CASE WHEN", 1)
+def test_unchosen_pages_are_dropped_before_any_exchange(spark, sample_folder, tmp_path, plan_of):
+    selection = select(Store.open(spark, str(tmp_path)), sample_folder, None, unset_counts=False)
+    fetched = Choice.of(selection.current).fetch(selection.snapshots)
+    above, below = plan_of(fetched).split("BroadcastHashJoin", 1)
     assert "Exchange" in above and "Exchange" not in below.partition("FileScan")[0]
+    assert "In(snapshot_id" in re.search("PushedFilters: (.*)", plan_of(fetched, "formatted"))[1]
+
+
+def test_a_released_step_frees_its_folder_and_nothing_else(spark, sample_folder):
+    given = read_table(spark, sample_folder, "source_registry")
+    step = runtime.materialize_sized(given)
+    (file,) = step.inputFiles()
+    runtime.release(given, step.select("*"))
+    assert step.count() == given.count()
+    runtime.release(step)
+    assert not files.exists(spark, file)
 
 
 @pytest.mark.parametrize("max_broadcast_keys", [0, merge.MAX_BROADCAST_KEYS])

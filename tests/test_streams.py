@@ -3,10 +3,13 @@
 from datetime import date
 from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
+from ledgerlake import files
 from ledgerlake.defaults import Site
 from ledgerlake.operators import merge, trade_pages
 from ledgerlake.plans import streams
@@ -151,11 +154,35 @@ def test_a_check_reads_on_only_where_a_trade_may_follow(spark, monkeypatch, head
 def test_a_slice_of_a_backlog_reads_only_its_own_stretch_of_time(spark, plan_of, monkeypatch):
     monkeypatch.setattr(monitor, "PAGES_PER_SLICE", 2)
     backlog = frame(spark, "page_snapshots", [snapshot(n, trade_page(n)) for n in (5, 3, 1, 4, 2)])
-    slices = list(monitor.backlog_slices(backlog, backlog.drop("html"), range(1, 3)))
-    for both, expected in zip(slices, ([3, 4], [5]), strict=True):
-        for rows in both:
-            assert sorted(row["snapshot_id"] for row in rows_of(rows)) == expected
-    assert "GreaterThanOrEqual(fetch_micros" in plan_of(slices[0][0], "formatted")
+    with monitor.backlog_slices(backlog, backlog.drop("html"), range(1, 3)) as cuts:
+        slices = list(cuts)
+        for both, expected in zip(slices, ([3, 4], [5]), strict=True):
+            for rows in both:
+                assert sorted(row["snapshot_id"] for row in rows_of(rows)) == expected
+        assert "GreaterThanOrEqual(fetch_micros" in plan_of(slices[0][0], "formatted")
+    assert not any(files.exists(spark, copy) for copy in slices[0][0].inputFiles())
+
+
+def test_a_batch_of_the_monitor_runs_nine_writes_and_no_other_action(
+    spark, store, registry, monkeypatch
+):
+    def counted(action):
+        def run(*arguments, **options):
+            actions.append(action)
+            return action(*arguments, **options)
+
+        return run
+
+    page = trade_page(*range(600)).replace("</tbody>", "<tr><td>ad</td></tr></tbody>")
+    batch, actions = frame(spark, "page_snapshots", [snapshot(1, page, "quiet")]), []
+    with monkeypatch.context() as patch:
+        for name in ("collect", "count", "isEmpty", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(batch), name, Mock(side_effect=AssertionError(name)))
+        patch.setattr(type(batch), "checkpoint", counted(type(batch).checkpoint))
+        for name in ("parquet", "save", "saveAsTable"):
+            patch.setattr(DataFrameWriter, name, counted(getattr(DataFrameWriter, name)))
+        monitor.monitor_batch(store, registry, 14_400, batch, "monitor-0")
+    assert len(actions) == 9 and monitor.cycle_log(store).read().first()["n_inserted"] == 600
 
 
 def test_monitor_dying_before_its_state_is_written(
