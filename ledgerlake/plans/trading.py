@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.trades import PURCHASE
 from ledgerlake.reports import estimates, ledger, market, networks
 from ledgerlake.runtime import work_folder
+from ledgerlake.reports.track_records import daily_quotes, followed_trades, track_records
 from ledgerlake.sources.inputs import read_ledger, read_table
 from ledgerlake.sources.table import Table
 
@@ -72,6 +73,12 @@ def filing_delays(spark: SparkSession, folder: str) -> DataFrame:
     return market.delays(read_ledger(spark, folder))
 
 
+def insider_track_records(spark: SparkSession, folder: str) -> DataFrame:
+    """How stocks moved in the quarter after each insider's purchases and sales became public."""
+    trades = read_ledger(spark, folder)
+    return track_records(followed_trades(trades, daily_quotes(trades)))
+
+
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Prices far from their stock's usual one, such as slipped decimal points."""
     return market.outlying_prices(read_ledger(spark, folder))
