@@ -88,12 +88,18 @@ def newest_listing(snapshots: DataFrame) -> DataFrame:
     """The newest usable page of each source in a scan, with its `content_hash` and `file_path`.
 
     This is for an archive of which no listing is kept. Pages are chosen by status and time alone,
-    and older html is read only for the sources whose newest pages prove empty.
+    and older html is read only for the sources whose newest pages prove empty. An archive of one
+    file has none to skip, and is read in one pass.
     """
-    fetched = snapshots.where(was_fetched()).select("source_name", *PAGE_ORDER, "_metadata.file_path")
-    age = F.row_number().over(Window.partitionBy("source_name").orderBy(*map(F.desc, PAGE_ORDER)))
+    located = snapshots.select("*", "_metadata.file_path")
     page = F.struct(*PAGE_ORDER, "content_hash", "file_path")
-    located, found, depth = snapshots.select("*", "_metadata.file_path"), [], 1
+    if len(snapshots.inputFiles()) == 1:
+        newest = usable(located).groupBy("source_name").agg(F.max(page).alias("page"))
+        return newest.select("source_name", "page.*")
+
+    fetched = located.where(was_fetched()).select("source_name", *PAGE_ORDER, "file_path")
+    age = F.row_number().over(Window.partitionBy("source_name").orderBy(*map(F.desc, PAGE_ORDER)))
+    found, depth = [], 1
     while True:
         newest = Choice.of(fetched.withColumn("age", age).where(F.col("age") <= depth))
         by_source = with_content_hash(newest.rows(located)).groupBy("source_name")

@@ -56,12 +56,13 @@ def insert_missing_trades(
 def upsert_trades(spark: SparkSession, folder: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Merge the updates into the ledger; gives the whole ledger and what happened to each row."""
     store = trial_store(spark, folder)
+    seed = store.ledger.read()
     loads.upsert_trades(store, read_table(spark, folder, "trade_updates"), run_time)
     rules = {"kept": F.isnull("update_id"), "inserted": F.col("added_by_update")}
     action = first_label(rules, otherwise="updated").alias("action")
     merged = store.ledger.read()
     # Of the rows that a seed holds under one hash, only the first stands for the trade.
-    copies = merged.groupBy(F.col("hash_id").alias("copied")).agg(F.min("id"), F.max("id"))
+    copies = seed.groupBy(F.col("hash_id").alias("copied")).agg(F.min("id"), F.max("id"))
     copies = copies.toDF("copied", "first_id", "last_id").where("first_id < last_id")
     standing = merged.join(copies, F.expr("hash_id = copied and id > first_id"), "left_anti")
     return standing.select("hash_id", "id", *TRADE_FIELDS, "scraped_at", "updated_at", action)

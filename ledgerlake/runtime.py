@@ -23,6 +23,9 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             # A micro-batch needs more generated classes than Spark keeps by default.
             "spark.sql.codegen.cache.maxEntries": "1000",
+            # A stream has a session of its own, which would otherwise compile them all anew.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",

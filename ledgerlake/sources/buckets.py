@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,7 +37,12 @@ def dealt(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
 
 
 def write(
-    rows: DataFrame, folder: str, column: str, n_buckets: int, sort_by: Sequence[str]
+    spark: SparkSession,
+    writer: DataFrameWriter,
+    folder: str,
+    column: str,
+    n_buckets: int,
+    sort_by: Sequence[str],
 ) -> None:
     """Write a new folder with each file sorted, and a bloom filter on the bucket column."""
     options = {
@@ -49,9 +54,9 @@ def write(
         "parquet.bloom.filter.adaptive.enabled": True,
         f"parquet.bloom.filter.candidates.number#{column}": 9,
     }
-    writer = rows.write.options(**options).bucketBy(n_buckets, column).sortBy(*sort_by or [column])
-    with _table_name(rows.sparkSession) as name:
-        writer.saveAsTable(name, format="parquet")
+    bucketed = writer.options(**options).bucketBy(n_buckets, column).sortBy(*sort_by or [column])
+    with _table_name(spark) as name:
+        bucketed.saveAsTable(name, format="parquet")
 
 
 def read(

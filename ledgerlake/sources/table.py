@@ -225,10 +225,11 @@ class Table:
         """Write rows where nobody reads them yet. Their greatest id comes with the write."""
         folder, seen = commits.pending_folder(self._root()), Observation()
         observed = rows.observe(seen, self._top_id()) if self.id_column else rows
+        writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         if self.bucket_by:
-            buckets.write(observed, folder, self.bucket_by, n_buckets, self.sort_by)
+            buckets.write(self.spark, writer, folder, self.bucket_by, n_buckets, self.sort_by)
         else:
-            observed.write.partitionBy(*self.partition_by).parquet(folder)
+            writer.partitionBy(*self.partition_by).parquet(folder)
         greatest_id = seen.get["greatest_id"] if self.id_column else 0
         return Write(folder, kind, files.size(self.spark, folder)), greatest_id
 

@@ -137,8 +137,8 @@ def _handle_slice(
     in_order = seen.where(~changes.is_late())
     visits = cycles = materialize(changes.decide_cycles(in_order, full_refresh_interval, n_pages))
     if figures.n_late:
-        late = seen.where(changes.is_late())
-        logged = narrow_to(cycle_log(store).read(), landed.where(changes.is_late()), ["snapshot_id"])
+        late, late_ids = (rows.where(changes.is_late()) for rows in (seen, landed))
+        logged = narrow_to(cycle_log(store).read(), late_ids, ["snapshot_id"])
         unlogged = late.join(logged, "snapshot_id", "left_anti")
         stragglers = unlogged.withColumn("parsed", changes.content_changed())
         cycles = visits.unionByName(materialize(stragglers), allowMissingColumns=True)
