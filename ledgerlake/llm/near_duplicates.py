@@ -5,9 +5,13 @@ for each of its branches, and sends its vertices to the child of their tokens th
 thus stay together along some path while others part. Nodes that have become small are compared
 exhaustively, first by signature and then on the full sets, and independent trees raise the recall.
 
-A crowd of near copies would never get small. So the members of large nodes are first compared with
-a central one, and those that prove connected form a core. Only the members outside a node's largest
-core count for its size, and only they are compared with the rest. No pairs are ever listed.
+A crowd of near copies would never get small. So a few trees go ahead, the members of their large
+nodes are compared with a central one, and those that prove connected form a core. A node of one
+core is dropped. Only the members outside a node's largest core count for its size, and only they
+are compared with the rest.
+
+Texts that share a template don't get small either, and form no core. Whatever is still in a large
+node at the greatest depth is therefore dealt out anew by its rarest shingles, which loses no link.
 """
 
 import math
@@ -18,19 +22,21 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import shingles
-from ledgerlake.llm.batches import flatten, text_function, utf8
+from ledgerlake.llm.batches import flatten, owners, sliced, text_function, utf8
 from ledgerlake.llm.documents import attach, by_key, document_key, spare_name, texts_of, with_fields
 from ledgerlake.operators.graphs import connected_components
 from ledgerlake.operators.merge import lookup
-from ledgerlake.runtime import materialize_sized
+from ledgerlake.runtime import materialize_sized, release
 
 _BRANCHES = 3
 _MAX_DEPTH = 4
+_SCOUT_TREES = 3
 _MAX_TOKENS_PER_BRANCH = 8
+_HELD = "vertex long, core long, node long, n_shingles long"
 
 
 @dataclass(frozen=True)
@@ -150,18 +156,32 @@ class _Forest:
 
     def spanning_links(self) -> DataFrame:
         """Rows of a `vertex` and a `core` that it reaches, enough to connect what links connect."""
-        trees = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(self.similarity.n_trees)))
-        children = self._branch(self.vertices.select("vertex", "signature", trees.alias("node")))
-        sizes = children.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        cores = self._cores()
+        cored = materialize_sized(_with_cores(self.vertices.select("vertex", "signature"), cores))
+        children = self._first_level(cored, self.similarity.n_trees)
+        nodes = children.groupBy("node").agg(
+            F.count("*").alias("size"), (F.min("core") < F.max("core")).alias("is_mixed")
+        )
+        sizes = nodes.where("is_mixed").drop("is_mixed")
         members = materialize_sized(lookup(children, sizes.hint("shuffle_hash"), ["node"]))
         is_large = F.col("size") > self.similarity.leaf_size
-        small, crowded = members.where(~is_large), members.where(is_large)
-
-        cores = materialize_sized(self._confirm(self._around_centres(crowded)))
-        leaves = self._leaves(_with_cores(crowded.drop("size"), cores))
+        small, leaves = members.where(~is_large), self._leaves(members.where(is_large).drop("size"))
         tiles = self._tiles(self._pool_large_cores(leaves)).union(small.select("node", "vertex"))
-        described = tiles.join(_with_cores(self.vertices, cores), "vertex")
-        return cores.union(self._confirm(self._likely_cells(described)))
+        cells = self._likely_cells(tiles.join(cored, "vertex"))
+        release(cored, members)
+        return cores.union(self._confirm(cells))
+
+    def _cores(self) -> DataFrame:
+        """Rows of a `vertex` in a crowd, and the `core` that it has been shown to reach."""
+        scouts = self._first_level(self.vertices.select("vertex", "signature"), _SCOUT_TREES)
+        sizes = scouts.groupBy("node").agg(F.count("*").alias("size"))
+        large = sizes.where(F.col("size") > self.similarity.leaf_size).hint("shuffle_hash")
+        crowded = materialize_sized(lookup(scouts, large, ["node"]))
+        return materialize_sized(self._confirm(self._around_centres(crowded)))
+
+    def _first_level(self, vertices: DataFrame, n_trees: int) -> DataFrame:
+        roots = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(n_trees)))
+        return self._branch(vertices.withColumn("node", roots))
 
     def _branch(self, members: DataFrame) -> DataFrame:
         """Move each vertex from its `node` to one child for each branch."""
@@ -195,27 +215,38 @@ class _Forest:
 
     def _leaves(self, members: DataFrame) -> DataFrame:
         """Branch until nodes are small, dropping those whose members are all of one `core`."""
-        leaves = []
-        for depth in range(1, _MAX_DEPTH + 1):
-            nodes = (
-                members.groupBy("node", "core")
-                .count()
-                .groupBy("node")
-                .agg(
-                    F.max_by("core", "count").alias("main_core"),
-                    F.max("count").alias("n_main"),
-                    (F.sum("count") - F.max("count")).alias("n_others"),
-                )
-            )
-            sized = materialize_sized(lookup(members, nodes.where("n_others > 0"), ["node"]))
-            goes_on = (F.col("n_others") > self.similarity.leaf_size) & F.lit(depth < _MAX_DEPTH)
-            leaves.append(sized.where(~goes_on))
-            large = sized.where(goes_on).select("node", "vertex", "core")
+        leaves, is_large = [], F.col("n_others") > self.similarity.leaf_size
+        for _ in range(_MAX_DEPTH):
+            sized = _sized(members)
+            leaves.append(sized.where(~is_large))
+            large = sized.where(is_large).select("node", "vertex", "core")
             if large.isEmpty():
                 break
             members = self._branch(self._with("signature", large))
+        else:
+            leaves.append(_sized(self._by_rarest_shingles(large.drop("node").distinct())))
         return reduce(DataFrame.unionByName, leaves)
 
+    def _by_rarest_shingles(self, stubborn: DataFrame) -> DataFrame:
+        """Deal vertices into one node for each shingle that could be the rarest of a link.
+
+        Two linked sets share so much that their rarest common shingle is among the first of both,
+        and among the very first of the smaller. A shingle that comes so early in none is no node.
+        """
+        length, percent = self.similarity.shingle_words, self.similarity.min_percent
+        keyed = materialize_sized(self._with("key", stubborn))
+        texts = keyed.join(texts_of(self.docs, keyed, "key"), "key")
+        held = materialize_sized(texts.mapInArrow(partial(_held_shingles, length), _HELD))
+        holders = held.groupBy("node").agg(F.count("*").alias("n_holders"))
+        shared = lookup(held, holders.where("n_holders > 1"), ["node"])
+        commonest_first = Window.partitionBy("vertex").orderBy(F.desc("n_holders"), "node")
+        ranked = shared.withColumn("n_left", F.row_number().over(commonest_first).cast("long"))
+        early = materialize_sized(ranked.where(f"100 * n_left >= {percent} * n_shingles"))
+        release(held)
+        nodes = early.where(f"{100 + percent} * n_left >= {2 * percent} * n_shingles")
+        members = lookup(early, nodes.select("node").distinct(), ["node"], "left_semi")
+        return members.select("node", "vertex", "core")
+
     def _pool_large_cores(self, leaves: DataFrame) -> DataFrame:
         """Take each large core out of its leaves, into one leaf with all that it meets in them.
 
@@ -299,6 +330,27 @@ def _with_cores(rows: DataFrame, cores: DataFrame) -> DataFrame:
     return rows.join(cores, "vertex", "left").withColumn("core", F.coalesce("core", "vertex"))
 
 
+def _sized(members: DataFrame) -> DataFrame:
+    """The members of nodes with several cores, and how many are in the `main_core` and outside."""
+    by_node = members.groupBy("node", "core").count().groupBy("node")
+    nodes = by_node.agg(
+        F.max_by("core", "count").alias("main_core"),
+        F.max("count").alias("n_main"),
+        (F.sum("count") - F.max("count")).alias("n_others"),
+    )
+    return materialize_sized(lookup(members, nodes.where("n_others > 0"), ["node"]))
+
+
+def _held_shingles(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in sliced(batches):
+        hashes, bounds = shingles.shingle_sets(batch["text"], length)
+        rows = owners(bounds)
+        held = batch.select(["vertex", "core"]).take(rows)
+        yield held.append_column("node", pa.array(hashes.view(np.int64))).append_column(
+            "n_shingles", pa.array(np.diff(bounds)[rows])
+        )
+
+
 def _likely_members(min_equal: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each tile, the vertices whose signature is close to that of one from another core."""
     for batch in batches:
