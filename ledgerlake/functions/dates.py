@@ -70,7 +70,6 @@ _NOISE = (
 )
 _ORDINAL = r"(?i)\b(0?[1-9]|[12]\d|3[01])(?:st|nd|rd|th)\b"
 _WEEKDAY = rf"(?i)\b(?=(?:{_WEEKDAYS})(?:day)?\b)(...)"
-_CLOCK = rf"(?i){_CLOCKS[0]}|{_CLOCKS[2]}"
 
 
 def parse_date(text: ColumnOrName, strict: bool = False) -> Column:
@@ -97,7 +96,7 @@ def parse_free_form_date(text: ColumnOrName, as_of: Column) -> Column:
     that of the date `as_of`, and a two-digit year is the one nearest to it.
 
     A text with neither month nor year is placed by `as_of` alone: `3rd` is that day of its month,
-    if the month has one; `Friday` is the first Friday from then on; and `17:05` is that very day.
+    if the month has one, and `Friday` is the first Friday from then on. A bare time is no date.
     """
     this_year = F.year(as_of)
 
@@ -126,7 +125,6 @@ def _placed_by(as_of: Column, text: Column, words: Column) -> Column:
         F.when(F.trim(words) != day, None)
         .when(day != "", in_month)
         .when(weekday != "", F.date_add(as_of, F.pmod(number - F.weekday(as_of), 7)))
-        .when(text.rlike(_CLOCK), as_of)
     )
 
 

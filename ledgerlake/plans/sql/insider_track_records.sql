@@ -1,6 +1,6 @@
 WITH trades AS (
-    SELECT *, lower(insider_name) AS insider, if(trade_type = 'P', 'buy', 'sell') AS side
-    FROM insider_trades
+    SELECT *, if(trade_type = 'P', 'buy', 'sell') AS side
+    FROM {{trades_with_insider}}
     WHERE trade_type IN ('P', 'S', 'S+')
 ), quotes AS (
     SELECT ticker, trade_date AS day, quantile_disc(price, 0.5) AS quote

@@ -86,7 +86,7 @@ def test_a_labelled_write_happens_once(spark, table):
 
 def test_many_writes_fold_themselves_and_keep_rows_ids_and_labels(spark, table, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_LIVE_WRITES", 3)
-    monkeypatch.setattr(table_module, "_WRITES_PER_SHELF", 5)
+    monkeypatch.setattr(commits, "_NUMBERS_PER_SHELF", 5)
     table = replace(table, sort_by=["id"], id_column="id")
     table.replace(texts(spark, "sha(string(id))", 1_000, 3_000))
     expected, (first_write,) = dict(contents(table)), table.live_folders()
