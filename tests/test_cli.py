@@ -46,7 +46,9 @@ def test_from_a_missing_store_to_a_monitored_one(spark, tmp_path, run):
 def test_correcting_compacting_and_moving_a_store(spark, tmp_path, run):
     run("init --store @store --seed @in")
     run("correct --input @in --store @store --run-time 2024-07-01")
-    assert "0000000001-link" in run("compact --store @store")[1]
+    ledger = Store(spark, f"{tmp_path}/store").ledger
+    folded = ledger.live_folders()
+    assert len(folded) == 2 and {*folded} <= {*run("compact --store @store")[1].split()}
     run("export --store @store --json @dump")
     run("import --store @moved @dump")
     run("export --store @moved @published")
