@@ -72,6 +72,11 @@ def plain_words(texts: pa.Array) -> Words:
     return split_words(pc.utf8_lower(spaced), _ASCII_SEPARATORS)
 
 
+def terms_of(words: Words) -> np.ndarray:
+    """The term of each word."""
+    return (words.hashes >> 64 - _TERM_BITS) + 1
+
+
 def cut_passages(texts: pa.Array) -> Passages:
     """All passages of the whole texts. A text of one block has one, and an empty text none."""
     words = plain_words(texts)
@@ -80,7 +85,7 @@ def cut_passages(texts: pa.Array) -> Passages:
     block_bounds = bounds_of(n_blocks + (n_blocks == 1))
     shifts = np.repeat(block_bounds[:-1] * BLOCK_WORDS - words.bounds[:-1], n_words)
     blocks = np.zeros((block_bounds[-1], BLOCK_WORDS), np.int32)
-    blocks.ravel()[np.arange(len(shifts)) + shifts] = (words.hashes >> 64 - _TERM_BITS) + 1
+    blocks.ravel()[np.arange(len(shifts)) + shifts] = terms_of(words)
     blocks.sort()
     blocks[:, 1:] *= blocks[:, 1:] != blocks[:, :-1]
 

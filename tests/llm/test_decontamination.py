@@ -77,6 +77,14 @@ def test_a_short_item_counts_only_whole_and_with_its_answer(spark):
     assert leaked_items(spark, map(str.split, planted), items) == list(planted.values())
 
 
+def test_an_item_of_common_words_flags_nothing_and_is_logged(spark, caplog):
+    question = "Which river runs past old Kalomi town?"
+    items = [("the", None), ("of the", None), (question, None)]
+    planted = [["of", "the"] * 9, question.split()]
+    assert leaked_items(spark, planted, items) == [[], [2]]
+    assert "too common to judge: [0, 1]" in caplog.text
+
+
 def test_an_item_without_spaces_is_found_within_a_sentence(spark):
     planted = [["请问哪条河流经古城,答案是蓝河啊"], ["请问哪条河流经古城呢"], ["哪条河流经新城？蓝河"]]
     assert leaked_items(spark, planted, [("哪条河流经古城？", "蓝河")]) == [[0], [], []]

@@ -41,6 +41,21 @@ def test_crowds_far_larger_than_a_leaf_lose_no_link(spark, like_a_cluster, monke
     assert_groups_agree(result, dict(enumerate(texts)), 3)
 
 
+def test_texts_that_only_share_a_template_are_not_compared_in_pairs(spark, monkeypatch):
+    def noted_tiles(self, leaves):
+        sizes.extend(size for (size,) in leaves.select("n_others").distinct().collect())
+        return tiles(self, leaves)
+
+    tiles, sizes, template = near_duplicates._Forest._tiles, [], made_up_words(120, "template")
+    monkeypatch.setattr(near_duplicates._Forest, "_tiles", noted_tiles)
+    pages = [template + [f"own{page}x{place}" for place in range(20)] for page in range(300)]
+    texts = list(map(" ".join, pages + [page[:-1] for page in pages[:20]]))
+    similarity = Similarity(leaf_size=16)
+    result = group_near_duplicates(documents(spark, texts), similarity)
+    assert_groups_agree(result, dict(enumerate(texts)), similarity.shingle_words)
+    assert max(sizes) <= similarity.leaf_size
+
+
 def test_a_higher_recall_takes_more_trees():
     assert [Similarity(recall=recall).n_trees for recall in (0.5, 0.99, 0.9999)] == [1, 9, 31]
     assert Similarity(min_percent=100).n_trees == 1
@@ -62,3 +77,8 @@ def test_trees_that_share_a_signature_reach_the_recall_at_the_greatest_depth():
 
 def test_the_sample_corpus(spark, sample_folder, sample_texts):
     assert_groups_agree(queries.document_groups(spark, sample_folder), sample_texts, 2)
+
+
+def test_the_sample_corpus_with_the_usual_shingles(spark, sample_folder, sample_texts):
+    grouped = group_near_duplicates(queries.read_documents(spark, sample_folder))
+    assert_groups_agree(grouped, sample_texts, Similarity().shingle_words)
