@@ -214,8 +214,14 @@ class _Forest:
         return dealt.select("cell", "vertex", F.expr("vertex = leader").alias("leads")).distinct()
 
     def _leaves(self, members: DataFrame) -> DataFrame:
-        """Branch until nodes are small, dropping those whose members are all of one `core`."""
-        leaves, is_large = [], F.col("n_others") > self.similarity.leaf_size
+        """Branch until nodes are small, dropping those whose members are all of one `core`.
+
+        A node is small once its tiles would hold no more rows than its children. The main core
+        counts only so far that a leaf never has more than a dozen blocks of others.
+        """
+        n_others, leaves = F.col("n_others"), []
+        n_branched = _BRANCHES * (n_others + F.least("n_main", _BRANCHES * n_others))
+        is_large = n_others * self._n_blocks(n_others) > n_branched
         for _ in range(_MAX_DEPTH):
             sized = _sized(members)
             leaves.append(sized.where(~is_large))
@@ -263,7 +269,7 @@ class _Forest:
             {"node": F.xxhash64("main_core"), "is_pooled": F.lit(True)}
         )
         rest = leaves.where(~(is_large & is_main)).withColumns(
-            {"n_main": F.least("n_main", size), "is_pooled": F.lit(False)}
+            {"n_main": F.when(is_large, 0).otherwise(F.col("n_main")), "is_pooled": F.lit(False)}
         )
         return rest.unionByName(pooled)
 
@@ -277,10 +283,11 @@ class _Forest:
         among_main, among_others = F.pmod(scatter, n_main), F.pmod(scatter, n_others)
         own = F.when(is_main, n_others + among_main).otherwise(among_others)
         first = F.when(F.col("is_pooled") & ~is_main, n_others).otherwise(0)
-        end = F.when(is_main, n_others).otherwise(n_others + n_main)
-        paired = leaves.withColumn("other", F.explode(F.sequence(first, end - 1)))
+        end = F.when(is_main, n_others).otherwise(F.greatest(n_others + n_main, F.lit(2)))
+        partners = F.array_remove(F.sequence(first, end - 1), own)
+        paired = leaves.withColumn("other", F.explode(partners))
         tile = F.xxhash64("node", F.least(own, "other"), F.greatest(own, "other"))
-        return paired.where(own != F.col("other")).select(tile.alias("tile"), "vertex")
+        return paired.select(tile.alias("tile"), "vertex")
 
     def _likely_cells(self, tiles: DataFrame) -> DataFrame:
         """The members of each tile that may be linked there, as cells for `_confirm`.

@@ -53,7 +53,7 @@ def test_texts_that_only_share_a_template_are_not_compared_in_pairs(spark, monke
     similarity = Similarity(leaf_size=16)
     result = group_near_duplicates(documents(spark, texts), similarity)
     assert_groups_agree(result, dict(enumerate(texts)), similarity.shingle_words)
-    assert max(sizes) <= similarity.leaf_size
+    assert max(sizes) <= near_duplicates._BRANCHES * similarity.leaf_size
 
 
 def test_a_higher_recall_takes_more_trees():
