@@ -12,6 +12,7 @@ from ledgerlake.llm.words import common_subsequence
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
 GAP_COST = 0.25
 
+# More end a passage that is long enough by itself. One that is not may reach across them.
 _MAX_EDITS_IN_A_ROW = 5
 # A longer gap is not aligned in one piece but entered from both sides.
 _MAX_GAP_WORDS = 2_000
@@ -110,7 +111,7 @@ def align_chains(
     words: list[int], source: list[int], anchors: Sequence[Match], min_words: int, identity: float
 ) -> Iterator[Match]:
     """The passages of at least `min_words` words and that `identity` along the anchors' chains."""
-    taken = bytearray(len(words))
+    taken, short = bytearray(len(words)), []
     for chain in chain_anchors(anchors):
         for core in _close_gaps(words, source, chain, identity):
             if taken.find(0, core.start, core.end) < 0:
@@ -119,11 +120,60 @@ def align_chains(
             match = _widened(core, lefts[-1], rights[-1])
             if match.end - match.start < min_words:
                 match = _longest_around(words, source, match, min_words, identity)
-            if match.end - match.start >= min_words:
+            if match.end - match.start < min_words:
+                short.append(core)
+            else:
+                taken[match.start : match.end] = b"\1" * (match.end - match.start)
+                yield match
+    for core in short:
+        if taken.find(0, core.start, core.end) >= 0:
+            if match := _across_bursts(words, source, core, min_words, identity):
                 taken[match.start : match.end] = b"\1" * (match.end - match.start)
                 yield match
 
 
+def _across_bursts(
+    words: list[int], source: list[int], core: Match, min_words: int, identity: float
+) -> Match | None:
+    """The passage around a short match that aligns best, however its edits lie."""
+    extents = (words, core.start, core.end), (source, core.source_start, core.source_end)
+    near = [text[max(start - min_words, 0) : end + min_words] for text, start, end in extents]
+    if common_subsequence(*near) < identity * min_words:
+        return None
+    max_edits = round((1 - identity) * 3 * min_words)
+    lefts = _furthest(words, source, core.start - 1, core.source_start - 1, -1, max_edits)
+    rights = _furthest(words, source, core.end, core.source_end, 1, max_edits)
+    matches = (_widened(core, *ends) for ends in product(lefts, rights))
+    passages = (it for it in matches if it.identity >= identity and it.end - it.start >= min_words)
+    return max(passages, key=lambda it: 3 * it.n_matched - (it.end - it.start), default=None)
+
+
+def _furthest(
+    words: list[int], source: list[int], first: int, source_first: int, step: int, max_edits: int
+) -> list[_Stop]:
+    """In one direction, each stop that matches more words than any with fewer edits does."""
+    room = len(words) - first if step > 0 else first + 1
+    source_room = len(source) - source_first if step > 0 else source_first + 1
+    stops, fronts = [(0, 0, 0)], [(0, 0, 0)]
+    for _ in range(max_edits + 1):
+        onward: dict[int, _Stop] = {}
+        for i, j, n_matched in fronts:
+            while (
+                i < room
+                and j < source_room
+                and words[first + step * i] == source[source_first + step * j]
+            ):
+                i, j, n_matched = i + 1, j + 1, n_matched + 1
+            if n_matched > stops[-1][2]:
+                stops.append((i, j, n_matched))
+            for front in ((i + 1, j + 1, n_matched), (i + 1, j, n_matched), (i, j + 1, n_matched)):
+                if front[0] < room and front[1] < source_room:
+                    diagonal = front[0] - front[1]
+                    onward[diagonal] = max(front, onward.get(diagonal, front))
+        fronts = onward.values()
+    return stops
+
+
 def _longest_around(
     words: list[int], source: list[int], core: Match, reach: int, identity: float
 ) -> Match:

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pytest
 
 from ledgerlake.llm import queries
-from ledgerlake.llm.chaining import GAP_COST, Match, chain_anchors
+from ledgerlake.llm.chaining import GAP_COST, Match, align_chains, chain_anchors, find_anchors
 from ledgerlake.llm.passages import PassageSearch, find_passages, remove_passages
-from ledgerlake.llm.words import common_subsequences
+from ledgerlake.llm.words import common_subsequences, split_words
 from tests.llm import brute_force
 from tests.llm.support import by_id, column, documents, edited, made_up_words
 from tests.support import rows_of
@@ -105,6 +105,24 @@ def test_short_passages_are_found_down_to_the_least_identity(spark):
     assert {case: len(ids & found) for case, ids in copies.items() if len(ids & found) < 38} == {}
 
 
+@pytest.mark.parametrize("n_words", [50, 60, 90, 120])
+@pytest.mark.parametrize("edits", ["scattered", "burst", "inserted"])
+def test_the_aligner_reaches_the_least_identity_however_the_edits_lie(n_words, edits):
+    # The passages and their edits are made up for the test.
+    rng, n_edits, n_found = random.Random(n_words), n_words // 5, 0
+    for seed in range(100):
+        words, first = made_up_words(n_words, seed), rng.randrange(1, n_words - n_edits)
+        copy = {
+            "scattered": replaced(words, rng.sample(range(1, n_words - 1), n_edits)),
+            "burst": replaced(words, range(first, first + n_edits)),
+            "inserted": [*words[:first], *["new"] * n_edits, *words[first:]],
+        }[edits]
+        own, source = (split_words(pa.array([around(*it)])) for it in ((copy, 1), (words, 0)))
+        anchors = find_anchors(own.grams(4)[:-3], source.grams(4)[:-3], 4)
+        n_found += any(align_chains(own.hashes.tolist(), source.hashes.tolist(), anchors, 50, 0.8))
+    assert n_found >= 95
+
+
 def test_a_passage_is_found_when_its_edits_leave_only_short_runs(spark):
     # The passages and their edits are made up for the test.
     even, uneven = PASSAGE[:50], PASSAGE[60:111]
