@@ -39,7 +39,7 @@ from ledgerlake.llm.documents import KEY_TYPE, attach, texts_of
 from ledgerlake.llm.spans import replace_spans
 from ledgerlake.llm.words import common_subsequences, split_words
 from ledgerlake.operators.merge import lookup, narrow_to
-from ledgerlake.runtime import materialize_sized
+from ledgerlake.runtime import materialize_sized, release
 
 _MEASURES = ("start", "end", "source_start", "source_end", "first_word", "n_words", "n_matched")
 _PASSAGES = f"key {KEY_TYPE}, source_key {KEY_TYPE}, " + ", ".join(f"{n} long" for n in _MEASURES)
@@ -52,6 +52,7 @@ _SITE_WORDS = 64
 _PLACE_BIT = f"shiftleft(1L, place % {_SITE_WORDS})"
 _SITES_AT_ONCE = 500
 _PACKED_SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("place", "<i4")])
+_BYTES_PER_WORD = 7
 _SEEDS_PER_BUCKET = 500_000
 _HOLDER_GROWTH = 8
 
@@ -99,10 +100,12 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     without an id or a text with none.
     """
     named = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    outlines = materialize_sized(named.mapInArrow(partial(_outlines, search), _OUTLINES).distinct())
-    n_words = outlines.agg(F.sum(F.length("outline"))).first()[0] or 0
+    n_words = (named.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     seeds = materialize_sized(_recurring_seeds(named, n_words // _SEEDS_PER_BUCKET + 1, search))
-    sites = materialize_sized(_sites(seeds, _first_holders(seeds), search))
+    holders = materialize_sized(_first_holders(seeds))
+    sites = materialize_sized(_sites(seeds, holders.hint("shuffle_hash"), search))
+    release(seeds, holders)
+    outlines = materialize_sized(named.mapInArrow(partial(_outlines, search), _OUTLINES).distinct())
     pairs = materialize_sized(_likely_pairs(sites, outlines, search))
     repeats = materialize_sized(_repeated_places(sites, search))
 
@@ -110,9 +113,12 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     linked = sites.join(repeats, "doc_id", "left_semi").select(*_PAIR).union(pairs)
     ids = linked.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
     texts = materialize_sized(texts_of(docs, materialize_sized(ids.distinct()), "doc_id"))
+    release(sites)
     aligned = materialize_sized(_aligned(texts, pairs, search))
     found = aligned.unionByName(materialize_sized(_unaligned_runs(texts, repeats, aligned, search)))
-    return _with_later_holders(texts, outlines, repeats, found, search)
+    found = _with_later_holders(texts, outlines, repeats, found, search)
+    release(texts, outlines, repeats, pairs)
+    return found
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -152,8 +158,7 @@ def _first_holders(seeds: DataFrame) -> DataFrame:
         F.min_by("place", "doc_id").alias("source_place"),
         F.max("doc_id").alias("last_id"),
     )
-    shared = materialize_sized(holders.where("source_id < last_id").drop("last_id"))
-    return shared.hint("shuffle_hash")
+    return holders.where("source_id < last_id").drop("last_id")
 
 
 def _sites(seeds: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
