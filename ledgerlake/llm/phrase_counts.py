@@ -49,7 +49,7 @@ class Counting:
     """
 
     container_size: int = 1 << 15
-    trie_size: int = 1_500_000
+    trie_size: int = 800_000
     partition_bytes: int = 8 << 20
     min_split_size: int = 256
 
