@@ -29,6 +29,7 @@ UNDETERMINED = "und"
 
 _BEFORE_TEXT = 0xFF
 _MAX_ORDER = 6
+_OVERDRAW = 2
 _SLICE_BYTES = 2 << 20
 
 
@@ -83,31 +84,29 @@ class LanguageModel(NamedTuple):
 
 
 def train_languages(
-    examples: DataFrame, order: int = 4, max_grams: int = 2_000_000
+    examples: DataFrame, order: int = 4, max_examples: int = 5_000
 ) -> LanguageModel:
-    """Count the contexts of every byte of all `examples`, which have a `text` and a `lang`.
+    """Count the contexts of every byte of `examples`, which have a `text` and a `lang`.
 
-    Rows without either teach nothing. A branch grows only as deep as it is frequent: a gram stays
-    if it has such a share of its language's bytes that no more than `max_grams` can exist in all
-    trees together. That bounds the model whatever the size of the corpus.
+    Each language is learned from at most `max_examples` of its distinct texts, those with the least
+    hashes. They are read whole, and the trees keep every context that occurs in them. Rows without
+    a text or a language teach nothing, and a text that is repeated under one label counts once.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {_MAX_ORDER}.")
     labelled = examples.select(F.col("lang").cast("string"), "text").dropna()
-    counted = labelled.mapInArrow(partial(_count_grams, order), "lang string, gram long, n long")
-    longest = materialize_sized(counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    counted = _drawn(labelled, max_examples).mapInArrow(
+        partial(_count_grams, order), "lang string, gram long, n long"
+    )
+    longest = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
     lead_bits = [1 << 8 * (depth + 1) for depth in range(order + 1)]
     suffixes = F.array(*[F.col("gram") % lead + lead for lead in lead_bits])
     grams = longest.select("lang", "n", F.posexplode(suffixes).alias("depth", "gram"))
     grams = grams.groupBy("lang", "depth", "gram").agg(F.sum("n").alias("n"))
-
-    sizes = longest.groupBy("lang").agg(F.sum("n").alias("n_bytes"))
-    least_share = sizes.count() * (order + 1) / max_grams
-    kept = lookup(grams, sizes, ["lang"]).where(F.col("n") >= F.col("n_bytes") * least_share)
     trees = {
         lang: ContextTree(*(rows[name].to_numpy(np.int64) for name in ("gram", "depth", "n")))
-        for lang, rows in kept.drop("n_bytes").toArrow().to_pandas().groupby("lang")
+        for lang, rows in grams.toArrow().to_pandas().groupby("lang")
     }
     return LanguageModel(trees, order)
 
@@ -135,6 +134,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, text_function(identify, returns, _SLICE_BYTES)("text"))
 
 
+def _drawn(labelled: DataFrame, max_examples: int) -> DataFrame:
+    """The texts to learn from. A filter on the hash comes first, so that only few of them move."""
+    sizes = labelled.groupBy("lang").count().collect()
+    if not sizes:
+        return labelled
+    n_rows = F.create_map(*[F.lit(value) for size in sizes for value in size])[F.col("lang")]
+    drawn = labelled.withColumn("draw", F.xxhash64("text"))
+    is_early = (F.col("draw") / 2.0**64 + 0.5) * n_rows <= _OVERDRAW * max_examples
+    early = materialize_sized(drawn.where(is_early).distinct())
+    last = F.array_max(F.slice(F.sort_array(F.collect_list("draw")), 1, max_examples))
+    lasts = early.groupBy("lang").agg(last.alias("last_draw"))
+    return lookup(early, lasts, ["lang"]).where("draw <= last_draw").select("lang", "text")
+
+
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The longest gram at every byte, and the bounds of the texts."""
     data, bounds = utf8(texts)

@@ -29,9 +29,20 @@ def test_code_lengths_are_exact(spark, order):
         assert bits == pytest.approx([brute_force.code_length(it, counts, order) for it in texts])
 
 
-def test_pruned_trees_keep_their_bound_and_stay_distributions(spark):
-    model = train_languages(examples(spark), order=3, max_grams=2_000)
-    assert 100 < sum(len(tree.grams) for tree in model.trees.values()) <= 2_000
+def test_only_the_number_of_examples_is_bounded(spark):
+    texts = [f"{number:03}" for number in range(400)]
+    training = {"aa": texts + texts[:1] * 200, "bb": texts[:7] * 3}
+    models = [
+        train_languages(examples(spark, training).repartition(n_parts), order=0, max_examples=50)
+        for n_parts in (1, 5)
+    ]
+    assert [tree.counts.sum() for tree in models[0].trees.values()] == [3 * 50, 3 * 7]
+    one, other = (model.code_lengths(pa.array(texts)) for model in models)
+    assert one == pytest.approx(other)
+
+
+def test_every_context_gives_a_distribution(spark):
+    model = train_languages(examples(spark), order=3)
     for context in (b" th", b"zzz", b"ka "):
         grams = pa.array([int.from_bytes(context + bytes([byte])) for byte in range(256)])
         bits = model.trees["aa"].code_lengths(grams.to_numpy(), order=3)
@@ -53,3 +64,17 @@ def test_held_out_documents_are_identified(spark, sample_folder):
     held_out = [doc_id for doc_id in truth if found[doc_id]["held_out"]]
     assert held_out == [doc_id for doc_id in truth if brute_force.fold(doc_id, 5) == 0]
     assert sum(found[it]["lang_pred"] == truth[it] for it in held_out) >= 0.98 * len(held_out)
+
+
+def test_the_sample_corpus_gets_the_code_lengths_of_the_plain_coder(spark, sample_folder):
+    found = by_id(queries.document_languages(spark, sample_folder))
+    rows, training = read_rows(sample_folder, "documents"), {}
+    for row in rows:
+        if brute_force.fold(row["doc_id"], 5):
+            training.setdefault(row["lang"], set()).add(row["text"])
+    counts = {lang: brute_force.context_counts(texts, 4) for lang, texts in training.items()}
+    for row in rows[::25]:
+        own = found[row["doc_id"]]
+        if own["lang_pred"] != "und":
+            exact = brute_force.code_length(row["text"], counts[own["lang_pred"]], 4)
+            assert own["code_bits"] == pytest.approx(exact)
