@@ -3,6 +3,7 @@
 Everything is a column expression over one row, so the rules run in the JVM without a shuffle.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -24,7 +25,7 @@ _SEPARATOR = r"[|»›>•·](?<!\S.)(?!\S)"
 _SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?:\s|$)|[。！？؟।]"""
 _MARK_RUN = r"[!?#*$%&<>=~^@]{2,}"
 # Phrases of consent banners, footers and filler.
-_BOILERPLATE = (
+ENGLISH_BOILERPLATE = (
     "all rights reserved",
     "cookie policy",
     "use cookies",
@@ -50,6 +51,7 @@ class Limits:
         max_separators: Share of a line's words that may be menu separators, if there are several.
         max_mark_runs: Runs of marks such as `!!` or `###` that a line may have per 100 words.
         max_notice_words: A longer line is prose, even if it has a boilerplate phrase.
+        boilerplate: The phrases that give a notice away. They are taken literally, in any case.
     """
 
     min_words: int = 10
@@ -58,6 +60,7 @@ class Limits:
     max_separators: int = 20
     max_mark_runs: int = 30
     max_notice_words: int = 25
+    boilerplate: tuple[str, ...] = ENGLISH_BOILERPLATE
 
 
 def clean_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -123,7 +126,7 @@ def _judge_line(line: Column, limits: Limits) -> Column:
         is_notice = n_words <= limits.max_notice_words
         rules = (
             100 * n_separators > F.greatest(limits.max_separators * n_words, F.lit(100)),
-            is_notice & line.rlike("(?i)" + "|".join(_BOILERPLATE)),
+            is_notice & _has_phrase(line, limits.boilerplate),
             ~line.rlike(_SENTENCE_END) | (100 * n_mark_runs > limits.max_mark_runs * n_words),
         )
         failed = F.when(n_words > 0, first_label(dict(zip(LINE_RULES, rules))))
@@ -132,6 +135,13 @@ def _judge_line(line: Column, limits: Limits) -> Column:
     return let(F.array_remove(F.split(_replace_each(line, _CONTROL_SPACES, " "), " "), ""), judge)
 
 
+def _has_phrase(line: Column, phrases: tuple[str, ...]) -> Column:
+    """Case is folded beyond ASCII only if some phrase needs it, as that is slower."""
+    listed = "|".join(re.escape(phrase) for phrase in phrases if phrase)
+    flags = "(?i)" if listed.isascii() else "(?iu)"
+    return line.rlike(flags + listed) if listed else F.lit(False)
+
+
 def _n_repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs more than once.
 

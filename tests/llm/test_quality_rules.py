@@ -4,7 +4,7 @@ import random
 import re
 
 from ledgerlake.llm import queries
-from ledgerlake.llm.quality_rules import LINE_RULES, clean_documents
+from ledgerlake.llm.quality_rules import LINE_RULES, Limits, clean_documents
 from tests.llm import brute_force
 from tests.llm.support import by_id, column, documents, prose
 
@@ -46,6 +46,16 @@ def test_each_rule_removes_its_lines_and_no_others(spark):
         assert [it for it in LINE_RULES if row[f"n_{it}_lines"]] == ([rule] if rule else [])
 
 
+def test_the_boilerplate_phrases_are_the_caller_s(spark):
+    docs = documents(spark, ["Privacy policy.", "ÜBER UNS (c).", "über uns c."])
+
+    def n_removed(*phrases):
+        return column(clean_documents(docs, Limits(boilerplate=phrases)), "n_boilerplate_lines")
+
+    assert n_removed("über uns (c)") == [0, 1, 0]
+    assert n_removed() == n_removed("") == [0, 0, 0]
+
+
 def test_a_document_may_lose_just_its_share(spark):
     body = "one two three four five six seven eight nine ten."
     texts = [body.ljust(69) + "\n" + "x" * n_lost for n_lost in (30, 31)]
