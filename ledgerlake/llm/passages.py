@@ -30,15 +30,16 @@ from ledgerlake.llm.batches import (
     flatten,
     owners,
     places_within,
+    run_sums,
     sliced,
     slices,
     utf8,
 )
 from ledgerlake.llm.chaining import align_chains, find_anchors
-from ledgerlake.llm.documents import KEY_TYPE, attach, texts_of
+from ledgerlake.llm.documents import KEY_TYPE, attach, document_key, texts_of
 from ledgerlake.llm.spans import replace_spans
 from ledgerlake.llm.words import common_subsequences, split_words
-from ledgerlake.operators.merge import lookup, narrow_to
+from ledgerlake.operators.merge import lookup, matching, narrow_to
 from ledgerlake.runtime import materialize_sized, release
 
 _MEASURES = ("start", "end", "source_start", "source_end", "first_word", "n_words", "n_matched")
@@ -46,6 +47,7 @@ _PASSAGES = f"key {KEY_TYPE}, source_key {KEY_TYPE}, " + ", ".join(f"{n} long" f
 _SECTIONS = f"key {KEY_TYPE}, section int, text string, first_word long, first_point long"
 _OUTLINES = "doc_id long, section int, first_word long, outline binary"
 _SEEDS = "seed long, doc_id long, place int"
+_LINKS = f"{_SEEDS}, source_id long, source_place int"
 _PAIR = ["doc_id", "section", "source_id", "source_section"]
 _RUNS = f"run long, key {KEY_TYPE}, start long, end long, first_word long"
 _SITE_WORDS = 64
@@ -54,6 +56,7 @@ _SITES_AT_ONCE = 500
 _PACKED_SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("place", "<i4")])
 _BYTES_PER_WORD = 7
 _SEEDS_PER_BUCKET = 500_000
+_HOT_SEED_PLACES = 16
 _HOLDER_GROWTH = 8
 
 
@@ -101,23 +104,25 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     """
     named = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     n_words = (named.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
-    seeds = materialize_sized(_recurring_seeds(named, n_words // _SEEDS_PER_BUCKET + 1, search))
-    holders = materialize_sized(_first_holders(seeds))
-    sites = materialize_sized(_sites(seeds, holders.hint("shuffle_hash"), search))
-    release(seeds, holders)
+    sites = _first_sites(named, n_words // _SEEDS_PER_BUCKET + 1, search)
     outlines = materialize_sized(named.mapInArrow(partial(_outlines, search), _OUTLINES).distinct())
     pairs = materialize_sized(_likely_pairs(sites, outlines, search))
-    repeats = materialize_sized(_repeated_places(sites, search))
+    paired = pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+    texts = materialize_sized(texts_of(named, paired, "doc_id"))
+    aligned = materialize_sized(_aligned(texts, pairs, search))
+    release(texts, pairs)
 
+    dense = materialize_sized(_dense_documents(named, sites, aligned, search))
+    open_sites = sites.join(dense.where("is_open"), "doc_id", "left_semi")
+    repeats = materialize_sized(_repeated_places(open_sites, search))
+    texts = materialize_sized(texts_of(named, repeats, "doc_id"))
     # The first holder of an exact repeat is the source of one of its seeds, or repeats them all.
-    linked = sites.join(repeats, "doc_id", "left_semi").select(*_PAIR).union(pairs)
-    ids = linked.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-    texts = materialize_sized(texts_of(docs, materialize_sized(ids.distinct()), "doc_id"))
-    release(sites)
-    aligned = materialize_sized(_aligned(texts, pairs, search))
-    found = aligned.unionByName(materialize_sized(_unaligned_runs(texts, repeats, aligned, search)))
-    found = _with_later_holders(texts, outlines, repeats, found, search)
-    release(texts, outlines, repeats, pairs)
+    ids = materialize_sized(dense.select("doc_id").union(open_sites.select("source_id")).distinct())
+    holders = matching(named, ids, ["doc_id"]).select(document_key().alias("key"), "text")
+    exact = materialize_sized(_unaligned_runs(_suspects(texts, repeats, aligned), holders, search))
+    release(sites, dense, ids)
+    found = _with_later_holders(texts, outlines, repeats, aligned.unionByName(exact), search)
+    release(texts, outlines, repeats)
     return found
 
 
@@ -141,27 +146,24 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def _recurring_seeds(named: DataFrame, n_buckets: int, search: PassageSearch) -> DataFrame:
-    """Every place of the seeds that occur more than once, some of them twice.
+def _first_sites(named: DataFrame, n_buckets: int, search: PassageSearch) -> DataFrame:
+    """A step table of the `_sites` that documents have with the first holders of their seeds.
 
     Most seeds are unique, and rows of their own would cost several times as much as the texts. So
-    they travel in packs, to buckets that drop the unique ones.
+    they travel in packs, to buckets that link each to its first holder and drop the rest. Only the
+    surplus places of hot seeds, which no bucket could take, find their holder by a join.
     """
     packs = named.mapInArrow(partial(_packs, n_buckets, search), "bucket long, pack binary")
-    return packs.groupBy("bucket").applyInArrow(_unpack_recurring, _SEEDS)
-
-
-def _first_holders(seeds: DataFrame) -> DataFrame:
-    """The least `source_id` of each `seed` that documents share, and a `source_place` there."""
-    holders = seeds.groupBy("seed").agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("place", "doc_id").alias("source_place"),
-        F.max("doc_id").alias("last_id"),
-    )
-    return holders.where("source_id < last_id").drop("last_id")
+    rows = materialize_sized(packs.groupBy("bucket").applyInArrow(_link_bucket, _LINKS))
+    surplus = rows.where("source_id is null").select("seed", "doc_id", "place")
+    holders = rows.where("doc_id is null").select("seed", "source_id", "source_place")
+    joined = lookup(surplus, holders.hint("shuffle_hash"), ["seed"])
+    sites = materialize_sized(_sites(rows.where("seed is null").unionByName(joined), search))
+    release(rows)
+    return sites
 
 
-def _sites(seeds: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
+def _sites(links: DataFrame, search: PassageSearch) -> DataFrame:
     """The seeds that lie in one `block` of a text and in one of an earlier holder."""
 
     def blocks(name: str, n_words: int) -> list[Column]:
@@ -169,8 +171,7 @@ def _sites(seeds: DataFrame, holders: DataFrame, search: PassageSearch) -> DataF
         return [(F.col(f"{it}place") / n_words).cast("int").alias(it + name) for it in sides]
 
     return (
-        lookup(seeds, holders, ["seed"])
-        .where("source_id < doc_id")
+        links.where("source_id < doc_id")
         .repartition("doc_id")
         .select("*", *blocks("section", search.section_words))
         .groupBy(*_PAIR, *blocks("block", _SITE_WORDS))
@@ -222,19 +223,38 @@ def _likely_pairs(sites: DataFrame, outlines: DataFrame, search: PassageSearch)
 
 def _aligned(texts: DataFrame, pairs: DataFrame, search: PassageSearch) -> DataFrame:
     """The passages in some pairs of sections."""
-    sections = texts.mapInArrow(partial(_sections, search), _SECTIONS).select("*", "key.id")
-    sources = sections.toDF(*[f"source_{name}" for name in sections.columns])
-    own = pairs.join(sections.withColumnRenamed("id", "doc_id"), _PAIR[:2])
-    return own.join(sources, _PAIR[2:]).mapInArrow(partial(_align, search), _PASSAGES)
 
+    def sections_of(side: str) -> DataFrame:
+        wanted = narrow_to(texts.select("*", "key.id"), pairs.select(side).toDF("id"), ["id"])
+        return wanted.mapInArrow(partial(_sections, search), _SECTIONS).select("*", "key.id")
+
+    own = pairs.join(sections_of("doc_id").withColumnRenamed("id", "doc_id"), _PAIR[:2])
+    sources = sections_of("source_id")
+    sources = sources.toDF(*[f"source_{name}" for name in sources.columns])
+    return lookup(own, sources, _PAIR[2:]).mapInArrow(partial(_align, search), _PASSAGES)
 
-def _unaligned_runs(
-    texts: DataFrame, repeats: DataFrame, aligned: DataFrame, search: PassageSearch
+
+def _dense_documents(
+    named: DataFrame, sites: DataFrame, aligned: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """Exact passages of the least length that cover the repeats which `aligned` lacks."""
-    suspects = _suspects(texts, repeats, aligned)
+    """At least each `doc_id` that has a run of repeated seeds or that `is_open` somewhere.
+
+    The places of seeds and passages tell that, so the texts of all others never have to move.
+    """
+    keys = named.select(document_key().alias("key"))
+    last_end = F.greatest(
+        (F.array_max("places.block") + 1) * _SITE_WORDS,
+        F.array_max(F.transform("covered", lambda it: it.first_word + it.n_words)),
+    )
+    suspects = _suspects(keys, _repeated_places(sites, search), aligned)
+    padded = suspects.withColumn("n_words", last_end + search.min_words)
+    return padded.mapInArrow(partial(_dense, search), "doc_id long, is_open boolean")
+
+
+def _unaligned_runs(suspects: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
+    """Exact passages of the least length for the repeats of `holders` that are not `covered`."""
     sought = materialize_sized(suspects.mapInArrow(partial(_open_runs, search), _RUNS))
-    every_run = texts.mapInArrow(partial(_all_runs, search), _RUNS)
+    every_run = holders.mapInArrow(partial(_all_runs, search), _RUNS)
     held = narrow_to(every_run, sought.select("run").distinct(), ["run"])
     firsts = held.groupBy("run").agg(F.min(F.struct("key", "start", "end")).alias("source"))
     found = lookup(sought, firsts, ["run"]).where("source.key.id < key.id")
@@ -279,7 +299,7 @@ def _with_later_holders(
 
         ids = seeds.select("doc_id").distinct()
         texts = materialize_sized(texts.join(ids, F.expr("doc_id = key.id"), "left_semi"))
-        sites = _without_scraps(_sites(seeds, holders, search), search)
+        sites = _without_scraps(_sites(lookup(seeds, holders, ["seed"]), search), search)
         pairs = _likely_pairs(sites, outlines.join(ids, "doc_id", "left_semi"), search)
         found = found.unionByName(materialize_sized(_new(_aligned(texts, pairs, search), found)))
 
@@ -388,41 +408,74 @@ def _seeds(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _packs(
     n_buckets: int, search: PassageSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each distinct seed of a slice once, in the pack for its bucket.
+    """The seeds of a slice, each in the pack for its bucket.
 
-    Those that recur within the slice also get a bucket of their own, so no hot seed fills any.
+    A hot seed sends only its earliest places there, so it fills no bucket. The surplus of the slice
+    gets a bucket of its own, with a negative number.
     """
     for batch in sliced(batches, 4 * SLICE_BYTES):
         table = pa.Table.from_batches(_seeds(search, iter([batch])))
         seeds = np.rec.fromarrays([it.to_numpy() for it in table.columns], dtype=_PACKED_SEED)
         hashes = table["seed"].to_numpy()
-        distinct, recurring = _distinct_and_recurring(hashes)
-        buckets = (hashes[distinct] % n_buckets).astype(np.min_scalar_type(n_buckets))
+        hot, bounds = _recurring(hashes, _HOT_SEED_PLACES + 1)
+        hot = hot[np.lexsort((hot, seeds["doc_id"][hot], owners(bounds)))]
+        surplus = hot[places_within(bounds) >= _HOT_SEED_PLACES]
+        sent = np.delete(np.arange(len(hashes)), surplus)
+        buckets = ((hashes[sent] >> 1) % n_buckets).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
         numbers, firsts = np.unique(buckets[order], return_index=True)
-        parts = dict(zip(numbers.tolist(), np.split(distinct[order], firsts[1:])))
-        if len(recurring):
-            parts[-1 - zlib.crc32(seeds)] = recurring
+        parts = dict(zip(numbers.tolist(), np.split(sent[order], firsts[1:])))
+        if len(surplus):
+            parts[-1 - zlib.crc32(seeds)] = surplus
         # Laid out byte by byte, ids and places compress well.
         rows = np.frombuffer(seeds, np.uint8).reshape(-1, _PACKED_SEED.itemsize)
         packs = pa.array([rows.take(it, axis=0).T.tobytes() for it in parts.values()], pa.binary())
         yield pa.record_batch({"bucket": pa.array(list(parts), pa.int64()), "pack": packs})
 
 
-def _unpack_recurring(bucket: pa.Table) -> pa.Table:
+def _link_bucket(bucket: pa.Table) -> pa.Table:
+    """Links, which lack a `seed`, and the first holders of hot seeds, which lack a `doc_id`.
+
+    Surplus places pass through, and lack a source.
+    """
     packs = (np.frombuffer(pack, np.uint8) for pack in bucket["pack"].to_pylist())
     rows = np.hstack([pack.reshape(_PACKED_SEED.itemsize, -1) for pack in packs]).T
     seeds = np.ascontiguousarray(rows).view(_PACKED_SEED).ravel()
-    recurring = _distinct_and_recurring(seeds["seed"].copy())[1]
-    return pa.table({name: seeds[name][recurring] for name in _PACKED_SEED.names})
+    if bucket["bucket"][0].as_py() < 0:
+        return _link_rows(**{name: seeds[name].copy() for name in _PACKED_SEED.names})
+
+    recurring, bounds = _recurring(seeds["seed"].copy(), 2)
+    ids, places, group = seeds["doc_id"][recurring], seeds["place"][recurring], owners(bounds)
+    first_ids = np.minimum.reduceat(ids, bounds[:-1])
+    is_later = ids > first_ids[group]
+    own_places = np.where(is_later, np.iinfo(places.dtype).max, places)
+    holders = {"source_id": first_ids, "source_place": np.minimum.reduceat(own_places, bounds[:-1])}
+
+    def held_first(groups: np.ndarray, **columns: np.ndarray) -> pa.Table:
+        return _link_rows(**columns, **{name: values[groups] for name, values in holders.items()})
 
+    # In order of their documents, links compress well.
+    later = np.flatnonzero(is_later)[np.argsort(ids[is_later])]
+    hot = np.flatnonzero(np.diff(bounds) >= _HOT_SEED_PLACES)
+    links = held_first(group[later], doc_id=ids[later], place=places[later])
+    return pa.concat_tables([links, held_first(hot, seed=seeds["seed"][recurring[bounds[hot]]])])
 
-def _distinct_and_recurring(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each value, and all places of the values that have several."""
+
+def _link_rows(**columns: np.ndarray) -> pa.Table:
+    """A table of `_LINKS`, with nulls for the columns that are not given."""
+    types = {name: pa.from_numpy_dtype(_PACKED_SEED[name]) for name in _PACKED_SEED.names}
+    types |= {"source_id": types["doc_id"], "source_place": types["place"]}
+    n_rows = len(next(iter(columns.values())))
+    return pa.table({name: pa.nulls(n_rows, kind) for name, kind in types.items()} | columns)
+
+
+def _recurring(values: np.ndarray, min_places: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the values that have at least so many, value by value, and their bounds."""
     order = np.argsort(values)
-    is_again = np.zeros(len(values) + 1, bool)
-    is_again[1:-1] = np.diff(values[order]) == 0
-    return np.sort(order[~is_again[:-1]]), order[is_again[:-1] | is_again[1:]]
+    ordered = values[order]
+    sizes = np.diff(np.flatnonzero(ordered[1:] != ordered[:-1]), prepend=-1, append=len(values) - 1)
+    is_kept = sizes >= min_places
+    return order[np.repeat(is_kept, sizes)], bounds_of(sizes[is_kept])
 
 
 def _sections(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -491,51 +544,81 @@ def _all_runs(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Itera
         yield _Texts(batch["text"], search.min_words).runs(batch["key"], np.True_)
 
 
+def _dense(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for whole in batches:
+        for rows in slices(whole["n_words"].to_numpy(), SLICE_BYTES // _BYTES_PER_WORD):
+            batch = whole[rows]
+            bounds = bounds_of(batch["n_words"].to_numpy())
+            is_repeated, is_uncovered = _repeated_and_uncovered(bounds, batch)
+            is_seeded = _seeded_runs(is_repeated, search)
+            opens = is_seeded & (_sums_ahead(is_uncovered, search.min_words) > 0)
+            opens |= _open_stretches(is_repeated, is_uncovered, search)
+            found = {"doc_id": batch["doc_id"], "is_open": run_sums(opens, bounds) > 0}
+            yield pa.record_batch(found).filter(pa.array(run_sums(opens | is_seeded, bounds) > 0))
+
+
 def _open_runs(
     search: PassageSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The runs with a repeated seed in each of their windows, and a word that isn't `covered`."""
     for batch in sliced(batches):
         texts = _Texts(batch["text"], search.min_words)
-        is_repeated, is_uncovered = _repeated_and_uncovered(texts, batch)
-        is_bare = _sums_ahead(is_repeated, search.window) == 0
-        is_seeded = _sums_ahead(is_bare, search.min_words - search.sure_words + 1) == 0
+        is_repeated, is_uncovered = _repeated_and_uncovered(texts.words.bounds, batch)
         is_open = _sums_ahead(is_uncovered, search.min_words) > 0
-        yield texts.runs(batch["key"], is_seeded & is_open)
+        yield texts.runs(batch["key"], _seeded_runs(is_repeated, search) & is_open)
 
 
 def _open_seeds(
     search: PassageSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The repeated seeds of the stretches that are full of them, and not all `covered`.
-
-    Such a stretch has `min_words` words. Its ends and `min_common` words lie in repeated seeds, and
-    it has no more others in a row than a passage of that length may have edits.
-    """
-    k, length = search.seed_words, search.min_words
-    gap = round((1 - search.identity) * length) + search.window
+    """The repeated seeds of the open stretches."""
+    length = search.min_words
     for batch in sliced(batches):
-        texts = _Texts(batch["text"], k)
-        is_repeated, is_uncovered = _repeated_and_uncovered(texts, batch)
-        in_seed = _sums_behind(is_repeated, k) > 0
-        is_bare = _sums_ahead(in_seed, gap) == 0
-        opens = (
-            (texts.words.remaining() >= length)
-            & in_seed
-            & np.roll(in_seed, 1 - length)
-            & (_sums_ahead(is_bare, max(length - gap, 1)) == 0)
-            & (_sums_ahead(in_seed, length) >= search.min_common)
-            & (_sums_ahead(in_seed & is_uncovered, length) > 0)
-        )
+        texts = _Texts(batch["text"], search.seed_words)
+        is_repeated, is_uncovered = _repeated_and_uncovered(texts.words.bounds, batch)
+        opens = _open_stretches(is_repeated, is_uncovered, search)
+        opens &= texts.words.remaining() >= length
         chosen = is_repeated & (_sums_behind(opens, length) > 0)
         rows, places = texts.locate(chosen)
         seeds, ids = texts.kmers[chosen].view(np.int64), batch["doc_id"].take(rows)
         yield pa.record_batch({"seed": seeds, "doc_id": ids, "place": places.astype(np.int32)})
 
 
-def _repeated_and_uncovered(texts: _Texts, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, whether it is one of the `places`, and whether it isn't `covered`."""
-    firsts, n_words = texts.words.bounds, len(texts.kmers)
+def _seeded_runs(is_repeated: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Where `min_words` words begin that have a repeated seed in each of their windows."""
+    is_bare = _sums_ahead(is_repeated, search.window) == 0
+    return _sums_ahead(is_bare, search.min_words - search.sure_words + 1) == 0
+
+
+def _open_stretches(
+    is_repeated: np.ndarray, is_uncovered: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Where the stretches begin that are full of repeated seeds, and not all covered.
+
+    Such a stretch has `min_words` words. Its ends and `min_common` words lie in repeated seeds, and
+    it has no more others in a row than a passage of that length may have edits.
+    """
+    length = search.min_words
+    gap = round((1 - search.identity) * length) + search.window
+    in_seed = _sums_behind(is_repeated, search.seed_words) > 0
+    is_bare = _sums_ahead(in_seed, gap) == 0
+    return (
+        in_seed
+        & np.roll(in_seed, 1 - length)
+        & (_sums_ahead(is_bare, max(length - gap, 1)) == 0)
+        & (_sums_ahead(in_seed, length) >= search.min_common)
+        & (_sums_ahead(in_seed & is_uncovered, length) > 0)
+    )
+
+
+def _repeated_and_uncovered(
+    firsts: np.ndarray, batch: pa.RecordBatch
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, whether it is one of the `places`, and whether it isn't `covered`.
+
+    `firsts` are the bounds of the rows' words.
+    """
+    n_words = firsts[-1]
     blocks, bounds = flatten(batch["places"])
     starts = firsts[owners(bounds)] + blocks.field("block").to_numpy() * _SITE_WORDS
     block, bit = np.nonzero(blocks.field("bits").to_numpy()[:, None] >> range(_SITE_WORDS) & 1)
