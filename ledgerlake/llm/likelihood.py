@@ -9,6 +9,7 @@ The tokens of a text are its words with A to Z in lower case, and then one end t
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ _TEXT_SLICE_BYTES = 4 << 20
 _LATTICE_SLICE_BYTES = 1 << 16
 _MAX_PENDING_COUNTS = 500_000
 _MAX_COMMON_TOKEN_BYTES = 64
+_BINS_PER_DOUBLING = 16
 
 
 def score_likelihood(
@@ -56,8 +58,8 @@ def score_likelihood(
         passes: How often the vocabulary's scores are fitted to the training rows by expectation
             maximization. Its pieces never change, and with 0 neither do its scores.
         smoothing: What the baseline adds to the count of every token.
-        n_common: So many of the most frequent tokens are sent to every task, which takes the hot
-            keys out of the join that serves all others. The result doesn't depend on it.
+        n_common: Up to so many of the most frequent tokens are sent to every task, which takes the
+            hot keys out of the join that serves all others. The result doesn't depend on it.
     """
     flagged = docs.select("text", F.coalesce(is_training, F.lit(False)).alias("is_training"))
     partial_counts = flagged.mapInArrow(_count_tokens, "token string, n long, n_train long")
@@ -110,7 +112,7 @@ def _fit_once(counts: DataFrame, vocabulary: Vocabulary, log_probs: np.ndarray)
 def _sum_by_document(docs: DataFrame, values: DataFrame, n_common: int) -> DataFrame:
     """For each document `key`, `n_tokens` and the sums of its tokens' values."""
     short = values.where(F.octet_length("token") <= _MAX_COMMON_TOKEN_BYTES)
-    common = short.where("n > 1").orderBy(F.desc("n"), "token").limit(n_common).drop("n").toArrow()
+    common = _most_frequent(short.where("n > 1"), n_common).drop("n").toArrow()
     returns = ", ".join(f"{name} {kind}" for name, kind in _SUMS.items())
     sum_common = text_function(
         partial(_sum_common, common.combine_chunks()),
@@ -127,6 +129,19 @@ def _sum_by_document(docs: DataFrame, values: DataFrame, n_common: int) -> DataF
     return parts.groupBy("key").agg(*[F.sum(name).alias(name) for name in ("n_tokens", *_SUMS)])
 
 
+def _most_frequent(counts: DataFrame, max_rows: int) -> DataFrame:
+    """At most `max_rows` rows, all with a greater `n` than the others.
+
+    The threshold comes from a histogram on a log scale, which has about a thousand bins at most.
+    Sorting would send the top rows of every partition to one task.
+    """
+    level = F.floor(F.log2("n") * _BINS_PER_DOUBLING)
+    bins = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(n_rows for _, n_rows in bins)
+    fitting = [number for (number, _), total in zip(bins, totals) if total <= max_rows]
+    return counts.where(level >= fitting[-1] if fitting else F.lit(False))
+
+
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The tokens of all texts and their bounds. The end token is the empty string."""
     spaced = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), " ", "")
