@@ -3,6 +3,7 @@
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import count, product
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -135,21 +136,41 @@ def align_chains(
 def _across_bursts(
     words: list[int], source: list[int], core: Match, min_words: int, identity: float
 ) -> Match | None:
-    """The passage around a short match that aligns best, however its edits lie."""
-    extents = (words, core.start, core.end), (source, core.source_start, core.source_end)
-    near = [text[max(start - min_words, 0) : end + min_words] for text, start, end in extents]
-    if common_subsequence(*near) < identity * min_words:
+    """The passage around a short match that aligns best, however its edits lie.
+
+    The words in common bound a passage's length, which in turn bounds where they can lie. Where
+    that settles, it tells how many words may go unmatched, and the search gives up there.
+    """
+
+    def n_common(reach: int) -> int:
+        extents = (words, core.start, core.end), (source, core.source_start, core.source_end)
+        near = [text[max(start - reach, 0) : end + reach] for text, start, end in extents]
+        return common_subsequence(*near)
+
+    if n_common(min_words) < identity * min_words:
         return None
-    max_edits = round((1 - identity) * 3 * min_words)
-    lefts = _furthest(words, source, core.start - 1, core.source_start - 1, -1, max_edits)
-    rights = _furthest(words, source, core.end, core.source_end, 1, max_edits)
+    reach = 3 * min_words
+    max_edits = round((1 - identity) * reach)
+    while (longest := ceil((most := n_common(reach)) / identity)) - core.n_matched < reach:
+        if longest - most >= max_edits:
+            break
+        reach = longest - core.n_matched
+    limits = max_edits, longest - most
+    lefts = _furthest(words, source, core.start - 1, core.source_start - 1, -1, *limits)
+    rights = _furthest(words, source, core.end, core.source_end, 1, *limits)
     matches = (_widened(core, *ends) for ends in product(lefts, rights))
     passages = (it for it in matches if it.identity >= identity and it.end - it.start >= min_words)
     return max(passages, key=lambda it: 3 * it.n_matched - (it.end - it.start), default=None)
 
 
 def _furthest(
-    words: list[int], source: list[int], first: int, source_first: int, step: int, max_edits: int
+    words: list[int],
+    source: list[int],
+    first: int,
+    source_first: int,
+    step: int,
+    max_edits: int,
+    max_unmatched: int,
 ) -> list[_Stop]:
     """In one direction, each stop that matches more words than any with fewer edits does."""
     room = len(words) - first if step > 0 else first + 1
@@ -166,14 +187,26 @@ def _furthest(
                 i, j, n_matched = i + 1, j + 1, n_matched + 1
             if n_matched > stops[-1][2]:
                 stops.append((i, j, n_matched))
-            for front in ((i + 1, j + 1, n_matched), (i + 1, j, n_matched), (i, j + 1, n_matched)):
-                if front[0] < room and front[1] < source_room:
-                    diagonal = front[0] - front[1]
-                    onward[diagonal] = max(front, onward.get(diagonal, front))
+            may_skip = i + 1 < room and i - n_matched < max_unmatched
+            source_may_skip = j + 1 < source_room and j - n_matched < max_unmatched
+            _add_edits(onward, i, j, n_matched, may_skip, source_may_skip)
         fronts = onward.values()
     return stops
 
 
+def _add_edits(
+    fronts: dict[int, _Stop], i: int, j: int, n_matched: int, may_skip: bool, source_may_skip: bool
+) -> None:
+    """Go one edit further in each way that is open, and keep the furthest stop of each diagonal."""
+    may_replace = may_skip and source_may_skip
+    if may_replace and (stop := (i + 1, j + 1, n_matched)) > fronts.get(i - j, ()):
+        fronts[i - j] = stop
+    if may_skip and (stop := (i + 1, j, n_matched)) > fronts.get(i - j + 1, ()):
+        fronts[i - j + 1] = stop
+    if source_may_skip and (stop := (i, j + 1, n_matched)) > fronts.get(i - j - 1, ()):
+        fronts[i - j - 1] = stop
+
+
 def _longest_around(
     words: list[int], source: list[int], core: Match, reach: int, identity: float
 ) -> Match:
@@ -251,10 +284,7 @@ def _extend(
                 stops.append((i, j, n_matched))
                 best_score = score
             if best_score - score < identity * _MAX_EDITS_IN_A_ROW:
-                for next_i, next_j in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):
-                    if next_i <= room and next_j <= source_room:
-                        diagonal, front = next_i - next_j, (next_i, next_j, n_matched)
-                        onward[diagonal] = max(front, onward.get(diagonal, front))
+                _add_edits(onward, i, j, n_matched, i < room, j < source_room)
         if not onward:
             return stops
         fronts = onward
