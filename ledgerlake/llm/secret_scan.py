@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.common import first_label, let
 from ledgerlake.llm.documents import attach, document_key, spare_name
 from ledgerlake.llm.spans import replace_spans, running
-from ledgerlake.operators.merge import lookup
+from ledgerlake.operators.merge import fits_broadcast, lookup
 from ledgerlake.runtime import materialize_sized
 
 
@@ -112,13 +112,25 @@ def with_secrets(docs: DataFrame, credentials: DataFrame, name: str = "secrets")
 def redact_secrets(docs: DataFrame, credentials: DataFrame, marker: str = "[SECRET]") -> DataFrame:
     """The same rows and columns, with `marker` in `text` in place of what `with_secrets` lists.
 
-    Only the texts that match some pattern go through the join; the others stay where they lie.
+    Only the texts that may hold a credential go through the join; the others stay where they lie.
     """
-    name, text = spare_name(docs), F.col("text")
-    matches = reduce(operator.or_, [text.rlike(kind.pattern) for kind in BASE_KINDS + LOOSE_KINDS])
-    suspects = with_secrets(docs.where(matches), credentials, name)
-    redacted = suspects.withColumn("text", replace_spans(text, F.col(name), marker)).drop(name)
-    return docs.where(~matches.eqNullSafe(True)).union(redacted)
+    name = spare_name(docs)
+    suspects, clean = _suspects_and_clean(docs, credentials)
+    masked = replace_spans(F.col("text"), F.col(name), marker)
+    redacted = with_secrets(suspects, credentials, name).withColumn("text", masked)
+    return clean.union(redacted.drop(name))
+
+
+def _suspects_and_clean(docs: DataFrame, credentials: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part the rows without moving any: by the keys of credentials if few, and else by pattern."""
+    if fits_broadcast(credentials.count()):
+        name = spare_name(docs)
+        hashes = F.broadcast(credentials.select(F.xxhash64("key").alias(name)))
+        is_listed = F.xxhash64(document_key()) == F.col(name)
+        return docs.join(hashes, is_listed, "left_semi"), docs.join(hashes, is_listed, "left_anti")
+    patterns = [F.col("text").rlike(kind.pattern) for kind in BASE_KINDS + LOOSE_KINDS]
+    matches = reduce(operator.or_, patterns)
+    return docs.where(matches), docs.where(~matches.eqNullSafe(True))
 
 
 def _matches(text: Column, kind: Kind) -> Column:

@@ -38,6 +38,14 @@ def test_planted_cases_are_caught_in_turn(spark, tmp_path, tokenizer, like_a_clu
         assert (row["n_chars"], row["source"]) == (len(kept[doc_id]), f"site{doc_id}")
 
 
+def test_an_empty_corpus_gives_an_empty_table(spark, tmp_path):
+    pq.write_table(documents_table([]), tmp_path / "documents.parquet")
+    items = pa.table({"item_id": [1], "text": [prose(40, "item")]})
+    pq.write_table(items, tmp_path / "benchmark.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    assert result.columns[-2:] == ["token_ids", "n_tokens"] and result.isEmpty()
+
+
 @pytest.mark.parametrize(
     "name, unwanted",
     [
