@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
 
+_STRIP_VALUES = 1 << 16
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -82,6 +83,33 @@ def sum_over_tasks(
     return total
 
 
+def dense_sum_over_tasks(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: tuple[int, ...],
+) -> np.ndarray:
+    """`sum_over_tasks` for large arrays with few zeros, which travel in strips of 32-bit floats."""
+
+    def strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = compute(batches).astype(np.float32, copy=False).ravel()
+        for first in range(0, len(values), _STRIP_VALUES):
+            strip = values[first : first + _STRIP_VALUES]
+            if strip.any():
+                yield pa.record_batch({"first": [first], "strip": [strip.tobytes()]})
+
+    def add(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (strip for batch in batches for strip in batch["strip"].to_pylist())
+        summed = sum(np.frombuffer(strip, np.float32).astype(np.float64) for strip in parts)
+        strip = summed.astype(np.float32).tobytes()
+        yield pa.record_batch({"first": [key[0].as_py()], "strip": [strip]})
+
+    layout, total = "first long, strip binary", np.zeros(shape)
+    sums = rows.mapInArrow(strips, layout).groupBy("first").applyInArrow(add, layout).toArrow()
+    for first, strip in zip(sums["first"].to_pylist(), sums["strip"]):
+        total.ravel()[first : first + _STRIP_VALUES] = np.frombuffer(strip.as_buffer(), np.float32)
+    return total
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, and the bounds of each among them."""
     binary = texts.fill_null("").cast(pa.large_binary())

@@ -13,11 +13,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ledgerlake.llm.batches import bounds_of, owners, places_within, sliced, sum_over_tasks
+from ledgerlake.llm.batches import (
+    bounds_of,
+    dense_sum_over_tasks,
+    owners,
+    places_within,
+    sliced,
+    sum_over_tasks,
+)
 from ledgerlake.llm.words import Words, split_words
 
 BLOCK_WORDS = 16
 SLICE_BYTES = 1 << 18
+MAX_RESIDUAL_AXES = 256
 
 _TERM_BITS = 18
 # Term 0 fills the empty places of a block, and has no weight.
@@ -113,13 +121,22 @@ def inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def fit_latent_space(
-    texts: DataFrame, terms: np.ndarray, idf: np.ndarray, rank: int, power_steps: int = 1
+    texts: DataFrame,
+    terms: np.ndarray,
+    idf: np.ndarray,
+    rank: int,
+    power_steps: int = 1,
+    residual_axes: int = 0,
 ) -> LatentSpace:
     """The leading right singular vectors of a matrix A (Halko, Martinsson and Tropp, 2011).
 
     A has a column for each of `terms`, and a row for each passage of each `text`, scaled to the
     squared length `weight`. It stays in the tasks, which return only their share of AᵀAQ for a thin
     basis Q. Q starts at random and turns towards the singular vectors with each step.
+
+    Where passages far outnumber the rank, those vectors hold only the frequent terms, which tell
+    few passages apart. `residual_axes` are random ones that sketch what the vectors leave out; with
+    `MAX_RESIDUAL_AXES` of them, the rest has its full weight.
     """
     columns = np.union1d(terms, [0])
     row_of_term = np.zeros(_N_TERMS, np.int32)
@@ -132,7 +149,7 @@ def fit_latent_space(
         space = spanned_by(basis)
 
         def share(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            product = np.zeros(space.vectors.shape)
+            product = np.zeros(space.vectors.shape, np.float32, "F")
             for batch in sliced(batches):
                 passages = cut_passages(batch["text"])
                 scale = batch["weight"].to_numpy()[passages.row] / passages.norms(idf) ** 2
@@ -142,10 +159,13 @@ def fit_latent_space(
                     product[:, axis] += np.bincount(rows, values[holders], len(columns))
             return product * idf[columns, None]
 
-        return sum_over_tasks(texts, share, basis.shape)
+        return dense_sum_over_tasks(texts, share, basis.shape)
 
-    basis = np.random.default_rng(0).standard_normal((len(columns), rank + _OVERSAMPLING))
+    random = np.random.default_rng(0)
+    basis = random.standard_normal((len(columns), rank + _OVERSAMPLING))
     for _ in range(power_steps):
         basis = np.linalg.qr(gram_times(basis)).Q
     rotation = np.linalg.eigh(basis.T @ gram_times(basis)).eigenvectors
-    return spanned_by(basis @ rotation[:, ::-1][:, :rank])
+    leading = basis @ rotation[:, ::-1][:, :rank]
+    sketch = random.normal(0, MAX_RESIDUAL_AXES**-0.5, (len(columns), residual_axes))
+    return spanned_by(np.hstack([leading, sketch - leading @ (leading.T @ sketch)]))

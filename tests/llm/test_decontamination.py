@@ -1,11 +1,15 @@
 """Quoted and paraphrased benchmark items are found. All items are made up for the test."""
 
+import logging
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import latent, queries
+from ledgerlake.llm.cell_index import CellIndex
 from ledgerlake.llm.decontamination import LeakSearch, flag_contaminated
 from tests.llm import brute_force
 from tests.llm.support import by_id, column, documents, edited, made_up_words, prose
@@ -52,6 +56,43 @@ def test_recall_of_paraphrases_against_brute_force(spark, search):
     assert all(set(leaked) <= {number} for number, leaked in enumerate(found))
 
 
+def test_a_suite_of_megabytes_is_searched_in_one_pass(spark, caplog):
+    words = made_up_words(1_000_000, "suite")
+    items = [words[first : first + 40] for first in range(0, len(words), 40)]
+    benchmark = pa.table({"item_id": range(len(items)), "text": list(map(" ".join, items))})
+    assert benchmark["text"].nbytes > 5_000_000
+    sources = range(0, len(items), 100)
+    planted = [edited(items[number], 0.25, number) for number in sources]
+    texts = [" ".join([prose(37 + seed, seed), *it]) for seed, it in enumerate(planted)]
+
+    with caplog.at_level(logging.INFO, "ledgerlake"):
+        flagged = flag_contaminated(documents(spark, texts), spark.createDataFrame(benchmark))
+    ((n_probes, n_cells),) = re.findall(r"sought in (\d+) of (\d+) cells", caplog.text)
+    caught = [
+        number in [leak["item_id"] for leak in leaks]
+        for number, copy, leaks in zip(sources, planted, column(flagged, "leaks"))
+        if brute_force.common_subsequence(items[number], copy) >= 0.7 * len(items[number])
+    ]
+    print(f"{sum(caught)} of {len(caught)} paraphrases found in {n_probes} of {n_cells} cells")
+    assert sum(caught) >= 0.97 * len(caught) > 100
+    assert int(n_probes) < int(n_cells)
+
+
+@pytest.mark.parametrize("n_vectors", [0, 1, 5_000])
+def test_the_index_against_all_products(n_vectors):
+    def pairs(index):
+        return {pair for portion in index.search(points, 40) for pair in zip(*portion)}
+
+    random = np.random.default_rng(1)
+    topics = random.standard_normal((40, 32))
+    vectors = topics[random.integers(40, size=n_vectors)] + random.normal(0, 0.5, (n_vectors, 32))
+    trials, points = (vectors[:500] + random.normal(0, 0.5, vectors[:500].shape) for _ in range(2))
+    whole, true = CellIndex.of(vectors), set(zip(*np.nonzero(points @ vectors.T >= 40)))
+    tuned = whole.tuned(trials, np.arange(len(trials)), recall=0.99, min_probes=2)
+    assert pairs(whole) == true and pairs(tuned) <= true
+    assert len(pairs(tuned)) >= 0.95 * len(true) and tuned.n_probes <= 4
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = [f"q{number}" for number in range(30)]
     loose = [word if place % 5 < 3 else "other" for place, word in enumerate(question)]
