@@ -14,7 +14,7 @@ from ledgerlake.jobs.selection import Selection, SourceNames, select
 from ledgerlake.operators import changes
 from ledgerlake.operators.merge import upsert
 from ledgerlake.operators.pages import SELECTED, vet_requests
-from ledgerlake.runtime import materialize_noting
+from ledgerlake.runtime import alongside, materialize_noting
 from ledgerlake.sources.inputs import read_table
 from ledgerlake.sources.store import Store
 
@@ -62,6 +62,16 @@ def run_cycle(
 
 
 def _check(store: Store, selection: Selection, run_time: datetime, site: Site) -> CheckReport:
+    """The check times are written while the pages are probed, and count once that has succeeded."""
+    times = selection.current.select("source_name", F.lit(run_time).alias("last_checked_at"))
+    with alongside(store.spark, lambda: _findings(store, selection, site)) as probing:
+        store.state.after(probing).update(
+            lambda state: state.patch(upsert(state.read(), times, state.key, keep_untouched=False))
+        )
+    return probing.result()
+
+
+def _findings(store: Store, selection: Selection, site: Site) -> CheckReport:
     heads = selection.sources.join(head_hashes(store, selection, site), "source_name", "left")
     compared = changes.with_state(heads, store.state.read())
     result = F.when(F.col("verdict") == SELECTED, changes.check_result()).otherwise(
@@ -73,14 +83,8 @@ def _check(store: Store, selection: Selection, run_time: datetime, site: Site) -
             result.alias("result"),
             result.isin("first_seen", "changed").alias("has_update"),
             "head_hash",
-            F.when(F.isnotnull("snapshot_id"), run_time).alias("last_checked_at"),
         ),
         n_updated=F.count_if("has_update"),
     )
-
-    times = findings.select("source_name", "last_checked_at").dropna()
-    store.state.update(
-        lambda state: state.patch(upsert(state.read(), times, state.key, keep_untouched=False))
-    )
     log.info("The check found updates in %d sources.", figures.n_updated)
-    return CheckReport(findings.drop("last_checked_at"), figures.n_updated)
+    return CheckReport(findings, figures.n_updated)

@@ -1,5 +1,7 @@
 """What every job that stores the trades of pages does: parse once, write trades, write state."""
 
+from concurrent.futures import Future
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -63,17 +65,28 @@ def store_trades(
     store: Store, parsed: ParsedRows, stored_at: Column, label: str | None = None
 ) -> DataFrame:
     """Write the rejects and the unseen trades of parsed pages; return the new ledger rows."""
-    if parsed.n_rejected:
-        store.quarantine(trade_pages.rejects(parsed.rows), label)
-    trades = trade_pages.storable(parsed.rows)
-    return store.add_trades(trades, ROW_ORDER, stored_at, label=label, at_most=parsed.n_storable)
+    trades, n_trades = trade_pages.storable(parsed.rows), parsed.n_storable
+    add = partial(store.add_trades, trades, ROW_ORDER, stored_at, label=label, at_most=n_trades)
+    if not parsed.n_rejected:
+        return add()
+    with store.quarantining(trade_pages.rejects(parsed.rows), label) as rejecting:
+        return add(after=rejecting)
 
 
 def store_visits(
-    store: Store, visited: DataFrame, visited_at: Column, label: str | None = None
+    store: Store,
+    visited: DataFrame,
+    visited_at: Column,
+    label: str | None = None,
+    after: Future | None = None,
 ) -> None:
-    """Write the source state that marks pages as seen; see `changes.record_visits`."""
+    """Write the source state that marks pages as seen; see `changes.record_visits`.
+
+    It counts only `after` the given work, which is the writing of those pages' trades.
+    """
     if "is_full_refresh" not in visited.columns:
         visited = visited.withColumn("is_full_refresh", F.lit(None).cast("boolean"))
     timed = visited.withColumn("visited_at", visited_at)
-    store.state.update(lambda state: state.patch(changes.record_visits(state.read(), timed), label))
+    store.state.after(after).update(
+        lambda state: state.patch(changes.record_visits(state.read(), timed), label)
+    )

@@ -1,6 +1,7 @@
 """Scraping: storing the trades on the landed pages of sources."""
 
 import logging
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,6 +13,7 @@ from ledgerlake.jobs import page_writes
 from ledgerlake.jobs.selection import Selection, SourceNames, select
 from ledgerlake.operators import changes
 from ledgerlake.operators.pages import SELECTED, Choice
+from ledgerlake.runtime import alongside
 from ledgerlake.sources.inputs import read_table
 from ledgerlake.sources.store import Store
 
@@ -81,13 +83,14 @@ class Scrape:
         )
 
     def finish(self) -> ScrapeReport:
-        """Write the trades, and only then the state that marks their pages as seen.
+        """Commit the trades, and only then the state that marks their pages as seen.
 
         After a run that dies in between, the next one parses those pages again and finds that the
-        ledger holds their trades. The other order would lose them.
+        ledger holds their trades. The other order would lose them. Both are computed side by side.
         """
-        added = self.write_trades()
-        self.write_state()
+        with alongside(self._store.spark, self.write_trades) as adding:
+            self.write_state(after=adding)
+        added = adding.result()
         n_added = added.count()
         log.info("The scrape stored %d new trades.", n_added)
         return ScrapeReport(added, n_added, self._outcomes(added))
@@ -96,9 +99,9 @@ class Scrape:
         """Write the rejects and the unseen trades, and return the new ledger rows."""
         return page_writes.store_trades(self._store, self._rows, self._now)
 
-    def write_state(self) -> None:
+    def write_state(self, after: Future | None = None) -> None:
         """Record the visit to every source that had a page, and the hashes of those parsed."""
-        page_writes.store_visits(self._store, self._visits, self._now)
+        page_writes.store_visits(self._store, self._visits, self._now, after=after)
 
     def _outcomes(self, added: DataFrame) -> DataFrame:
         inserted = added.groupBy("snapshot_id").agg(F.count("*").alias("n_inserted"))

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +51,19 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def alongside[Result](spark: SparkSession, work: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run some Spark work while the block runs, so that each uses the cores that the other leaves.
+
+    Its jobs are in the caller's job group, and are cancelled with it. The block never ends before
+    the work has, and fails if the work does.
+    """
+    with ThreadPoolExecutor(1) as thread:
+        running = thread.submit(inheritable_thread_target(spark)(work))
+        yield running
+        running.result()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

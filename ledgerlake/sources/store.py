@@ -2,7 +2,8 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from contextlib import suppress
+from concurrent.futures import Future
+from contextlib import AbstractContextManager, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from ledgerlake import files
 from ledgerlake.operators.merge import first_per_key, narrow_to
 from ledgerlake.operators.ordered import with_places
-from ledgerlake.runtime import materialize_noting
+from ledgerlake.runtime import alongside, materialize_noting
 from ledgerlake.schemas import REJECTS, STORED_LEDGER, STORED_STATE
 from ledgerlake.sources.commits import WriteConflict
 from ledgerlake.sources.inputs import Overlay, table_path
@@ -96,6 +97,12 @@ class Store:
         """Record rejects. One that an earlier run recorded as well is still listed once."""
         self.rejects.patch(rejects, label)
 
+    def quarantining(
+        self, rejects: DataFrame, label: str | None = None
+    ) -> AbstractContextManager[Future]:
+        """`quarantine` while a block runs. Gives what the block's own write is to come `after`."""
+        return alongside(self.spark, lambda: self.quarantine(rejects, label))
+
     def add_trades(
         self,
         trades: DataFrame,
@@ -104,12 +111,13 @@ class Store:
         key: Sequence[str] = ("hash_id",),
         label: str | None = None,
         at_most: int | None = None,
+        after: Future | None = None,
     ) -> DataFrame:
         """Insert or ignore: append the first trade by `order` of each key that the ledger lacks.
 
         Whatever the key, no hash is stored twice. Returns the new rows as the ledger holds them.
         `trades` is read more than once, so it should be materialized. They are counted, unless the
-        caller knows that there are `at_most` so many.
+        caller knows that there are `at_most` so many. For `after`, see `Table.after`.
         """
         n_trades = trades.count() if at_most is None else at_most
         needed = [name for name in trades.columns if name in (*STORED_LEDGER.names, *order)]
@@ -126,7 +134,7 @@ class Store:
             stamped = new.withColumns({"scraped_at": stored_at, "updated_at": stored_at})
             return ledger.append(_numbered(ledger, stamped, order, n_trades), label)
 
-        return self.ledger.update(append_unseen)
+        return self.ledger.after(after).update(append_unseen)
 
     def merge_trades(
         self,

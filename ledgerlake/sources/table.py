@@ -7,6 +7,7 @@ that nobody reads. Patches and deletes hide the earlier rows of their keys until
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, field, replace
 from functools import reduce
 
@@ -60,6 +61,15 @@ class Table:
     id_column: str | None = None
     """The column whose greatest value is noted with each write."""
     _pin: Note | None = field(default=None, compare=False, repr=False)
+    _awaited: Future | None = field(default=None, compare=False, repr=False)
+
+    def after(self, work: Future | None) -> "Table":
+        """The table such that a write makes its files at once, but commits only after `work`.
+
+        Writes that must count in a fixed order can so be computed side by side. If the work fails,
+        the write fails with its error and leaves nothing behind.
+        """
+        return replace(self, _awaited=work)
 
     def pinned(self) -> "Table":
         """The table as of now. Writing to it raises `WriteConflict` if rows have changed since."""
@@ -167,6 +177,9 @@ class Table:
         if self.bucket_by:
             typed = buckets.dealt(typed, self.bucket_by, n_buckets)
         write, greatest_id = self._stage(kind, typed, n_buckets)
+        if self._awaited is not None and (failure := self._awaited.exception()) is not None:
+            files.remove(self.spark, write.location)
+            raise failure
         write, note = self._publish(note, write._replace(label=label), greatest_id, n_buckets)
         if (first := self._due_for_folding(note)) is not None:
             try:

@@ -14,7 +14,14 @@ from ledgerlake.jobs.page_writes import parse_copies, store_trades, store_visits
 from ledgerlake.operators import changes, pages, trade_pages
 from ledgerlake.operators.merge import fetch, lookup, narrow_to
 from ledgerlake.operators.ordered import with_places
-from ledgerlake.runtime import materialize, materialize_noting, materialize_sized, release, spread
+from ledgerlake.runtime import (
+    alongside,
+    materialize,
+    materialize_noting,
+    materialize_sized,
+    release,
+    spread,
+)
 from ledgerlake.schemas import BOOLEAN, LONG, PAGE_ORDER, STRING, schema
 from ledgerlake.sources.store import Store
 from ledgerlake.sources.table import Table
@@ -65,7 +72,7 @@ def monitor_batch(
 ) -> None:
     """Handle one batch of usable snapshots, going on after the last slice that was finished.
 
-    A slice writes the state last. Until then a repeated slice starts from the same state, reaches
+    A slice commits the state last. Until then a repeated slice starts from the same state, reaches
     the same decisions and skips the writes that it has made.
     """
     state = store.state.pinned()
@@ -143,16 +150,23 @@ def _handle_slice(
         stragglers = unlogged.withColumn("parsed", changes.content_changed())
         cycles = visits.unionByName(materialize(stragglers), allowMissingColumns=True)
 
-    rows = parse_copies(cut, cycles.where("parsed"), n_pages, site)
-    inserted = store_trades(store, rows, F.col("fetched_at"), label).groupBy("snapshot_id").count()
-    outcomes = cycles.join(inserted, "snapshot_id", "left").withColumns(
+    def scrape() -> None:
+        rows = parse_copies(cut, cycles.where("parsed"), n_pages, site)
+        added = store_trades(store, rows, F.col("fetched_at"), label)
+        cycle_log(store).append(_outcomes(cycles, added), label)
+
+    with alongside(store.spark, scrape) as scraping:
+        store_visits(store, visits, F.col("fetched_at"), label, after=scraping)
+
+
+def _outcomes(cycles: DataFrame, added: DataFrame) -> DataFrame:
+    inserted = added.groupBy("snapshot_id").count()
+    return cycles.join(inserted, "snapshot_id", "left").withColumns(
         {
             "cycle": F.when(F.col("is_full_refresh"), "full").otherwise("check"),
             "n_inserted": F.zeroifnull("count"),
         }
     )
-    cycle_log(store).append(outcomes, label)
-    store_visits(store, visits, F.col("fetched_at"), label)
 
 
 def _worth_reading(snapshots: DataFrame, landed: DataFrame, n_pages: int) -> DataFrame:

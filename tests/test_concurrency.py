@@ -2,13 +2,14 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from threading import Barrier
+from threading import Barrier, Event
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import check, loads, scrape
 from ledgerlake.plans import scraping, trial
+from ledgerlake.runtime import alongside
 from ledgerlake.schemas import LONG, STATE_COLUMNS, STRING, TRADE_FIELDS, schema
 from ledgerlake.sources import commits
 from ledgerlake.sources import table as table_module
@@ -55,6 +56,63 @@ def overtake(monkeypatch):
     return arrange
 
 
+@pytest.fixture
+def staged(monkeypatch):
+    """An event that is set once some write has made its files."""
+    stage, event = Table._stage, Event()
+
+    def noted_stage(self, *arguments):
+        result = stage(self, *arguments)
+        event.set()
+        return result
+
+    monkeypatch.setattr(Table, "_stage", noted_stage)
+    return event
+
+
+def test_a_write_is_made_beside_earlier_work_but_counts_only_after_it(spark, table, staged):
+    def earlier_work():
+        return staged.wait(60), rows_of(table.read())
+
+    with alongside(spark, earlier_work) as work:
+        table.after(work).append(spark.range(3))
+    assert work.result() == (True, [])
+    assert table.read().count() == 3
+
+
+def test_a_write_after_failed_work_leaves_nothing(spark, table, staged):
+    def failing_work():
+        staged.wait(60)
+        raise OSError("The cluster went away.")
+
+    with pytest.raises(OSError, match="went away"), alongside(spark, failing_work) as work:
+        table.after(work).append(spark.range(3))
+    assert not table.exists() and not list(Path(table.path).rglob("*.parquet"))
+
+
+def test_work_alongside_has_the_callers_job_properties(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("test.owner", "caller")
+    with alongside(spark, lambda: context.getLocalProperty("test.owner")) as work:
+        context.setLocalProperty("test.owner", None)
+    assert work.result() == "caller"
+
+
+@pytest.mark.parametrize("failing", ["rejects", "ledger"])
+def test_a_scrape_commits_nothing_after_a_failed_write(spark, awkward_folder, monkeypatch, failing):
+    store, stage = trial.trial_store(spark), Table._stage
+
+    def failing_stage(self, *arguments):
+        if self == getattr(store, failing):
+            raise OSError("The cluster went away.")
+        return stage(self, *arguments)
+
+    monkeypatch.setattr(Table, "_stage", failing_stage)
+    with pytest.raises(OSError, match="went away"):
+        scrape.run_scrape(spark, awkward_folder, store.root, at())
+    assert store.ledger.read().isEmpty() and store.state.read().isEmpty()
+
+
 def test_exactly_one_of_many_writers_gets_each_version(spark, tmp_path):
     start, versions = Barrier(6), range(190, 215)
 
