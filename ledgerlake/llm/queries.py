@@ -25,7 +25,7 @@ from ledgerlake.llm.personal_data import find_personal_data, train_tagger, weak_
 from ledgerlake.llm.personal_patterns import PATTERN_KINDS
 from ledgerlake.llm.quality_model import score_quality, train_quality_model
 from ledgerlake.llm.quality_rules import clean_documents
-from ledgerlake.llm.secret_scan import BASE_KINDS, find_credentials, with_secrets
+from ledgerlake.llm.secret_scan import BASE_KINDS, find_credentials, whole_matches, with_secrets
 from ledgerlake.sources.inputs import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -64,7 +64,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, where a source owns its documents.
 
-    The spans of the base kinds are also counted and digested, and all are counted by verdict.
+    A span is a whole match, so that of an assignment begins at its name. The spans of the base
+    kinds are also counted and digested, and all are counted by verdict.
     """
 
     def having(field: str, *values: str) -> Column:
@@ -75,7 +76,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     docs = read_documents(spark, folder)
     base = [kind.name for kind in BASE_KINDS]
-    return with_secrets(docs, find_credentials(docs, repository="doc_id", owner="source")).select(
+    found = with_secrets(docs, find_credentials(docs, repository="doc_id", owner="source"))
+    return found.withColumn("secrets", whole_matches(F.col("secrets"))).select(
         "doc_id",
         *[counted("kind", kind) for kind in base],
         F.sha2(_listed(having("kind", *base)), 256).alias("base_sha256"),

@@ -59,7 +59,8 @@ def find_credentials(
 ) -> DataFrame:
     """One row for each candidate of each distinct document, with who holds its value.
 
-    Gives the document's `key`; `kind`, `start` and `end` in code points; the value's `secret_hash`,
+    Gives the document's `key`; `kind`, `start` and `end` in code points; `match_start`, where the
+    whole match begins, such as the name that a value is assigned to; the value's `secret_hash`,
     `n_repositories` and `n_owners`; and a `verdict`. A value with at least `example_owners` owners
     and `example_repositories` repositories is an `example`. Any other is a `placeholder` if it
     looks like one, and else `live`. `repository` and `owner` name columns of `docs`; null counts as
@@ -87,13 +88,12 @@ def find_credentials(
 
 
 def with_secrets(docs: DataFrame, credentials: DataFrame, name: str = "secrets") -> DataFrame:
-    """Add an array of `start`, `end`, `kind` and `verdict`, in order of start and then of kind.
+    """Add an array of `start`, `end`, `kind`, `verdict` and `match_start`, by start, then kind.
 
     Of the rows from `find_credentials` it holds all of a base kind, and those of a loose kind that
     are `live` and don't lie inside another. It is empty for a text without any, or a null one.
     """
-    kinds = [kind.name for kind in BASE_KINDS + LOOSE_KINDS]
-    ranked = credentials.withColumn("rank", F.array_position(F.lit(kinds), F.col("kind")))
+    ranked = credentials.withColumn("rank", _rank(F.col("kind")))
     is_base = F.col("rank") <= len(BASE_KINDS)
     earlier = Window.partitionBy("key").orderBy("start", "rank")
     reach = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
@@ -102,13 +102,25 @@ def with_secrets(docs: DataFrame, credentials: DataFrame, name: str = "secrets")
         .withColumn("reach", F.coalesce(reach, F.lit(0)))
         .where(is_base | (F.col("end") > F.col("reach")))
     )
-    spans = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "verdict")))
+    described = F.struct("start", "rank", "end", "kind", "verdict", "match_start")
+    spans = F.sort_array(F.collect_list(described))
     per_document = reported.groupBy("key").agg(
         F.transform(spans, lambda span: span.dropFields("rank")).alias(name)
     )
     return attach(docs, per_document).withColumn(name, F.coalesce(name, F.array()))
 
 
+def whole_matches(secrets: Column) -> Column:
+    """An array from `with_secrets` with each span begun at its `match_start`, and sorted anew."""
+
+    def widened(span: Column) -> Column:
+        others = [span[name].alias(name) for name in ("end", "kind", "verdict")]
+        return F.struct(span.match_start.alias("start"), _rank(span.kind).alias("rank"), *others)
+
+    spans = F.sort_array(F.transform(secrets, widened))
+    return F.transform(spans, lambda span: span.dropFields("rank"))
+
+
 def redact_secrets(docs: DataFrame, credentials: DataFrame, marker: str = "[SECRET]") -> DataFrame:
     """The same rows and columns, with `marker` in `text` in place of what `with_secrets` lists.
 
@@ -121,6 +133,10 @@ def redact_secrets(docs: DataFrame, credentials: DataFrame, marker: str = "[SECR
     return clean.union(redacted.drop(name))
 
 
+def _rank(kind: Column) -> Column:
+    return F.array_position(F.lit([it.name for it in BASE_KINDS + LOOSE_KINDS]), kind)
+
+
 def _suspects_and_clean(docs: DataFrame, credentials: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Part the rows without moving any: by the keys of credentials if few, and else by pattern."""
     if fits_broadcast(credentials.count()):
@@ -140,13 +156,15 @@ def _matches(text: Column, kind: Kind) -> Column:
     of the text between them.
     """
 
-    def describe(value: Column, end: Column) -> Column:
+    def describe(found: Column, end: Column) -> Column:
+        value = found.value
         n_distinct = F.size(F.array_distinct(F.split(value, "")))
         looks_live = (n_distinct >= _MIN_DISTINCT_CHARACTERS) & ~value.rlike(_PLACEHOLDER)
         return F.struct(
             F.lit(kind.name).alias("kind"),
             (end - F.length(value)).alias("start"),
             end.alias("end"),
+            (end - F.length(found.match)).alias("match_start"),
             F.sha2(value, 256).alias("secret_hash"),
             looks_live.alias("looks_live"),
         )
@@ -155,7 +173,8 @@ def _matches(text: Column, kind: Kind) -> Column:
         gaps = F.slice(F.split(text, kind.pattern), 1, F.size(values))
         matches = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        located = F.zip_with(values, running(steps, operator.add), describe)
+        found = F.arrays_zip(values, matches).cast("array<struct<value: string, match: string>>")
+        located = F.zip_with(found, running(steps, operator.add), describe)
         long_enough = F.filter(located, lambda it: it.end - it.start >= kind.min_length)
         return F.when(F.size(values) > 0, long_enough).otherwise(F.array())
 

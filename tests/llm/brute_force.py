@@ -49,10 +49,10 @@ def common_subsequence(one, other):
     return row[-1]
 
 
-def secret_spans(text):
+def secret_spans(text, whole=False):
     """Kind, start and end of the matches of the base shapes, by start and then by kind."""
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, (pattern, group, min_length) in _SECRET_SHAPES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
