@@ -1,7 +1,7 @@
 """Forecasting whether a fetch will find a change, so that quiet sources can be polled less."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +65,8 @@ def forecast_changes(training: DataFrame, examples: DataFrame) -> DataFrame:
         vector.alias("features"), F.col("changed").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(labelled)
-    scored = model.transform(examples.withColumn("features", vector))
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return scored.select(*[name for name in examples.columns if name != "features"], probability)
+    # Only the weights go to the tasks. The model holds its session through its training summary,
+    # and a session that has ever observed a metric can't be serialized.
+    weights = enumerate(model.coefficients.toArray().tolist())
+    margin = sum(F.col("features")[place] * weight for place, weight in weights) + model.intercept
+    return examples.withColumn("probability", 1 / (1 + F.exp(-margin))).drop("features")

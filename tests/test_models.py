@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.models import anomalies, page_changes, segments
 from ledgerlake.plans import learning
+from ledgerlake.runtime import materialize_noting
 from tests.brute_force import pages
 from tests.brute_force.archive import neighbours
 from tests.brute_force.collector import Collector
@@ -74,6 +75,14 @@ def test_change_forecasts_beat_the_overall_rate(spark, sample_folder):
     assert error <= 0.85 * mean((usual_rate - row["changed"]) ** 2 for row in result)
 
 
+def test_forecasts_in_a_session_that_has_observed_metrics(spark):
+    rows = spark.range(40).selectExpr("id >= 20 as changed", "array(double(id), 1d) as features")
+    examples, _ = materialize_noting(rows)
+    forecasts = rows_of(page_changes.forecast_changes(examples, examples))
+    assert len(forecasts) == 40 and all(0 < row["probability"] < 1 for row in forecasts)
+    assert all((row["probability"] > 0.5) == row["changed"] for row in forecasts)
+
+
 def test_change_features_ignore_the_page_itself_and_later_ones(spark):
     def features_of_third(*htmls):
         snapshots = frame(
