@@ -101,6 +101,20 @@ def test_forecasts_when_every_example_ended_alike(spark, htmls, probability):
     assert {row["probability"] for row in forecasts} == {probability}
 
 
+def test_later_fetches_of_an_archive_are_forecast_from_earlier_ones(spark, tmp_path):
+    # The pages are made up for the test: one source changes with every fetch, the other never.
+    rows = [
+        snapshot(2 * day + busy, f"page {day * busy}")
+        | dict(source_name=f"source{busy}", fetched_at=at(days=day))
+        for day in range(12)
+        for busy in (0, 1)
+    ]
+    frame(spark, "page_snapshots", rows).write.parquet(str(tmp_path / "page_snapshots.parquet"))
+    forecasts = rows_of(learning.forecast_page_changes(spark, str(tmp_path), at(days=10)))
+    found = {row["snapshot_id"]: (row["changed"], row["probability"] > 0.5) for row in forecasts}
+    assert found == {20: (False, False), 21: (True, True), 22: (False, False), 23: (True, True)}
+
+
 def test_page_models_without_training_data(spark, awkward_folder):
     forecasts = rows_of(learning.forecast_page_changes(spark, awkward_folder, at(days=-9)))
     assert {row["probability"] for row in forecasts} == {0.5}
