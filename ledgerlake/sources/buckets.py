@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MIN_BUCKETS = 4
-BUCKET_BYTES = 1 << 30
+BUCKET_BYTES = 64 << 20
+"""A join reads a bucket in one task. Even twice this is no more than one split of a file."""
+
 ROWS_PER_GROUP = 200_000
 """The size of a Parquet row group, which is what statistics and bloom filters can skip."""
 
@@ -30,6 +32,16 @@ def count_for(n_bytes: int) -> int:
     return min(max(needed, MIN_BUCKETS), _MAX_BUCKETS)
 
 
+def outgrown(n_buckets: int, n_bytes: int) -> bool:
+    """Whether buckets hold twice their share. A rewrite alone can make them somewhat too full."""
+    return count_for(n_bytes // 2) > n_buckets
+
+
+def redealt(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
+    """`dealt` for a whole table: large buckets are split by their true size, and never mixed."""
+    return rows.hint("rebalance", n_buckets, column)
+
+
 def dealt(rows: DataFrame, column: str, n_buckets: int) -> DataFrame:
     """Rows of unknown size gathered by bucket. Small buckets share a task and large ones split."""
     numbered = rows.withColumn("_bucket", F.pmod(F.hash(column), F.lit(n_buckets)))

@@ -106,8 +106,9 @@ class Table:
             return self.read().where(merge.is_among(keys))
         if merge.fits_broadcast(n_wanted):
             return self.read().join(F.broadcast(keys), self.bucket_by, "left_semi")
-        needed = buckets.count_for(_size(note.live) + n_wanted * _BYTES_PER_ROW)
-        if note.live and (note.live[0].kind == _LINK or note.n_buckets < needed):
+        n_bytes = _size(note.live) + n_wanted * _BYTES_PER_ROW
+        if note.live and (note.live[0].kind == _LINK or buckets.outgrown(note.n_buckets, n_bytes)):
+            needed = buckets.count_for(n_bytes)
             note = note._replace(live=(self._fold(note, 0, needed),), n_buckets=needed)
         can_hash = n_wanted <= (note.n_buckets or 1) * _MAX_HASHED_KEYS_PER_TASK
         dealt = keys.distinct().hint("shuffle_hash" if can_hash else "merge")
@@ -190,7 +191,7 @@ class Table:
 
     def _due_for_folding(self, note: Note) -> int | None:
         """From which of its writes on the table should be folded now, if at all."""
-        outgrows_buckets = self.bucket_by and buckets.count_for(_size(note.live)) > note.n_buckets
+        outgrows_buckets = self.bucket_by and buckets.outgrown(note.n_buckets, _size(note.live))
         is_linked = self.bucket_by and note.live[0].kind == _LINK
         if outgrows_buckets or (is_linked and _size(_hiding(note.live)) > MAX_BROADCAST_BYTES):
             return 0
@@ -208,7 +209,7 @@ class Table:
         order = [*self.partition_by, *self.sort_by]
         if self.bucket_by:
             n_buckets = note.n_buckets if first else n_buckets or buckets.count_for(_size(folded))
-            arranged = rows.repartition(n_buckets, self.bucket_by)
+            arranged = buckets.redealt(rows, self.bucket_by, n_buckets)
         else:
             arranged = rows.orderBy(*order) if order else rows.hint("rebalance")
         kind = _REPLACE if first == 0 else _PATCH if _hiding(folded) else _APPEND
