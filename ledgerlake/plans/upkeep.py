@@ -17,7 +17,7 @@ from ledgerlake.plans.trial import RUN_TIME, trial_store
 from ledgerlake.reports import ledger
 from ledgerlake.reports.health import store_health
 from ledgerlake.reports.store import table_size
-from ledgerlake.runtime import spread, work_folder
+from ledgerlake.runtime import materialize_sized, spread, work_folder
 from ledgerlake.schemas import LEDGER_COLUMNS, STATE_COLUMNS, TRADE_FIELDS
 from ledgerlake.sources import dumps
 from ledgerlake.sources.inputs import read_feed, read_ledger, read_raw_rows, read_table
@@ -64,6 +64,8 @@ def upsert_trades(spark: SparkSession, folder: str, run_time: datetime = RUN_TIM
     # Of the rows that a seed holds under one hash, only the first stands for the trade.
     copies = seed.groupBy(F.col("hash_id").alias("copied")).agg(F.min("id"), F.max("id"))
     copies = copies.toDF("copied", "first_id", "last_id").where("first_id < last_id")
+    # Where these prove few they are broadcast, and the ledger is neither shuffled nor sorted.
+    copies = materialize_sized(copies)
     standing = merged.join(copies, F.expr("hash_id = copied and id > first_id"), "left_anti")
     return standing.select("hash_id", "id", *TRADE_FIELDS, "scraped_at", "updated_at", action)
 

@@ -322,7 +322,9 @@ class Table:
             if _hiding(own[1:]):
                 hides = self._is_same_key() & F.expr(f"newer.{_FILE} > older.{_FILE}")
                 older = parts[-1].select("*", file).alias("older")
-                parts[-1] = older.join(newer, hides, "left_anti").drop(_FILE)
+                # A bucket's patched keys are bounded, and hashing them spares its rows a sort.
+                keys = newer.hint("shuffle_hash") if n_buckets else newer
+                parts[-1] = older.join(keys, hides, "left_anti").drop(_FILE)
             if not keep_deletions:
                 parts[-1] = parts[-1].where(F.isnull(_IS_DELETED))
         rows = reduce(DataFrame.union, parts)
