@@ -53,9 +53,8 @@ class LeakSearch:
         min_rarity: A short item and its answer, taken as independent words, must be so many times
             rarer than the corpus's rarest word.
         min_cosine: Passages so similar to one of an item are candidates.
-        rank: The singular vectors of the latent space. A large benchmark gets residual axes too.
-        sample_documents: About so many documents join the items in fitting the space, with as much
-            weight in all as the items. Frequencies and the search cover every document.
+        rank: The singular vectors of the latent space, which is fitted to every item and every
+            document. A large benchmark gets residual axes too.
         index_recall: The index probes enough cells to reach this share of 2,000 of the benchmark's
             passages from copies that keep only `min_overlap_with_answer` of their words.
         min_probes: It probes at least so many cells, so a small benchmark is searched in full.
@@ -70,7 +69,6 @@ class LeakSearch:
     min_rarity: float = 10.0
     min_cosine: float = 0.25
     rank: int = 128
-    sample_documents: int = 1_000
     index_recall: float = 0.97
     min_probes: int = 24
     block_bytes: int = 8_000_000
@@ -91,7 +89,7 @@ def flag_contaminated(
     blocks = _blocks(items.where(F.isnotnull("text")).distinct(), search.block_bytes)
     *earlier, last = blocks or [items.limit(0)]
     idf = latent.inverse_frequencies(docs)
-    space = _space([*earlier, last], _sample(docs, search), idf, search.rank)
+    space = _space([*earlier, last], docs, idf, search.rank)
     leaks_of = partial(_leaks, space, idf, search)
 
     flagged = with_fields(docs, leaks_of(last))
@@ -106,17 +104,13 @@ def flag_contaminated(
     return flagged.withColumns({"leaks": leaks, "contaminated": F.size(leaks) > 0})
 
 
-def _sample(docs: DataFrame, search: LeakSearch) -> DataFrame:
-    n_docs = max(docs.count(), 1)
-    stride = math.ceil(n_docs / search.sample_documents)
-    drawn = docs.where(F.pmod(F.xxhash64(document_key()), stride) == 0).select("text").distinct()
-    return materialize_sized(drawn).withColumn("weight", F.lit(stride / n_docs))
-
-
 def _space(
-    blocks: list[DataFrame], sample: DataFrame, idf: np.ndarray, rank: int
+    blocks: list[DataFrame], docs: DataFrame, idf: np.ndarray, rank: int
 ) -> latent.LatentSpace:
-    """The space of the whole benchmark and the sampled documents, over the benchmark's terms."""
+    """The space of the whole benchmark and all documents, over the benchmark's terms.
+
+    The documents together weigh as much as the items.
+    """
     terms, n_items, n_passages = np.zeros(0, np.int32), 0, 0
     for block in blocks:
         texts = block.select("text").toArrow()["text"].combine_chunks()
@@ -126,7 +120,8 @@ def _space(
     n_axes = min(n_passages // _PASSAGES_PER_RESIDUAL_AXIS, latent.MAX_RESIDUAL_AXES)
     weight = F.lit(1 / max(n_items, 1)).alias("weight")
     items = reduce(DataFrame.union, blocks).select("text", weight)
-    return latent.fit_latent_space(items.union(sample), terms, idf, rank, residual_axes=n_axes)
+    corpus = docs.select("text", F.lit(1 / max(docs.count(), 1)))
+    return latent.fit_latent_space(items.union(corpus), terms, idf, rank, residual_axes=n_axes)
 
 
 def _leaks(

@@ -34,6 +34,8 @@ _ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum()
 # The punctuation and spaces of Latin-1, of general typography, and of CJK scripts.
 _OTHER_SEPARATORS = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _OVERSAMPLING = 8
+# A term in more than this share of some blocks is cheaper as a row of a dense matrix.
+_DENSE_SHARE = 1 / 32
 
 
 class Passages(NamedTuple):
@@ -145,27 +147,61 @@ def fit_latent_space(
     def spanned_by(basis: np.ndarray) -> LatentSpace:
         return LatentSpace(row_of_term, (basis * idf[columns, None]).astype(np.float32, "C"))
 
+    def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Passages, np.ndarray]]:
+        for batch in sliced(batches, SLICE_BYTES):
+            passages = cut_passages(batch["text"])
+            scale = np.sqrt(batch["weight"].to_numpy())[passages.row] / passages.norms(idf)
+            yield passages, scale.astype(np.float32)[:, None]
+
     def gram_times(basis: np.ndarray) -> np.ndarray:
         space = spanned_by(basis)
 
         def share(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            product = np.zeros(space.vectors.shape, np.float32, "F")
-            for batch in sliced(batches):
-                passages = cut_passages(batch["text"])
-                scale = batch["weight"].to_numpy()[passages.row] / passages.norms(idf) ** 2
-                rows = row_of_term[passages.terms()]
-                holders, rows = np.nonzero(rows)[0], rows[rows > 0].astype(np.intp)
-                for axis, values in enumerate(space.project(passages).T * scale):
-                    product[:, axis] += np.bincount(rows, values[holders], len(columns))
+            product = np.zeros(space.vectors.shape, np.float32)
+            for passages, scale in scaled(batches):
+                of_block = np.zeros((len(passages.blocks), basis.shape[1]), np.float32)
+                of_block[passages.first_block] = space.project(passages) * scale**2
+                of_block[1:] += of_block[:-1].copy()
+                _add_to_terms(product, row_of_term[passages.blocks], of_block)
             return product * idf[columns, None]
 
         return dense_sum_over_tasks(texts, share, basis.shape)
 
+    def gram_within(basis: np.ndarray) -> np.ndarray:
+        space, shape = spanned_by(basis), (basis.shape[1], basis.shape[1])
+
+        def share(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            points = (space.project(passages) * scale for passages, scale in scaled(batches))
+            return sum((it.T @ it for it in points), np.zeros(shape))
+
+        return dense_sum_over_tasks(texts, share, shape)
+
     random = np.random.default_rng(0)
     basis = random.standard_normal((len(columns), rank + _OVERSAMPLING))
     for _ in range(power_steps):
         basis = np.linalg.qr(gram_times(basis)).Q
-    rotation = np.linalg.eigh(basis.T @ gram_times(basis)).eigenvectors
+    rotation = np.linalg.eigh(gram_within(basis)).eigenvectors
     leading = basis @ rotation[:, ::-1][:, :rank]
     sketch = random.normal(0, MAX_RESIDUAL_AXES**-0.5, (len(columns), residual_axes))
     return spanned_by(np.hstack([leading, sketch - leading @ (leading.T @ sketch)]))
+
+
+def _add_to_terms(sums: np.ndarray, blocks: np.ndarray, of_block: np.ndarray) -> None:
+    """Add each block's vector to the rows of `sums` that the block names, except to row 0."""
+    places = np.flatnonzero(blocks)
+    entries = np.sort(blocks.ravel()[places].astype(np.int64) << 32 | places // BLOCK_WORDS)
+    holders, firsts = entries & 0xFFFFFFFF, np.flatnonzero(np.diff(entries >> 32, prepend=0))
+    rows, sizes = entries[firsts] >> 32, np.diff(firsts, append=len(entries))
+
+    is_dense = sizes > _DENSE_SHARE * len(blocks)
+    holds = np.zeros((is_dense.sum(), len(blocks)), np.float32)
+    holds[owners(bounds_of(sizes[is_dense])), holders[np.repeat(is_dense, sizes)]] = 1
+    sums[rows[is_dense]] += holds @ of_block
+
+    # With the most frequent first, the terms that have yet another block are always a prefix.
+    rare = np.argsort(-sizes)[len(holds) :]
+    totals = np.zeros((len(rare), sums.shape[1]), np.float32)
+    n_left = len(rare) - np.cumsum(np.bincount(sizes[rare]))
+    for turn, n_terms in enumerate(n_left[:-1]):
+        totals[:n_terms] += of_block.take(holders[firsts[rare[:n_terms]] + turn], axis=0)
+    sums[rows[rare]] += totals

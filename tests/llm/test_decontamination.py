@@ -42,6 +42,44 @@ def test_the_latent_space_is_that_of_a_dense_svd(spark):
     assert np.linalg.norm(space.project(passages) / norms, axis=0) == pytest.approx(expected, 1e-3)
 
 
+def test_one_heavy_text_outweighs_many_light_ones(spark):
+    heavy, light = (" ".join(f"{name}{number}" for number in range(32)) for name in "ab")
+    others = [prose(32, seed) for seed in range(40)]
+    rows = [(heavy, 1.0), *((text, 1e-5) for text in [light, *others] * 100)]
+    texts = spark.createDataFrame(rows, "text string, weight double")
+    idf = latent.inverse_frequencies(texts)
+    passages = latent.cut_passages(pa.array([heavy, light, *others]))
+    space = latent.fit_latent_space(texts, passages.blocks, idf, rank=1)
+    assert abs(space.project(passages)[0, 0]) == pytest.approx(passages.norms(idf)[0], 1e-3)
+
+
+def test_every_document_takes_part_in_fitting_the_space(spark, monkeypatch):
+    fit, weights = latent.fit_latent_space, {}
+
+    def recording(texts, *arguments, **options):
+        weights.update(texts.collect())
+        return fit(texts, *arguments, **options)
+
+    monkeypatch.setattr(latent, "fit_latent_space", recording)
+    item = " ".join(made_up_words(30, "item"))
+    texts = [f"{item} quoted", *(prose(20, seed) for seed in range(2_499))]
+    benchmark = spark.createDataFrame(pa.table({"item_id": [0], "text": [item]}))
+    flagged = flag_contaminated(documents(spark, texts), benchmark)
+    assert weights == {item: 1.0} | dict.fromkeys(texts, 1 / 2_500)
+    assert column(flagged, "contaminated") == [True] + [False] * 2_499
+
+
+@pytest.mark.parametrize("n_blocks", [0, 1, 500])
+def test_frequent_and_rare_terms_get_the_vectors_of_all_their_blocks(n_blocks):
+    blocks = latent.cut_passages(pa.array([prose(latent.BLOCK_WORDS * n_blocks, 0)])).blocks
+    terms = np.union1d(blocks, [0])
+    of_block = np.random.default_rng(0).integers(9, size=(len(blocks), 3)).astype(np.float32)
+    sums = np.zeros((len(terms), 3), np.float32)
+    latent._add_to_terms(sums, np.searchsorted(terms, blocks), of_block)
+    holds = (blocks == terms[:, None, None]).any(axis=2) & (terms > 0)[:, None]
+    assert np.array_equal(sums, holds @ of_block)
+
+
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(rank=32, block_bytes=20_000)])
 def test_recall_of_paraphrases_against_brute_force(spark, search):
     items = [made_up_words(15 + number % 60, f"item {number}") for number in range(150)]
