@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from ledgerlake.llm import documents
+from ledgerlake.llm import documents, latent
 from ledgerlake.llm.queries import read_corpus_table
 from tests.llm.support import by_id, documents_table, prose
 
@@ -38,6 +38,21 @@ def test_planted_cases_are_caught_in_turn(spark, tmp_path, tokenizer, like_a_clu
         assert (row["n_chars"], row["source"]) == (len(kept[doc_id]), f"site{doc_id}")
 
 
+def test_decontamination_learns_from_every_document(spark, tmp_path, monkeypatch):
+    fit, n_fitted = latent.fit_latent_space, []
+
+    def counting(texts, *arguments, **options):
+        n_fitted.append(texts.count())
+        return fit(texts, *arguments, **options)
+
+    monkeypatch.setattr(latent, "fit_latent_space", counting)
+    texts = [prose(20, seed) for seed in range(2_500)]
+    pq.write_table(pa.table({"item_id": [1], "text": texts[:1]}), tmp_path / "benchmark.parquet")
+    docs = spark.createDataFrame(documents_table(texts))
+    kept = by_id(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)))
+    assert n_fitted == [2_501] and sorted(kept) == list(range(1, 2_500))
+
+
 def test_an_empty_corpus_gives_an_empty_table(spark, tmp_path):
     pq.write_table(documents_table([]), tmp_path / "documents.parquet")
     items = pa.table({"item_id": [1], "text": [prose(40, "item")]})
