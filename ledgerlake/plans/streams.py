@@ -78,10 +78,12 @@ def _replayed(spark: SparkSession, folder: str, n_batches: int) -> DataFrame:
 
     A stream takes files in the order in which they were written, and a fixed number at a time. So
     each stretch of time is landed as just that many files, with empty ones to make up the number.
+    One task writes each file, so there are enough of them to keep all cores busy.
     """
     snapshots, landing = read_table(spark, folder, "page_snapshots"), work_folder(spark, "landing")
     target, fetch_time = table_path(landing, "page_snapshots"), F.unix_micros("fetched_at")
-    n_files = max(snapshots.rdd.getNumPartitions() // n_batches, 1)
+    n_splits, cores = snapshots.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    n_files = max(n_splits // n_batches, min(n_splits, cores), 1)
     shares = [number / n_batches for number in range(n_batches + 1)]
     cuts = snapshots.agg(F.percentile_approx(fetch_time, shares)).first()[0] or []
     for start, end in pairwise([-(2**63), *cuts[1:-1], 2**63 - 1]):

@@ -320,3 +320,16 @@ def test_only_the_weeks_of_a_batch_are_recounted(spark, tmp_path, monkeypatch, m
     handle(1, *[raw_row(n, insider_name=f"Buyer {n}", trade_date="2024-05-09") for n in (2, 3)])
     raised = alerts.cluster_alerts(store).read().collect()
     assert list(map(tuple, raised)) == [("ABC", date(2024, 5, 6), 0, 2, 2)]
+
+
+def test_an_archive_is_replayed_by_all_cores(spark, tmp_path, monkeypatch):
+    # The pages are made up for the test.
+    cores, landing = spark.sparkContext.defaultParallelism, tmp_path / "landing"
+    archive = frame(spark, "page_snapshots", [snapshot(n, "page") for n in range(90 * cores)])
+    dealt = archive.repartition(cores, "snapshot_id")
+    dealt.write.parquet(str(tmp_path / "page_snapshots.parquet"))
+    monkeypatch.setattr(streams, "work_folder", lambda *_: str(landing))
+    streams._replayed(spark, str(tmp_path), n_batches=3)
+    landed = read_table(spark, str(landing), "page_snapshots")
+    assert landed.select("_metadata.file_path").distinct().count() == 3 * cores
+    assert sorted(landed.collect()) == sorted(archive.collect())
