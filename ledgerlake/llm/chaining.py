@@ -71,8 +71,10 @@ def find_anchors(kmers: np.ndarray, source_kmers: np.ndarray, k: int) -> list[Ma
     is_anchor[1:] &= kmers[1:] != kmers[:-1]
     places = np.flatnonzero(is_anchor)
     sources = firsts[found[places]]
-    opens = np.flatnonzero((np.diff(places, prepend=-2) != 1) | (np.diff(sources, prepend=-2) != 1))
-    lengths = np.diff(opens, append=len(places)) + k - 1
+    is_bound = np.ones(len(places) + 1, bool)
+    is_bound[1:-1] = (places[1:] != places[:-1] + 1) | (sources[1:] != sources[:-1] + 1)
+    bounds = np.flatnonzero(is_bound)
+    opens, lengths = bounds[:-1], bounds[1:] - bounds[:-1] + k - 1
     runs = zip(places[opens].tolist(), sources[opens].tolist(), lengths.tolist())
     return [Match(place, place + n, source, source + n, n) for place, source, n in runs]
 
@@ -155,35 +157,63 @@ def _across_bursts(
         if longest - most >= max_edits:
             break
         reach = longest - core.n_matched
-    limits = max_edits, longest - most
-    lefts = _furthest(words, source, core.start - 1, core.source_start - 1, -1, *limits)
-    rights = _furthest(words, source, core.end, core.source_end, 1, *limits)
-    matches = (_widened(core, *ends) for ends in product(lefts, rights))
-    passages = (it for it in matches if it.identity >= identity and it.end - it.start >= min_words)
-    return max(passages, key=lambda it: 3 * it.n_matched - (it.end - it.start), default=None)
+    before = words[: core.start][::-1], source[: core.source_start][::-1]
+    after = words[core.end :], source[core.source_end :]
+    ceilings = [_most_matched(*side, longest - most, 3 * min_words) for side in (before, after)]
+    if all(ceilings):
+        lengths = np.add.outer(*[np.arange(len(it)) for it in ceilings]) + core.end - core.start
+        shares = (np.add.outer(*ceilings) + core.n_matched) / lengths
+        if not ((shares >= identity) & (lengths >= min_words)).any():
+            return None
+    lefts, rights = (_furthest(*side, max_edits, longest - most) for side in (before, after))
+    return _best_widening(core, lefts, rights, min_words, identity)
+
+
+def _most_matched(
+    words: list[int], source: list[int], max_unmatched: int, reach: int
+) -> list[int] | None:
+    """For each number of leading words that an alignment can cover, how many it matches at most.
+
+    Gives None if it might cover more than `reach`.
+    """
+    places: dict[int, int] = {}
+    for place, word in enumerate(source[: reach + max_unmatched]):
+        places[word] = places.get(word, 0) | 1 << place
+    ceilings, row = [0], -1
+    for n_words, word in enumerate(words[:reach], 1):
+        matched = row & places.get(word, 0)
+        row = (row + matched) | (row - matched)
+        n_common = (~row & (1 << n_words + max_unmatched) - 1).bit_count()
+        if n_words - n_common > max_unmatched:
+            return ceilings
+        ceilings.append(n_common)
+    return ceilings if len(words) <= reach else None
+
+
+def _best_widening(
+    core: Match, lefts: list[_Stop], rights: list[_Stop], min_words: int, identity: float
+) -> Match | None:
+    """Of the passages between a left and a right stop, the one that aligns best."""
+    own = core.end - core.start, core.source_end - core.source_start, core.n_matched
+    lengths, source_lengths, n_matched = (np.array(lefts)[:, None] + rights + own).reshape(-1, 3).T
+    is_close = n_matched / np.maximum(lengths, source_lengths) >= identity
+    passages = np.flatnonzero(is_close & (lengths >= min_words))
+    if not len(passages):
+        return None
+    left, right = divmod(passages[(3 * n_matched - lengths)[passages].argmax()], len(rights))
+    return _widened(core, lefts[left], rights[right])
 
 
 def _furthest(
-    words: list[int],
-    source: list[int],
-    first: int,
-    source_first: int,
-    step: int,
-    max_edits: int,
-    max_unmatched: int,
+    words: list[int], source: list[int], max_edits: int, max_unmatched: int
 ) -> list[_Stop]:
-    """In one direction, each stop that matches more words than any with fewer edits does."""
-    room = len(words) - first if step > 0 else first + 1
-    source_room = len(source) - source_first if step > 0 else source_first + 1
+    """From the start of both, each stop that matches more words than any with fewer edits does."""
+    room, source_room = len(words), len(source)
     stops, fronts = [(0, 0, 0)], [(0, 0, 0)]
     for _ in range(max_edits + 1):
         onward: dict[int, _Stop] = {}
         for i, j, n_matched in fronts:
-            while (
-                i < room
-                and j < source_room
-                and words[first + step * i] == source[source_first + step * j]
-            ):
+            while i < room and j < source_room and words[i] == source[j]:
                 i, j, n_matched = i + 1, j + 1, n_matched + 1
             if n_matched > stops[-1][2]:
                 stops.append((i, j, n_matched))

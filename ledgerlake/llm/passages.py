@@ -40,7 +40,7 @@ from ledgerlake.llm.documents import KEY_TYPE, attach, document_key, texts_of
 from ledgerlake.llm.spans import replace_spans
 from ledgerlake.llm.words import common_subsequences, split_words
 from ledgerlake.operators.merge import lookup, matching, narrow_to
-from ledgerlake.runtime import materialize_sized, release
+from ledgerlake.runtime import materialize_sized, release, spread
 
 _MEASURES = ("start", "end", "source_start", "source_end", "first_word", "n_words", "n_matched")
 _PASSAGES = f"key {KEY_TYPE}, source_key {KEY_TYPE}, " + ", ".join(f"{n} long" for n in _MEASURES)
@@ -50,6 +50,7 @@ _SEEDS = "seed long, doc_id long, place int"
 _LINKS = f"{_SEEDS}, source_id long, source_place int"
 _PAIR = ["doc_id", "section", "source_id", "source_section"]
 _RUNS = f"run long, key {KEY_TYPE}, start long, end long, first_word long"
+_PAIRS_PER_TASK = 5_000
 _SITE_WORDS = 64
 _PLACE_BIT = f"shiftleft(1L, place % {_SITE_WORDS})"
 _SITES_AT_ONCE = 500
@@ -107,7 +108,7 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     sites = _first_sites(named, n_words // _SEEDS_PER_BUCKET + 1, search)
     outlines = materialize_sized(named.mapInArrow(partial(_outlines, search), _OUTLINES).distinct())
     pairs = materialize_sized(_likely_pairs(sites, outlines, search))
-    paired = pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+    paired = pairs.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
     texts = materialize_sized(texts_of(named, paired, "doc_id"))
     aligned = materialize_sized(_aligned(texts, pairs, search))
     release(texts, pairs)
@@ -158,33 +159,42 @@ def _first_sites(named: DataFrame, n_buckets: int, search: PassageSearch) -> Dat
     surplus = rows.where("source_id is null").select("seed", "doc_id", "place")
     holders = rows.where("doc_id is null").select("seed", "source_id", "source_place")
     joined = lookup(surplus, holders.hint("shuffle_hash"), ["seed"])
-    sites = materialize_sized(_sites(rows.where("seed is null").unionByName(joined), search))
+    links = rows.where("seed is null").unionByName(joined).where("source_id < doc_id")
+    sites = materialize_sized(_sites(_located(links.repartition("doc_id"), search), search))
     release(rows)
     return sites
 
 
 def _sites(links: DataFrame, search: PassageSearch) -> DataFrame:
-    """The seeds that lie in one `block` of a text and in one of an earlier holder."""
-
-    def blocks(name: str, n_words: int) -> list[Column]:
-        sides = "", "source_"
-        return [(F.col(f"{it}place") / n_words).cast("int").alias(it + name) for it in sides]
-
+    """The `_located` seeds that lie in one `block` of a text and in one of an earlier holder."""
+    section, block = _section_and_block("source_place", search)
     return (
-        links.where("source_id < doc_id")
-        .repartition("doc_id")
-        .select("*", *blocks("section", search.section_words))
-        .groupBy(*_PAIR, *blocks("block", _SITE_WORDS))
+        links.withColumns({"source_section": section, "source_block": block})
+        .groupBy(*_PAIR, "block", "source_block")
         .agg(
-            F.expr(f"bit_or({_PLACE_BIT})").alias("bits"),
-            F.min("place").alias("first"),
-            F.max("place").alias("last"),
+            *_pooled_places(),
             F.min("source_place").alias("source_first"),
             F.max("source_place").alias("source_last"),
         )
     )
 
 
+def _located(seeds: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each `place` as a set of one: its `bits` in a `block` of a `section`, `first` and `last`."""
+    place, (section, block) = F.col("place"), _section_and_block("place", search)
+    alone = {"bits": F.expr(_PLACE_BIT), "first": place, "last": place}
+    return seeds.withColumns({"section": section, "block": block} | alone).drop("place")
+
+
+def _section_and_block(place: str, search: PassageSearch) -> list[Column]:
+    return [(F.col(place) / n_words).cast("int") for n_words in (search.section_words, _SITE_WORDS)]
+
+
+def _pooled_places() -> list[Column]:
+    pools = {"bits": F.bit_or, "first": F.min, "last": F.max}
+    return [pool(name).alias(name) for name, pool in pools.items()]
+
+
 def _repeated_places(sites: DataFrame, search: PassageSearch) -> DataFrame:
     """Each `doc_id` with the `places` of seeds that others had first, if enough for a passage."""
     blocks = sites.groupBy("doc_id", "block").agg(F.bit_or("bits").alias("bits"))
@@ -208,7 +218,9 @@ def _likely_pairs(sites: DataFrame, outlines: DataFrame, search: PassageSearch)
         return F.substr("outline", start - F.col("first_word") + 1, length)
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for mixed in batches:
+            # Each site of a slice costs as much as the longest.
+            batch = mixed.take(np.argsort(byte_lengths(mixed["near"])))
             for rows in slices(np.ones(len(batch), int), _SITES_AT_ONCE):
                 n_common = common_subsequences(batch["near"][rows], batch["source_near"][rows])
                 yield batch[rows].select(_PAIR).filter(pa.array(n_common >= search.min_common))
@@ -221,17 +233,22 @@ def _likely_pairs(sites: DataFrame, outlines: DataFrame, search: PassageSearch)
     return both.mapInArrow(screen, both.select(*_PAIR).schema).distinct()
 
 
-def _aligned(texts: DataFrame, pairs: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages in some pairs of sections."""
+def _aligned(
+    texts: DataFrame, pairs: DataFrame, search: PassageSearch, n_tasks: int | None = None
+) -> DataFrame:
+    """The passages in some pairs of sections, which are first dealt to `n_tasks` if given."""
 
     def sections_of(side: str) -> DataFrame:
-        wanted = narrow_to(texts.select("*", "key.id"), pairs.select(side).toDF("id"), ["id"])
+        ids = pairs.select(side).toDF("id").distinct()
+        wanted = narrow_to(texts.select("*", "key.id"), ids, ["id"])
         return wanted.mapInArrow(partial(_sections, search), _SECTIONS).select("*", "key.id")
 
     own = pairs.join(sections_of("doc_id").withColumnRenamed("id", "doc_id"), _PAIR[:2])
     sources = sections_of("source_id")
     sources = sources.toDF(*[f"source_{name}" for name in sources.columns])
-    return lookup(own, sources, _PAIR[2:]).mapInArrow(partial(_align, search), _PASSAGES)
+    both = lookup(own, sources, _PAIR[2:])
+    dealt = both.repartition(n_tasks, *_PAIR) if n_tasks else both
+    return dealt.mapInArrow(partial(_align, search), _PASSAGES)
 
 
 def _dense_documents(
@@ -285,29 +302,37 @@ def _with_later_holders(
     Such a passage is an open stretch in both of its texts, and a scrap is too short to be one. Each
     pass pairs a seed with its next holders among the open stretches. Those holders then give up the
     seed, so stretches close by aligning or by running out of seeds.
+
+    A text that says one thing over and over has a seed in many places. Those in one block are
+    pooled first, so they meet each holder as one row. Such texts also take few bytes and make many
+    pairs, so the work is dealt out by the number of pairs.
     """
-    n_holders = _HOLDER_GROWTH
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_holders, spent = _HOLDER_GROWTH, ()
     while True:
-        suspects = _suspects(texts, repeats, found)
-        seeds = materialize_sized(suspects.mapInArrow(partial(_open_seeds, search), _SEEDS))
+        places = _suspects(texts, repeats, found).mapInArrow(partial(_open_seeds, search), _SEEDS)
+        by_block = _located(places, search).groupBy("seed", "doc_id", "section", "block")
+        seeds = materialize_sized(by_block.agg(*_pooled_places()))
+        release(*spent)
         if seeds.isEmpty():
             return found
         turn = F.dense_rank().over(Window.partitionBy("seed").orderBy("doc_id"))
         leading = seeds.withColumn("turn", turn).where(F.col("turn") <= n_holders)
-        holders = leading.groupBy("seed", "doc_id").agg(F.min("place"))
+        holders = leading.groupBy("seed", "doc_id").agg(F.min("first"))
         holders = materialize_sized(holders.toDF("seed", "source_id", "source_place"))
 
-        ids = seeds.select("doc_id").distinct()
+        ids = materialize_sized(seeds.select("doc_id").distinct())
         texts = materialize_sized(texts.join(ids, F.expr("doc_id = key.id"), "left_semi"))
-        sites = _without_scraps(_sites(lookup(seeds, holders, ["seed"]), search), search)
-        pairs = _likely_pairs(sites, outlines.join(ids, "doc_id", "left_semi"), search)
-        found = found.unionByName(materialize_sized(_new(_aligned(texts, pairs, search), found)))
+        links = lookup(spread(seeds), holders, ["seed"]).where("source_id < doc_id")
+        sites = _without_scraps(_sites(links.repartition("doc_id"), search), search)
+        open_outlines = outlines.join(ids, "doc_id", "left_semi")
+        pairs = materialize_sized(_likely_pairs(sites, open_outlines, search))
+        aligned = _aligned(texts, pairs, search, max(pairs.count() // _PAIRS_PER_TASK, cores))
+        found = found.unionByName(materialize_sized(_new(aligned, found)))
 
         tried = holders.groupBy("seed").agg(F.max("source_id").alias("last_id"))
-        waiting = lookup(seeds, tried, ["seed"]).where("last_id < doc_id")
-        bits = f"place div {_SITE_WORDS} as block", f"{_PLACE_BIT} as bits"
-        repeats = _repeated_places(waiting.selectExpr("doc_id", *bits), search)
-        n_holders *= _HOLDER_GROWTH
+        repeats = _repeated_places(lookup(seeds, tried, ["seed"]).where("last_id < doc_id"), search)
+        n_holders, spent = n_holders * _HOLDER_GROWTH, (seeds, holders, ids, pairs)
 
 
 def _without_scraps(sites: DataFrame, search: PassageSearch) -> DataFrame:
@@ -429,7 +454,8 @@ def _packs(
             parts[-1 - zlib.crc32(seeds)] = surplus
         # Laid out byte by byte, ids and places compress well.
         rows = np.frombuffer(seeds, np.uint8).reshape(-1, _PACKED_SEED.itemsize)
-        packs = pa.array([rows.take(it, axis=0).T.tobytes() for it in parts.values()], pa.binary())
+        planes = (np.ascontiguousarray(rows.take(it, axis=0).T) for it in parts.values())
+        packs = pa.array([it.tobytes() for it in planes], pa.binary())
         yield pa.record_batch({"bucket": pa.array(list(parts), pa.int64()), "pack": packs})
 
 
@@ -470,10 +496,13 @@ def _link_rows(**columns: np.ndarray) -> pa.Table:
 
 
 def _recurring(values: np.ndarray, min_places: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the values that have at least so many, value by value, and their bounds."""
-    order = np.argsort(values)
+    """The places of the hashes that have at least so many, hash by hash, and their bounds."""
+    # Counting the leading bits rules out most of the others, and is much cheaper than sorting them.
+    cells = (values.view(np.uint64) >> 63 - len(values).bit_length()).view(np.int64)
+    likely = np.flatnonzero((np.bincount(cells) >= min_places)[cells])
+    order = likely[np.argsort(values[likely])]
     ordered = values[order]
-    sizes = np.diff(np.flatnonzero(ordered[1:] != ordered[:-1]), prepend=-1, append=len(values) - 1)
+    sizes = np.diff(np.flatnonzero(ordered[1:] != ordered[:-1]), prepend=-1, append=len(order) - 1)
     is_kept = sizes >= min_places
     return order[np.repeat(is_kept, sizes)], bounds_of(sizes[is_kept])
 

@@ -13,6 +13,8 @@ WHITE_SPACE = b" \t\n\v\f\r"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 _LIMB_BITS = 63
+_ODD_INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
+_MAX_ROLLED_WORDS = 16
 
 
 class Words(NamedTuple):
@@ -36,6 +38,8 @@ class Words(NamedTuple):
 
     def grams(self, length: int) -> np.ndarray:
         """For each word, a hash of the `length` words from there on, or of all that remain."""
+        if length > _MAX_ROLLED_WORDS:
+            return self._long_grams(length)
         lasts = self.bounds[1:][np.diff(self.bounds) > 0] - 1
         grams = self.hashes
         for _ in range(length - 1):
@@ -45,6 +49,14 @@ class Words(NamedTuple):
             grams = np.add(following, self.hashes, out=following)
         return mix(grams)
 
+    def _long_grams(self, length: int) -> np.ndarray:
+        """The same polynomials as differences of running sums, which cost alike at any length."""
+        n_words = len(self.hashes)
+        powers, inverses = (np.cumprod(np.full(n_words, it)) for it in (_ODD, _ODD_INVERSE))
+        sums = np.cumsum(np.pad(self.hashes * powers, (1, 0)))
+        ends = np.arange(n_words) + np.minimum(self.remaining(), length)
+        return mix((sums[ends] - sums[:-1]) * inverses)
+
 
 def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
     """The longest runs of bytes other than `separators`, which are ASCII."""

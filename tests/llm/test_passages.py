@@ -7,7 +7,9 @@ from itertools import pairwise, product
 import pyarrow as pa
 import pytest
 
-from ledgerlake.llm import queries
+from ledgerlake.llm import chaining, queries
+from ledgerlake.llm import passages as passages_module
+from ledgerlake.llm import words as words_module
 from ledgerlake.llm.chaining import GAP_COST, Match, align_chains, chain_anchors, find_anchors
 from ledgerlake.llm.passages import PassageSearch, find_passages, remove_passages
 from ledgerlake.llm.words import common_subsequences, split_words
@@ -166,6 +168,63 @@ def test_an_edited_repeat_is_found_behind_its_scraps_and_collections_of_them(spa
     assert shared.index(PASSAGE) in [span["source_doc_id"] for span in last["passages"]]
 
 
+def test_a_word_said_over_and_over_meets_each_later_holder_once(spark, monkeypatch):
+    # The stammering texts are made up for the test.
+    n_texts, n_links, sites = 12, [], passages_module._sites
+    runs = [["again"] * 30 + [f"own{number}"] * 30 for number in range(n_texts)]
+    texts = [" ".join(words) for words in [*(it[26:34] for it in runs), *runs]]
+
+    def counted(links, search):
+        n_links.append(links.count())
+        return sites(links, search)
+
+    monkeypatch.setattr(passages_module, "_sites", counted)
+    assert column(deduplicated(spark, texts), "unique_text") == texts
+    assert 0 < sum(n_links[1:]) <= n_texts * (n_texts - 1) / 2
+
+
+def test_pairs_with_later_holders_are_screened_once_and_aligned_on_all_cores(spark, monkeypatch):
+    # The scraps and the edits are made up for the test.
+    scraps = [PASSAGE[first : first + 40] for first in range(0, 120, 10)]
+    shared = [*scraps, PASSAGE, replaced(PASSAGE, (20, 60, 100))]
+    passes, align = [], passages_module._aligned
+
+    def watched(texts, pairs, *arguments):
+        aligned = align(texts, pairs, *arguments)
+        folders = {path.rpartition("/")[0] for path in pairs.inputFiles()}
+        passes.append((len(folders), aligned.rdd.getNumPartitions()))
+        return aligned
+
+    monkeypatch.setattr(passages_module, "_aligned", watched)
+    texts = [around(words, seed) for seed, words in enumerate(shared)]
+    assert column(deduplicated(spark, texts), "unique_text")[-1] == around([""], len(texts) - 1)
+    assert passes[1:] == [(1, spark.sparkContext.defaultParallelism)]
+
+
+def test_only_hopeless_searches_across_bursts_are_skipped(monkeypatch):
+    # The texts, which are few words in any order, are made up for the test.
+    rng, cases, searches, furthest = random.Random(0), [], [], chaining._furthest
+    for n_shared in [*range(20, 50)] * 10:
+        shared = [*range(100, 100 + n_shared)]
+        sides = [rng.choices(range(30), k=60) for _ in range(4)]
+        core = Match(60, 60 + n_shared, 60, 60 + n_shared, n_shared)
+        cases.append((sides[0] + shared + sides[1], sides[2] + shared + sides[3], [core]))
+    monkeypatch.setattr(chaining, "_furthest", lambda *it: searches.append(it) or furthest(*it))
+    found, n_searches = [list(align_chains(*case, 50, 0.8)) for case in cases], len(searches)
+    searches.clear()
+    monkeypatch.setattr(chaining, "_most_matched", lambda *_: None)
+    assert any(found) and found == [list(align_chains(*case, 50, 0.8)) for case in cases]
+    assert n_searches < 0.7 * len(searches)
+
+
+@pytest.mark.parametrize("length", [17, 50])
+def test_long_runs_have_the_hashes_that_rolling_gives(length, monkeypatch):
+    words = split_words(pa.array([" ".join(PASSAGE), "", None, " ".join(PASSAGE[:20])]))
+    summed = words.grams(length)
+    monkeypatch.setattr(words_module, "_MAX_ROLLED_WORDS", length)
+    assert summed.tolist() == words.grams(length).tolist()
+
+
 def test_the_sample_corpus(spark, sample_folder, sample_texts):
     found = by_id(queries.document_passages(spark, sample_folder))
     assert_exact_repeats_are_gone(found, sample_texts)
