@@ -15,7 +15,7 @@ has met all the earlier ones that could hold it.
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +57,7 @@ _SITES_AT_ONCE = 500
 _PACKED_SEED = np.dtype([("seed", "<i8"), ("doc_id", "<i8"), ("place", "<i4")])
 _BYTES_PER_WORD = 7
 _SEEDS_PER_BUCKET = 500_000
+_WAVES = 2
 _HOT_SEED_PLACES = 16
 _HOLDER_GROWTH = 8
 
@@ -153,15 +154,24 @@ def _first_sites(named: DataFrame, n_buckets: int, search: PassageSearch) -> Dat
     Most seeds are unique, and rows of their own would cost several times as much as the texts. So
     they travel in packs, to buckets that link each to its first holder and drop the rest. Only the
     surplus places of hot seeds, which no bucket could take, find their holder by a join.
+
+    Even packs outweigh the compressed texts, so the buckets are filled in waves, and the packs of
+    one wave are gone from the disk when the next is sent.
     """
-    packs = named.mapInArrow(partial(_packs, n_buckets, search), "bucket long, pack binary")
-    rows = materialize_sized(packs.groupBy("bucket").applyInArrow(_link_bucket, _LINKS))
+
+    def linked(wave: int) -> DataFrame:
+        pack = partial(_packs, n_buckets, wave, search)
+        buckets = named.mapInArrow(pack, "bucket long, pack binary").groupBy("bucket")
+        return materialize_sized(buckets.applyInArrow(_link_bucket, _LINKS))
+
+    waves = [linked(wave) for wave in range(min(n_buckets, _WAVES))]
+    rows = reduce(DataFrame.union, waves)
     surplus = rows.where("source_id is null").select("seed", "doc_id", "place")
     holders = rows.where("doc_id is null").select("seed", "source_id", "source_place")
     joined = lookup(surplus, holders.hint("shuffle_hash"), ["seed"])
     links = rows.where("seed is null").unionByName(joined).where("source_id < doc_id")
     sites = materialize_sized(_sites(_located(links.repartition("doc_id"), search), search))
-    release(rows)
+    release(*waves)
     return sites
 
 
@@ -431,22 +441,24 @@ def _seeds(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 
 def _packs(
-    n_buckets: int, search: PassageSearch, batches: Iterator[pa.RecordBatch]
+    n_buckets: int, wave: int, search: PassageSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The seeds of a slice, each in the pack for its bucket.
+    """The seeds of a slice whose bucket is in this wave, each in the pack for that bucket.
 
     A hot seed sends only its earliest places there, so it fills no bucket. The surplus of the slice
     gets a bucket of its own, with a negative number.
     """
     for batch in sliced(batches, 4 * SLICE_BYTES):
         table = pa.Table.from_batches(_seeds(search, iter([batch])))
-        seeds = np.rec.fromarrays([it.to_numpy() for it in table.columns], dtype=_PACKED_SEED)
-        hashes = table["seed"].to_numpy()
+        buckets = (table["seed"].to_numpy() >> 1) % n_buckets
+        due = np.flatnonzero(buckets % _WAVES == wave)
+        hashes, *holders = (it.to_numpy()[due] for it in table.columns)
+        seeds = np.rec.fromarrays([hashes, *holders], dtype=_PACKED_SEED)
         hot, bounds = _recurring(hashes, _HOT_SEED_PLACES + 1)
         hot = hot[np.lexsort((hot, seeds["doc_id"][hot], owners(bounds)))]
         surplus = hot[places_within(bounds) >= _HOT_SEED_PLACES]
         sent = np.delete(np.arange(len(hashes)), surplus)
-        buckets = ((hashes[sent] >> 1) % n_buckets).astype(np.min_scalar_type(n_buckets))
+        buckets = buckets[due[sent]].astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
         numbers, firsts = np.unique(buckets[order], return_index=True)
         parts = dict(zip(numbers.tolist(), np.split(sent[order], firsts[1:])))

@@ -225,6 +225,24 @@ def test_long_runs_have_the_hashes_that_rolling_gives(length, monkeypatch):
     assert summed.tolist() == words.grams(length).tolist()
 
 
+def test_seeds_are_linked_in_waves_and_none_is_lost(spark, monkeypatch):
+    shared = [PASSAGE, replaced(PASSAGE, range(4, 116, 5)), ["again"] * 60, ["again"] * 60]
+    texts = [around(words, seed) for seed, words in enumerate([*shared, *[PASSAGE] * 3])]
+    n_links, materialize = [], passages_module.materialize_sized
+
+    def counted(rows):
+        step = materialize(rows)
+        if {"place", "source_place"} <= set(step.columns):
+            n_links.append(step.where("seed is null").count())
+        return step
+
+    monkeypatch.setattr(passages_module, "materialize_sized", counted)
+    monkeypatch.setattr(passages_module, "_SEEDS_PER_BUCKET", 50)
+    remains = column(deduplicated(spark, texts), "unique_text")
+    assert remains == [texts[it] if it in (0, 2) else around([""], it) for it in range(len(texts))]
+    assert max(n_links) < 0.7 * sum(n_links)
+
+
 def test_the_sample_corpus(spark, sample_folder, sample_texts):
     found = by_id(queries.document_passages(spark, sample_folder))
     assert_exact_repeats_are_gone(found, sample_texts)
