@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake import files
+from ledgerlake.operators.pages import in_files
 from ledgerlake.plans.trial import trial_store
 from ledgerlake.runtime import work_folder
 from ledgerlake.schemas import STATE_COLUMNS, TRADE_FIELDS
@@ -78,7 +79,8 @@ def _replayed(spark: SparkSession, folder: str, n_batches: int) -> DataFrame:
 
     A stream takes files in the order in which they were written, and a fixed number at a time. So
     each stretch of time is landed as just that many files, with empty ones to make up the number.
-    One task writes each file, so there are enough of them to keep all cores busy.
+    One task writes each file, so there are enough of them to keep all cores busy. Only the files
+    that hold a stretch are shared among its tasks, or most of those would have nothing to write.
     """
     snapshots, landing = read_table(spark, folder, "page_snapshots"), work_folder(spark, "landing")
     target, fetch_time = table_path(landing, "page_snapshots"), F.unix_micros("fetched_at")
@@ -86,8 +88,11 @@ def _replayed(spark: SparkSession, folder: str, n_batches: int) -> DataFrame:
     n_files = max(n_splits // n_batches, min(n_splits, cores), 1)
     shares = [number / n_batches for number in range(n_batches + 1)]
     cuts = snapshots.agg(F.percentile_approx(fetch_time, shares)).first()[0] or []
-    for start, end in pairwise([-(2**63), *cuts[1:-1], 2**63 - 1]):
-        stretch = snapshots.where((fetch_time > start) & (fetch_time <= end))
+    spans = pairwise([-(2**63), *cuts[1:-1], 2**63 - 1])
+    within = [(fetch_time > start) & (fetch_time <= end) for start, end in spans]
+    holders = [F.collect_set(F.when(each, F.col("_metadata.file_path"))) for each in within]
+    for is_within, paths in zip(within, snapshots.agg(*holders).first()):
+        stretch = in_files(snapshots, paths).where(is_within)
         stretch.coalesce(n_files).write.option("maxRecordsPerFile", 0).parquet(target, "append")
         for _ in range(-len(files.glob(spark, f"{target}/part-*")) % n_files):
             stretch.limit(0).write.parquet(target, "append")

@@ -1,5 +1,6 @@
 """The Spark session, the shared working folder, and control over when rows are computed."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -138,6 +139,17 @@ def spread(rows: DataFrame, scan: DataFrame | None = None, by: Sequence[str] = (
     return rows.repartition(cores, *by) if n_tasks <= cores else rows
 
 
+def deal_evenly(rows: DataFrame, key: str, at_most: int, per_task: int) -> DataFrame:
+    """`spread` for rows that may lie anywhere in a scan, however many tasks that scan has.
+
+    They are dealt by a distinct `key`, which spares them a sort, in shares of about `per_task` at
+    most. Every core gets the same number of tasks, so that none runs a last one alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_waves = max(math.ceil(at_most / (cores * per_task)), 1)
+    return rows.repartition(cores * n_waves, key)
+
+
 def with_steps(rows: DataFrame, *steps: Mapping[str, Column]) -> DataFrame:
     """`withColumns` for one step after the other, so that each can use the columns before it."""
     for columns in steps:

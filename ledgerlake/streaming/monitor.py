@@ -16,11 +16,11 @@ from ledgerlake.operators.merge import fetch, lookup, narrow_to
 from ledgerlake.operators.ordered import with_places
 from ledgerlake.runtime import (
     alongside,
+    deal_evenly,
     materialize,
     materialize_noting,
     materialize_sized,
     release,
-    spread,
 )
 from ledgerlake.schemas import BOOLEAN, LONG, PAGE_ORDER, STRING, schema
 from ledgerlake.sources.store import Store
@@ -30,6 +30,7 @@ from ledgerlake.streaming import control
 PAGES_PER_SLICE = 500_000
 """A larger backlog is worked through, and committed, in slices of so many pages, oldest first."""
 
+_PAGES_PER_TASK = 10_000
 _CONTENT = ["source_name", "content_hash"]
 _CYCLES = schema(
     snapshot_id=LONG, source_name=STRING, cycle=STRING, parsed=BOOLEAN, n_inserted=LONG
@@ -170,9 +171,14 @@ def _outcomes(cycles: DataFrame, added: DataFrame) -> DataFrame:
 
 
 def _worth_reading(snapshots: DataFrame, landed: DataFrame, n_pages: int) -> DataFrame:
-    """One copy of each page, but none of a source that only shows its remembered page."""
+    """One copy of each page, but none of a source that only shows its remembered page.
+
+    A stretch of time tends to lie in a few of the scan's tasks. All parsing runs in the tasks that
+    these pages are given to, so they are dealt out by their number.
+    """
     is_changing = F.max(changes.content_changed()).over(Window.partitionBy("source_name"))
     changing = landed.withColumn("is_changing", is_changing).where("is_changing")
     firsts = changing.groupBy(*_CONTENT).agg(F.min("snapshot_id").alias("snapshot_id"))
     needed = snapshots.select("snapshot_id", "source_name", "status", "html")
-    return spread(fetch(needed, firsts.drop("source_name"), "snapshot_id", n_pages), scan=snapshots)
+    chosen = fetch(needed, firsts.drop("source_name"), "snapshot_id", n_pages)
+    return deal_evenly(chosen, "snapshot_id", n_pages, _PAGES_PER_TASK)

@@ -8,12 +8,13 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from ledgerlake import files
 from ledgerlake.defaults import Site
 from ledgerlake.operators import merge, trade_pages
 from ledgerlake.plans import streams
-from ledgerlake.runtime import materialize
+from ledgerlake.runtime import deal_evenly, materialize
 from ledgerlake.schemas import STATE_COLUMNS, TRADE_FIELDS
 from ledgerlake.sources import table as table_module
 from ledgerlake.sources.inputs import read_table, stream_table
@@ -113,6 +114,45 @@ def test_a_backlog_is_committed_slice_by_slice(spark, awkward_folder, store, reg
     assert_same_rows(rows_of(monitor.cycle_log(store).read()), collector.monitor())
 
 
+def test_pages_in_one_task_of_a_wide_batch_are_parsed_on_all_cores(
+    spark, store, registry, monkeypatch
+):
+    cut_tables, shares, cores = trade_pages.cut_tables, [], spark.sparkContext.defaultParallelism
+
+    def noted_cut(chosen, site):
+        by_task = chosen.groupBy(F.spark_partition_id()).count()
+        shares.extend(row["count"] for row in by_task.collect())
+        return cut_tables(chosen, site)
+
+    monkeypatch.setattr(trade_pages, "cut_tables", noted_cut)
+    shown = [snapshot(n, trade_page(n), "quiet") for n in range(1, 25 * cores + 1)]
+    crowded = frame(spark, "page_snapshots", shown).coalesce(1)
+    idle = spark.createDataFrame(spark.sparkContext.parallelize([], cores), crowded.schema)
+    monitor.monitor_batch(store, registry, 14_400, crowded.union(idle), "monitor-0")
+    assert len(shares) == cores and sum(shares) == len(shown) and max(shares) <= 50
+    assert monitor.cycle_log(store).read().where("parsed").count() == len(shown)
+
+
+@pytest.mark.parametrize(("n_per_core", "n_waves"), [(0, 1), (100, 1), (101, 2), (1_000, 10)])
+def test_more_rows_are_dealt_to_more_tasks_in_whole_waves(spark, n_per_core, n_waves):
+    cores = spark.sparkContext.defaultParallelism
+    n_rows = n_per_core * cores
+    dealt = deal_evenly(spark.range(max(n_rows, 1), numPartitions=1), "id", n_rows, per_task=100)
+    assert dealt.rdd.getNumPartitions() == n_waves * cores
+
+
+def test_an_archive_in_order_of_time_is_replayed_in_even_files(spark, tmp_path, monkeypatch):
+    n_files, landing = 3 * spark.sparkContext.defaultParallelism, str(tmp_path / "landing")
+    for first in range(1000, 1000 + 10 * n_files, 10):
+        shown = [snapshot(n, "<p>") for n in range(first, first + 10)]
+        land(tmp_path, "page_snapshots", shown)
+    monkeypatch.setattr(streams, "work_folder", lambda *_: landing)
+    streams._replayed(spark, str(tmp_path), n_batches=3)
+    landed = read_table(spark, landing, "page_snapshots")
+    shares = [row["count"] for row in landed.groupBy("_metadata.file_path").count().collect()]
+    assert sum(shares) == 10 * n_files and max(shares) <= 20
+
+
 def test_a_late_page_gives_its_trades_but_never_moves_state_back(spark, store, registry):
     def handle(number, page):
         batch = frame(spark, "page_snapshots", [page])
